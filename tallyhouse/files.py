@@ -10,12 +10,13 @@ from pyspark.sql import SparkSession
 class Location:
     """A file or folder, accessed through the session's Hadoop file system."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, parent: Location | None = None):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self._parent = parent
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path}/{name}")
+        return Location(self.spark, f"{self.path}/{name}", self)
 
     def __repr__(self) -> str:
         return self.path
@@ -24,12 +25,18 @@ class Location:
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
+    @cached_property
+    def _path_class(self):
+        return self._parent._path_class if self._parent else getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")
+
     @cached_property
     def hadoop_path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._path_class(self.path)
 
     @cached_property
     def file_system(self):
+        if self._parent:
+            return self._parent.file_system
         return self.hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -45,8 +52,8 @@ class Location:
         """The entries in name order, without those that Spark hides (``_name`` and ``.name``)."""
         if not self.is_folder():
             return []
-        names = (entry.getPath().getName() for entry in self.file_system.listStatus(self.hadoop_path))
-        return [self / name for name in sorted(names) if not name.startswith(("_", "."))]
+        names = sorted(entry.getPath().getName() for entry in self.file_system.listStatus(self.hadoop_path))
+        return [self / name for name in names if not name.startswith(("_", "."))]
 
     def parts(self) -> list[Location]:
         """This file, or the files of this folder."""
@@ -67,12 +74,12 @@ class Location:
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
-        """Create a small file that appears with all of its text or not at all."""
-        pending = Location(self.spark, f"{self.path}.pending")
+    def create_file(self, name: str, text: str) -> None:
+        """Create a small file in this folder, which appears with all of its text or not at all."""
+        pending = self / f"{name}.pending"
         stream = self.file_system.create(pending.hadoop_path)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        pending.move_to(self)
+        pending.move_to(self / name)

@@ -16,7 +16,7 @@ from tallyhouse.warehouse.store import STAGING
 log = logging.getLogger(__name__)
 
 
-def stage_and_publish(spark: SparkSession, folder: str, model: Model) -> DataFrame:
+def _stage_and_publish(spark: SparkSession, folder: str, model: Model) -> DataFrame:
     """The model's table as stored. If a constraint blocks the write, the refused rows, for inspection."""
     registry = open_registry(spark, folder)
     rows = stage(model, registry.source(model))
@@ -30,69 +30,69 @@ def stage_and_publish(spark: SparkSession, folder: str, model: Model) -> DataFra
 
 def stg_categories(spark: SparkSession, folder: str) -> DataFrame:
     """The category tree, with UTC times."""
-    return stage_and_publish(spark, folder, models.CATEGORIES)
+    return _stage_and_publish(spark, folder, models.CATEGORIES)
 
 
 def stg_crate_downloads(spark: SparkSession, folder: str) -> DataFrame:
     """The registry's lifetime download count per package."""
-    return stage_and_publish(spark, folder, models.CRATE_DOWNLOADS)
+    return _stage_and_publish(spark, folder, models.CRATE_DOWNLOADS)
 
 
 def stg_crate_owners(spark: SparkSession, folder: str) -> DataFrame:
     """The links from packages to their users and teams, with UTC times."""
-    return stage_and_publish(spark, folder, models.CRATE_OWNERS)
+    return _stage_and_publish(spark, folder, models.CRATE_OWNERS)
 
 
 def stg_crates(spark: SparkSession, folder: str) -> DataFrame:
     """The packages, with their whole texts and UTC times."""
-    return stage_and_publish(spark, folder, models.CRATES)
+    return _stage_and_publish(spark, folder, models.CRATES)
 
 
 def stg_crates_categories(spark: SparkSession, folder: str) -> DataFrame:
     """The links from packages to categories."""
-    return stage_and_publish(spark, folder, models.CRATES_CATEGORIES)
+    return _stage_and_publish(spark, folder, models.CRATES_CATEGORIES)
 
 
 def stg_crates_keywords(spark: SparkSession, folder: str) -> DataFrame:
     """The links from packages to keywords."""
-    return stage_and_publish(spark, folder, models.CRATES_KEYWORDS)
+    return _stage_and_publish(spark, folder, models.CRATES_KEYWORDS)
 
 
 def stg_default_versions(spark: SparkSession, folder: str) -> DataFrame:
     """The release that the registry shows for each package."""
-    return stage_and_publish(spark, folder, models.DEFAULT_VERSIONS)
+    return _stage_and_publish(spark, folder, models.DEFAULT_VERSIONS)
 
 
 def stg_dependencies(spark: SparkSession, folder: str) -> DataFrame:
     """What each release needs, with typed flags."""
-    return stage_and_publish(spark, folder, models.DEPENDENCIES)
+    return _stage_and_publish(spark, folder, models.DEPENDENCIES)
 
 
 def stg_keywords(spark: SparkSession, folder: str) -> DataFrame:
     """The search tags, with UTC times."""
-    return stage_and_publish(spark, folder, models.KEYWORDS)
+    return _stage_and_publish(spark, folder, models.KEYWORDS)
 
 
 def stg_reserved_crate_names(spark: SparkSession, folder: str) -> DataFrame:
     """The names that nobody may register."""
-    return stage_and_publish(spark, folder, models.RESERVED_CRATE_NAMES)
+    return _stage_and_publish(spark, folder, models.RESERVED_CRATE_NAMES)
 
 
 def stg_teams(spark: SparkSession, folder: str) -> DataFrame:
     """The teams that can own packages."""
-    return stage_and_publish(spark, folder, models.TEAMS)
+    return _stage_and_publish(spark, folder, models.TEAMS)
 
 
 def stg_users(spark: SparkSession, folder: str) -> DataFrame:
     """The user accounts."""
-    return stage_and_publish(spark, folder, models.USERS)
+    return _stage_and_publish(spark, folder, models.USERS)
 
 
 def stg_version_downloads(spark: SparkSession, folder: str) -> DataFrame:
     """Daily downloads per version, without null and negative counts."""
-    return stage_and_publish(spark, folder, models.VERSION_DOWNLOADS)
+    return _stage_and_publish(spark, folder, models.VERSION_DOWNLOADS)
 
 
 def stg_versions(spark: SparkSession, folder: str) -> DataFrame:
     """All releases, yanked ones included, with typed flags and UTC times."""
-    return stage_and_publish(spark, folder, models.VERSIONS)
+    return _stage_and_publish(spark, folder, models.VERSIONS)

@@ -45,6 +45,11 @@ class Warehouse:
         names = [(layer, entry.name) for layer in LAYERS for entry in (self.root / layer).children()]
         return {name: table for name in names if (table := self.table(*name)).exists()}
 
+    def superseded(self) -> list[Location]:
+        """The folders of replaced snapshots. They are left for the storage's retention job to expire."""
+        snapshots = (table for table in self.tables().values() if isinstance(table, SnapshotTable))
+        return [folder for table in snapshots for folder in table.superseded()]
+
     def read(self, layer: str, name: str) -> DataFrame:
         return self.table(layer, name).read()
 

@@ -54,7 +54,7 @@ class SnapshotTable:
         """Make the rows the table's whole content, and return their number."""
         number = max((int(entry.name.split("-")[1]) for entry in self._snapshots()), default=0) + 1
         draft = Draft(rows, f"snapshot-{number:08d}", parent=self.folder, observe={"rows": F.count("*")})
-        (draft.folder / SCHEMA_FILE).create_text(rows.schema.json())
+        draft.folder.create_file(SCHEMA_FILE, rows.schema.json())
         return draft.observed["rows"]
 
     def _snapshots(self) -> list[Location]:
@@ -94,7 +94,7 @@ class DatedTable:
     def create(self, schema: StructType) -> None:
         """Create the table without rows, unless it exists."""
         if not self.exists():
-            (self.folder / SCHEMA_FILE).create_text(schema.json())
+            self.folder.create_file(SCHEMA_FILE, schema.json())
 
     def current(self) -> Location | None:
         """The folder that holds the rows, if there are any."""

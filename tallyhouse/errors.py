@@ -34,6 +34,10 @@ class BadLayout(Refused):
     """A folder or file that the job needs is absent or ambiguous."""
 
 
+class MalformedFile(Refused):
+    """A file is cut off or has no header."""
+
+
 class QueryRefused(Refused):
     """SQL text is not a single read-only query."""
 

@@ -42,10 +42,10 @@ def cluster_weekly_patterns(
         .agg(F.sum("downloads").alias("downloads"), *shares)
         .where(F.col("downloads") >= min_downloads),
         "profiles",
-        observe={"rows": F.count("*")},
+        observe={"varied": F.min(F.array(*WEEKDAYS)) != F.max(F.array(*WEEKDAYS))},
     )
     assigned = profiles.rows.withColumn("cluster", F.lit(0))
-    if profiles.observed["rows"]:
+    if profiles.observed["varied"]:
         assigned = _best_clustering(profiles.rows.withColumn("features", array_to_vector(F.array(*WEEKDAYS))), clusters)
     centres = assigned.groupBy("cluster").agg(*(F.avg(name).alias(f"mean_{name}") for name in WEEKDAYS))
     return assigned.join(F.broadcast(centres), "cluster").select(

@@ -8,11 +8,11 @@ from __future__ import annotations
 
 import csv
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tallyhouse.errors import BadLayout
+from tallyhouse.errors import BadLayout, MalformedFile
 from tallyhouse.files import Location
 from tallyhouse.operators.skew import sum_before
 
@@ -36,8 +36,8 @@ def find_sources(spark: SparkSession, root: str) -> dict[str, str]:
 def read_dump_csv(spark: SparkSession, path: str, split_above: int = LARGEST_UNSPLIT_FILE) -> DataFrame:
     """Every column as text, named by the header. Empty values become null; all others are unchanged.
 
-    Records may be of any length, and a malformed one fails the job. Files larger than
-    ``split_above`` bytes are read by many tasks, even if their values hold line breaks.
+    Records may be of any length, and a malformed one fails the job. Files are read by many tasks.
+    That holds even if their values contain line breaks, once they exceed ``split_above`` bytes.
     """
     files = Location(spark, path).parts()
     if not files:
@@ -45,12 +45,12 @@ def read_dump_csv(spark: SparkSession, path: str, split_above: int = LARGEST_UNS
     header, line_end = _header(files[0])
     schema = StructType([StructField(name, StringType()) for name in next(csv.reader([header]))])
     reader = spark.read.schema(schema).options(**DIALECT, header=True, enforceSchema=False, lineSep=line_end)
+    lines = _lines(spark, path, line_end)
+    if not _has_quoted_line_breaks(lines):
+        return reader.csv(path)
     # The multi-line reader gives each file to one task, and turns a quoted CRLF line end into LF.
     if line_end == "\n" and all(file.size() <= split_above for file in files):
         return reader.csv(path, multiLine=True)
-    lines = _lines(spark, path, line_end)
-    if lines.where("quotes % 2 = 1").isEmpty():
-        return reader.csv(path)
     return _parse(_records(lines, line_end), header, schema)
 
 
@@ -58,7 +58,7 @@ def _header(file: Location) -> tuple[str, str]:
     """The first line and the way it ends."""
     line = file.read_bytes(LONGEST_HEADER).partition(b"\n")[0].decode("utf-8-sig")
     if not line.strip():
-        raise BadLayout(f"{file} has no header")
+        raise MalformedFile(f"{file} has no header")
     return line.removesuffix("\r"), "\r\n" if line.endswith("\r") else "\n"
 
 
@@ -72,6 +72,15 @@ def _lines(spark: SparkSession, path: str, line_end: str) -> DataFrame:
     )
 
 
+def _has_quoted_line_breaks(lines: DataFrame) -> bool:
+    """Whether any line ends inside quotes. A file that does is refused: the parser would swallow its tail."""
+    files = lines.where("quotes % 2 = 1").groupBy("file").count()
+    affected, unclosed = files.selectExpr("count(*)", "min(IF(count % 2 = 1, file, NULL))").first()
+    if unclosed:
+        raise MalformedFile(f"{unclosed} is malformed: a quote is never closed")
+    return affected > 0
+
+
 def _records(lines: DataFrame, line_end: str) -> DataFrame:
     """Join lines into records. A line starts a record if an even number of quotes precedes it.
 
@@ -96,7 +105,7 @@ def _records(lines: DataFrame, line_end: str) -> DataFrame:
     return pieces.where(is_whole).select("text", "is_header").union(mended.select("text", "is_header"))
 
 
-def _joined(order: str, line_end: str):
+def _joined(order: str, line_end: str) -> Column:
     return F.array_join(F.sort_array(F.collect_list(F.struct(order, "text")))["text"], line_end).alias("text")
 
 

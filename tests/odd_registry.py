@@ -104,7 +104,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
         {
             "id": crate_id,
             "name": name,
-            "created_at": pick.choice([None, time(), time()]),
+            "created_at": pick.choice([None, time(), "2020" + time()[4:]]),
             "updated_at": pick.choice([None, time()]),
             **{column: pick.choice(TEXTS) for column in ("description", "homepage", "readme", "repository")},
             "max_upload_size": pick.choice([None, BIG]),

@@ -7,7 +7,9 @@ import math
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse.sources.archives import DailyArchives
 
 SPARK_TYPES = {"VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
@@ -21,6 +23,15 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return _in_order(map(tuple, frame.collect()))
 
 
+def write_archives(spark: SparkSession, folder: Path, days: dict[str, list[tuple]]) -> DailyArchives:
+    """Write one daily file per entry, holding its pairs of a version and a count."""
+    folder.mkdir(exist_ok=True)
+    for date, lines in days.items():
+        text = "".join(f"{version},{count}\n" for version, count in [("version_id", "downloads"), *lines])
+        (folder / f"{date}.csv").write_text(text)
+    return DailyArchives(spark, str(folder))
+
+
 def final_plan(frame: DataFrame) -> str:
     """The physical plan after the frame has run."""
     frame.collect()

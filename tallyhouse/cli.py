@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.errors import Refused
 from tallyhouse.functions.platforms import PLATFORMS, Platform
-from tallyhouse.functions.times import days_between
+from tallyhouse.functions.times import as_utc, days_between
 from tallyhouse.jobs import JOBS
+from tallyhouse.models.declarations import VERSION_DOWNLOADS
 from tallyhouse.plans import refresh
 from tallyhouse.quality import jobs as quality
+from tallyhouse.quality.freshness import source_freshness
 from tallyhouse.quality.suite import has_failures
 from tallyhouse.registry import StoredRegistry
 from tallyhouse.session import open_local_session, open_session
@@ -105,6 +107,13 @@ def _test(warehouse: Warehouse, args: Arguments) -> bool:
     return has_failures(report)
 
 
+def _freshness(warehouse: Warehouse, args: Arguments) -> bool:
+    """Tell whether the raw downloads are recent enough to build from."""
+    result = source_freshness(StoredRegistry(warehouse).source(VERSION_DOWNLOADS), [as_utc(args.as_of)]).first()
+    print(f"{result.status}: the newest date is {result.max_loaded_at}")
+    return result.status == "error"
+
+
 def _tables(warehouse: Warehouse, args: Arguments) -> None:
     """List the tables of all layers with their row counts."""
     _deliver(warehouse, catalog.list_tables(warehouse), args)
@@ -165,7 +174,8 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_build, "dump")
     update = command(_update, "dump")
-    update.add_argument("--as-of", type=dt.datetime.fromisoformat, help="the current time; UTC unless it has an offset")
+    for timed in (update, command(_freshness)):
+        timed.add_argument("--as-of", type=dt.datetime.fromisoformat, help="the current time; UTC without an offset")
     update.add_argument("--lookback-days", type=int, default=0, help="also reload this many stored days")
     command(_load, "dump").add_argument("--infer-types", action="store_true", help="store typed columns, not text")
     extend = command(_backfill, "archives")

@@ -16,7 +16,7 @@ from tallyhouse.operators.scratch import materialize
 from tallyhouse.operators.skew import lookup
 
 
-def pagerank(crates: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 0.0009) -> DataFrame:
+def pagerank(crates: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 0.0005) -> DataFrame:
     """Each package's PageRank ``score``, within a relative ``tolerance``, and its direct ``dependents``.
 
     Teleports and packages without dependencies both spread their score evenly, so they only scale

@@ -44,7 +44,7 @@ def suggest_categories(crates: DataFrame, links: DataFrame, categories: DataFram
         training = training.withColumn("label", F.array_position(names, F.col("top_level")) - 1)
         scored = NaiveBayes(smoothing=SMOOTHING).fit(training).transform(others)
     else:
-        scored = others.limit(0).withColumn("prediction", F.lit(0))
+        scored = others.where("false").withColumn("prediction", F.lit(0))
     suggested = F.get(names, F.col("prediction").cast("int"))
     return scored.select("crate_id", F.col("trains").isNotNull().alias("labelled"), suggested.alias("suggested"))
 

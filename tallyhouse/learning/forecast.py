@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -59,7 +60,7 @@ def _series(downloads: DataFrame, versions: DataFrame, last_training_day: dt.dat
     )
 
 
-def _examples(series: DataFrame, weeks_back) -> DataFrame:
+def _examples(series: DataFrame, weeks_back: Iterable[int]) -> DataFrame:
     """One row per package, forecast origin and day ahead, with features from the days up to the origin."""
 
     def on(day: Column) -> Column:

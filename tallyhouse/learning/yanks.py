@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import semver
@@ -32,8 +32,8 @@ def yank_risk(versions: DataFrame, cutoff: dt.date) -> DataFrame:
     inputs = examples.rows.drop("version_id", "yanked", "label").columns
     risk = F.lit((yanked + PRIOR_YANKED) / (known + PRIOR_YANKED + PRIOR_KEPT))
     if 0 < yanked < known:
-        training = VectorAssembler(inputCols=inputs, outputCol="features").transform(examples.rows.dropna(subset="label"))
-        model = LogisticRegression(regParam=0.01, tol=1e-4).fit(training)
+        training = VectorAssembler(inputCols=inputs, outputCol="features").transform(examples.rows)
+        model = LogisticRegression(regParam=0.01, tol=1e-4).fit(training.where("label IS NOT NULL"))
         risk = 1 / (1 + F.exp(-weighted_sum(inputs, model.coefficients.toArray(), model.intercept)))
     return examples.rows.where("label IS NULL").select("version_id", "yanked", risk.alias("risk"))
 
@@ -62,7 +62,7 @@ def _examples(versions: DataFrame, cutoff: dt.date) -> DataFrame:
     for name, key in (("crate", "crate_id"), ("publisher", "published_by")):
         examples = lookup(examples, _track_record(releases, key, name), [key, "day"], "left")
 
-    def log_odds(name: str):
+    def log_odds(name: str) -> Column:
         yanked, known = F.zeroifnull(f"{name}_yanked"), F.zeroifnull(f"{name}_known")
         return F.log((yanked + PRIOR_YANKED) / (known - yanked + PRIOR_KEPT)).alias(f"{name}_odds")
 
@@ -73,7 +73,7 @@ def _examples(versions: DataFrame, cutoff: dt.date) -> DataFrame:
         *traits,
         log_odds("crate"),
         log_odds("publisher"),
-        F.greatest(F.col("crate_size") - F.col("size"), F.lit(0.0)).alias("shrinkage"),
+        F.greatest(F.col("crate_mean_size") - F.col("size"), F.lit(0.0)).alias("shrinkage"),
     )
 
 
@@ -81,11 +81,11 @@ def _track_record(releases: DataFrame, key: str, name: str) -> DataFrame:
     """Per key and day, its labelled and yanked releases and their mean size over all earlier days."""
     earlier = Window.partitionBy(key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
 
-    def so_far(daily):
+    def so_far(daily: Column) -> Column:
         return F.sum(daily).over(earlier)
 
     return releases.groupBy(key, "day").agg(
         so_far(F.count("label")).alias(f"{name}_known"),
         so_far(F.sum("label")).alias(f"{name}_yanked"),
-        F.try_divide(so_far(F.sum("size")), so_far(F.count("size"))).alias(f"{name}_size"),
+        F.try_divide(so_far(F.sum("size")), so_far(F.count("size"))).alias(f"{name}_mean_size"),
     )

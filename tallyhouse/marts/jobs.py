@@ -6,7 +6,19 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.marts import audits, dependencies, downloads, estimates, features, names, owners, releases, requirements, topics
+from tallyhouse.defaults import DUMP_DAY
+from tallyhouse.marts import (
+    audits,
+    dependencies,
+    downloads,
+    estimates,
+    features,
+    names,
+    owners,
+    releases,
+    requirements,
+    topics,
+)
 from tallyhouse.models import declarations as models
 from tallyhouse.registry import open_registry
 
@@ -60,7 +72,8 @@ def category_rollup(spark: SparkSession, folder: str) -> DataFrame:
 def owners_resolved(spark: SparkSession, folder: str) -> DataFrame:
     """Every ownership with its user or team, exposing owners that are unknown or deleted."""
     registry = open_registry(spark, folder)
-    return owners.owners_resolved(*map(registry.table, (models.CRATE_OWNERS, models.USERS, models.TEAMS, models.CRATES)))
+    tables = map(registry.table, (models.CRATE_OWNERS, models.USERS, models.TEAMS, models.CRATES))
+    return owners.owners_resolved(*tables)
 
 
 def owner_downloads(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,7 +102,7 @@ def keyword_copy_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audits.keyword_copy_audit(registry.packages, registry.versions, *tables)
 
 
-def release_cadence(spark: SparkSession, folder: str, as_of: dt.date = dt.date(2025, 2, 17)) -> DataFrame:
+def release_cadence(spark: SparkSession, folder: str, as_of: dt.date = DUMP_DAY) -> DataFrame:
     """How often each package releases, and how long it has been quiet."""
     return releases.release_cadence(open_registry(spark, folder).versions, as_of)
 
@@ -105,7 +118,9 @@ def license_usage(spark: SparkSession, folder: str) -> DataFrame:
     return releases.license_usage(registry.packages, registry.versions)
 
 
-def lookalike_crate_names(spark: SparkSession, folder: str, popular_downloads: int = names.POPULAR_DOWNLOADS) -> DataFrame:
+def lookalike_crate_names(
+    spark: SparkSession, folder: str, popular_downloads: int = names.POPULAR_DOWNLOADS
+) -> DataFrame:
     """Package names within one typing slip of a popular package's name."""
     return names.lookalike_crate_names(open_registry(spark, folder).packages, popular_downloads)
 
@@ -136,7 +151,8 @@ def dependency_changes(spark: SparkSession, folder: str) -> DataFrame:
 def dependency_pairs(spark: SparkSession, folder: str, min_users: int = dependencies.MIN_COMMON_USERS) -> DataFrame:
     """Packages that are often depended on together, with the strength of each association."""
     registry = open_registry(spark, folder)
-    return dependencies.dependency_pairs(dependencies.runtime_edges(registry.packages, registry.dependencies), min_users)
+    edges = dependencies.runtime_edges(registry.packages, registry.dependencies)
+    return dependencies.dependency_pairs(edges, min_users)
 
 
 def resolve_requirements(spark: SparkSession, folder: str) -> DataFrame:

@@ -37,11 +37,10 @@ def keyword_trends(
     downloads: DataFrame, versions: DataFrame, links: DataFrame, keywords: DataFrame, before: Column | dt.date
 ) -> DataFrame:
     """Per keyword in use, the downloads of the 28 days up to ``before`` against the 28 before those."""
-    before = F.lit(before)
-    in_periods = downloads.where(F.col("date").between(F.date_sub(before, 2 * TREND_PERIOD_DAYS), F.date_sub(before, 1)))
-    is_recent = F.col("date") >= F.date_sub(before, TREND_PERIOD_DAYS)
+    recent_from = F.date_sub(F.lit(before), TREND_PERIOD_DAYS)
+    both = downloads.where((F.col("date") >= F.date_sub(recent_from, TREND_PERIOD_DAYS)) & (F.col("date") < before))
     periods = (
-        per_crate(in_periods.withColumn("recent", is_recent), versions, recent=F.col("recent"))
+        per_crate(both.withColumn("recent", F.col("date") >= recent_from), versions, recent=F.col("recent"))
         .groupBy("crate_id")
         .agg(total("downloads", F.col("recent")).alias("recent"), total("downloads", ~F.col("recent")).alias("earlier"))
     )

@@ -55,7 +55,7 @@ def cyclic_components(edges: DataFrame) -> DataFrame:
     Where the two agree, they name its component. An edge between nodes with different labels lies
     on no cycle and is dropped, so few edges survive into the next pass.
     """
-    found = [edges.selectExpr("src AS node", "src AS component").limit(0)]
+    found = [edges.selectExpr("src AS node", "src AS component").where("false")]
     edges = edges.where("src != dst")
     while True:
         routes = Routes(edges.selectExpr("stack(2, src, dst, true, dst, src, false) AS (node, target, forward)"))

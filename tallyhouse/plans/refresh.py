@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -23,6 +25,8 @@ from tallyhouse.sources.inference import with_inferred_types
 from tallyhouse.warehouse.catalog import list_tables
 from tallyhouse.warehouse.store import RAW, STAGING, Warehouse
 
+log = logging.getLogger(__name__)
+
 
 class ModelOutcome(NamedTuple):
     """What a run did to one model. Row counts are None where there is no table.
@@ -93,7 +97,7 @@ def update_warehouse(
 def build(warehouse: Warehouse, sources: Mapping[str, DataFrame], models: Sequence[Model] = MODELS) -> Run:
     """Load the raw layer, stage the models and test them, without freshness check or date limit."""
     _require_sources(sources, models)
-    return Run(_stage_and_test(warehouse, models, load_raw(warehouse, sources)))
+    return _finish(_stage_and_test(warehouse, models, load_raw(warehouse, sources)))
 
 
 def update(
@@ -113,13 +117,13 @@ def update(
     raw_rows = load_raw(warehouse, sources)
     freshness = source_freshness(warehouse.read(RAW, VERSION_DOWNLOADS.source), [as_of]).first()["status"]
     if freshness != "error":
-        return Run(_stage_and_test(warehouse, models, raw_rows, as_of.date(), lookback_days), freshness)
+        return _finish(_stage_and_test(warehouse, models, raw_rows, as_of.date(), lookback_days), freshness)
     rows = _staged_rows(warehouse)
     stale = [
         ModelOutcome(model.name, raw_rows[model.source], rows.get(model.name), rows.get(model.name), "stale", None)
         for model in models
     ]
-    return Run(stale, freshness)
+    return _finish(stale, freshness)
 
 
 def stage_models(
@@ -140,6 +144,13 @@ def stage_models(
     return dict(zip(models, run_concurrently(warehouse.spark, write, models), strict=True))
 
 
+def _finish(outcomes: list[ModelOutcome], freshness: str | None = None) -> Run:
+    run = Run(outcomes, freshness)
+    if run.failed:
+        log.error("the run failed: %s", dict(Counter(outcome.status for outcome in outcomes)))
+    return run
+
+
 def _require_sources(sources: Mapping[str, DataFrame], models: Sequence[Model]) -> None:
     if absent := sorted({model.source for model in models}.difference(sources)):
         raise BadLayout(f"the dump lacks {', '.join(absent)}")

@@ -9,11 +9,14 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.defaults import DUMP_DAY
+from tallyhouse.errors import ContractViolation
 from tallyhouse.models import declarations as models
 from tallyhouse.models.schema import Model, Rule
-from tallyhouse.operators.frames import union_all
-from tallyhouse.quality import checks, freshness, suite
-from tallyhouse.registry import open_registry
+from tallyhouse.models.staging import stage
+from tallyhouse.operators.frames import literal_rows, union_all
+from tallyhouse.quality import checks, columns, freshness, suite
+from tallyhouse.registry import ExportedRegistry, open_registry
 from tallyhouse.warehouse.history import KEY
 
 log = logging.getLogger(__name__)
@@ -28,6 +31,28 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return report
 
 
+def enforce_contract(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the export's main tables that fit their model without casts, and say why the others don't."""
+    registry = ExportedRegistry(spark, folder)
+    offers = {
+        "raw_crates": models.CRATES,
+        "raw_versions": models.VERSIONS,
+        "raw_dependencies": models.DEPENDENCIES,
+        "raw_version_downloads": models.VERSION_DOWNLOADS,
+        "download_archives": models.VERSION_DOWNLOADS,
+    }
+    findings = []
+    for name, model in offers.items():
+        try:
+            conforming = columns.enforce_contract(registry.export.read(name), model)
+        except ContractViolation as refusal:
+            findings += [(name, *finding) for finding in refusal.findings]
+        else:
+            registry.warehouse.load(model, stage(model, conforming))
+    schema = "table_name string, column_name string, problem string, expected_type string, actual_type string"
+    return literal_rows(spark, findings, schema)
+
+
 def enforce_constraints(spark: SparkSession, folder: str) -> DataFrame:
     """The violations of every not-null and unique constraint, and the tables that they would block."""
     return suite.constraint_report(open_registry(spark, folder).staged_sources())
@@ -36,12 +61,12 @@ def enforce_constraints(spark: SparkSession, folder: str) -> DataFrame:
 def check_not_null(
     spark: SparkSession, folder: str, checked: Sequence[Model] = (models.CRATES, models.TEAMS, models.USERS)
 ) -> DataFrame:
-    """The ids of the packages, teams and users that lack a required value, once per such column."""
+    """The ids of the packages, teams and users that lack a required value in the dump, once per column."""
     registry = open_registry(spark, folder)
 
     def check(model: Model) -> DataFrame:
         required = [column for column, rule in model.rules() if rule.test == "not_null"]
-        faulty = checks.check_not_null(registry.table(model), required)
+        faulty = checks.check_not_null(registry.source(model), required)
         return faulty.select(F.lit(model.name).alias("table_name"), "column_name", "id")
 
     return union_all(map(check, checked))
@@ -68,7 +93,9 @@ def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
     """The codes outside their declared lists, with the rows that hold each."""
     registry = open_registry(spark, folder)
     return union_all(
-        checks.check_accepted_values(registry.table(model), column, rule.values).selectExpr(*_origin(model, column), "*")
+        checks.check_accepted_values(
+            registry.table(model), column, rule.values
+        ).selectExpr(*_origin(model, column), "*")
         for model, column, rule in _declared("accepted_values")
     )
 
@@ -80,10 +107,12 @@ def check_forbidden_name(spark: SparkSession, folder: str) -> DataFrame:
     return checks.check_rows(crates, is_banned, models.FORBIDDEN_NAME_REASON)
 
 
-def source_freshness(spark: SparkSession, folder: str, moments: Sequence[dt.datetime] = ()) -> DataFrame:
-    """Whether the raw downloads are recent enough to build from at each moment, by default now."""
-    raw = open_registry(spark, folder).source(models.VERSION_DOWNLOADS)
-    return freshness.source_freshness(raw, moments or [dt.datetime.now(dt.UTC)])
+def source_freshness(spark: SparkSession, folder: str, dump_day: dt.date = DUMP_DAY) -> DataFrame:
+    """The age and status of the raw downloads at both deadlines of a dump, and six hours after each."""
+    midnight = dt.datetime.combine(dump_day, dt.time())
+    deadlines = (midnight + freshness.WARN_AFTER, midnight + freshness.ERROR_AFTER)
+    moments = [deadline + dt.timedelta(hours=hours) for deadline in deadlines for hours in (0, 6)]
+    return freshness.source_freshness(open_registry(spark, folder).source(models.VERSION_DOWNLOADS), moments)
 
 
 def _declared(test: str) -> Iterator[tuple[Model, str, Rule]]:

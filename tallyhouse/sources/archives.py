@@ -29,9 +29,15 @@ _OPTIONS = {
 }
 
 
-def day_of_file(path: Column | str) -> Column:
-    """The day that a file's name or path gives, null if it gives none."""
-    return F.regexp_extract(path, rf"(?:^|/)({DATE_PATTERN})\.csv(?:/[^/]+)?\z", 1).try_cast("date")
+def day_of_name(name: Column | str) -> Column:
+    """The day that a name such as ``2024-06-01.csv`` gives, null if it gives none."""
+    return F.when(F.substr(name, F.lit(11)) == ".csv", F.left(name, F.lit(10))).try_cast("date")
+
+
+def day_of_path(path: str) -> Column:
+    """The day that a file's name gives, or else its folder's. This runs per row, so it avoids patterns."""
+    folder = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
+    return F.coalesce(day_of_name(F.substring_index(path, "/", -1)), day_of_name(folder))
 
 
 class DailyArchives:
@@ -65,7 +71,7 @@ class DailyArchives:
         """The ``row_count`` and ``bytes`` of each of the days that has a file."""
         days = self.days().intersection(days)
         files = self.spark.read.format("binaryFile").options(**_OPTIONS).load(self.folder.path)
-        sizes = files.groupBy(day_of_file("path").alias("date")).agg(F.sum("length").alias("bytes"))
+        sizes = files.groupBy(day_of_path("path").alias("date")).agg(F.sum("length").alias("bytes"))
         counts = self.read(days).groupBy("date").agg(F.count("*").alias("row_count"))
         return sizes.where(_is_one_of(days)).join(counts, "date", "left").fillna(0, "row_count")
 
@@ -78,7 +84,7 @@ def volumes_of_rows(rows: DataFrame) -> DataFrame:
 
 
 def _dated(lines: DataFrame) -> DataFrame:
-    return lines.select("version_id", "downloads", day_of_file("_metadata.file_path").alias("date"))
+    return lines.select("version_id", "downloads", day_of_path("_metadata.file_path").alias("date"))
 
 
 def _is_one_of(days: Collection[dt.date]) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import literal_rows
-from tallyhouse.sources.archives import day_of_file
+from tallyhouse.sources.archives import day_of_name
 
 # The names that the registry reserves. An export has no table for them.
 RESERVED_NAMES = ("alloc", "core", "std")
@@ -50,4 +50,4 @@ class ParquetExport:
         if before is not None:
             # File names sort like their days, and a filter on the stored column reaches the scan.
             lines = lines.where(F.col("file_name") < before.cast("string"))
-        return lines.select("version_id", "downloads", day_of_file("file_name").alias("date"))
+        return lines.select("version_id", "downloads", day_of_name("file_name").alias("date"))

@@ -47,16 +47,21 @@ def with_inferred_types(rows: DataFrame) -> DataFrame:
 
 
 def _fitting(text: Column) -> Column:
-    """The bits of all types that a value fits."""
+    """The bits of all types that a value fits. Its first character and length spare it most patterns."""
 
-    def reads_as(pattern: str, data_type: str) -> Column:
-        return text.rlike(rf"^{pattern}\z") & text.try_cast(data_type).isNotNull()
+    def matches(pattern: str) -> Column:
+        return text.rlike(rf"^(?:{pattern})\z")
 
+    def casts_to(data_type: str) -> Column:
+        return text.try_cast(data_type).isNotNull()
+
+    length = F.octet_length(text)
+    is_boolean = text.isin("t", "f") | ((length <= 5) & matches("(?i)t|f|true|false"))
     return (
-        F.when(reads_as(r"[+-]?\d+", "bigint"), _BITS["bigint"] | _BITS["double"])
-        .when(text.rlike(r"^(?i:t|f|true|false)\z"), _BITS["boolean"])
-        .when(reads_as(DATE_PATTERN, "date"), _BITS["date"])
-        .when(reads_as(f"{DATE_PATTERN} {CLOCK_PATTERN}{OFFSET_PATTERN}?", "timestamp"), _BITS["timestamp"])
-        .when(text.rlike(r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"), _BITS["double"])
+        F.when((text < "+") | (text >= ":"), F.when(is_boolean, _BITS["boolean"]).otherwise(0))
+        .when(matches(r"[+-]?\d+") & ((length < 19) | casts_to("bigint")), _BITS["bigint"] | _BITS["double"])
+        .when(matches(DATE_PATTERN) & casts_to("date"), _BITS["date"])
+        .when(matches(f"{DATE_PATTERN} {CLOCK_PATTERN}{OFFSET_PATTERN}?") & casts_to("timestamp"), _BITS["timestamp"])
+        .when(matches(r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?"), _BITS["double"])
         .otherwise(0)
     )

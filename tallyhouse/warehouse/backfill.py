@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Collection
 from dataclasses import dataclass
 from itertools import takewhile
@@ -17,6 +18,8 @@ from tallyhouse.operators.frames import literal_rows
 from tallyhouse.sources.archives import DailyArchives
 from tallyhouse.warehouse.history import KEY, DownloadHistory
 
+log = logging.getLogger(__name__)
+
 # The days for which the registry never published an archive.
 KNOWN_MISSING_DAYS = (dt.date(2014, 11, 15), dt.date(2024, 11, 15))
 DEFAULT_DAYS = 30
@@ -58,6 +61,8 @@ def backfill(
     available = archives.days()
     loadable = list(takewhile(lambda day: day in available, wanted))
     missing_day = next((day for day in wanted if day not in available), None)
+    if missing_day:
+        log.warning("backfill aborted: %s has no file for %s", archives.folder, missing_day)
     if not loadable:
         return BackfillRun(0, [], missing_day)
     return BackfillRun(*history.append(archives.read(loadable)), missing_day)

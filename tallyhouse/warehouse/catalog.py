@@ -22,7 +22,8 @@ def list_tables(warehouse: Warehouse, layers: tuple[str, ...] = LAYERS) -> DataF
         "number int, table_schema string, table_name string",
     )
     rows = [table.read().selectExpr(f"{number} AS number") for number, table in enumerate(tables.values())]
-    counts = union_all([listed.select("number").limit(0), *rows]).groupBy("number").agg(F.count("*").alias("row_count"))
+    numbered = union_all([literal_rows(warehouse.spark, [], "number int"), *rows])
+    counts = numbered.groupBy("number").agg(F.count("*").alias("row_count"))
     return listed.join(counts, "number", "left").drop("number").fillna(0).orderBy("table_schema", "table_name")
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import Refused
 from tallyhouse.files import Location
+from tallyhouse.functions.times import as_utc
 from tallyhouse.models.declarations import VERSION_DOWNLOADS
 from tallyhouse.quality.columns import check_schema_drift, enforce_contract
 from tallyhouse.warehouse.tables import DatedTable, Written
@@ -44,18 +45,19 @@ class DownloadHistory:
         """Let the batch replace the rows with the same version and date. A replay changes nothing."""
         return self.table.upsert(self.admit(batch), KEY, _NOT_NULL)
 
-    def extend(self, source: DataFrame, before: dt.date | None, lookback_days: int = 0) -> Written:
+    def extend(self, source: DataFrame, before: dt.date | None = None, lookback_days: int = 0) -> Written:
         """Load the source's rows dated after the latest stored day and before ``before``.
 
-        ``before`` is the current, still incomplete day; None sets no limit. Late or corrected rows
-        of stored days are ignored, except on the last ``lookback_days``, which are merged by key.
-        An empty history takes everything. A replay changes nothing.
+        ``before`` is the current, still incomplete day. It defaults to today, except in a first load,
+        which takes everything. Late or corrected rows of stored days are ignored, except on the last
+        ``lookback_days``, which are merged by key. A replay changes nothing.
         """
         if lookback_days < 0:
             raise Refused("the lookback must not be negative")
         batch = self.admit(source)
         if stored := self.days():
             batch = batch.where(F.col("date") > stored[-1] - dt.timedelta(lookback_days))
+            before = before or as_utc().date()
         if before:
             batch = batch.where(F.col("date") < before)
         return self.upsert(batch)

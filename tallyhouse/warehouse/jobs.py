@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.defaults import FIRST_ARCHIVE_DAY
 from tallyhouse.functions.times import days_between
 from tallyhouse.registry import ExportedRegistry, open_registry
 from tallyhouse.sources.archives import volumes_of_rows
@@ -18,7 +19,7 @@ def data_dictionary(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.data_dictionary(open_registry(spark, folder).all_tables())
 
 
-def backfill_report(spark: SparkSession, folder: str, to_date: dt.date = dt.date(2024, 6, 1)) -> DataFrame:
+def backfill_report(spark: SparkSession, folder: str, to_date: dt.date = FIRST_ARCHIVE_DAY) -> DataFrame:
     """What an export's archives hold for each day from ``to_date`` up to the dump's window."""
     registry = ExportedRegistry(spark, folder)
     start = registry.recent_downloads.select(F.date_sub(F.min("date"), 1)).first()[0]

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.errors import BadLayout, ConstraintViolation
 from tallyhouse.files import Location
-from tallyhouse.operators.frames import literal_rows
+from tallyhouse.operators.frames import gather_by, literal_rows
 from tallyhouse.operators.scratch import Draft
 from tallyhouse.operators.skew import lookup
 from tallyhouse.quality.columns import check_schema_drift
@@ -163,8 +163,8 @@ class DatedTable:
         return f"{self.date_column}={day}"
 
     def _in_file_order(self, rows: DataFrame) -> DataFrame:
-        """Gather each day's rows. Rebalancing splits a huge day over tasks and packs small ones."""
-        return rows.hint("rebalance", self.date_column).sortWithinPartitions(self.date_column, rows.columns[0])
+        """Sort each day's files by the first column, so that their statistics can skip row groups."""
+        return gather_by(rows, self.date_column).sortWithinPartitions(self.date_column, rows.columns[0])
 
 
 def without_keys(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -15,6 +15,7 @@ from tallyhouse.models.declarations import MODELS
 from tests.support import day
 
 TEXTS = [None, "", " ", "NULL", 'say "hi", twice', "a\nb", "a\r\nb\r", "ends in \\", '\\"', "\t語 🦀 ", "#1", '""']
+TEXTS += ["a\rb", "\r", "a\0b", "\ufeffa\u2028b\x85"]
 NUMBERS = [
     *("0.0.0", "0.0.3", "0.0.4", "0.1.0", "0.1.7", "0.9.0", "0.10.0", "1.0.0", "1.2.0", "1.2.9", "1.10.1", "2.0.0"),
     *("1.0.0-alpha", "1.0.0-alpha.2", "1.0.0-alpha.10", "1.0.0-alpha.next", "1.0.0-1", "1.0.0-a-b", "2.1.0-rc.1"),
@@ -26,10 +27,10 @@ REQUIREMENTS = [
     *("^1.0.0-alpha.2", "=1.0.0-alpha", ">=2.1.0-rc.0", "", "1,", "=1.*", "1.*.*", "latest", "^1.2.3.4"),
 ]
 TARGETS = [None] * 8 + ["cfg(unix)", "cfg(windows)", 'cfg(all(unix, not(target_os = "x")))', "x86_64-pc-windows-msvc"]
-LICENSES = [None, "", " MIT ", "mit/MIT", "(MIT OR Apache-2.0) AND Zlib", "GPL-2.0+ WITH x OR\tMIT", "with with a", "or"]
+LICENSES = [None, "", " MIT ", "mit/MIT", "(MIT OR Apache-2.0) AND Zlib", "GPL+ WITH x OR\tMIT", "with with a", "or"]
 NAMES = [
-    *("serde", "Serde", "serde_json", "serde-json", "serdejson", "sedre", "serd", "sserde", "serdé", "ser🦀e", "a", "b"),
-    *("Claude-Bot", "claude_bot", "claude-bot "),
+    *("carto", "Carto", "carto_json", "carto-json", "cartojson", "catro", "cart", "ccarto", "cartö", "car🦀o"),
+    *("a", "b", "Claude-Bot", "claude_bot", "claude-bot "),
 ]
 CATEGORIES = ["Web", "Web::Http", "Web::Http::Client", "Webs", "web::x", "Web:::Odd", "Web:", "Lone::Child", "Web"]
 FEATURES = ["default", "std", "Std", "io", "fs", "é", "z"]
@@ -109,7 +110,9 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
             **{column: pick.choice(TEXTS) for column in ("description", "homepage", "readme", "repository")},
             "max_upload_size": pick.choice([None, BIG]),
             "downloads": pick.choice([None, 0, 99_999, 100_000, 100_000, 200_000, BIG]),
-            "default_version_id": pick.choice([row["id"] for row in versions if row["crate_id"] == crate_id] * 4 + [None, 1, 900]),
+            "default_version_id": pick.choice(
+                [row["id"] for row in versions if row["crate_id"] == crate_id] * 4 + [None, 1, 900]
+            ),
             "num_versions": pick.choice([None, 0, 3, 4]),
         }
         for crate_id, name in names.items()
@@ -120,39 +123,75 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
         "raw_versions": versions,
         "raw_dependencies": dependencies,
         "raw_version_downloads": [
-            {"version_id": pick.choice(any_version + [1] * 60), "downloads": pick.choice([None, -1, 0, 3, 140, 2**33]), "date": date}
+            {
+                "version_id": pick.choice(any_version + [1] * 60),
+                "downloads": pick.choice([None, -1, 0, 3, 140, 2**33]),
+                "date": date,
+            }
             for date in days_between(day("2024-11-20"), day("2025-02-17"))
             for _ in range(12)
         ]
         + [{"version_id": 1, "downloads": None, "date": dt.date(2024, 11, 18)}],
         "download_archives": [
-            {"version_id": pick.choice(any_version + [1] * 99), "downloads": pick.choice([-9, 0, 3, 3]), "file_name": f"{date}.csv"}
+            {
+                "version_id": pick.choice(any_version + [1] * 99),
+                "downloads": pick.choice([-9, 0, 3, 3]),
+                "file_name": f"{date}.csv",
+            }
             for date in sorted(archive_days)
             for _ in range(8)
         ],
         "raw_crate_owners": [
-            {"crate_id": pick.choice(any_crate), "owner_id": pick.randint(1, 12), "owner_kind": pick.choice([0, 0, 1, 2]), "created_at": time()}
+            {
+                "crate_id": pick.choice(any_crate),
+                "owner_id": pick.randint(1, 12),
+                "owner_kind": pick.choice([0, 0, 1, 2]),
+                "created_at": time(),
+            }
             for _ in range(45)
         ]
         * 2,
         "raw_users": [
-            {"id": number, "gh_id": pick.choice([-1, 0, 5]), "gh_login": pick.choice("ab"), "gh_avatar": pick.choice(TEXTS)}
+            {
+                "id": number,
+                "gh_id": pick.choice([-1, 0, 5]),
+                "gh_login": pick.choice("ab"),
+                "gh_avatar": pick.choice(TEXTS),
+            }
             for number in range(1, 9)
         ],
         "raw_teams": [
-            {"id": number, "login": login, "github_id": number // 2, "org_id": pick.choice([None, 1]), "name": pick.choice(TEXTS)}
+            {
+                "id": number,
+                "login": login,
+                "github_id": number // 2,
+                "org_id": pick.choice([None, 1]),
+                "name": pick.choice(TEXTS),
+            }
             for number, login in enumerate(["p:org:team", "p::team", "plain", "p:org", "p:o:t:u"], 1)
         ],
         "raw_categories": [
-            {"id": number, "category": name, "slug": f"s{number}", "path": f"p{number}", "crates_cnt": pick.choice([None, 0, 4]), "created_at": time()}
+            {
+                "id": number,
+                "category": name,
+                "slug": f"s{number}",
+                "path": f"p{number}",
+                "crates_cnt": pick.choice([None, 0, 4]),
+                "created_at": time(),
+            }
             for number, name in enumerate(CATEGORIES)
         ],
         "raw_keywords": [
             {"id": number, "keyword": word, "crates_cnt": pick.randint(0, 9), "created_at": time()}
             for number, word in enumerate(["cli", " CLI ", "web", "É", " ", "unused"])
         ],
-        "raw_crates_categories": [{"crate_id": pick.choice(any_crate), "category_id": pick.choice([0, 0, 0, 1, 2, 3, 5, 7, 8, 99])} for _ in range(70)],
-        "raw_crates_keywords": [{"crate_id": pick.choice(any_crate), "keyword_id": pick.choice([0, 1, 2, 3, 4, 99])} for _ in range(70)],
+        "raw_crates_categories": [
+            {"crate_id": pick.choice(any_crate), "category_id": pick.choice([0, 0, 0, 1, 2, 3, 5, 7, 8, 99])}
+            for _ in range(70)
+        ],
+        "raw_crates_keywords": [
+            {"crate_id": pick.choice(any_crate), "keyword_id": pick.choice([0, 1, 2, 3, 4, 99])} for _ in range(70)
+        ],
     }
 
 

@@ -13,7 +13,7 @@ from tallyhouse.functions.times import as_utc, utc
 @pytest.fixture
 def apply(frame):
     """Map each text to the value that a column function gives it."""
-    return lambda function, texts: dict(frame("text string", zip(texts)).select("text", function(F.col("text"))).collect())
+    return lambda function, texts: dict(frame("s string", zip(texts)).select("s", function(F.col("s"))).collect())
 
 
 @pytest.mark.parametrize("zone", ["UTC", "America/Los_Angeles", "Asia/Kolkata"])
@@ -45,7 +45,12 @@ def test_set_items(apply):
 
 
 def test_license_names(apply):
-    expected = {"MIT/Apache-2.0": ["mit", "apache-2.0"], "(A OR B) AND a WITH c": ["a", "b"], "or": ["(none)"], None: ["(none)"]}
+    expected = {
+        "MIT/Apache-2.0": ["mit", "apache-2.0"],
+        "(A OR B) AND a WITH c": ["a", "b"],
+        "or": ["(none)"],
+        None: ["(none)"],
+    }
     assert apply(license_names, expected) == expected
 
 
@@ -55,17 +60,18 @@ def test_percentages_round_halves_to_even_and_survive_zero(frame):
 
 
 def test_sort_keys_follow_version_precedence(apply):
-    ascending = [
-        *("0.0.0", "0.9.0", "0.10.0", "1.0.0-2", "1.0.0-11", "1.0.0-Z", "1.0.0-alpha", "1.0.0-alpha.1", "1.0.0-alpha.beta"),
-        *("1.0.0-alpha-x", "1.0.0-beta.2", "1.0.0-beta.11", "1.0.0", "1.0.1+z", "9999999999.0.0", "1" + "0" * 30 + ".0.0"),
-    ]
+    tags = ["2", "11", "Z", "alpha", "alpha.1", "alpha.beta", "alpha-x", "beta.2", "beta.11"]
+    ascending = ["0.0.0", "0.9.0", "0.10.0", *(f"1.0.0-{tag}" for tag in tags), "1.0.0", "1.0.1+z"]
+    ascending += ["9999999999.0.0", f"{10**30}.0.0"]
     keys = apply(semver.sort_key, ascending)
     assert sorted(ascending[::-1], key=keys.get) == ascending
     assert all(apply(semver.is_valid, ascending).values())
 
 
 def test_invalid_versions(apply):
-    assert not any(apply(semver.is_valid, ["1.0", "01.0.0", "1.0.0-", "1.0.0-01", "1.0.0\n", "v1.0.0", "١.0.0"]).values())
+    assert not any(
+        apply(semver.is_valid, ["1.0", "01.0.0", "1.0.0-", "1.0.0-01", "1.0.0\n", "v1.0.0", "١.0.0"]).values()
+    )
 
 
 @pytest.mark.parametrize("platform, column", [(LINUX, 0), (WINDOWS, 1)])

@@ -105,7 +105,9 @@ def test_pagerank_is_within_a_thousandth_of_the_exact_solution(crates, edges):
     links[:, links.sum(axis=0) == 0] = 1
     exact = np.linalg.solve(np.eye(size) - 0.85 * links / links.sum(axis=0), np.full(size, 0.15 / size))
     found = rows_of(structure.pagerank(crates, edges))
-    assert found == [(node, pytest.approx(score, rel=0.001), count) for node, score, count in sorted(zip(NODES, exact, dependents))]
+    assert found == [
+        (node, pytest.approx(score, rel=0.001), count) for node, score, count in sorted(zip(NODES, exact, dependents))
+    ]
     assert sum(score for _, score, _ in found) == pytest.approx(1)
 
 

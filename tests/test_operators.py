@@ -51,8 +51,12 @@ def test_scans_in_blocks_equal_plain_windows(skewed, settings):
     assert blocks.where("key = 0").select("block").distinct().count() > 1
     earlier = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
     value = F.when(F.col("id") % 7 == 0, F.col("value") * F.col("id"))
-    for scan, plain in ((sum_before, F.zeroifnull(F.sum(value).over(earlier))), (max_before, F.max(value).over(earlier))):
-        assert rows_of(scan(blocks, ["key"], ["id"], value).select("id", "before")) == rows_of(skewed.select("id", plain))
+    for scan, plain in (
+        (sum_before, F.zeroifnull(F.sum(value).over(earlier))), (max_before, F.max(value).over(earlier))
+    ):
+        assert rows_of(
+            scan(blocks, ["key"], ["id"], value).select("id", "before")
+        ) == rows_of(skewed.select("id", plain))
 
 
 def test_ranks_equal_a_plain_window(skewed):
@@ -65,7 +69,9 @@ def test_ranks_equal_a_plain_window(skewed):
 def test_frequent_pairs_equal_brute_force(frame, min_baskets, tile_width):
     pick = random.Random(3)
     baskets = [pick.sample(range(-5, 45), width) for width in [50, 40, 40, 25, 12, 7, 7, 6, 1] + [4] * 25]
-    members = frame("basket long, item long", [(number, item) for number, items in enumerate(baskets) for item in items])
+    members = frame(
+        "basket long, item long", [(number, item) for number, items in enumerate(baskets) for item in items]
+    )
     counts = Counter(pair for items in baskets for pair in combinations(sorted(items), 2))
     expected = sorted((*pair, count) for pair, count in counts.items() if count >= min_baskets)
     assert rows_of(frequent_pairs(members, min_baskets, tile_width)) == expected

@@ -39,7 +39,9 @@ def run(spark, warehouse):
 
 
 def test_a_blocked_model_stops_no_other(spark, warehouse, tmp_path):
-    dump = write_dump(tmp_path / "dump", crates=[{}, {}], dependencies=[{"kind": 3}], version_downloads=[{"version_id": 9}])
+    dump = write_dump(
+        tmp_path / "dump", crates=[{}, {}], dependencies=[{"kind": 3}], version_downloads=[{"version_id": 9}]
+    )
     Path(dump, "snapshot/data/teams.csv").write_text("id\n1\n")
     result = build_warehouse(spark, dump, warehouse.root.path)
     assert result.failed
@@ -73,6 +75,7 @@ def test_build_update_backfill_and_report(spark, run, warehouse, tmp_path, capsy
 
     assert run("update", later, "--as-of", "2025-01-18T00:00:01") == 1
     assert (days(), crate_name(RAW, "crates"), crate_name(STAGING, "stg_crates")) == ([9, 10], "new", "x")
+    assert [run("freshness"), run("freshness", "--as-of", "2025-01-18")] == [1, 0]
     for options in ([], ["--lookback-days", 2]):
         assert run("update", later, "--as-of", "2025-01-15T06:00", *options) == 0
         assert (days(), crate_name(STAGING, "stg_crates")) == ([9, 10, 13, 14], "new")
@@ -97,5 +100,10 @@ def test_build_update_backfill_and_report(spark, run, warehouse, tmp_path, capsy
 
     assert run("stream", archives, tmp_path / "progress") == 0
     assert warehouse.history.read().count() == 7
-    assert [run("test"), run("tables"), run("superseded"), run("volumes", archives, "2025-01-07", "2025-01-11")] == [0] * 4
+    assert [
+        run("test"),
+        run("tables"),
+        run("superseded"),
+        run("volumes", archives, "2025-01-07", "2025-01-11"),
+    ] == [0] * 4
     assert [run("sql", "DROP TABLE stg_crates"), run("run", "top_orphans", "size=3")] == [2, 2]

@@ -91,11 +91,15 @@ def test_one_misfit_rules_a_type_out(frame):
     rows = frame(", ".join(f"`{name}` string" for name in columns), zip(*columns.values()))
     inferred = {row.column_name: (row.inferred_type, row.present_values) for row in infer_types({"t": rows}).collect()}
     assert inferred == {name: (name.partition("_")[0], sum(map(bool, texts))) for name, texts in columns.items()}
-    assert tuple(with_inferred_types(rows).first())[:5] == (True, 1, 1.0, day("2024-02-29"), dt.datetime(2023, 12, 31, 23))
+    assert tuple(with_inferred_types(rows).first())[:5] == (
+        True, 1, 1.0, day("2024-02-29"), dt.datetime(2023, 12, 31, 23)
+    )
 
 
 def test_archives_are_dated_by_name_and_only_requested_files_are_opened(spark, tmp_path):
-    archives = write_archives(spark, tmp_path, {"2024-01-01": [(1, -5), (1, -5)], "2024-01-02": [], "2024-01-03": [(2, 0)]})
+    archives = write_archives(
+        spark, tmp_path, {"2024-01-01": [(1, -5), (1, -5)], "2024-01-02": [], "2024-01-03": [(2, 0)]}
+    )
     # This file is made up to be unreadable.
     (tmp_path / "2024-01-04.csv").write_text("not,an,archive\n")
     wanted = [day("2024-01-01"), day("2024-01-02")]

@@ -146,7 +146,9 @@ def test_a_backfill_includes_both_ends(history, facts, archives):
 def test_a_backfill_stops_at_a_missing_file_and_resumes(spark, tmp_path, history, facts, archives):
     history.append(facts((1, 1, 10)))
     run = backfill(history, archives, to_date=january(2))
-    assert (run.status, run.missing_day, run.days_added) == ("aborted", january(5), [january(6), january(7), january(9)])
+    assert (run.status, run.missing_day, run.days_added) == (
+        "aborted", january(5), [january(6), january(7), january(9)]
+    )
     assert backfill(history, archives, to_date=january(2)).rows_added == 0
     write_archives(spark, tmp_path / "archives", {"2025-01-05": [(5, 0)]})
     assert backfill(history, archives, to_date=january(2)).status == "complete"
@@ -185,6 +187,10 @@ def test_an_empty_history_cannot_be_backfilled(history, archives):
 def test_gaps_are_filled_once_and_a_missing_file_stops_nothing(history, facts, archives):
     history.append(facts((1, 1, 3), (1, 1, 7)))
     unavailable = (january(5), "unavailable", 0, 0)
-    assert rows_of(fill_gaps(history, archives)) == [(january(4), "filled", 2, -2), unavailable, (january(6), "filled", 2, -2)]
+    assert rows_of(fill_gaps(history, archives)) == [
+        (january(4), "filled", 2, -2),
+        unavailable,
+        (january(6), "filled", 2, -2),
+    ]
     assert rows_of(fill_gaps(history, archives)) == [unavailable]
     assert len(stored(history)) == 6

@@ -7,6 +7,7 @@ import datetime as dt
 import inspect
 import sys
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,20 +15,21 @@ from tallyhouse.errors import Refused
 from tallyhouse.functions.platforms import PLATFORMS, Platform
 from tallyhouse.functions.times import as_utc, days_between
 from tallyhouse.jobs import JOBS
-from tallyhouse.models.declarations import VERSION_DOWNLOADS
+from tallyhouse.models.declarations import MODELS, VERSION_DOWNLOADS
 from tallyhouse.plans import refresh
 from tallyhouse.quality import jobs as quality
 from tallyhouse.quality.freshness import source_freshness
 from tallyhouse.quality.suite import has_failures
-from tallyhouse.registry import StoredRegistry
+from tallyhouse.registry import StoredRegistry, open_registry
 from tallyhouse.session import open_local_session, open_session
 from tallyhouse.sources.archives import DailyArchives
 from tallyhouse.streaming import ingest, totals
-from tallyhouse.warehouse import adhoc, backfill, catalog
+from tallyhouse.warehouse import adhoc, backfill, catalog, changes
 from tallyhouse.warehouse.store import Warehouse
 
 Arguments = argparse.Namespace
 
+_MODELS = {model.name: model for model in MODELS}
 _LIVE_MARTS = {
     "monthly-orphans": totals.maintain_monthly_orphans,
     "weekly-downloads": totals.maintain_crate_weekly_downloads,
@@ -101,10 +103,13 @@ def _stream(warehouse: Warehouse, args: Arguments) -> None:
 
 
 def _test(warehouse: Warehouse, args: Arguments) -> bool:
-    """Run all data tests and show those that found something."""
+    """Run all data tests and any custom assertions, and show those that found something."""
+    asserted = adhoc.run_assertions(warehouse, {str(file): file.read_text() for file in args.assertions})
     report = quality.quality_report(warehouse.spark, args.warehouse)
     _deliver(warehouse, report.where("status != 'pass'"), args)
-    return has_failures(report)
+    for name, rows in asserted.items():
+        print(f"{name}: {rows} rows at fault")
+    return has_failures(report) or any(asserted.values())
 
 
 def _freshness(warehouse: Warehouse, args: Arguments) -> bool:
@@ -119,6 +124,17 @@ def _tables(warehouse: Warehouse, args: Arguments) -> None:
     _deliver(warehouse, catalog.list_tables(warehouse), args)
 
 
+def _changes(warehouse: Warehouse, args: Arguments) -> None:
+    """Show the rows that the latest refresh added to, removed from or changed in a staged table."""
+    _deliver(warehouse, changes.latest_changes(warehouse, _MODELS[args.table]), args)
+
+
+def _register(warehouse: Warehouse, args: Arguments) -> None:
+    """Enter every table in the session's metastore, for other SQL clients. Repeat it after each update."""
+    for layer, name in warehouse.tables():
+        catalog.register_table(warehouse, layer, name)
+
+
 def _superseded(warehouse: Warehouse, args: Arguments) -> None:
     """Print the folders of replaced snapshots, for the storage's retention job to expire."""
     for folder in warehouse.superseded():
@@ -133,12 +149,14 @@ def _sql(warehouse: Warehouse, args: Arguments) -> None:
 def _run(warehouse: Warehouse, args: Arguments) -> None:
     """Run a named job on a warehouse or a Parquet export."""
     job = JOBS[args.job]
-    options = {}
+    parameters, options = inspect.signature(job).parameters, {}
     for name, _, text in (option.partition("=") for option in args.options):
         try:
-            options[name] = _OPTION_READERS[type(inspect.signature(job).parameters[name].default)](text)
+            options[name] = _OPTION_READERS[type(parameters[name].default)](text)
         except (KeyError, ValueError):
             raise Refused(f"{args.job} does not take {name}={text}") from None
+    if "as_of" in parameters.keys() - options.keys():
+        options["as_of"] = open_registry(warehouse.spark, args.warehouse).dump_day()
     _deliver(warehouse, job(warehouse.spark, args.warehouse, **options), args)
 
 
@@ -189,8 +207,11 @@ def _parser() -> argparse.ArgumentParser:
     stream = command(_stream, "archives", "checkpoint")
     stream.add_argument("--into", choices=["history", *_LIVE_MARTS], default="history")
     stream.add_argument("--every", help="keep running at this interval, such as '1 hour'")
-    command(_test, shows_rows=True)
+    test = command(_test, shows_rows=True)
+    test.add_argument("assertions", nargs="*", type=Path, metavar="SQL_FILE", help="a query for rows at fault")
     command(_tables, shows_rows=True)
+    command(_changes, shows_rows=True).add_argument("table", choices=_MODELS, metavar="table")
+    command(_register)
     command(_superseded)
     command(_sql, "query", shows_rows=True)
     run = command(_run, shows_rows=True)

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import reachability
 from tallyhouse.operators.propagation import Routes, aggregating
+from tallyhouse.operators.scratch import materialize
+from tallyhouse.operators.skew import lookup
 
 # 4,096 registers: a standard error of 1.6%, in at most 4 KB per package.
 SKETCH_BITS = 12
@@ -18,14 +20,38 @@ SKETCH_BITS = 12
 def transitive_dependents(crates: DataFrame, edges: DataFrame) -> DataFrame:
     """Per package, exactly how many others rely on it, how many it relies on, and how far the farthest is."""
     towards_dependents = Routes(edges.selectExpr("dst AS node", "src AS target"))
-    reached = reachability.reach(towards_dependents, reachability.origins_at(crates, "id", "id"))
-    dependents = reachability.nodes_per_origin(reached).selectExpr(
-        "origin AS crate_id", "nodes - 1 AS transitive_dependents"
+    origins = _numbered_by_popularity(towards_dependents.edges)
+    reached = reachability.reach(towards_dependents, reachability.origins_at(origins, "origin", "crate_id"))
+    # Each origin has reached itself, which does not count on either side.
+    dependents = origins.join(reachability.nodes_per_origin(reached), "origin").selectExpr(
+        "crate_id", "nodes - 1 AS transitive_dependents", "1 AS own"
     )
     dependencies = reached.groupBy(F.col("node").alias("crate_id")).agg(
-        (F.sum(F.bit_count("origins")) - 1).alias("transitive_dependencies"), F.max("distance").alias("max_distance")
+        F.sum(F.bit_count("origins")).alias("origins"), F.max("distance").alias("max_distance")
     )
-    return dependents.join(dependencies, "crate_id")
+    return (
+        crates.selectExpr("id AS crate_id")
+        .join(dependents, "crate_id", "left")
+        .join(dependencies, "crate_id", "left")
+        .fillna(0)
+        .selectExpr("crate_id", "transitive_dependents", "origins - own AS transitive_dependencies", "max_distance")
+    )
+
+
+def _numbered_by_popularity(routes: DataFrame) -> DataFrame:
+    """Each needed package with an ``origin`` number, in order of its dependents and theirs.
+
+    What most packages rely on then shares a few words, which keeps the state of the search small.
+    """
+    direct = routes.groupBy(F.col("node").alias("target")).count()
+    weights = (
+        lookup(routes, direct, ["target"], "left")
+        .groupBy(F.col("node").alias("crate_id"))
+        .agg(F.expr("count(*) + coalesce(sum(count), 0) AS weight"))
+    )
+    order = F.desc("weight"), "crate_id"
+    in_order = weights.repartitionByRange(*order).sortWithinPartitions(*order)
+    return materialize(in_order.select("crate_id", F.monotonically_increasing_id().alias("origin")), "origins")
 
 
 def approx_transitive_dependents(crates: DataFrame, edges: DataFrame, sketch_bits: int = SKETCH_BITS) -> DataFrame:

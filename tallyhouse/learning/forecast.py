@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import operator
 from collections.abc import Iterable
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import total, weighted_sum
-from tallyhouse.marts.downloads import per_crate
+from tallyhouse.functions.numbers import total
+from tallyhouse.learning.regression import least_squares
+from tallyhouse.marts.tallies import per_crate
 from tallyhouse.operators.scratch import Draft, materialize
 
 HORIZON_DAYS = 7
@@ -44,46 +44,42 @@ def forecast_crate_downloads(
 
 
 def _series(downloads: DataFrame, versions: DataFrame, last_training_day: dt.date) -> DataFrame:
-    """One row per package, mapping recent days (0 is the last training day) to their downloads."""
-    day = F.col("day")
-    in_reach = day > -(MEMORY_DAYS + BACKTEST_WEEKS * HORIZON_DAYS)
-    known = downloads.where(F.col("date") <= last_training_day + dt.timedelta(HORIZON_DAYS))
+    """One row per package. ``daily`` holds its downloads by age, from the last forecast day backwards."""
+    last_day = last_training_day + dt.timedelta(HORIZON_DAYS)
+    age, span = F.col("age"), HORIZON_DAYS * (BACKTEST_WEEKS + 1) + MEMORY_DAYS
+    # All days beyond the span matter only as a sum, so they share one age.
+    capped_age = F.least(F.datediff(F.lit(last_day), "date"), F.lit(span))
     return (
-        per_crate(known, versions, day=F.datediff("date", F.lit(last_training_day)))
+        per_crate(downloads.where(F.col("date") <= last_day), versions, age=capped_age)
         .groupBy("crate_id")
         .agg(
-            F.min(day).alias("first_seen"),
-            total("downloads", day <= 0).alias("training_downloads"),
-            F.map_from_entries(F.collect_list(F.when(in_reach, F.struct(day, "downloads")))).alias("daily"),
+            F.bool_or(age >= HORIZON_DAYS).alias("trains"),
+            total("downloads", age >= HORIZON_DAYS).alias("training_downloads"),
+            F.map_from_entries(F.collect_list(F.struct(age, "downloads"))).alias("daily"),
         )
-        .where("first_seen <= 0")
+        .where("trains")
+        .withColumn("daily", F.expr(f"transform(sequence(0, {span - 1}), age -> coalesce(daily[age], 0))"))
+        .withColumn("levels", F.expr("transform(daily, downloads -> log1p(downloads))"))
     )
 
 
 def _examples(series: DataFrame, weeks_back: Iterable[int]) -> DataFrame:
     """One row per package, forecast origin and day ahead, with features from the days up to the origin."""
 
-    def on(day: Column) -> Column:
-        return F.coalesce(F.try_element_at("daily", day), F.lit(0))
+    def mean(levels: Column) -> Column:
+        return F.aggregate(levels, F.lit(0.0), operator.add) / F.size(levels)
 
-    def mean(values: Column) -> Column:
-        return F.aggregate(values, F.lit(0.0), lambda a, b: a + b) / F.size(values)
-
-    origin, past = F.col("origin"), F.col("past")
-    week = F.slice(past, 1, 7)
-    weekday = F.filter(past, lambda _, age: F.pmod(age + F.col("ahead"), 7) == 0)
+    past, week = F.col("past"), F.slice("past", 1, 7)
+    same_weekday = {f"level_{age}": F.get(past, age - F.col("ahead")) for age in range(7, MEMORY_DAYS + 1, 7)}
+    levels = [F.col(name) for name in same_weekday]
+    without_extremes = (sum(levels) - F.greatest(*levels) - F.least(*levels)) / (len(levels) - 2)
     return (
-        series.withColumn("origin", F.explode(F.lit([-HORIZON_DAYS * weeks for weeks in weeks_back])))
-        .withColumn("past", F.transform(F.sequence(origin, origin - MEMORY_DAYS + 1), lambda day: F.log1p(on(day))))
+        series.withColumn("origin", F.explode(F.lit([HORIZON_DAYS * (weeks + 1) for weeks in weeks_back])))
+        .withColumn("past", F.slice("levels", F.col("origin") + 1, MEMORY_DAYS))
         .withColumns({"week_median": F.sort_array(week)[3], "week_mean": mean(week), "month_mean": mean(past)})
         .withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(HORIZON_DAYS))))
-        .withColumns(
-            {
-                "weekday_median": mean(F.slice(F.sort_array(weekday), 2, 2)),
-                "weekday_mean": mean(weekday),
-                "actual": on(origin + F.col("ahead")),
-            }
-        )
+        .withColumns({**same_weekday, "actual": F.expr("daily[origin - ahead]")})
+        .withColumns({"weekday_median": without_extremes, "weekday_mean": sum(levels) / len(levels)})
     )
 
 
@@ -93,15 +89,11 @@ def _fit(examples: DataFrame) -> Column:
     Refitting with weights that fall with the last error approaches the least absolute error, so
     that spikes do not pull the forecast up.
     """
-    label = F.log1p("actual").alias("label")
-    counts = {"rows": F.count("*"), "spread": F.stddev_pop("label")}
-    stored = Draft(examples.select(*_FEATURES, label), "backtests", observe=counts)
-    estimate = F.col("weekday_median")
-    if stored.observed["rows"] >= 10 * len(_FEATURES) and stored.observed["spread"] > 0:
-        training = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(stored.rows)
-        learner = LinearRegression(solver="normal", regParam=1e-4, weightCol="weight")
+    label, estimate = F.col("label"), F.col("weekday_median")
+    with Draft(examples.select(*_FEATURES, F.log1p("actual").alias("label")), "backtests") as backtests:
         for _ in range(REWEIGHTINGS):
-            model = learner.fit(training.withColumn("weight", 1 / (F.abs(F.col("label") - estimate) + 0.1)))
-            estimate = weighted_sum(_FEATURES, model.coefficients.toArray(), model.intercept)
-    stored.discard()
+            fitted = least_squares(backtests.rows, _FEATURES, label, weight=1 / (F.abs(label - estimate) + 0.1))
+            if fitted is None:
+                break
+            estimate = fitted
     return estimate

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import total
-from tallyhouse.marts.downloads import per_crate
+from tallyhouse.marts.tallies import per_crate
 from tallyhouse.operators.frames import run_concurrently
 from tallyhouse.operators.scratch import Draft
 
@@ -60,4 +60,4 @@ def cluster_weekly_patterns(
 def _best_clustering(points: DataFrame, clusters: int) -> DataFrame:
     learners = [KMeans(k=clusters, seed=seed, tol=1e-3, predictionCol="cluster") for seed in range(RESTARTS)]
     models = run_concurrently(points.sparkSession, lambda learner: learner.fit(points), learners)
-    return min(models, key=lambda model: model.summary.trainingCost).transform(points)
+    return min(models.values(), key=lambda model: model.summary.trainingCost).transform(points)

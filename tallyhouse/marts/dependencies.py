@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.marts.releases import with_previous_release
+from tallyhouse.marts.releases import successive_releases
 from tallyhouse.models.declarations import BUILD, DEV, NORMAL
+from tallyhouse.operators.broadcasts import broadcast_if_small
 from tallyhouse.operators.pairs import frequent_pairs
 from tallyhouse.operators.scratch import materialize
 from tallyhouse.operators.skew import lookup
@@ -52,8 +53,9 @@ def direct_dependents(packages: DataFrame, versions: DataFrame, dependencies: Da
         .groupBy("crate_id")
         .agg(F.count("*").alias("dependents"), *(F.count_if(name).alias(name) for name in kinds))
     )
+    releases = broadcast_if_small(versions.selectExpr("id AS version_id", "crate_id AS dependent"))
     ever = (
-        dependencies.join(versions.selectExpr("id AS version_id", "crate_id AS dependent"), "version_id")
+        dependencies.join(releases, "version_id")
         .where("dependent != crate_id")
         .groupBy("crate_id")
         .agg(F.count_distinct("dependent").alias("ever_dependents"))
@@ -68,13 +70,7 @@ def dependency_changes(versions: DataFrame, dependencies: DataFrame) -> DataFram
     and as the old side for the next. So the large table is joined once and then only grouped.
     """
     comparison = ["version_id", "needed_crate_id", "crate_id", "previous_version_id"]
-    sides = (
-        with_previous_release(versions.select("id", "crate_id", "created_at"))
-        .where("previous IS NOT NULL")
-        .selectExpr(
-            "id AS version_id", "crate_id", "previous.id AS previous_version_id", "explode(array(id, previous.id)) AS side"
-        )
-    )
+    sides = successive_releases(versions).withColumn("side", F.explode(F.array("version_id", "previous_version_id")))
     needs = dependencies.where(F.col("kind") == NORMAL).selectExpr(
         "version_id AS side", "crate_id AS needed_crate_id", "req"
     )

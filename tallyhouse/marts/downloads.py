@@ -1,8 +1,7 @@
 """Downloads over time, per package.
 
-Download rows are summed per version before they are joined, so neither a hot version nor a hot
-package burdens a single task. Downloads of unknown versions belong to no package and are left out.
-Windows run over a package's days or months, which the calendar bounds.
+Downloads of unknown versions belong to no package and are left out. Windows run over a package's
+days or months, which the calendar bounds.
 """
 
 from __future__ import annotations
@@ -14,28 +13,15 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import growth_percent, percent_of_positive, total
 from tallyhouse.functions.times import month_of
+from tallyhouse.marts.tallies import join_versions, merge, per_crate, tally
+from tallyhouse.operators.broadcasts import broadcast_if_small
 from tallyhouse.operators.scratch import materialize
-from tallyhouse.operators.skew import rank_descending
+from tallyhouse.operators.skew import rank_descending, sum_before, ties_descending
 
 SPIKE_BASELINE_DAYS = 28
 SPIKE_FACTOR = 5
 SPIKE_MINIMUM = 100
-
-
-def per_version(downloads: DataFrame, **periods: Column) -> DataFrame:
-    """Downloads summed per ``version_id`` and the named expressions."""
-    keys = [period.alias(name) for name, period in periods.items()]
-    return downloads.groupBy("version_id", *keys).agg(F.sum("downloads").alias("downloads"))
-
-
-def per_crate(downloads: DataFrame, versions: DataFrame, **periods: Column) -> DataFrame:
-    """Downloads summed per ``crate_id`` and the named expressions."""
-    return (
-        per_version(downloads, **periods)
-        .join(versions.selectExpr("id AS version_id", "crate_id"), "version_id")
-        .groupBy("crate_id", *periods)
-        .agg(F.sum("downloads").alias("downloads"))
-    )
+CONCENTRATION_PERCENTS = (50, 90)
 
 
 def crate_download_trends(history: DataFrame, versions: DataFrame) -> DataFrame:
@@ -44,6 +30,7 @@ def crate_download_trends(history: DataFrame, versions: DataFrame) -> DataFrame:
     follows_directly = F.lag("month").over(so_far) == F.add_months("month", -1)
     trends = (
         per_crate(history, versions, month=month_of("date"))
+        .select("crate_id", "month", "downloads")
         .withColumn("previous_downloads", F.when(follows_directly, F.lag("downloads").over(so_far)).otherwise(0))
         .withColumn("growth_pct", growth_percent("downloads", "previous_downloads"))
         .withColumn("cumulative_downloads", F.sum("downloads").over(so_far))
@@ -52,16 +39,51 @@ def crate_download_trends(history: DataFrame, versions: DataFrame) -> DataFrame:
     return ranked.select(*trends.columns, "month_rank")
 
 
+def download_concentration(history: DataFrame, versions: DataFrame) -> DataFrame:
+    """Per month, the fewest packages that make up 50% and 90% of downloads, and the Gini coefficient.
+
+    Only packages with a positive sum count. ``gini`` is 0 if all are equal, and nears 1 if one has everything.
+    """
+    monthly = per_crate(history, versions, month=month_of("date")).where("downloads > 0")
+    ties = materialize(ties_descending(monthly, ["month"], "downloads"), "ties")
+    count, before, together = F.col("count"), F.col("before"), F.col("count") * F.col("downloads")
+
+    def crates_for(percent: int) -> Column:
+        lacking = F.expr(f"(CAST(total AS decimal(20)) * {percent} + 99) DIV 100 - before")
+        needed = F.call_function("div", lacking + F.col("downloads") - 1, F.col("downloads"))
+        return F.sum(F.least(count, F.greatest(needed, F.lit(0)))).alias(f"crates_for_{percent}_pct")
+
+    # Twice the area under the curve of the running share of downloads, largest packages first.
+    area = F.sum(count * ((2 * before + together) / F.col("total"))) / F.sum(count)
+    one_per_month = F.broadcast(ties.groupBy("month").agg(F.sum(together).alias("total")))
+    return (
+        sum_before(ties, ["month"], [F.desc("downloads")], together)
+        .join(one_per_month, "month")
+        .groupBy("month")
+        .agg(
+            F.sum(count).alias("crates"),
+            F.sum(together).alias("downloads"),
+            *map(crates_for, CONCENTRATION_PERCENTS),
+            (area - 1).alias("gini"),
+        )
+    )
+
+
 def download_spikes(downloads: DataFrame, versions: DataFrame, first_day: Column | dt.date) -> DataFrame:
     """Days with at least 100 downloads and over five times the package's mean of the 28 days before.
 
     Days without rows count as 0. A day qualifies only if all 28 lie on or after ``first_day``.
     """
-    weeks_before = Window.partitionBy("crate_id").orderBy(F.unix_date("date")).rangeBetween(-SPIKE_BASELINE_DAYS, -1)
+    by_day = Window.partitionBy("crate_id").orderBy("day")
+
+    def sum_until(days_back: int) -> Column:
+        return F.zeroifnull(F.sum("downloads").over(by_day.rangeBetween(Window.unboundedPreceding, -days_back)))
+
     baseline = F.col("earlier") / SPIKE_BASELINE_DAYS
     return (
         per_crate(downloads, versions, date=F.col("date"))
-        .withColumn("earlier", F.coalesce(F.sum("downloads").over(weeks_before), F.lit(0)))
+        .withColumn("day", F.unix_date("date"))
+        .withColumn("earlier", sum_until(1) - sum_until(SPIKE_BASELINE_DAYS + 1))
         .where(F.col("date") >= F.date_add(F.lit(first_day), SPIKE_BASELINE_DAYS))
         .where(F.col("downloads") >= SPIKE_MINIMUM)
         .where(F.col("downloads") * SPIKE_BASELINE_DAYS > F.col("earlier") * SPIKE_FACTOR)
@@ -85,8 +107,7 @@ def newest_version_adoption(history: DataFrame, versions: DataFrame) -> DataFram
     releases = versions.selectExpr("id AS version_id", "crate_id", "yanked").join(reigns, "version_id", "left")
     is_newest = F.expr("date >= newest_from AND (replaced_on IS NULL OR date < replaced_on)")
     return (
-        per_version(history, date=F.col("date"))
-        .join(releases, "version_id")
+        join_versions(tally(history, date=F.col("date")), releases, at_most=versions.count())
         .groupBy("crate_id", month_of("date").alias("month"))
         .agg(
             total("downloads").alias("downloads"),
@@ -101,8 +122,8 @@ def edition_usage(history: DataFrame, versions: DataFrame) -> DataFrame:
     """Each language edition's versions, packages and share of downloads by month; 0 means none stated."""
     editions = versions.selectExpr("id AS version_id", "crate_id", "coalesce(edition, 0) AS edition")
     return (
-        per_version(history, month=month_of("date"))
-        .join(editions, "version_id")
+        merge(tally(history, month=month_of("date")), "version_id", "month")
+        .join(broadcast_if_small(editions), "version_id")
         .groupBy("month", "edition")
         .agg(
             F.count("*").alias("versions"),

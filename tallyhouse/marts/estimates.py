@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import month_of
-from tallyhouse.marts.orphans import flag_orphans
+from tallyhouse.marts.orphans import flagged_rows
 
 # 16,384 registers: a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -41,7 +41,7 @@ def approx_download_quantiles(history: DataFrame, versions: DataFrame) -> DataFr
     """Typical and extreme daily counts per month, for existing and for vanished versions."""
     quantiles = F.percentile_approx("downloads", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
-        flag_orphans(history, versions)
+        flagged_rows(history, versions)
         .groupBy(month_of("date").alias("month"), "is_orphan")
         .agg(
             F.count("*").alias("records"),

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.defaults import DUMP_DAY
+from tallyhouse.defaults import AS_OF
 from tallyhouse.marts import (
     audits,
     dependencies,
@@ -30,6 +30,12 @@ def crate_download_trends(spark: SparkSession, folder: str) -> DataFrame:
     return registry.warehouse.save_mart("crate_download_trends", trends)
 
 
+def download_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """How few packages account for most of each month's downloads."""
+    registry = open_registry(spark, folder)
+    return downloads.download_concentration(registry.history, registry.versions).orderBy("month")
+
+
 def download_spikes(spark: SparkSession, folder: str) -> DataFrame:
     """Days on which a package was downloaded far more than in the four weeks before."""
     registry = open_registry(spark, folder)
@@ -102,7 +108,7 @@ def keyword_copy_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audits.keyword_copy_audit(registry.packages, registry.versions, *tables)
 
 
-def release_cadence(spark: SparkSession, folder: str, as_of: dt.date = DUMP_DAY) -> DataFrame:
+def release_cadence(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """How often each package releases, and how long it has been quiet."""
     return releases.release_cadence(open_registry(spark, folder).versions, as_of)
 
@@ -161,6 +167,12 @@ def resolve_requirements(spark: SparkSession, folder: str) -> DataFrame:
     return requirements.resolve_requirements(registry.dependencies, registry.versions)
 
 
+def outdated_requirements(spark: SparkSession, folder: str) -> DataFrame:
+    """The current requirements that keep a package from the highest stable release of what it needs."""
+    registry = open_registry(spark, folder)
+    return requirements.outdated_requirements(registry.packages, registry.versions, registry.dependencies)
+
+
 def approx_active_versions(spark: SparkSession, folder: str) -> DataFrame:
     """About how many different versions were downloaded per day, month and year, and overall."""
     return estimates.approx_active_versions(open_registry(spark, folder).history)

@@ -23,7 +23,8 @@ def orphan_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def warehouse_totals(spark: SparkSession, folder: str) -> DataFrame:
     """The numbers of packages, releases, downloads and download records."""
-    return _headline(spark, folder).select("total_crates", "total_versions", "total_downloads", "total_records")
+    registry = open_registry(spark, folder)
+    return orphans.warehouse_totals(registry.history, registry.table(CRATES), registry.versions)
 
 
 def orphan_version_share(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,45 +54,45 @@ def orphan_avg_vs_all(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_valid_vs_orphan(spark: SparkSession, folder: str) -> DataFrame:
     """Each month's downloads, split into those of existing and of vanished versions."""
-    return orphans.monthly_valid_vs_orphan(_version_months(spark, folder)).orderBy("month")
+    return orphans.monthly_valid_vs_orphan(_months(spark, folder)).orderBy("month")
 
 
 def monthly_orphan_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Vanished versions, their records and their downloads by month."""
-    return orphans.monthly_orphan_ids(_version_months(spark, folder)).orderBy("month")
+    return orphans.monthly_orphan_ids(_months(spark, folder)).orderBy("month")
 
 
 def monthly_orphan_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The peak and mean monthly number of vanished versions, and their records each."""
-    return orphans.monthly_orphan_summary(_version_months(spark, folder))
+    return orphans.monthly_orphan_summary(_months(spark, folder))
 
 
 def top_orphans(spark: SparkSession, folder: str, count: int = orphans.TOP_ORPHANS) -> DataFrame:
     """The vanished versions with the most downloads."""
-    return orphans.top_orphans(_version_months(spark, folder), count)
+    return orphans.top_orphans(_months(spark, folder), count)
 
 
 def monthly_orphan_rate(spark: SparkSession, folder: str) -> DataFrame:
     """The share of download records that are orphans, by month."""
-    return orphans.monthly_orphan_rate(_version_months(spark, folder)).orderBy("month")
+    return orphans.monthly_orphan_rate(_months(spark, folder)).orderBy("month")
 
 
 def orphan_rate_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The current, mean and peak monthly orphan rate."""
-    return orphans.orphan_rate_summary(_version_months(spark, folder))
+    return orphans.orphan_rate_summary(_months(spark, folder))
 
 
 def yearly_orphan_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Vanished against all downloaded versions, year by year."""
-    return orphans.yearly_orphan_comparison(_version_months(spark, folder)).orderBy("year")
+    return orphans.yearly_orphan_comparison(_months(spark, folder)).orderBy("year")
 
 
-def _version_months(spark: SparkSession, folder: str) -> DataFrame:
+def _months(spark: SparkSession, folder: str) -> DataFrame:
     registry = open_registry(spark, folder)
-    return orphans.version_months(registry.history, registry.versions)
+    return orphans.flagged_months(registry.history, registry.versions)
 
 
 def _headline(spark: SparkSession, folder: str) -> DataFrame:
     registry = open_registry(spark, folder)
-    months = orphans.version_months(registry.history, registry.versions)
+    months = orphans.flagged_months(registry.history, registry.versions)
     return orphans.headline(months, registry.table(CRATES), registry.versions)

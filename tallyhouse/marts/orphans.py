@@ -1,8 +1,9 @@
 """Orphans: download records whose version no longer exists.
 
 They arise because the history is kept while the versions table is replaced with every dump. Yanked
-versions stay listed and are no orphans. Every figure derives from ``version_months``, so the
-history is scanned once and reduced before it meets the versions.
+versions stay listed and are no orphans.
+
+Every figure derives from ``months``: the tallies of ``flagged_months``, condensed or not.
 """
 
 from __future__ import annotations
@@ -12,6 +13,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import growth_percent, percent, percent_of_positive, total
 from tallyhouse.functions.times import month_of
+from tallyhouse.marts.tallies import join_versions, merge, tally
+from tallyhouse.operators.broadcasts import broadcast_if_small
+from tallyhouse.operators.words import packed
 from tallyhouse.quality.checks import check_relationship
 
 TOP_ORPHANS = 30
@@ -22,33 +26,35 @@ def orphan_rows(history: DataFrame, versions: DataFrame) -> DataFrame:
     return check_relationship(history, "version_id", versions)
 
 
-def flag_orphans(rows: DataFrame, versions: DataFrame) -> DataFrame:
-    """Add ``is_orphan`` to rows that have a ``version_id``."""
-    known = versions.select(F.col("id").alias("version_id"), F.lit(False).alias("is_orphan"))
-    return rows.join(known, "version_id", "left").fillna(True, "is_orphan")
+def flagged_rows(history: DataFrame, versions: DataFrame) -> DataFrame:
+    """Every record with ``is_orphan``."""
+    return history.join(broadcast_if_small(_known(versions)), "version_id", "left").fillna(True, "is_orphan")
 
 
-def version_months(history: DataFrame, versions: DataFrame) -> DataFrame:
-    """Per version and month: records, downloads, first and last day, and whether it is an orphan."""
-    monthly = history.groupBy("version_id", month_of("date").alias("month")).agg(
-        F.count("*").alias("records"),
-        F.sum("downloads").alias("downloads"),
-        F.min("date").alias("first_seen"),
-        F.max("date").alias("last_seen"),
+def flagged_months(history: DataFrame, versions: DataFrame) -> DataFrame:
+    """Tallies with their ``month``, ``is_orphan``, an orphan's id, and their versions as ``word`` and ``bits``."""
+    return (
+        join_versions(tally(history, month=month_of("date")), _known(versions), "left")
+        .fillna(True, "is_orphan")
+        .withColumns({"orphan_id": F.expr("IF(is_orphan, version_id, NULL)"), **packed("version_id")})
     )
-    return flag_orphans(monthly, versions)
+
+
+def condense(months: DataFrame) -> DataFrame:
+    """The same tallies in as few rows as still give every figure, for several reports to share."""
+    return merge(months, "month", "is_orphan", "orphan_id", "word", bits=F.bit_or("bits"))
 
 
 def monthly_totals(months: DataFrame) -> DataFrame:
-    """Per month: records and downloads in all and of orphans, and the distinct orphan versions."""
-    return months.groupBy("month").agg(*_totals(), F.count_if("is_orphan").alias("orphan_ids"))
+    """Per month: records and downloads, in all and of orphans."""
+    return months.groupBy("month").agg(*totals())
 
 
 def monthly_coverage(history: DataFrame, versions: DataFrame) -> DataFrame:
     """What the history holds for each month: days, records, downloads and those of orphans."""
     days = history.groupBy(month_of("date").alias("month")).agg(F.count_distinct("date").alias("days"))
-    totals = monthly_totals(version_months(history, versions)).withColumnRenamed("total_records", "records")
-    return days.join(totals, "month").select("month", "days", "records", "total_downloads", "orphan_downloads")
+    sums = monthly_totals(flagged_months(history, versions)).withColumnRenamed("total_records", "records")
+    return days.join(sums, "month").select("month", "days", "records", "total_downloads", "orphan_downloads")
 
 
 def monthly_valid_vs_orphan(months: DataFrame) -> DataFrame:
@@ -64,8 +70,14 @@ def monthly_valid_vs_orphan(months: DataFrame) -> DataFrame:
 
 def monthly_orphan_ids(months: DataFrame) -> DataFrame:
     """Vanished versions, their records and their downloads, for each month that has any."""
-    return monthly_totals(months.where("is_orphan")).select(
-        "month", F.col("orphan_ids").alias("distinct_orphan_ids"), "orphan_records", "orphan_downloads"
+    return (
+        months.where("is_orphan")
+        .groupBy("month")
+        .agg(
+            F.count_distinct("orphan_id").alias("distinct_orphan_ids"),
+            total("records").alias("orphan_records"),
+            total("downloads").alias("orphan_downloads"),
+        )
     )
 
 
@@ -95,8 +107,8 @@ def orphan_rate_summary(months: DataFrame) -> DataFrame:
 
 def top_orphans(months: DataFrame, count: int = TOP_ORPHANS) -> DataFrame:
     """The vanished versions with the most downloads; ties go to the smaller id."""
-    orphans = _per_version(months.where("is_orphan")).select(
-        "version_id",
+    orphans = merge(months.where("is_orphan"), "orphan_id").select(
+        F.col("orphan_id").alias("version_id"),
         F.col("records").alias("record_count"),
         F.col("downloads").alias("total_downloads"),
         "first_seen",
@@ -108,10 +120,12 @@ def top_orphans(months: DataFrame, count: int = TOP_ORPHANS) -> DataFrame:
 
 def yearly_orphan_comparison(months: DataFrame) -> DataFrame:
     """Per year, vanished versions and their downloads against all that were downloaded."""
+    year = F.year("month").cast("bigint").alias("year")
+    ids = total("ids").alias("total_version_ids"), total("ids", F.col("is_orphan")).alias("orphan_version_ids")
     return (
-        _per_version(months, F.year("month").cast("bigint").alias("year"))
+        merge(months, year, "is_orphan", "word", ids=F.bit_count(F.bit_or("bits")))
         .groupBy("year")
-        .agg(F.count("*").alias("total_version_ids"), F.count_if("is_orphan").alias("orphan_version_ids"), *_totals())
+        .agg(*ids, *totals())
         .select(
             "year",
             "total_version_ids",
@@ -125,22 +139,26 @@ def yearly_orphan_comparison(months: DataFrame) -> DataFrame:
     )
 
 
+def warehouse_totals(history: DataFrame, crates: DataFrame, versions: DataFrame) -> DataFrame:
+    """One row with the numbers of packages, releases, downloads and download records."""
+    sizes = _registry_sizes(crates, versions)
+    sums = history.agg(total("downloads").alias("total_downloads"), F.count("*").alias("total_records"))
+    return sums.withColumns(sizes).select(*sizes, *sums.columns)
+
+
 def headline(months: DataFrame, crates: DataFrame, versions: DataFrame) -> DataFrame:
     """One row with the size of the registry and the extent of its orphans.
 
     ``pct_of_versions`` is relative to the versions that still exist, so it can exceed 100.
     """
     orphan = F.col("is_orphan")
-    figures = _per_version(months).agg(
-        *_totals(),
-        F.count_if(orphan).alias("orphan_versions"),
+    figures = merge(months, "is_orphan", "orphan_id").agg(
+        *totals(),
+        F.count("orphan_id").alias("orphan_versions"),
         F.min(F.when(orphan, F.col("first_seen"))).alias("earliest"),
         F.max(F.when(orphan, F.col("last_seen"))).alias("latest"),
     )
-    sizes = {
-        "total_crates": crates.select(F.count("*")).scalar(),
-        "total_versions": versions.select(F.count("*")).scalar(),
-    }
+    sizes = _registry_sizes(crates, versions)
     shares = [
         F.zeroifnull(percent_of_positive(f"orphan_{measure}", f"total_{measure}")).alias(f"pct_of_{measure}")
         for measure in ("records", "downloads", "versions")
@@ -165,16 +183,8 @@ def headline(months: DataFrame, crates: DataFrame, versions: DataFrame) -> DataF
     )
 
 
-def _per_version(months: DataFrame, *periods: Column) -> DataFrame:
-    return months.groupBy("version_id", "is_orphan", *periods).agg(
-        F.sum("records").alias("records"),
-        F.sum("downloads").alias("downloads"),
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
-    )
-
-
-def _totals() -> list[Column]:
+def totals() -> list[Column]:
+    """Aggregates over tallies: records and downloads, in all and of orphans."""
     orphan = F.col("is_orphan")
     return [
         total("records").alias("total_records"),
@@ -182,3 +192,14 @@ def _totals() -> list[Column]:
         total("records", orphan).alias("orphan_records"),
         total("downloads", orphan).alias("orphan_downloads"),
     ]
+
+
+def _known(versions: DataFrame) -> DataFrame:
+    return versions.selectExpr("id AS version_id", "false AS is_orphan")
+
+
+def _registry_sizes(crates: DataFrame, versions: DataFrame) -> dict[str, Column]:
+    return {
+        "total_crates": crates.select(F.count("*")).scalar(),
+        "total_versions": versions.select(F.count("*")).scalar(),
+    }

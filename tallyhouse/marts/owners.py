@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import total
-from tallyhouse.marts.downloads import per_crate
+from tallyhouse.marts.tallies import per_crate
 from tallyhouse.models.declarations import DELETED_ACCOUNT_IDS, TEAM, USER
 from tallyhouse.operators.skew import lookup
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import growth_percent, total
-from tallyhouse.marts.downloads import per_crate
+from tallyhouse.marts.tallies import per_crate
 from tallyhouse.operators.skew import lookup, top_per_group
 
 LEVEL_SEPARATOR = "::"
@@ -40,7 +40,7 @@ def keyword_trends(
     recent_from = F.date_sub(F.lit(before), TREND_PERIOD_DAYS)
     both = downloads.where((F.col("date") >= F.date_sub(recent_from, TREND_PERIOD_DAYS)) & (F.col("date") < before))
     periods = (
-        per_crate(both.withColumn("recent", F.col("date") >= recent_from), versions, recent=F.col("recent"))
+        per_crate(both, versions, recent=F.col("date") >= recent_from)
         .groupBy("crate_id")
         .agg(total("downloads", F.col("recent")).alias("recent"), total("downloads", ~F.col("recent")).alias("earlier"))
     )

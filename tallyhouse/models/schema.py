@@ -77,6 +77,12 @@ class Model:
     def schema(self) -> str:
         return ", ".join(f"`{column.name}` {column.data_type}" for column in self.fields)
 
+    @property
+    def key(self) -> list[str]:
+        """The columns that identify a row: the first unique one, or else all."""
+        unique = [column for column, rule in self.rules() if rule.test == "unique"]
+        return unique[:1] or list(self.column_types)
+
     def rules(self) -> Iterator[tuple[str, Rule]]:
         """Each rule with the name of its column."""
         return ((column.name, rule) for column in self.fields for rule in column.rules)

@@ -35,6 +35,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return union_all(frames[:middle]).unionByName(union_all(frames[middle:]))
 
 
+def spread_by(rows: DataFrame, *columns: str) -> DataFrame:
+    """Partition rows that are small in bytes but large in work, which must not be packed into tasks by size."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+
+
 def gather_by(rows: DataFrame, column: str) -> DataFrame:
     """Bring the rows of each value together, for a write that is partitioned by the column.
 
@@ -46,8 +51,8 @@ def gather_by(rows: DataFrame, column: str) -> DataFrame:
     return rows.hint("rebalance", column)
 
 
-def run_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Submit independent Spark jobs side by side, so that small tables don't leave the cluster idle."""
+def run_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
+    """Each item's result. The Spark jobs run side by side, so that small tables don't leave the cluster idle."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
-        return [future.result() for future in futures]
+        futures = {item: pool.submit(inheritable_thread_target(spark)(job), item) for item in items}
+        return {item: future.result() for item, future in futures.items()}

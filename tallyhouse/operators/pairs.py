@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.frames import spread_by
 from tallyhouse.operators.scratch import Draft, materialize
 from tallyhouse.operators.skew import lookup, top_per_group
 
@@ -49,10 +50,8 @@ def _tile_pairs(members: DataFrame, tile_width: int) -> DataFrame:
     last_tiles = tiles.groupBy("basket").agg(F.max("tile").alias("last"))
     tiles = tiles.join(last_tiles, "basket").withColumn("other", F.explode(F.sequence(F.lit(0), "last")))
     partners = tiles.selectExpr("basket", "other AS tile", "tile AS other", "partners")
-    # Tiles are small in bytes and large in work, so they must not be packed into tasks by size.
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = ["basket", "tile", "other"]
-    return tiles.drop("partners").repartition(tasks, *keys).join(partners.hint("merge"), keys)
+    return spread_by(tiles.drop("partners"), *keys).join(partners.hint("merge"), keys)
 
 
 def _count_pairs(tiles: DataFrame) -> DataFrame:

@@ -7,7 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.scratch import Draft
+from tallyhouse.operators.broadcasts import broadcast_limit, size_in_memory
+from tallyhouse.operators.frames import spread_by, union_all
+from tallyhouse.operators.scratch import Draft, materialize
 
 Merge = Callable[[DataFrame], DataFrame]
 
@@ -26,30 +28,48 @@ class Routes:
     """
 
     def __init__(self, edges: DataFrame):
-        draft = Draft(edges.withColumn("sent", F.lit(True)), "routes", observe={"edges": F.count("*")})
+        edges = edges.withColumn("sent", F.lit(True))
+        draft = Draft(edges, "routes", observe={"bytes": size_in_memory(edges)})
         self.edges = draft.rows
-        self.is_empty = not draft.observed["edges"]
+        self.is_empty = not draft.observed["bytes"]
+        self._broadcast = draft.observed["bytes"] <= broadcast_limit(edges.sparkSession)
 
     def step(self, state: DataFrame, merge: Merge, times: int = 1) -> DataFrame:
         """The state after some steps. Each reads its input once, so the plan grows linearly."""
+        edges = F.broadcast(self.edges) if self._broadcast else self.edges
+        keys = [name for name in [*state.columns, "sent"] if name in self.edges.columns]
+        sent = F.expr("explode(IF(active, array(false, true), array(false)))")
         for _ in range(times):
-            copies = state.withColumn("sent", F.expr("explode(IF(active, array(false, true), array(false)))"))
-            keys = [name for name in copies.columns if name in self.edges.columns]
-            moved = copies.join(self.edges, keys, "left").where("NOT sent OR target IS NOT NULL")
+            moved = state.withColumn("sent", sent).join(edges, keys, "left").where("NOT sent OR target IS NOT NULL")
             state = merge(moved.withColumn("node", F.expr("coalesce(target, node)")))
         return state
 
     def settle(self, state: DataFrame, merge: Merge, unsettled: str = "active") -> DataFrame:
         """Step until no row meets the ``unsettled`` condition. There is no limit on depth."""
-        previous = None
+        draft = self._advance(state, merge, unsettled)
+        while draft.observed["unsettled"]:
+            with draft as previous:
+                draft = self._advance(previous.rows, merge, unsettled)
+        return draft.rows
+
+    def settle_lanes(self, state: DataFrame, merge: Merge, lane: str) -> DataFrame:
+        """Settle many independent searches, told apart by the key ``lane``, until no row is active.
+
+        A lane that has come to rest takes no part in later steps. If the edges fit a broadcast, each
+        lane stays in one task, and the steps between two writes need no shuffle.
+        """
+        at_rest = []
         while True:
-            stepped = self.step(state, merge, STEPS_PER_WRITE)
-            draft = Draft(stepped, "state", observe={"unsettled": F.count_if(F.expr(unsettled))})
-            if previous:
-                previous.discard()
+            draft = self._advance(spread_by(state, lane) if self._broadcast else state, merge, "active")
             if not draft.observed["unsettled"]:
-                return draft.rows
-            state, previous = draft.rows, draft
+                return union_all([*at_rest, draft.rows])
+            moving = materialize(draft.rows.where("active").select(lane).distinct(), "lanes")
+            at_rest.append(draft.rows.join(moving, lane, "left_anti"))
+            state = draft.rows.join(moving, lane, "left_semi")
+
+    def _advance(self, state: DataFrame, merge: Merge, unsettled: str) -> Draft:
+        stepped = self.step(state, merge, STEPS_PER_WRITE)
+        return Draft(stepped, "state", observe={"unsettled": F.count_if(F.expr(unsettled))})
 
 
 def aggregating(keys: list[str], *aggregates: str) -> Merge:

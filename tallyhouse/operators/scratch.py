@@ -13,11 +13,11 @@ from tallyhouse.files import Location
 
 
 def shared_folder(spark: SparkSession) -> Location:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
+    """The folder named by ``spark.checkpoint.dir``. Only a session on one machine may go without one."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if context.master.partition("[")[0] not in ("local", "local-cluster"):
             raise BadLayout("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
         folder = context.getCheckpointDir()
@@ -31,7 +31,11 @@ def new_folder(spark: SparkSession, purpose: str, parent: Location | None = None
 
 
 class Draft:
-    """Rows written as Parquet to a new folder, with aggregates observed during the write."""
+    """Rows written as Parquet to a new folder, with aggregates observed during the write.
+
+    A draft in the shared folder is removed when the application ends, unless ``discard`` or the end
+    of a ``with`` block removes it sooner.
+    """
 
     def __init__(
         self,
@@ -49,6 +53,14 @@ class Draft:
             rows = rows.observe(observation, *(value.alias(name) for name, value in observe.items()))
         rows.write.parquet(self._folder.path, mode="errorifexists", partitionBy=partition_by)
         self.observed = observation.get if observe else {}
+        if parent is None:
+            self._folder.file_system.deleteOnExit(self._folder.hadoop_path)
+
+    def __enter__(self) -> Draft:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.discard()
 
     @property
     def folder(self) -> Location:

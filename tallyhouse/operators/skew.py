@@ -80,12 +80,15 @@ def _scan(
     )
 
 
+def ties_descending(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The ``count`` of each integer ``value`` per group, in blocks of similar magnitude from the largest down."""
+    return rows.groupBy(*keys, value).count().withColumn("block", F.floor(-16 * F.asinh(value)))
+
+
 def rank_descending(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """Add ``name``: 1 plus the number of rows in the group with a larger integer ``value``.
 
-    Only distinct values are sorted, in bands of similar magnitude. ``rows`` is read more than once.
+    Only distinct values are sorted. ``rows`` is read more than once.
     """
-    band = F.floor(-16 * F.asinh(value))
-    ties = rows.groupBy(*keys, value).count().withColumn("block", band)
-    ranks = sum_before(ties, keys, [F.desc(value)], F.col("count"))
+    ranks = sum_before(ties_descending(rows, keys, value), keys, [F.desc(value)], F.col("count"))
     return lookup(rows, ranks.select(*keys, value, (F.col("before") + 1).alias(name)), [*keys, value])

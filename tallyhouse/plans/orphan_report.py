@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.marts import orphans
 from tallyhouse.models.declarations import CRATES
 from tallyhouse.operators.frames import run_concurrently
+from tallyhouse.operators.scratch import Draft
 from tallyhouse.registry import Registry
 
 
@@ -25,6 +26,7 @@ def save_orphan_report(registry: Registry) -> dict[str, DataFrame]:
         "yearly_orphan_comparison": orphans.yearly_orphan_comparison,
     }
     warehouse = registry.warehouse
-    months = warehouse.save_mart("version_months", orphans.version_months(registry.history, registry.versions))
-    saved = run_concurrently(warehouse.spark, lambda name: warehouse.save_mart(name, sections[name](months)), sections)
-    return dict(zip(sections, saved, strict=True))
+    with Draft(orphans.condense(orphans.flagged_months(registry.history, registry.versions)), "months") as months:
+        return run_concurrently(
+            warehouse.spark, lambda name: warehouse.save_mart(name, sections[name](months.rows)), sections
+        )

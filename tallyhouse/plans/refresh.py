@@ -63,11 +63,11 @@ def read_dump(spark: SparkSession, dump_root: str, infer_types: bool = False) ->
     """Every CSV file of the dump by its stem, as text or with inferred column types."""
     paths = find_sources(spark, dump_root)
 
-    def read(path: str) -> DataFrame:
-        rows = read_dump_csv(spark, path)
+    def read(name: str) -> DataFrame:
+        rows = read_dump_csv(spark, paths[name])
         return with_inferred_types(rows) if infer_types else rows
 
-    return dict(zip(paths, run_concurrently(spark, read, paths.values()), strict=True))
+    return run_concurrently(spark, read, paths)
 
 
 def load_dump(warehouse: Warehouse, dump_root: str, infer_types: bool = False) -> dict[str, int]:
@@ -78,8 +78,7 @@ def load_dump(warehouse: Warehouse, dump_root: str, infer_types: bool = False) -
 def load_raw(warehouse: Warehouse, sources: Mapping[str, DataFrame]) -> dict[str, int]:
     """Replace one raw table per source, and return the row count of each."""
     warehouse.create_layers()
-    counts = run_concurrently(warehouse.spark, lambda name: warehouse.replace(RAW, name, sources[name]), sources)
-    return dict(zip(sources, counts, strict=True))
+    return run_concurrently(warehouse.spark, lambda name: warehouse.replace(RAW, name, sources[name]), sources)
 
 
 def build_warehouse(spark: SparkSession, dump_root: str, warehouse_root: str) -> Run:
@@ -141,7 +140,7 @@ def stage_models(
         except WriteRefused as refusal:
             return refusal
 
-    return dict(zip(models, run_concurrently(warehouse.spark, write, models), strict=True))
+    return run_concurrently(warehouse.spark, write, models)
 
 
 def _finish(outcomes: list[ModelOutcome], freshness: str | None = None) -> Run:

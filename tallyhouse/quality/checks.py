@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.broadcasts import broadcast_if_small
+
 
 def check_rows(rows: DataFrame, at_fault: Column, reason: str) -> DataFrame:
     """A custom assertion: the rows that meet a condition, with a ``failure_reason``."""
@@ -28,7 +30,7 @@ def check_unique(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def check_relationship(child: DataFrame, column: str, parent: DataFrame, parent_column: str = "id") -> DataFrame:
     """Each child row whose non-null key has no parent."""
-    keys = parent.select(F.col(parent_column).alias(column))
+    keys = broadcast_if_small(parent.select(F.col(parent_column).alias(column)))
     return child.where(F.col(column).isNotNull()).join(keys, column, "left_anti")
 
 

@@ -9,13 +9,13 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.defaults import DUMP_DAY
+from tallyhouse.defaults import AS_OF
 from tallyhouse.errors import ContractViolation
 from tallyhouse.models import declarations as models
 from tallyhouse.models.schema import Model, Rule
 from tallyhouse.models.staging import stage
-from tallyhouse.operators.frames import literal_rows, union_all
-from tallyhouse.quality import checks, columns, freshness, suite
+from tallyhouse.operators.frames import literal_rows, run_concurrently, union_all
+from tallyhouse.quality import checks, columns, freshness, suite, volumes
 from tallyhouse.registry import ExportedRegistry, open_registry
 from tallyhouse.warehouse.history import KEY
 
@@ -80,24 +80,29 @@ def check_unique(spark: SparkSession, folder: str) -> DataFrame:
 def check_relationship(spark: SparkSession, folder: str) -> DataFrame:
     """The unknown key of every child row without a parent, over all declared relationships."""
     tables = {model.name: rows for model, rows in open_registry(spark, folder).all_tables().items()}
-    return union_all(
-        checks.check_relationship(tables[model.name], column, tables[rule.parent]).selectExpr(
-            *_origin(model, column), f"'{rule.parent}' AS parent_table", f"{column} AS value"
-        )
+    relationships = [
+        (model, column, rule.parent)
         for model, column, rule in _declared("relationships")
         if model.name in tables and rule.parent in tables
-    )
+    ]
+
+    def check(relationship: tuple[Model, str, str]) -> DataFrame:
+        model, column, parent = relationship
+        unknown = checks.check_relationship(tables[model.name], column, tables[parent])
+        return unknown.selectExpr(*_origin(model, column), f"'{parent}' AS parent_table", f"{column} AS value")
+
+    return union_all(run_concurrently(spark, check, relationships).values())
 
 
 def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
     """The codes outside their declared lists, with the rows that hold each."""
     registry = open_registry(spark, folder)
-    return union_all(
-        checks.check_accepted_values(
-            registry.table(model), column, rule.values
-        ).selectExpr(*_origin(model, column), "*")
-        for model, column, rule in _declared("accepted_values")
-    )
+
+    def check(model: Model, column: str, rule: Rule) -> DataFrame:
+        outside = checks.check_accepted_values(registry.table(model), column, rule.values)
+        return outside.selectExpr(*_origin(model, column), "*")
+
+    return union_all(check(*declared) for declared in _declared("accepted_values"))
 
 
 def check_forbidden_name(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,14 +112,19 @@ def check_forbidden_name(spark: SparkSession, folder: str) -> DataFrame:
     return checks.check_rows(crates, is_banned, models.FORBIDDEN_NAME_REASON)
 
 
-def source_freshness(spark: SparkSession, folder: str, dump_day: dt.date = DUMP_DAY) -> DataFrame:
-    """The age and status of the raw downloads at both deadlines of a dump, and six hours after each."""
-    midnight = dt.datetime.combine(dump_day, dt.time())
+def source_freshness(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """The age and status of the raw downloads at both deadlines of a day's dump, and six hours after each."""
+    midnight = dt.datetime.combine(as_of, dt.time())
     deadlines = (midnight + freshness.WARN_AFTER, midnight + freshness.ERROR_AFTER)
     moments = [deadline + dt.timedelta(hours=hours) for deadline in deadlines for hours in (0, 6)]
     return freshness.source_freshness(open_registry(spark, folder).source(models.VERSION_DOWNLOADS), moments)
 
 
+def check_daily_volumes(spark: SparkSession, folder: str, factor: float = volumes.TOLERATED_FACTOR) -> DataFrame:
+    """Each day of the history against the usual volume of its weekday, exposing missing and partial days."""
+    return volumes.check_daily_volumes(open_registry(spark, folder).history, factor).orderBy("date")
+
+
 def _declared(test: str) -> Iterator[tuple[Model, str, Rule]]:
     return ((model, column, rule) for model in models.MODELS for column, rule in model.rules() if rule.test == test)
 

@@ -1,16 +1,16 @@
-"""Run the declared rules of many models as one Spark plan.
+"""Run the declared rules of many models together.
 
 Rules of a kind share their work. The values under test are tagged with the number of their rule and
-stacked, so each table is scanned once per kind and the number of shuffles does not grow with the
-number of rules. Values are counted before they are shuffled, which makes hot keys harmless.
+stacked, so the number of shuffles does not grow with the number of rules. Values are counted before
+they are shuffled, which makes hot keys harmless.
 """
 
 from __future__ import annotations
 
 import operator
-from collections.abc import Callable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
 from functools import reduce
-from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import ConstraintViolation
 from tallyhouse.models.schema import Model, Rule
-from tallyhouse.operators.frames import literal_rows, union_all
-from tallyhouse.quality.checks import has_forbidden_name
+from tallyhouse.operators.frames import literal_rows, run_concurrently, union_all
+from tallyhouse.operators.words import packed
+from tallyhouse.quality.checks import check_relationship, has_forbidden_name
 
 Tables = Mapping[Model, DataFrame]
 
@@ -31,10 +32,18 @@ class BrokenConstraint(NamedTuple):
 
 
 class _Check(NamedTuple):
+    """A rule on a column of ``rows``. ``parent`` is the table that a relationship points to."""
+
     number: int
     model: Model
     column: str
     rule: Rule
+    rows: DataFrame
+    parent: DataFrame | None
+
+    @property
+    def is_integer(self) -> bool:
+        return self.model.column_types[self.column] == "bigint"
 
 
 def quality_report(tables: Tables) -> DataFrame:
@@ -44,11 +53,10 @@ def quality_report(tables: Tables) -> DataFrame:
     A relationship whose parent is not among the tables is skipped.
     """
     names = {model.name for model in tables}
-    results = _run(tables, lambda rule: rule.parent is None or rule.parent in names)
-    failures = F.when(F.col("test").isin("unique", "accepted_values"), F.col("values")).otherwise(F.col("rows"))
-    status = F.when(failures == 0, "pass").when(F.col("severity") == "warn", "warn").otherwise("fail")
-    return results.select(
-        "table_name", "column_name", "test", "severity", failures.alias("failures"), status.alias("status")
+    checks = _checks(tables, lambda rule: rule.parent is None or rule.parent in names)
+    status = "CASE WHEN faults = 0 THEN 'pass' WHEN severity = 'warn' THEN 'warn' ELSE 'fail' END"
+    return _describe(checks, _count_faults(_without_unique_ids(checks), _TEST_COUNTERS)).selectExpr(
+        "table_name", "column_name", "test", "severity", "faults AS failures", f"{status} AS status"
     )
 
 
@@ -62,8 +70,12 @@ def constraint_report(tables: Tables) -> DataFrame:
 
     A null counts once per row, and a repeated value once for each row after its first.
     """
-    blocked = F.max("violations").over(Window.partitionBy("table_name")) > 0
-    return _violations(tables).withColumn("table_blocked", blocked)
+    checks = _checks(tables, lambda rule: rule.is_constraint)
+    return (
+        _describe(checks, _count_faults(checks, _CONSTRAINT_COUNTERS))
+        .selectExpr("table_name", "column_name", "test AS rule", "faults AS violations")
+        .withColumn("table_blocked", F.max("violations").over(Window.partitionBy("table_name")) > 0)
+    )
 
 
 def enforce_constraints(rows: DataFrame, model: Model) -> None:
@@ -73,101 +85,119 @@ def enforce_constraints(rows: DataFrame, model: Model) -> None:
         return
     broken = [
         BrokenConstraint(checks[number].column, checks[number].rule.test, violations)
-        for number, violations in _faults({model: rows}, checks).selectExpr("number", "rows - values").collect()
+        for number, violations in _count_faults(checks, _CONSTRAINT_COUNTERS).collect()
     ]
     if broken:
         raise ConstraintViolation(model.name, sorted(broken))
 
 
-def _violations(tables: Tables) -> DataFrame:
-    results = _run(tables, lambda rule: rule.is_constraint)
-    return results.selectExpr("table_name", "column_name", "test AS rule", "rows - values AS violations")
-
-
 def _checks(tables: Tables, wanted: Callable[[Rule], bool]) -> list[_Check]:
+    by_name = {model.name: rows for model, rows in tables.items()}
     rules = [(model, column, rule) for model in tables for column, rule in model.rules() if wanted(rule)]
-    return [_Check(number, *rule) for number, rule in enumerate(rules)]
+    return [
+        _Check(number, model, column, rule, tables[model], by_name.get(rule.parent))
+        for number, (model, column, rule) in enumerate(rules)
+    ]
+
+
+def _without_unique_ids(checks: Sequence[_Check]) -> list[_Check]:
+    """Settle the uniqueness of ids first. Proving it shuffles far less than finding which ids repeat."""
+    on_ids = [check for check in checks if check.rule.test == "unique" and check.is_integer]
+    if not 0 < len(on_ids) < len(checks):
+        return list(checks)
+    failed = dict(_count_faults(on_ids, _CONSTRAINT_COUNTERS).collect())
+    passed = {check.number for check in on_ids}.difference(failed)
+    return [check for check in checks if check.number not in passed]
 
 
-def _run(tables: Tables, wanted: Callable[[Rule], bool]) -> DataFrame:
-    checks = _checks(tables, wanted)
+def _describe(checks: Sequence[_Check], faults: DataFrame) -> DataFrame:
+    """Every check by name with its ``faults``, 0 if it found none."""
     declared = literal_rows(
-        next(iter(tables.values())).sparkSession,
-        [(number, model.name, column, rule.test, rule.severity) for number, model, column, rule in checks],
+        faults.sparkSession,
+        [(check.number, check.model.name, check.column, check.rule.test, check.rule.severity) for check in checks],
         "number int, table_name string, column_name string, test string, severity string",
     )
-    return declared.join(_faults(tables, checks), "number", "left").fillna(0, ["rows", "values"])
+    return declared.join(faults, "number", "left").fillna(0, "faults")
 
 
-def _faults(tables: Tables, checks: Sequence[_Check]) -> DataFrame:
-    """Per failing check, the ``rows`` at fault and, where it judges values, the distinct ``values``."""
-    kinds = (
-        (_faulty_rows, ("not_null", "forbidden_name")),
-        (_repeated_values, ("unique",)),
-        (_unlisted_values, ("accepted_values",)),
-        (_unknown_keys, ("relationships",)),
-    )
-    faults = [
-        find(tables, of_kind)
-        for find, tests in kinds
-        if (of_kind := [check for check in checks if check.rule.test in tests])
-    ]
-    return union_all(faults).groupBy("number").agg(F.sum("rows").alias("rows"), F.sum("values").alias("values"))
+def _count_faults(checks: Sequence[_Check], counters: Mapping[str, Callable]) -> DataFrame:
+    """The ``number`` and ``faults`` of each check that finds any. A counter may give several rows per check."""
+    kinds = _grouped(checks, lambda check: counters[check.rule.test])
+    faults = union_all(count(own).select("number", "faults") for count, own in kinds.items())
+    return faults.where("faults > 0").groupBy("number").agg(F.sum("faults").alias("faults"))
 
 
-def _by_table(tables: Tables, checks: Sequence[_Check]) -> list[tuple[DataFrame, list[_Check]]]:
-    return [(tables[model], list(own)) for model, own in groupby(checks, lambda check: check.model)]
+def _grouped(checks: Iterable[_Check], key: Callable[[_Check], Hashable]) -> dict[Hashable, list[_Check]]:
+    groups = defaultdict(list)
+    for check in checks:
+        groups[key(check)].append(check)
+    return groups
 
 
-def _faulty_rows(tables: Tables, checks: Sequence[_Check]) -> DataFrame:
+def _values(checks: Sequence[_Check]) -> DataFrame:
+    """Each non-null ``value`` under test with its check's ``number``, as text unless all are integers."""
+    data_type = "bigint" if all(check.is_integer for check in checks) else "string"
+
+    def scan(check: _Check) -> DataFrame:
+        return check.rows.selectExpr(f"{check.number} AS number", f"{data_type}(`{check.column}`) AS value")
+
+    return union_all(map(scan, checks)).where("value IS NOT NULL")
+
+
+def _faulty_rows(checks: Sequence[_Check]) -> DataFrame:
+    """One scan per table, with a filter that lets Parquet statistics skip the row groups without nulls."""
+
     def at_fault(check: _Check) -> Column:
         if check.rule.test == "not_null":
             return F.isnull(check.column)
         return has_forbidden_name(check.column, check.rule.values)
 
-    def scan(rows: DataFrame, own: list[_Check]) -> DataFrame:
+    def scan(own: list[_Check]) -> DataFrame:
         conditions = {check.number: at_fault(check) for check in own}
         numbers = F.array(*(F.when(condition, number) for number, condition in conditions.items()))
-        return rows.where(reduce(operator.or_, conditions.values())).select(numbers.alias("numbers"))
+        return own[0].rows.where(reduce(operator.or_, conditions.values())).select(numbers.alias("numbers"))
 
-    stacked = union_all(scan(rows, own) for rows, own in _by_table(tables, checks))
-    return stacked.selectExpr("explode(array_compact(numbers)) AS number", "1L AS rows", "0L AS values")
+    stacked = union_all(map(scan, _grouped(checks, lambda check: check.model).values()))
+    return stacked.selectExpr("explode(array_compact(numbers)) AS number", "1L AS faults")
 
 
-def _repeated_values(tables: Tables, checks: Sequence[_Check]) -> DataFrame:
-    def scan(rows: DataFrame, own: list[_Check]) -> DataFrame:
-        cells = ", ".join(f"{check.number}, string(`{check.column}`)" for check in own)
-        return rows.selectExpr(f"stack({len(own)}, {cells}) AS (number, value)")
+def _surplus_rows(checks: Sequence[_Check]) -> DataFrame:
+    """The non-null values minus the distinct ones."""
 
-    stacked = union_all(scan(rows, own) for rows, own in _by_table(tables, checks))
-    return _count_values(stacked.where("value IS NOT NULL")).where("rows > 1")
+    def count(own: list[_Check]) -> DataFrame:
+        values, key, distinct = _values(own), "value", "1"
+        if own[0].is_integer:
+            values, key, distinct = values.withColumns(packed("value")), "word", "bit_count(bit_or(bits))"
+        return values.groupBy("number", key).agg(F.expr(f"count(*) - {distinct} AS faults")).drop(key)
 
+    return union_all(map(count, _grouped(checks, lambda check: check.is_integer).values()))
 
-def _unlisted_values(tables: Tables, checks: Sequence[_Check]) -> DataFrame:
-    def scan(check: _Check) -> DataFrame:
-        outside = tables[check.model].where(~F.col(check.column).isin(*check.rule.values))
-        return outside.selectExpr(f"{check.number} AS number", f"string(`{check.column}`) AS value")
 
-    return _count_values(union_all(map(scan, checks)))
+def _repeated_values(checks: Sequence[_Check]) -> DataFrame:
+    return _values(checks).groupBy("number", "value").agg(F.expr("bigint(count(*) > 1) AS faults"))
 
 
-def _count_values(stacked: DataFrame) -> DataFrame:
-    return stacked.groupBy("number", "value").count().selectExpr("number", "count AS rows", "1L AS values")
+def _unlisted_values(checks: Sequence[_Check]) -> DataFrame:
+    outside = [check._replace(rows=check.rows.where(~F.col(check.column).isin(*check.rule.values))) for check in checks]
+    return _values(outside).distinct().selectExpr("number", "1L AS faults")
 
 
-def _unknown_keys(tables: Tables, checks: Sequence[_Check]) -> DataFrame:
-    position = {model.name: index for index, model in enumerate(tables)}
+def _unknown_keys(checks: Sequence[_Check]) -> DataFrame:
+    """One join per parent. Where that is broadcast, Catalyst moves the join ahead of the count."""
+    by_parent = _grouped(checks, lambda check: check.rule.parent)
 
-    def scan(rows: DataFrame, own: list[_Check]) -> DataFrame:
-        cells = ", ".join(f"{check.number}, {position[check.rule.parent]}, `{check.column}`" for check in own)
-        return rows.selectExpr(f"stack({len(own)}, {cells}) AS (number, parent, id)")
+    def count(parent: str) -> DataFrame:
+        keys = _values(by_parent[parent]).groupBy("number", "value").agg(F.count("*").alias("faults"))
+        return check_relationship(keys, "value", by_parent[parent][0].parent)
 
-    needed = {check.rule.parent for check in checks}
-    parents = union_all(
-        rows.selectExpr(f"{position[model.name]} AS parent", "id")
-        for model, rows in tables.items()
-        if model.name in needed
-    )
-    stacked = union_all(scan(rows, own) for rows, own in _by_table(tables, checks))
-    keys = stacked.where("id IS NOT NULL").groupBy("number", "parent", "id").count()
-    return keys.join(parents, ["parent", "id"], "left_anti").selectExpr("number", "count AS rows", "0L AS values")
+    return union_all(run_concurrently(checks[0].rows.sparkSession, count, by_parent).values())
+
+
+_CONSTRAINT_COUNTERS = {"not_null": _faulty_rows, "unique": _surplus_rows}
+_TEST_COUNTERS = {
+    "not_null": _faulty_rows,
+    "forbidden_name": _faulty_rows,
+    "unique": _repeated_values,
+    "accepted_values": _unlisted_values,
+    "relationships": _unknown_keys,
+}

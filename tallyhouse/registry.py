@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from abc import ABC, abstractmethod
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.errors import Refused
 from tallyhouse.files import Location
 from tallyhouse.models import declarations as models
 from tallyhouse.models.schema import Model
@@ -20,8 +22,8 @@ from tallyhouse.warehouse.store import RAW, STAGING, Warehouse
 class Registry(ABC):
     """Typed tables of one registry, and the warehouse to which jobs write their results."""
 
-    def __init__(self, warehouse: Warehouse):
-        self.warehouse = warehouse
+    spark: SparkSession
+    warehouse: Warehouse
 
     @abstractmethod
     def source(self, model: Model) -> DataFrame:
@@ -47,8 +49,7 @@ class Registry(ABC):
 
     def staged_sources(self) -> dict[Model, DataFrame]:
         """The rows that the latest dump offers to each model, whether or not they could be published."""
-        staged = run_concurrently(self.warehouse.spark, lambda model: stage(model, self.source(model)), models.MODELS)
-        return dict(zip(models.MODELS, staged, strict=True))
+        return run_concurrently(self.spark, lambda model: stage(model, self.source(model)), models.MODELS)
 
     @cached_property
     def versions(self) -> DataFrame:
@@ -65,17 +66,31 @@ class Registry(ABC):
 
     @property
     def first_dump_day(self) -> Column:
-        return self.source(models.VERSION_DOWNLOADS).select(F.min(F.col("date").cast("date"))).scalar()
+        return self._dump_days.select(F.min("date")).scalar()
 
     @property
     def last_dump_day(self) -> Column:
         """The day on which the dump was taken, whose counts are incomplete."""
-        return self.source(models.VERSION_DOWNLOADS).select(F.max(F.col("date").cast("date"))).scalar()
+        return self._dump_days.select(F.max("date")).scalar()
+
+    def dump_day(self) -> dt.date:
+        """``last_dump_day`` as a value."""
+        if day := self._dump_days.select(F.max("date")).first()[0]:
+            return day
+        raise Refused("the dump has no downloads that could tell its day")
+
+    @property
+    def _dump_days(self) -> DataFrame:
+        return self.source(models.VERSION_DOWNLOADS).select(F.col("date").cast("date"))
 
 
 class StoredRegistry(Registry):
     """The published tables of a warehouse. Results go to the same warehouse."""
 
+    def __init__(self, warehouse: Warehouse):
+        self.spark = warehouse.spark
+        self.warehouse = warehouse
+
     def source(self, model: Model) -> DataFrame:
         return self.warehouse.read(RAW, model.source)
 
@@ -103,9 +118,13 @@ class ExportedRegistry(Registry):
     """A Parquet export, staged as it is read. Results go to a new warehouse in the shared folder."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(Warehouse.scratch(spark))
+        self.spark = spark
         self.export = ParquetExport(spark, folder)
 
+    @cached_property
+    def warehouse(self) -> Warehouse:
+        return Warehouse.scratch(self.spark)
+
     def source(self, model: Model) -> DataFrame:
         return self.export.source(model.source)
 

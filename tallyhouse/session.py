@@ -32,6 +32,10 @@ def open_local_session(cores: int, settings: Mapping[str, str] | None = None) ->
             "spark.sql.shuffle.partitions": str(cores),
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+            # One process does everything, so it need compile each plan only once, and can pause to collect.
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "1000",
+            "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=256m",
             **(settings or {}),
         }
     )

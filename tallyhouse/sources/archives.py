@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tallyhouse.errors import BadLayout
 from tallyhouse.files import Location
 from tallyhouse.functions.times import DATE_PATTERN
+from tallyhouse.operators.frames import literal_rows
 
 FILE_SCHEMA = "version_id bigint, downloads bigint"
 
@@ -31,7 +32,8 @@ _OPTIONS = {
 
 def day_of_name(name: Column | str) -> Column:
     """The day that a name such as ``2024-06-01.csv`` gives, null if it gives none."""
-    return F.when(F.substr(name, F.lit(11)) == ".csv", F.left(name, F.lit(10))).try_cast("date")
+    has_shape = F.endswith(name, F.lit(".csv")) & (F.octet_length(name) == len("YYYY-MM-DD.csv"))
+    return F.when(has_shape, F.substring_index(name, ".csv", 1)).try_cast("date")
 
 
 def day_of_path(path: str) -> Column:
@@ -57,8 +59,9 @@ class DailyArchives:
         absent = sorted(set(days) - self.days())
         if absent:
             raise BadLayout(f"{self.folder} has no file for {', '.join(map(str, absent))}")
-        lines = self.spark.read.schema(FILE_SCHEMA).options(**_OPTIONS).csv(self.folder.path)
-        return _dated(lines).where(_is_one_of(days))
+        if not days:
+            return literal_rows(self.spark, [], f"{FILE_SCHEMA}, date date")
+        return _dated(self.spark.read.schema(FILE_SCHEMA).options(**_OPTIONS).csv(self._paths(days)))
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The lines of files as they arrive, each with its ``date``."""
@@ -70,10 +73,13 @@ class DailyArchives:
     def volumes(self, days: Collection[dt.date]) -> DataFrame:
         """The ``row_count`` and ``bytes`` of each of the days that has a file."""
         days = self.days().intersection(days)
-        files = self.spark.read.format("binaryFile").options(**_OPTIONS).load(self.folder.path)
+        files = self.spark.read.format("binaryFile").options(**_OPTIONS).load(self._paths(days))
         sizes = files.groupBy(day_of_path("path").alias("date")).agg(F.sum("length").alias("bytes"))
         counts = self.read(days).groupBy("date").agg(F.count("*").alias("row_count"))
-        return sizes.where(_is_one_of(days)).join(counts, "date", "left").fillna(0, "row_count")
+        return sizes.join(counts, "date", "left").fillna(0, "row_count")
+
+    def _paths(self, days: Collection[dt.date]) -> list[str]:
+        return [f"{self.folder}/{day}.csv" for day in sorted(set(days))]
 
 
 def volumes_of_rows(rows: DataFrame) -> DataFrame:
@@ -85,8 +91,3 @@ def volumes_of_rows(rows: DataFrame) -> DataFrame:
 
 def _dated(lines: DataFrame) -> DataFrame:
     return lines.select("version_id", "downloads", day_of_path("_metadata.file_path").alias("date"))
-
-
-def _is_one_of(days: Collection[dt.date]) -> Column:
-    listed = ", ".join(f"DATE '{day}'" for day in days)
-    return F.expr(f"date IN ({listed})") if days else F.lit(False)

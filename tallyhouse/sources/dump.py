@@ -46,12 +46,12 @@ def read_dump_csv(spark: SparkSession, path: str, split_above: int = LARGEST_UNS
     schema = StructType([StructField(name, StringType()) for name in next(csv.reader([header]))])
     reader = spark.read.schema(schema).options(**DIALECT, header=True, enforceSchema=False, lineSep=line_end)
     lines = _lines(spark, path, line_end)
-    if not _has_quoted_line_breaks(lines):
-        return reader.csv(path)
-    # The multi-line reader gives each file to one task, and turns a quoted CRLF line end into LF.
-    if line_end == "\n" and all(file.size() <= split_above for file in files):
+    spans_lines = _has_quoted_line_breaks(lines)
+    # The multi-line reader is the fastest, but gives each file to one task and turns a quoted CRLF line end into LF.
+    fills_cluster = len(files) >= spark.sparkContext.defaultParallelism
+    if (spans_lines or fills_cluster) and line_end == "\n" and all(file.size() <= split_above for file in files):
         return reader.csv(path, multiLine=True)
-    return _parse(_records(lines, line_end), header, schema)
+    return _parse(_records(lines, line_end), header, schema) if spans_lines else reader.csv(path)
 
 
 def _header(file: Location) -> tuple[str, str]:

@@ -13,26 +13,25 @@ from tallyhouse.operators.frames import union_all
 # One bit per type, in order of preference. A column that fits none is a string.
 _BITS = {"boolean": 1, "bigint": 2, "double": 4, "date": 8, "timestamp": 16}
 
+_INTEGER_PATTERN = r"[+-]?\d+"
+_DECIMAL_PATTERN = r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?"
+_TIME_PATTERN = f"{DATE_PATTERN} {CLOCK_PATTERN}{OFFSET_PATTERN}?"
+
 
 def infer_types(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table and column, the first type that fits the text of all values, and how many are present.
 
-    Null and empty text are missing. A column without present values is a string.
+    Null and empty text are missing. A column without present values is a string. Each table is
+    scanned once, and each task sends on a single row.
     """
 
-    def cells(name: str, rows: DataFrame) -> DataFrame:
-        texts = rows.selectExpr(*(f"string(`{column}`) AS `{column}`" for column in rows.columns))
-        return texts.unpivot([], None, "column_name", "text").withColumn("table_name", F.lit(name))
+    def scan(name: str) -> DataFrame:
+        profiles = F.array(*(_profile(column, data_type) for column, data_type in tables[name].dtypes))
+        return tables[name].agg(profiles.alias("columns")).select(F.lit(name).alias("table_name"), F.inline("columns"))
 
-    present = F.col("text") != ""
-    columns = (
-        union_all(cells(name, rows) for name, rows in tables.items())
-        .groupBy("table_name", "column_name")
-        .agg(F.bit_and(F.when(present, _fitting(F.col("text")))).alias("fits"), F.count_if(present).alias("present"))
-    )
     fitting = (F.when(F.col("fits").bitwiseAND(bit) != 0, name) for name, bit in _BITS.items())
     inferred = F.coalesce(*fitting, F.lit("string")).alias("inferred_type")
-    return columns.select("table_name", "column_name", inferred, F.col("present").alias("present_values"))
+    return union_all(map(scan, tables)).select("table_name", "column_name", inferred, "present_values")
 
 
 def with_inferred_types(rows: DataFrame) -> DataFrame:
@@ -46,22 +45,41 @@ def with_inferred_types(rows: DataFrame) -> DataFrame:
     return rows.select([typed(name) for name in rows.columns])
 
 
-def _fitting(text: Column) -> Column:
-    """The bits of all types that a value fits. Its first character and length spare it most patterns."""
+def _profile(name: str, data_type: str) -> Column:
+    """An aggregate of the column's name, the bits of the types that fit all of it, and its present values."""
+    value = f"`{name}`"
+    # Integers and dates need no rendering to know what their text fits.
+    present = f"{value} IS NOT NULL"
+    if data_type == "bigint":
+        fits = _BITS["bigint"] | _BITS["double"]
+    elif data_type == "date":
+        fits = f"IF(year({value}) BETWEEN 0 AND 9999, {_BITS['date']}, 0)"
+    else:
+        present, fits = f"string({value}) != ''", _fitting(f"string({value})")
+    return F.struct(
+        F.lit(name).alias("column_name"),
+        F.expr(f"bit_and(IF({present}, {fits}, NULL)) AS fits"),
+        F.expr(f"count_if({present}) AS present_values"),
+    )
+
 
-    def matches(pattern: str) -> Column:
-        return text.rlike(rf"^(?:{pattern})\z")
+def _fitting(text: str) -> str:
+    """SQL for the bits of all types that a text fits. Its first character and length spare it most patterns."""
 
-    def casts_to(data_type: str) -> Column:
-        return text.try_cast(data_type).isNotNull()
+    def matches(pattern: str) -> str:
+        return rf"{text} RLIKE r'^(?:{pattern})\z'"
 
-    length = F.octet_length(text)
-    is_boolean = text.isin("t", "f") | ((length <= 5) & matches("(?i)t|f|true|false"))
-    return (
-        F.when((text < "+") | (text >= ":"), F.when(is_boolean, _BITS["boolean"]).otherwise(0))
-        .when(matches(r"[+-]?\d+") & ((length < 19) | casts_to("bigint")), _BITS["bigint"] | _BITS["double"])
-        .when(matches(DATE_PATTERN) & casts_to("date"), _BITS["date"])
-        .when(matches(f"{DATE_PATTERN} {CLOCK_PATTERN}{OFFSET_PATTERN}?") & casts_to("timestamp"), _BITS["timestamp"])
-        .when(matches(r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?"), _BITS["double"])
-        .otherwise(0)
-    )
+    def casts_to(data_type: str) -> str:
+        return f"try_cast({text} AS {data_type}) IS NOT NULL"
+
+    is_flag = f"{text} IN ('t', 'f', 'T', 'F')"
+    is_word = f"octet_length({text}) IN (4, 5) AND lower({text}) IN ('true', 'false')"
+    is_integer = f"{matches(_INTEGER_PATTERN)} AND (octet_length({text}) < 19 OR {casts_to('bigint')})"
+    return f"""CASE
+        WHEN {text} < '+' OR {text} >= ':' THEN IF({is_flag} OR {is_word}, {_BITS["boolean"]}, 0)
+        WHEN {matches(DATE_PATTERN)} AND {casts_to("date")} THEN {_BITS["date"]}
+        WHEN {is_integer} THEN {_BITS["bigint"] | _BITS["double"]}
+        WHEN {matches(_TIME_PATTERN)} AND {casts_to("timestamp")} THEN {_BITS["timestamp"]}
+        WHEN {matches(_DECIMAL_PATTERN)} THEN {_BITS["double"]}
+        ELSE 0
+    END"""

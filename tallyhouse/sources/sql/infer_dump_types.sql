@@ -1,11 +1,19 @@
+-- The outer joins give an empty table one row of nulls, so that its columns are listed too.
 WITH cells AS (
-    SELECT 'raw_crates' AS table_name, * FROM (SELECT COLUMNS(*)::VARCHAR FROM raw_crates)
+    SELECT 'raw_crates' AS table_name, *
+    FROM (SELECT COLUMNS(t.*)::VARCHAR FROM (SELECT 1) LEFT JOIN raw_crates t ON true)
         UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
-    UNION ALL SELECT 'raw_versions', * FROM (SELECT COLUMNS(*)::VARCHAR FROM raw_versions)
+    UNION ALL
+    SELECT 'raw_versions' AS table_name, *
+    FROM (SELECT COLUMNS(t.*)::VARCHAR FROM (SELECT 1) LEFT JOIN raw_versions t ON true)
         UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
-    UNION ALL SELECT 'raw_dependencies', * FROM (SELECT COLUMNS(*)::VARCHAR FROM raw_dependencies)
+    UNION ALL
+    SELECT 'raw_dependencies' AS table_name, *
+    FROM (SELECT COLUMNS(t.*)::VARCHAR FROM (SELECT 1) LEFT JOIN raw_dependencies t ON true)
         UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
-    UNION ALL SELECT 'raw_version_downloads', * FROM (SELECT COLUMNS(*)::VARCHAR FROM raw_version_downloads)
+    UNION ALL
+    SELECT 'raw_version_downloads' AS table_name, *
+    FROM (SELECT COLUMNS(t.*)::VARCHAR FROM (SELECT 1) LEFT JOIN raw_version_downloads t ON true)
         UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
 )
 SELECT table_name, column_name, count(v) AS present_values,

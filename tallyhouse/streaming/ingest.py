@@ -13,13 +13,13 @@ from tallyhouse.warehouse.history import DownloadHistory
 def ingest_archives(
     arriving: DataFrame, history: DownloadHistory, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Merge each batch of a stream, such as ``DailyArchives.stream()``, into the history.
+    """Merge each batch of a stream of daily files, such as ``DailyArchives.stream()``, into the history.
 
     The checkpoint records which files are done. Batches are merged by version and date, so a batch
     replayed after a failure and a file delivered again both change nothing. A batch with nulls or
     other columns stops the query and leaves the table as it was.
     """
-    return start(history.admit(arriving), lambda batch, _: history.upsert(batch), checkpoint, every)
+    return start(history.admit(arriving), lambda batch, _: history.upsert(batch, daily_files=True), checkpoint, every)
 
 
 def start(

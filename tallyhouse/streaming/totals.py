@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.functions.numbers import total
 from tallyhouse.functions.times import week_of
-from tallyhouse.marts.orphans import version_months
+from tallyhouse.marts import orphans
+from tallyhouse.marts.tallies import merge, per_crate
 from tallyhouse.streaming.ingest import start
 from tallyhouse.warehouse.store import MARTS, Warehouse
 from tallyhouse.warehouse.tables import DatedTable
@@ -32,22 +32,10 @@ def maintain_monthly_orphans(
     """Keep each month's records and downloads, those of orphans, and the exact number of orphan versions."""
 
     def summarise(batch: DataFrame) -> DataFrame:
-        orphan_id = F.when(F.col("is_orphan"), F.col("version_id")).alias("orphan_id")
-        return (
-            version_months(batch, versions)
-            .groupBy("month", orphan_id)
-            .agg(F.sum("records").alias("records"), F.sum("downloads").alias("downloads"))
-        )
+        return merge(orphans.flagged_months(batch, versions), "month", "is_orphan", "orphan_id")
 
     def combine(partials: DataFrame) -> DataFrame:
-        orphan = F.col("orphan_id").isNotNull()
-        return partials.groupBy("month").agg(
-            total("records").alias("total_records"),
-            total("downloads").alias("total_downloads"),
-            total("records", orphan).alias("orphan_records"),
-            total("downloads", orphan).alias("orphan_downloads"),
-            F.count_distinct("orphan_id").alias("orphan_ids"),
-        )
+        return partials.groupBy("month").agg(*orphans.totals(), F.count_distinct("orphan_id").alias("orphan_ids"))
 
     mart = DatedTable(warehouse.root / MARTS / MONTHLY_ORPHANS, "month")
     return _maintain(arriving, summarise, combine, mart, checkpoint, every)
@@ -57,19 +45,13 @@ def maintain_crate_weekly_downloads(
     arriving: DataFrame, versions: DataFrame, warehouse: Warehouse, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep each package's valid records, downloads and latest date per week from Monday."""
-    totals = [
-        F.sum("records").alias("records"),
-        F.sum("downloads").alias("downloads"),
-        F.max("last_date").alias("last_date"),
-    ]
-
-    def combine(partials: DataFrame) -> DataFrame:
-        return partials.groupBy("crate_id", "week_start").agg(*totals)
 
     def summarise(batch: DataFrame) -> DataFrame:
-        rows = batch.where("downloads >= 0").selectExpr("*", "1L AS records", "date AS last_date")
-        per_version = rows.groupBy("version_id", week_of("date").alias("week_start")).agg(*totals)
-        return combine(per_version.join(versions.selectExpr("id AS version_id", "crate_id"), "version_id"))
+        return per_crate(batch.where("downloads >= 0"), versions, week_start=week_of("date"))
+
+    def combine(partials: DataFrame) -> DataFrame:
+        weeks = merge(partials, "crate_id", "week_start")
+        return weeks.selectExpr("crate_id", "week_start", "records", "downloads", "last_seen AS last_date")
 
     mart = DatedTable(warehouse.root / MARTS / WEEKLY_DOWNLOADS, "week_start")
     return _maintain(arriving, summarise, combine, mart, checkpoint, every)

@@ -6,10 +6,14 @@ session can, so give untrusted users read-only credentials as well.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import DataFrame
 
 from tallyhouse.errors import QueryFailed, QueryRefused
+from tallyhouse.operators.frames import run_concurrently
+from tallyhouse.warehouse.catalog import register_table
 from tallyhouse.warehouse.store import RAW, Warehouse
 
 # Parts of a query that run code outside it: external scripts and arbitrary Java methods.
@@ -23,8 +27,9 @@ _RUNS_CODE = {
 def read_only_sql(warehouse: Warehouse, text: str) -> DataFrame:
     """The whole result of one query, which may start with a comment or ``WITH``.
 
-    Tables go by ``layer.name``; staged tables and marts also by their name alone. Raises
-    ``QueryRefused`` before anything runs, or ``QueryFailed`` if the query cannot be analysed.
+    Staged tables and marts go by their name, and all tables by ``layer.name``. In a session with a
+    metastore, the latter means what ``register_table`` last put there. Raises ``QueryRefused`` before
+    anything runs, or ``QueryFailed`` if the query cannot be analysed.
     """
     spark = warehouse.spark
     text = text.strip().removesuffix(";")
@@ -44,19 +49,19 @@ def read_only_sql(warehouse: Warehouse, text: str) -> DataFrame:
     return result
 
 
+def run_assertions(warehouse: Warehouse, queries: Mapping[str, str]) -> dict[str, int]:
+    """Custom data tests by name, each a query that returns the rows at fault. Gives the number of those rows."""
+    at_fault = {name: read_only_sql(warehouse, text) for name, text in queries.items()}
+    return run_concurrently(warehouse.spark, lambda name: at_fault[name].count(), at_fault)
+
+
 def _expose_tables(warehouse: Warehouse, text: str) -> None:
     """Point views at the current files of the tables whose names occur in the text."""
-    spark = warehouse.spark
+    # A metastore is shared with others, so a query must not write to it.
+    own_catalog = warehouse.spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
     for (layer, name), table in warehouse.tables().items():
-        if name.lower() not in text:
-            continue
-        rows = table.read()
-        if layer != RAW:
-            rows.createOrReplaceTempView(f"`{name}`")
-        if layer in text:
-            folder = table.current()
-            nulls = ", ".join(f"CAST(NULL AS {data_type}) AS `{column}`" for column, data_type in rows.dtypes)
-            columns = ", ".join(f"`{column}`" for column in rows.columns)
-            query = f"SELECT {columns} FROM parquet.`{folder}`" if folder else f"SELECT {nulls} WHERE false"
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION :path", {"path": (warehouse.root / layer).path})
-            spark.sql(f"CREATE OR REPLACE VIEW {layer}.`{name}` AS {query}")
+        if name.lower() in text:
+            if layer != RAW:
+                table.read().createOrReplaceTempView(f"`{name}`")
+            if own_catalog and layer in text:
+                register_table(warehouse, layer, name)

@@ -52,9 +52,9 @@ def backfill(
     """Extend the history backwards from the day before its earliest date.
 
     The range ends ``days`` before that start (30 by default) or on ``to_date``, and includes both
-    ends. Files load whole, in one scan. The run stops at the first day that has no file and is not
-    in ``skip``, and keeps the newer days, so the history gets no unexpected hole. Running it again
-    goes on from the stored table.
+    ends. Files load whole, in one scan without a shuffle. The run stops at the first day that has no
+    file and is not in ``skip``, and keeps the newer days, so the history gets no unexpected hole.
+    Running it again goes on from the stored table.
     """
     start, end = _range(history.days(), days, to_date)
     wanted = [day for day in reversed(days_between(end, start)) if day not in skip]
@@ -65,7 +65,7 @@ def backfill(
         log.warning("backfill aborted: %s has no file for %s", archives.folder, missing_day)
     if not loadable:
         return BackfillRun(0, [], missing_day)
-    return BackfillRun(*history.append(archives.read(loadable)), missing_day)
+    return BackfillRun(*history.append(archives.read(loadable), daily_files=True), missing_day)
 
 
 def _range(stored: list[dt.date], days: int | None, to_date: dt.date | None) -> tuple[dt.date, dt.date]:
@@ -90,7 +90,7 @@ def fill_gaps(history: DownloadHistory, archives: DailyArchives) -> DataFrame:
     stored = history.days()
     gaps = set(days_between(stored[0], stored[-1])).difference(stored) if stored else set()
     fillable = gaps & archives.days()
-    filled = history.append(archives.read(fillable)).days if fillable else []
+    filled = history.append(archives.read(fillable), daily_files=True).days if fillable else []
     statuses = [(day, "filled" if day in fillable else "unavailable") for day in sorted(gaps)]
     added = (
         history.read(filled)

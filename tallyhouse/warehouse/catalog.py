@@ -1,4 +1,4 @@
-"""Describe what a warehouse holds."""
+"""Describe what a warehouse holds, and enter it in the session's catalog."""
 
 from __future__ import annotations
 
@@ -27,6 +27,20 @@ def list_tables(warehouse: Warehouse, layers: tuple[str, ...] = LAYERS) -> DataF
     return listed.join(counts, "number", "left").drop("number").fillna(0).orderBy("table_schema", "table_name")
 
 
+def register_table(warehouse: Warehouse, layer: str, name: str) -> None:
+    """Create or replace the view ``layer.name`` over a table's current folder, for SQL clients of the catalog."""
+    table = warehouse.table(layer, name)
+    types = dict(table.read().dtypes)
+    if folder := table.current():
+        columns, source = (f"`{column}`" for column in types), f"FROM parquet.`{folder}`"
+    else:
+        columns, source = (f"CAST(NULL AS {types[column]}) AS `{column}`" for column in types), "WHERE false"
+    # Dropping a database removes its location, which therefore must not hold the tables.
+    location = warehouse.root / "_catalog" / layer
+    warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION :path", {"path": location.path})
+    warehouse.spark.sql(f"CREATE OR REPLACE VIEW {layer}.`{name}` AS SELECT {', '.join(columns)} {source}")
+
+
 def data_dictionary(tables: Mapping[Model, DataFrame]) -> DataFrame:
     """Every column of the models with its type, tests, measured share of nulls and meaning."""
     columns = [(model, column) for model in tables for column in model.fields]

@@ -37,13 +37,13 @@ class DownloadHistory:
     def read(self, days: Collection[dt.date] | None = None) -> DataFrame:
         return self.table.read(days)
 
-    def append(self, batch: DataFrame) -> Written:
-        """Add all rows of the batch, matched by column name."""
-        return self.table.append(self.admit(batch), _NOT_NULL)
+    def append(self, batch: DataFrame, daily_files: bool = False) -> Written:
+        """Add all rows of the batch, matched by column name. One read from ``daily_files`` is not shuffled."""
+        return self.table.add(self.admit(batch), (), _NOT_NULL, daily_files)
 
-    def upsert(self, batch: DataFrame) -> Written:
+    def upsert(self, batch: DataFrame, daily_files: bool = False) -> Written:
         """Let the batch replace the rows with the same version and date. A replay changes nothing."""
-        return self.table.upsert(self.admit(batch), KEY, _NOT_NULL)
+        return self.table.add(self.admit(batch), KEY, _NOT_NULL, daily_files)
 
     def extend(self, source: DataFrame, before: dt.date | None = None, lookback_days: int = 0) -> Written:
         """Load the source's rows dated after the latest stored day and before ``before``.

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 from collections.abc import Collection, Sequence
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -34,7 +35,7 @@ class SnapshotTable:
 
     def current(self) -> Location | None:
         """The folder of the newest complete snapshot."""
-        return next((entry for entry in reversed(self._snapshots()) if (entry / SCHEMA_FILE).exists()), None)
+        return self._complete(age=0)
 
     def superseded(self) -> list[Location]:
         """The older folders, which can be expired once their readers have finished."""
@@ -44,11 +45,12 @@ class SnapshotTable:
     def exists(self) -> bool:
         return self.current() is not None
 
-    def read(self) -> DataFrame:
-        current = self.current()
-        if current is None:
-            raise BadLayout(f"there is no table at {self.folder}")
-        return self.folder.spark.read.schema(_stored_schema(current)).parquet(current.path)
+    def read(self, age: int = 0) -> DataFrame:
+        """The current rows, or those of ``age`` snapshots ago."""
+        snapshot = self._complete(age)
+        if snapshot is None:
+            raise BadLayout(f"there is no {'earlier snapshot' if age else 'table'} at {self.folder}")
+        return self.folder.spark.read.schema(_stored_schema(snapshot)).parquet(snapshot.path)
 
     def replace(self, rows: DataFrame) -> int:
         """Make the rows the table's whole content, and return their number."""
@@ -57,6 +59,10 @@ class SnapshotTable:
         draft.folder.create_file(SCHEMA_FILE, rows.schema.json())
         return draft.observed["rows"]
 
+    def _complete(self, age: int) -> Location | None:
+        newest_first = (entry for entry in reversed(self._snapshots()) if (entry / SCHEMA_FILE).exists())
+        return next(islice(newest_first, age, None), None)
+
     def _snapshots(self) -> list[Location]:
         return [entry for entry in self.folder.children() if entry.name.startswith("snapshot-")]
 
@@ -113,44 +119,42 @@ class DatedTable:
         """All rows, or those of some stored days."""
         return self._read(self.folder, days)
 
-    def append(self, batch: DataFrame, not_null: Sequence[str] = ()) -> Written:
-        """Add all rows of the batch."""
-        return self._write(batch, (), not_null)
-
-    def upsert(self, batch: DataFrame, keys: Sequence[str], not_null: Sequence[str] = ()) -> Written:
-        """Remove every row whose key occurs in the batch, and add all rows of the batch."""
-        if self.date_column not in keys:
-            raise ValueError(f"the key must include {self.date_column}")
-        return self._write(batch, keys, not_null)
-
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the days that occur in the rows."""
         writer = self._in_file_order(rows).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.folder.path, mode="overwrite", partitionBy=self.date_column)
 
-    def _write(self, batch: DataFrame, keys: Sequence[str], not_null: Sequence[str]) -> Written:
+    def add(
+        self, batch: DataFrame, keys: Sequence[str] = (), not_null: Sequence[str] = (), daily_files: bool = False
+    ) -> Written:
+        """Add all rows of the batch. With ``keys``, first remove every row whose key occurs in the batch.
+
+        A batch that is read from ``daily_files`` has its days together already, and is not shuffled.
+        """
+        if keys and self.date_column not in keys:
+            raise ValueError(f"the key must include {self.date_column}")
         batch = check_schema_drift(batch, self.folder.name, self.schema())
         required = sorted({*not_null, self.date_column})
         counts = {"rows": F.count("*"), "nulls": F.array(*(F.count_if(F.isnull(name)) for name in required))}
-        draft = Draft(
-            self._in_file_order(batch), "_incoming", parent=self.folder, partition_by=self.date_column, observe=counts
-        )
-        try:
+        rows = self._in_file_order(batch, daily_files)
+        with Draft(rows, "_incoming", parent=self.folder, partition_by=self.date_column, observe=counts) as draft:
             nulls = zip(required, draft.observed["nulls"], strict=True)
             if broken := [BrokenConstraint(name, "not_null", count) for name, count in nulls if count]:
                 raise ConstraintViolation(self.folder.name, broken)
-            days, stored = _days_in(draft.folder), self.days()
-            if shared := sorted(set(days) & set(stored)):
-                kept, added = self.read(shared), self._read(draft.folder, shared)
-                if keys:
-                    kept = without_keys(kept, added, keys)
-                self.overwrite(kept.unionByName(added))
-            origin = stored[0] if stored else dt.date.min
-            for day in sorted(set(days) - set(stored), key=lambda day: abs(day - origin)):
-                (draft.folder / self._partition(day)).move_to(self.folder / self._partition(day))
-            return Written(draft.observed["rows"], days)
-        finally:
-            draft.discard()
+            return Written(draft.observed["rows"], self._take_in(draft.folder, keys))
+
+    def _take_in(self, incoming: Location, keys: Sequence[str]) -> list[dt.date]:
+        """Rewrite the stored days that a written batch touches, move its other days in, and return all of them."""
+        days, stored = _days_in(incoming), self.days()
+        if shared := sorted(set(days) & set(stored)):
+            kept, added = self.read(shared), self._read(incoming, shared)
+            if keys:
+                kept = lookup(kept, added.select(*keys).distinct(), keys, "left_anti")
+            self.overwrite(kept.unionByName(added))
+        origin = stored[0] if stored else dt.date.min
+        for day in sorted(set(days) - set(stored), key=lambda day: abs(day - origin)):
+            (incoming / self._partition(day)).move_to(self.folder / self._partition(day))
+        return days
 
     def _read(self, folder: Location, days: Collection[dt.date] | None) -> DataFrame:
         schema = self.schema()
@@ -162,14 +166,10 @@ class DatedTable:
     def _partition(self, day: dt.date) -> str:
         return f"{self.date_column}={day}"
 
-    def _in_file_order(self, rows: DataFrame) -> DataFrame:
+    def _in_file_order(self, rows: DataFrame, gathered: bool = False) -> DataFrame:
         """Sort each day's files by the first column, so that their statistics can skip row groups."""
-        return gather_by(rows, self.date_column).sortWithinPartitions(self.date_column, rows.columns[0])
-
-
-def without_keys(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in the batch."""
-    return lookup(rows, batch.select(*keys).distinct(), keys, "left_anti")
+        by_day = rows if gathered else gather_by(rows, self.date_column)
+        return by_day.sortWithinPartitions(self.date_column, rows.columns[0])
 
 
 def _stored_schema(folder: Location) -> StructType:

@@ -2,7 +2,7 @@ import pytest
 
 from tallyhouse.errors import QueryFailed, QueryRefused
 from tallyhouse.models.declarations import VERSION_DOWNLOADS
-from tallyhouse.warehouse.adhoc import read_only_sql
+from tallyhouse.warehouse.adhoc import read_only_sql, run_assertions
 from tallyhouse.warehouse.store import RAW, STAGING
 from tests.support import day, rows_of
 
@@ -57,6 +57,19 @@ def test_query_errors_reach_the_caller(ask):
         ask("SELECT nothing FROM stg_crates")
 
 
+def test_assertions_count_their_rows_and_may_only_read(warehouse, ask):
+    queries = {"small": "SELECT * FROM stg_crates WHERE id > 0", "positive": "SELECT * FROM stg_crates WHERE id < 0"}
+    assert run_assertions(warehouse, queries) == {"small": 2, "positive": 0}
+    with pytest.raises(QueryRefused):
+        run_assertions(warehouse, {"writes": "DROP VIEW stg_crates"})
+
+
+def test_dropping_a_layer_from_the_catalog_leaves_its_tables(spark, ask):
+    for _ in range(2):
+        spark.sql("DROP DATABASE IF EXISTS staging CASCADE")
+        assert ask("SELECT count(*) FROM staging.stg_crates") == [(3,)]
+
+
 def test_queries_see_the_current_tables_of_every_layer(spark, warehouse, frame, ask):
     warehouse.history.append(frame(VERSION_DOWNLOADS.schema))
     assert ask("SELECT date FROM staging.stg_version_downloads") == []

@@ -51,12 +51,10 @@ def test_scans_in_blocks_equal_plain_windows(skewed, settings):
     assert blocks.where("key = 0").select("block").distinct().count() > 1
     earlier = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
     value = F.when(F.col("id") % 7 == 0, F.col("value") * F.col("id"))
-    for scan, plain in (
-        (sum_before, F.zeroifnull(F.sum(value).over(earlier))), (max_before, F.max(value).over(earlier))
-    ):
-        assert rows_of(
-            scan(blocks, ["key"], ["id"], value).select("id", "before")
-        ) == rows_of(skewed.select("id", plain))
+    windows = {sum_before: F.zeroifnull(F.sum(value).over(earlier)), max_before: F.max(value).over(earlier)}
+    for scan, plain in windows.items():
+        scanned = scan(blocks, ["key"], ["id"], value)
+        assert rows_of(scanned.select("id", "before")) == rows_of(skewed.select("id", plain))
 
 
 def test_ranks_equal_a_plain_window(skewed):

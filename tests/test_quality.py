@@ -1,11 +1,12 @@
 import datetime as dt
 from collections import Counter
 
-from tallyhouse.models.declarations import CRATES, MODELS, VERSION_DOWNLOADS
+from tallyhouse.models.declarations import CRATE_DOWNLOADS, CRATES, MODELS, VERSION_DOWNLOADS
 from tallyhouse.models.staging import stage
 from tallyhouse.quality import checks
 from tallyhouse.quality.freshness import source_freshness
-from tallyhouse.quality.suite import has_failures, quality_report
+from tallyhouse.quality.suite import constraint_report, has_failures, quality_report
+from tallyhouse.quality.volumes import check_daily_volumes
 from tests.support import day, rows_of
 
 
@@ -25,6 +26,22 @@ def test_nulls_pass_every_check_but_not_null(frame):
     assert rows_of(checks.check_not_null(rows, ["k", "other"]).select("column_name")) == [("k",), ("k",), ("other",)]
 
 
+def test_repeated_ids_are_counted_as_rows_by_constraints_and_as_values_by_tests(frame):
+    ids = [-(2**63), -65, -1, 0, 63, 64, 2**63 - 1, None, None, *[127] * 4, -64, -64]
+    tables = {CRATE_DOWNLOADS: frame(CRATE_DOWNLOADS.schema, [(crate_id, 1) for crate_id in ids])}
+    assert rows_of(constraint_report(tables).where("rule = 'unique'").select("violations")) == [(4,)]
+    assert rows_of(quality_report(tables).where("test = 'unique'").select("failures")) == [(2,)]
+
+
+def test_days_are_judged_against_their_own_weekday(frame):
+    counts = {number: 10 if number % 7 == 5 else 100 for number in range(18)} | {14: 49, 15: 201, 16: 50}
+    del counts[10]
+    rows = [(1, count, day("2025-01-06") + dt.timedelta(number)) for number, count in counts.items()]
+    statuses = [row[-1] for row in rows_of(check_daily_volumes(frame(VERSION_DOWNLOADS.schema, rows)))]
+    assert statuses[:7] == ["unknown"] * 7
+    assert statuses[7:] == [{10: "missing", 14: "low", 15: "high"}.get(number, "normal") for number in range(7, 18)]
+
+
 def test_warnings_do_not_fail_a_run(frame):
     def report(name: str):
         return quality_report({CRATES: frame(CRATES.schema, [(1, name, *[None] * 9)])})

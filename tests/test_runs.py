@@ -93,6 +93,8 @@ def test_build_update_backfill_and_report(spark, run, warehouse, tmp_path, capsy
     assert run("run", "release_cadence", "as_of=2024-01-02", "--save", "cadence") == 0
     assert run("sql", "SELECT days_quiet FROM marts.cadence", "--save", "quiet") == 0
     assert rows_of(warehouse.read(MARTS, "quiet")) == [(2,)]
+    assert run("run", "release_cadence", "--save", "cadence") == 0
+    assert warehouse.read(MARTS, "cadence").first()["days_quiet"] == (day("2025-01-15") - day("2023-12-31")).days
     assert run("run", "license_usage", "--save", "licenses") == 0
     assert rows_of(warehouse.read(MARTS, "licenses")) == [("x", 1, 1, 1)]
     assert run("reconcile", archives, "--save", "sources") == 0
@@ -100,10 +102,8 @@ def test_build_update_backfill_and_report(spark, run, warehouse, tmp_path, capsy
 
     assert run("stream", archives, tmp_path / "progress") == 0
     assert warehouse.history.read().count() == 7
-    assert [
-        run("test"),
-        run("tables"),
-        run("superseded"),
-        run("volumes", archives, "2025-01-07", "2025-01-11"),
-    ] == [0] * 4
+    assert [run(command) for command in ("test", "tables", "register", "superseded")] == [0] * 4
+    assert [run("changes", "stg_crates"), run("volumes", archives, "2025-01-07", "2025-01-11")] == [0, 0]
+    (tmp_path / "nothing_new.sql").write_text("SELECT * FROM stg_crates WHERE name = 'new'")
+    assert run("test", tmp_path / "nothing_new.sql") == 1
     assert [run("sql", "DROP TABLE stg_crates"), run("run", "top_orphans", "size=3")] == [2, 2]

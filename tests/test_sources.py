@@ -91,9 +91,16 @@ def test_one_misfit_rules_a_type_out(frame):
     rows = frame(", ".join(f"`{name}` string" for name in columns), zip(*columns.values()))
     inferred = {row.column_name: (row.inferred_type, row.present_values) for row in infer_types({"t": rows}).collect()}
     assert inferred == {name: (name.partition("_")[0], sum(map(bool, texts))) for name, texts in columns.items()}
-    assert tuple(with_inferred_types(rows).first())[:5] == (
-        True, 1, 1.0, day("2024-02-29"), dt.datetime(2023, 12, 31, 23)
+    typed = with_inferred_types(rows).first()
+    assert typed[:5] == (True, 1, 1.0, day("2024-02-29"), dt.datetime(2023, 12, 31, 23))
+
+
+def test_typed_columns_are_inferred_as_their_text_would_be(spark):
+    rows = spark.range(-1, 2).selectExpr(
+        "id", "bigint(NULL) AS absent", "make_date(2024, 1, id + 2) AS near", "make_date(9999 + id, 1, 1) AS far"
     )
+    texts = rows.selectExpr(*(f"string({name}) AS {name}" for name in rows.columns))
+    assert rows_of(infer_types({"t": rows})) == rows_of(infer_types({"t": texts}))
 
 
 def test_archives_are_dated_by_name_and_only_requested_files_are_opened(spark, tmp_path):
@@ -112,6 +119,13 @@ def test_archives_are_dated_by_name_and_only_requested_files_are_opened(spark, t
         archives.read([day("2024-01-05")])
 
 
+def test_a_folder_with_a_file_per_core_is_read_whole(spark, tmp_path):
+    rows = [(f"{number:03}", ' a "b", \\') for number in range(spark.sparkContext.defaultParallelism)]
+    for row in rows:
+        write_csv(tmp_path / f"{row[0]}.csv", [("id", "a"), row])
+    assert rows_of(read_dump_csv(spark, str(tmp_path))) == rows
+
+
 def test_a_day_may_be_a_folder_of_parts(spark, tmp_path):
     (tmp_path / "2024-01-01.csv").mkdir()
     for part in (1, 2):

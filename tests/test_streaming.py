@@ -38,9 +38,8 @@ def crash_after_writing(monkeypatch):
 
 def test_files_are_ingested_once_across_restarts_and_redelivery(warehouse, tmp_path, arrive, crash_after_writing):
     def run(days, inbox="inbox"):
-        ingest.ingest_archives(
-            arrive(days, inbox), warehouse.history, f"{tmp_path}/{inbox}-progress"
-        ).awaitTermination()
+        checkpoint = f"{tmp_path}/{inbox}-progress"
+        ingest.ingest_archives(arrive(days, inbox), warehouse.history, checkpoint).awaitTermination()
 
     run({"2025-01-05": [(1, 5), (1, 5)]})
     crash_after_writing()
@@ -75,9 +74,8 @@ def test_monthly_orphans_count_a_row_and_an_id_once(warehouse, tmp_path, arrive,
 
 def test_weekly_downloads_take_late_rows(warehouse, tmp_path, arrive, versions):
     for days in ({"2025-01-12": [(1, 5), (9, 9)], "2025-03-03": [(1, 1)]}, {"2025-01-06": [(2, 3), (2, -1), (1, "")]}):
-        totals.maintain_crate_weekly_downloads(
-            arrive(days), versions, warehouse, f"{tmp_path}/progress"
-        ).awaitTermination()
+        query = totals.maintain_crate_weekly_downloads(arrive(days), versions, warehouse, f"{tmp_path}/progress")
+        query.awaitTermination()
     assert rows_of(warehouse.read(MARTS, totals.WEEKLY_DOWNLOADS)) == [
         (100, day("2025-01-06"), 2, 8, day("2025-01-12")),
         (100, day("2025-03-03"), 1, 1, day("2025-03-03")),

@@ -146,9 +146,8 @@ def test_a_backfill_includes_both_ends(history, facts, archives):
 def test_a_backfill_stops_at_a_missing_file_and_resumes(spark, tmp_path, history, facts, archives):
     history.append(facts((1, 1, 10)))
     run = backfill(history, archives, to_date=january(2))
-    assert (run.status, run.missing_day, run.days_added) == (
-        "aborted", january(5), [january(6), january(7), january(9)]
-    )
+    assert (run.status, run.missing_day) == ("aborted", january(5))
+    assert run.days_added == [january(6), january(7), january(9)]
     assert backfill(history, archives, to_date=january(2)).rows_added == 0
     write_archives(spark, tmp_path / "archives", {"2025-01-05": [(5, 0)]})
     assert backfill(history, archives, to_date=january(2)).status == "complete"

@@ -12,7 +12,7 @@ class Refused(Exception):
 class WriteRefused(Refused):
     """Rows were kept out of a table. ``findings`` says why."""
 
-    def __init__(self, table_name: str, findings: Sequence[tuple]):
+    def __init__(self, table_name: str, findings: Sequence):
         super().__init__(f"{table_name}: {'; '.join(map(str, findings))}")
         self.table_name = table_name
         self.findings = list(findings)
@@ -30,12 +30,16 @@ class ConstraintViolation(WriteRefused):
     """The rows break a not-null or unique constraint."""
 
 
+class UnreadableValue(WriteRefused):
+    """Text cannot be read as the number or date that its column holds."""
+
+
 class BadLayout(Refused):
     """A folder or file that the job needs is absent or ambiguous."""
 
 
 class MalformedFile(Refused):
-    """A file is cut off or has no header."""
+    """A file is cut off or lacks its header."""
 
 
 class QueryRefused(Refused):

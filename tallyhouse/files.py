@@ -45,8 +45,9 @@ class Location:
     def is_folder(self) -> bool:
         return self.file_system.isDirectory(self.hadoop_path)
 
-    def size(self) -> int:
-        return self.file_system.getFileStatus(self.hadoop_path).getLen()
+    def largest_file(self) -> int:
+        """The bytes of this file or of this folder's largest, from one listing."""
+        return max((entry.getLen() for entry in self.file_system.listStatus(self.hadoop_path)), default=0)
 
     def children(self) -> list[Location]:
         """The entries in name order, without those that Spark hides (``_name`` and ``.name``)."""

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import growth_percent, percent, percent_of_positive, total
 from tallyhouse.functions.times import month_of
-from tallyhouse.marts.tallies import join_versions, merge, tally
-from tallyhouse.operators.broadcasts import broadcast_if_small
+from tallyhouse.marts.tallies import merge, tally
+from tallyhouse.operators.membership import KnownIds
 from tallyhouse.operators.words import packed
 from tallyhouse.quality.checks import check_relationship
 
@@ -28,16 +28,16 @@ def orphan_rows(history: DataFrame, versions: DataFrame) -> DataFrame:
 
 def flagged_rows(history: DataFrame, versions: DataFrame) -> DataFrame:
     """Every record with ``is_orphan``."""
-    return history.join(broadcast_if_small(_known(versions)), "version_id", "left").fillna(True, "is_orphan")
+    return KnownIds(versions).flag_unknown(history, "version_id", "is_orphan")
 
 
 def flagged_months(history: DataFrame, versions: DataFrame) -> DataFrame:
     """Tallies with their ``month``, ``is_orphan``, an orphan's id, and their versions as ``word`` and ``bits``."""
-    return (
-        join_versions(tally(history, month=month_of("date")), _known(versions), "left")
-        .fillna(True, "is_orphan")
-        .withColumns({"orphan_id": F.expr("IF(is_orphan, version_id, NULL)"), **packed("version_id")})
-    )
+    known, months = KnownIds(versions), tally(history, month=month_of("date"))
+    if not known.is_broadcast:
+        months = merge(months, "version_id", "month")
+    flagged = known.flag_unknown(months, "version_id", "is_orphan")
+    return flagged.withColumns({"orphan_id": F.expr("IF(is_orphan, version_id, NULL)"), **packed("version_id")})
 
 
 def condense(months: DataFrame) -> DataFrame:
@@ -194,10 +194,6 @@ def totals() -> list[Column]:
     ]
 
 
-def _known(versions: DataFrame) -> DataFrame:
-    return versions.selectExpr("id AS version_id", "false AS is_orphan")
-
-
 def _registry_sizes(crates: DataFrame, versions: DataFrame) -> dict[str, Column]:
     return {
         "total_crates": crates.select(F.count("*")).scalar(),

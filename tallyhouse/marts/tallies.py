@@ -31,15 +31,15 @@ def merge(tallies: DataFrame, *keys: Column | str, **others: Column) -> DataFram
     return tallies.groupBy(*keys).agg(*(value.alias(name) for name, value in aggregates.items()))
 
 
-def join_versions(tallies: DataFrame, versions: DataFrame, how: str = "inner", at_most: int | None = None) -> DataFrame:
-    """Add the columns of ``versions``, which has one row per ``version_id``.
+def join_versions(tallies: DataFrame, versions: DataFrame, at_most: int | None = None) -> DataFrame:
+    """Add the columns of ``versions``, which has one row per ``version_id``, and drop unknown versions.
 
     Where those rows would be costly to count, say how many there are ``at_most``.
     """
     if fits_broadcast(versions, at_most):
-        return tallies.join(F.broadcast(versions), "version_id", how)
+        return tallies.join(F.broadcast(versions), "version_id")
     keys = [name for name in tallies.columns if name not in _MEASURES]
-    return merge(tallies, *keys).join(versions, "version_id", how)
+    return merge(tallies, *keys).join(versions, "version_id")
 
 
 def per_crate(downloads: DataFrame, versions: DataFrame, **periods: Column) -> DataFrame:

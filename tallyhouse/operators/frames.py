@@ -16,7 +16,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 8
-SMALL_BATCH_BYTES = 16 * 2**20
+SMALL_BATCH_BYTES = 4 * 2**20
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

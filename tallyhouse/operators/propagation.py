@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -58,14 +59,16 @@ class Routes:
         A lane that has come to rest takes no part in later steps. If the edges fit a broadcast, each
         lane stays in one task, and the steps between two writes need no shuffle.
         """
-        at_rest = []
-        while True:
-            draft = self._advance(spread_by(state, lane) if self._broadcast else state, merge, "active")
-            if not draft.observed["unsettled"]:
-                return union_all([*at_rest, draft.rows])
-            moving = materialize(draft.rows.where("active").select(lane).distinct(), "lanes")
-            at_rest.append(draft.rows.join(moving, lane, "left_anti"))
-            state = draft.rows.join(moving, lane, "left_semi")
+        with ExitStack() as drafts:
+            at_rest = []
+            while True:
+                draft = self._advance(spread_by(state, lane) if self._broadcast else state, merge, "active")
+                rows = drafts.enter_context(draft).rows
+                if not draft.observed["unsettled"]:
+                    return materialize(union_all([*at_rest, rows]), "state")
+                moving = drafts.enter_context(Draft(rows.where("active").select(lane).distinct(), "lanes")).rows
+                at_rest.append(rows.join(moving, lane, "left_anti"))
+                state = rows.join(moving, lane, "left_semi")
 
     def _advance(self, state: DataFrame, merge: Merge, unsettled: str) -> Draft:
         stepped = self.step(state, merge, STEPS_PER_WRITE)

@@ -51,7 +51,11 @@ class Draft:
         observation = Observation()
         if observe:
             rows = rows.observe(observation, *(value.alias(name) for name, value in observe.items()))
-        rows.write.parquet(self._folder.path, mode="errorifexists", partitionBy=partition_by)
+        try:
+            rows.write.parquet(self._folder.path, mode="errorifexists", partitionBy=partition_by)
+        except Exception:
+            self.discard()
+            raise
         self.observed = observation.get if observe else {}
         if parent is None:
             self._folder.file_system.deleteOnExit(self._folder.hadoop_path)

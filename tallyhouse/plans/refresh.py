@@ -9,9 +9,10 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
+from pyspark.errors import DateTimeException, NumberFormatException
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from tallyhouse.errors import BadLayout, WriteRefused
+from tallyhouse.errors import BadLayout, UnreadableValue, WriteRefused
 from tallyhouse.functions.times import as_utc
 from tallyhouse.models.declarations import MODELS, VERSION_DOWNLOADS
 from tallyhouse.models.schema import Model
@@ -62,9 +63,10 @@ class Run:
 def read_dump(spark: SparkSession, dump_root: str, infer_types: bool = False) -> dict[str, DataFrame]:
     """Every CSV file of the dump by its stem, as text or with inferred column types."""
     paths = find_sources(spark, dump_root)
+    without_text = {model.source for model in MODELS if "string" not in model.column_types.values()}
 
     def read(name: str) -> DataFrame:
-        rows = read_dump_csv(spark, paths[name])
+        rows = read_dump_csv(spark, paths[name], free_text=name not in without_text)
         return with_inferred_types(rows) if infer_types else rows
 
     return run_concurrently(spark, read, paths)
@@ -139,6 +141,8 @@ def stage_models(
             return warehouse.load(model, stage(model, sources[model.source]), before, lookback_days)
         except WriteRefused as refusal:
             return refusal
+        except (NumberFormatException, DateTimeException) as error:
+            return UnreadableValue(model.name, [error.getMessage().partition("\n")[0]])
 
     return run_concurrently(warehouse.spark, write, models)
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.broadcasts import broadcast_if_small
+from tallyhouse.operators.membership import KnownIds
 
 
 def check_rows(rows: DataFrame, at_fault: Column, reason: str) -> DataFrame:
@@ -30,8 +30,7 @@ def check_unique(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def check_relationship(child: DataFrame, column: str, parent: DataFrame, parent_column: str = "id") -> DataFrame:
     """Each child row whose non-null key has no parent."""
-    keys = broadcast_if_small(parent.select(F.col(parent_column).alias(column)))
-    return child.where(F.col(column).isNotNull()).join(keys, column, "left_anti")
+    return KnownIds(parent, parent_column).unknown_rows(child.where(F.col(column).isNotNull()), column)
 
 
 def check_accepted_values(rows: DataFrame, column: str, values: Sequence) -> DataFrame:

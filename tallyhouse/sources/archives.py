@@ -8,17 +8,20 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+from collections import defaultdict
 from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.errors import BadLayout
+from tallyhouse.errors import BadLayout, MalformedFile
 from tallyhouse.files import Location
 from tallyhouse.functions.times import DATE_PATTERN
-from tallyhouse.operators.frames import literal_rows
+from tallyhouse.operators.frames import literal_rows, union_all
+from tallyhouse.sources.headers import read_header
 
-FILE_SCHEMA = "version_id bigint, downloads bigint"
+COLUMNS = ("version_id", "downloads")
+FILE_SCHEMA = ", ".join(f"{name} bigint" for name in COLUMNS)
 
 # Without enforceSchema, a header that differs from the schema fails the job instead of swapping columns.
 _OPTIONS = {
@@ -55,17 +58,27 @@ class DailyArchives:
         return {dt.date.fromisoformat(match[1]) for match in matches if match}
 
     def read(self, days: Collection[dt.date]) -> DataFrame:
-        """Every line of the days' files with its ``date``, in one scan that opens no other file."""
+        """Every line of the days' files with its ``date``. No other file is opened.
+
+        Columns are found by each day's header, and further ones ignored. Days with equal headers share a scan.
+        """
         absent = sorted(set(days) - self.days())
         if absent:
             raise BadLayout(f"{self.folder} has no file for {', '.join(map(str, absent))}")
         if not days:
             return literal_rows(self.spark, [], f"{FILE_SCHEMA}, date date")
-        return _dated(self.spark.read.schema(FILE_SCHEMA).options(**_OPTIONS).csv(self._paths(days)))
+        paths = defaultdict(list)
+        for file in self._files(days):
+            paths[_schema_of(file)].append(file.path)
+        return union_all(_dated(self.spark.read.csv(paths[schema], schema, **_OPTIONS)) for schema in paths)
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """The lines of files as they arrive, each with its ``date``."""
-        reader = self.spark.readStream.schema(FILE_SCHEMA).options(**_OPTIONS)
+        """The lines of files as they arrive, each with its ``date``. Headers must equal ``FILE_SCHEMA``.
+
+        ``files_per_batch`` suits only days that are single files, since a day must stay in one batch.
+        """
+        # By default Spark would skip a file that was last modified a week before the newest one.
+        reader = self.spark.readStream.schema(FILE_SCHEMA).options(**_OPTIONS, maxFileAge="36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return _dated(reader.csv(self.folder.path))
@@ -73,13 +86,13 @@ class DailyArchives:
     def volumes(self, days: Collection[dt.date]) -> DataFrame:
         """The ``row_count`` and ``bytes`` of each of the days that has a file."""
         days = self.days().intersection(days)
-        files = self.spark.read.format("binaryFile").options(**_OPTIONS).load(self._paths(days))
+        files = self.spark.read.load([file.path for file in self._files(days)], "binaryFile", **_OPTIONS)
         sizes = files.groupBy(day_of_path("path").alias("date")).agg(F.sum("length").alias("bytes"))
         counts = self.read(days).groupBy("date").agg(F.count("*").alias("row_count"))
         return sizes.join(counts, "date", "left").fillna(0, "row_count")
 
-    def _paths(self, days: Collection[dt.date]) -> list[str]:
-        return [f"{self.folder}/{day}.csv" for day in sorted(set(days))]
+    def _files(self, days: Collection[dt.date]) -> list[Location]:
+        return [self.folder / f"{day}.csv" for day in sorted(set(days))]
 
 
 def volumes_of_rows(rows: DataFrame) -> DataFrame:
@@ -89,5 +102,12 @@ def volumes_of_rows(rows: DataFrame) -> DataFrame:
     return rows.groupBy("date").agg(F.count("*").alias("row_count"), (F.sum(line_bytes) + header_bytes).alias("bytes"))
 
 
+def _schema_of(file: Location) -> str:
+    names = read_header(file).names
+    if absent := [name for name in COLUMNS if name not in names]:
+        raise MalformedFile(f"the header of {file} lacks {', '.join(absent)}")
+    return ", ".join(f"`{name}` {'bigint' if name in COLUMNS else 'string'}" for name in names)
+
+
 def _dated(lines: DataFrame) -> DataFrame:
-    return lines.select("version_id", "downloads", day_of_path("_metadata.file_path").alias("date"))
+    return lines.select(*COLUMNS, day_of_path("_metadata.file_path").alias("date"))

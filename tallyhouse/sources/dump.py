@@ -6,8 +6,6 @@ character. ``SOURCE.csv`` may also be a folder of such files.
 
 from __future__ import annotations
 
-import csv
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -15,10 +13,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tallyhouse.errors import BadLayout, MalformedFile
 from tallyhouse.files import Location
 from tallyhouse.operators.skew import sum_before
+from tallyhouse.sources.headers import read_header
 
 DIALECT = {"quote": '"', "escape": '"', "mode": "FAILFAST", "unescapedQuoteHandling": "RAISE_ERROR"}
 LARGEST_UNSPLIT_FILE = 128 * 2**20
-LONGEST_HEADER = 2**16
 
 
 def find_sources(spark: SparkSession, root: str) -> dict[str, str]:
@@ -33,37 +31,31 @@ def find_sources(spark: SparkSession, root: str) -> dict[str, str]:
     return paths
 
 
-def read_dump_csv(spark: SparkSession, path: str, split_above: int = LARGEST_UNSPLIT_FILE) -> DataFrame:
+def read_dump_csv(
+    spark: SparkSession, path: str, split_above: int = LARGEST_UNSPLIT_FILE, free_text: bool = True
+) -> DataFrame:
     """Every column as text, named by the header. Empty values become null; all others are unchanged.
 
     Records may be of any length, and a malformed one fails the job. Files are read by many tasks.
     That holds even if their values contain line breaks, once they exceed ``split_above`` bytes.
+    A source without ``free_text`` is spared the scan that looks for such values.
     """
-    files = Location(spark, path).parts()
-    if not files:
-        raise BadLayout(f"{path} holds no files")
-    header, line_end = _header(files[0])
-    schema = StructType([StructField(name, StringType()) for name in next(csv.reader([header]))])
-    reader = spark.read.schema(schema).options(**DIALECT, header=True, enforceSchema=False, lineSep=line_end)
-    lines = _lines(spark, path, line_end)
-    spans_lines = _has_quoted_line_breaks(lines)
+    source = Location(spark, path)
+    header = read_header(source)
+    schema = StructType([StructField(name, StringType()) for name in header.names])
+    reader = spark.read.schema(schema).options(**DIALECT, header=True, enforceSchema=False, lineSep=header.line_end)
+    spans_lines = free_text and _has_quoted_line_breaks(_lines(source, header))
     # The multi-line reader is the fastest, but gives each file to one task and turns a quoted CRLF line end into LF.
-    fills_cluster = len(files) >= spark.sparkContext.defaultParallelism
-    if (spans_lines or fills_cluster) and line_end == "\n" and all(file.size() <= split_above for file in files):
+    fills_cluster = len(source.parts()) >= spark.sparkContext.defaultParallelism
+    if (spans_lines or fills_cluster) and header.line_end == "\n" and source.largest_file() <= split_above:
         return reader.csv(path, multiLine=True)
-    return _parse(_records(lines, line_end), header, schema) if spans_lines else reader.csv(path)
-
-
-def _header(file: Location) -> tuple[str, str]:
-    """The first line and the way it ends."""
-    line = file.read_bytes(LONGEST_HEADER).partition(b"\n")[0].decode("utf-8-sig")
-    if not line.strip():
-        raise MalformedFile(f"{file} has no header")
-    return line.removesuffix("\r"), "\r\n" if line.endswith("\r") else "\n"
+    if spans_lines:
+        return _parse(_records(_lines(source, header), header.line_end), header.line, schema)
+    return reader.csv(path)
 
 
-def _lines(spark: SparkSession, path: str, line_end: str) -> DataFrame:
-    return spark.read.text(path, lineSep=line_end).selectExpr(
+def _lines(source: Location, header: Header) -> DataFrame:
+    return source.spark.read.text(source.path, lineSep=header.line_end).selectExpr(
         "_metadata.file_path AS file",
         "_metadata.file_block_start AS block",
         "monotonically_increasing_id() AS line",

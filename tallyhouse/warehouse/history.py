@@ -6,6 +6,7 @@ A dump holds only a rolling window of days, so older rows exist nowhere else in
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,8 @@ from tallyhouse.models.declarations import VERSION_DOWNLOADS
 from tallyhouse.quality.columns import check_schema_drift, enforce_contract
 from tallyhouse.warehouse.tables import DatedTable, Written
 
+log = logging.getLogger(__name__)
+
 KEY = ("version_id", "date")
 _NOT_NULL = [column for column, rule in VERSION_DOWNLOADS.rules() if rule.is_constraint and rule.test == "not_null"]
 
@@ -60,7 +63,10 @@ class DownloadHistory:
             before = before or as_utc().date()
         if before:
             batch = batch.where(F.col("date") < before)
-        return self.upsert(batch)
+        written = self.upsert(batch)
+        if stored and written.days and (written.days[0] - stored[-1]).days > 1:
+            log.warning("the history has a gap between %s and %s", stored[-1], written.days[0])
+        return written
 
     def admit(self, batch: DataFrame) -> DataFrame:
         """Check the batch's columns, and create the table for the first batch that conforms."""

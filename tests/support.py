@@ -35,7 +35,7 @@ def write_archives(spark: SparkSession, folder: Path, days: dict[str, list[tuple
 def final_plan(frame: DataFrame) -> str:
     """The physical plan after the frame has run."""
     frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    return frame._jdf.queryExecution().executedPlan().toString().partition("\n+- == Initial Plan ==")[0]
 
 
 def run_sql(folder: str, sql: str) -> tuple[dict[str, str], list[tuple]]:

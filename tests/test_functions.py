@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import semver
 from tallyhouse.functions.numbers import percent
 from tallyhouse.functions.platforms import LINUX, WINDOWS, applies_on
-from tallyhouse.functions.text import flag, license_names, set_items
+from tallyhouse.functions.text import feature_map, flag, license_names, set_items
 from tallyhouse.functions.times import as_utc, utc
 
 
@@ -44,6 +44,13 @@ def test_set_items(apply):
     assert apply(set_items, expected) == expected
 
 
+def test_features_are_read_whole_or_not_at_all(apply):
+    # The broken objects are made up for the test.
+    unreadable = [None, "", "[]", '{"a": [', '{"a": 5, "b": ["c"]}', '{"b": ["c"], "a": "x"}']
+    expected = {'{"a": ["b"], "b": []}': {"a": ["b"], "b": []}, "{}": {}, **dict.fromkeys(unreadable)}
+    assert apply(feature_map, expected) == expected
+
+
 def test_license_names(apply):
     expected = {
         "MIT/Apache-2.0": ["mit", "apache-2.0"],

@@ -40,13 +40,20 @@ def run(spark, warehouse):
 
 def test_a_blocked_model_stops_no_other(spark, warehouse, tmp_path):
     dump = write_dump(
-        tmp_path / "dump", crates=[{}, {}], dependencies=[{"kind": 3}], version_downloads=[{"version_id": 9}]
+        tmp_path / "dump",
+        crates=[{}, {}],
+        users=[{"id": "one"}],
+        categories=[{"crates_cnt": "many"}],
+        dependencies=[{"kind": 3}],
+        version_downloads=[{"version_id": 9}],
     )
     Path(dump, "snapshot/data/teams.csv").write_text("id\n1\n")
     result = build_warehouse(spark, dump, warehouse.root.path)
     assert result.failed
     assert {row.table_name: (row.rows_after, row.status) for row in result.outcomes if row.status != "pass"} == {
         "stg_crates": (None, "blocked"),
+        "stg_users": (None, "blocked"),
+        "stg_categories": (None, "blocked"),
         "stg_teams": (None, "blocked"),
         "stg_dependencies": (1, "fail"),
         "stg_version_downloads": (1, "warn"),

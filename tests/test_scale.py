@@ -1,15 +1,19 @@
 """The plans that large tables depend on, and the results of the ways that only large tables take."""
 
 import re
+from collections import Counter
 
 import pytest
+from pyspark import TaskContext
 
 from tallyhouse.definitions import sql_definitions
 from tallyhouse.jobs import JOBS
 from tallyhouse.marts import orphans
 from tallyhouse.operators.broadcasts import LIMIT_SETTING, fits_broadcast
+from tallyhouse.operators.membership import KnownIds
 from tallyhouse.registry import open_registry
-from tests.support import assert_matches_sql, final_plan
+from tallyhouse.warehouse.store import MARTS
+from tests.support import assert_matches_sql, final_plan, rows_of
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -32,6 +36,18 @@ def test_only_what_is_measured_to_fit_is_broadcast(spark, settings):
         assert not fits_broadcast(spark.range(0))
 
 
+@pytest.mark.parametrize("limit, is_broadcast", [(10**6, True), (1000, True), (10, False)])
+def test_known_ids_give_one_answer_in_every_form(frame, settings, limit, is_broadcast):
+    ids = [-(2**63), 2**63 - 1, *range(-70, 70, 3)]
+    keys = [-(2**63), 2**63 - 2, *range(-75, 75), 5, 6, None]
+    rows = frame("key long", zip(keys))
+    with settings({LIMIT_SETTING: str(limit)}):
+        known = KnownIds(frame("id long", zip([*ids, None])))
+    assert known.is_broadcast == is_broadcast
+    assert Counter(rows_of(known.flag_unknown(rows, "key", "unknown"))) == Counter((k, k not in ids) for k in keys)
+    assert Counter(rows_of(known.unknown_rows(rows, "key"))) == Counter((k,) for k in keys if k not in ids)
+
+
 def test_the_history_is_shuffled_by_version_only_if_the_versions_do_not_fit(spark, settings, odd_export):
     def shuffles() -> list[list[str]]:
         registry = open_registry(spark, odd_export)
@@ -39,6 +55,8 @@ def test_the_history_is_shuffled_by_version_only_if_the_versions_do_not_fit(spar
 
     with settings({"spark.sql.autoBroadcastJoinThreshold": "1"}):
         assert shuffles() == [["month"]]
+        with settings({LIMIT_SETTING: "1000"}):
+            assert shuffles() == [["month"], ["word"]]
         with settings({LIMIT_SETTING: "100"}):
             assert ["version_id", "month"] in shuffles()
 
@@ -68,3 +86,18 @@ def test_marts_read_only_the_days_and_columns_they_need(spark, settings, warehou
 def test_results_are_the_same_without_broadcasts(spark, settings, odd_export, name):
     with settings(NO_BROADCASTS):
         assert_matches_sql(JOBS[name](spark, odd_export), odd_export, sql_definitions()[name])
+
+
+def test_rows_are_stored_and_counted_once_when_tasks_are_lost(spark, warehouse):
+    def lose_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    rows = spark.range(0, 100_000, 1, 2).selectExpr(
+        "id AS version_id", "1L AS downloads", "date_add('2025-01-01', int(id % 3)) AS date"
+    )
+    rows = rows.mapInArrow(lose_first_attempt, rows.schema)
+    assert warehouse.replace(MARTS, "copy", rows) == warehouse.read(MARTS, "copy").count() == 100_000
+    assert warehouse.history.append(rows, daily_files=True).rows == warehouse.history.read().count() == 100_000
+    assert warehouse.history.upsert(rows).rows == warehouse.history.read().count() == 100_000

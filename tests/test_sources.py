@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from tallyhouse.errors import BadLayout
+from tallyhouse.errors import BadLayout, MalformedFile
 from tallyhouse.sources.archives import DailyArchives, volumes_of_rows
 from tallyhouse.sources.dump import LARGEST_UNSPLIT_FILE, find_sources, read_dump_csv
 from tallyhouse.sources.inference import infer_types, with_inferred_types
@@ -111,7 +111,7 @@ def test_archives_are_dated_by_name_and_only_requested_files_are_opened(spark, t
     (tmp_path / "2024-01-04.csv").write_text("not,an,archive\n")
     wanted = [day("2024-01-01"), day("2024-01-02")]
     assert rows_of(archives.read(wanted)) == [(1, -5, day("2024-01-01"))] * 2
-    assert rows_of(archives.read([])) == []
+    assert rows_of(archives.read([])) == rows_of(archives.volumes([])) == []
     volumes = archives.volumes(wanted + [day("2023-01-01")]).select("date", "row_count", "bytes")
     assert rows_of(volumes) == [(wanted[0], 2, 31), (wanted[1], 0, 21)]
     assert rows_of(volumes_of_rows(archives.read(wanted))) == [(wanted[0], 2, 31)]
@@ -134,7 +134,18 @@ def test_a_day_may_be_a_folder_of_parts(spark, tmp_path):
     assert rows_of(archives.read(archives.days())) == [(1, 9, day("2024-01-01")), (2, 9, day("2024-01-01"))]
 
 
-def test_swapped_archive_columns_fail_instead_of_swapping_values(spark, tmp_path):
-    write_csv(tmp_path / "2024-01-01.csv", [("downloads", "version_id"), (9, 1)])
+def test_archive_columns_are_found_by_each_header(spark, tmp_path):
+    archives = write_archives(spark, tmp_path, {"2024-01-01": [(1, 9)]})
+    write_csv(tmp_path / "2024-01-02.csv", [("downloads", "date", "version_id"), (9, "ignored", 1)])
+    assert rows_of(archives.read(archives.days())) == [(1, 9, day("2024-01-01")), (1, 9, day("2024-01-02"))]
+    write_csv(tmp_path / "2024-01-03.csv", [("version_id", "count"), (1, 9)])
+    with pytest.raises(MalformedFile, match="2024-01-03.csv lacks downloads"):
+        archives.read(archives.days())
+
+
+def test_parts_with_swapped_columns_fail_instead_of_swapping_values(spark, tmp_path):
+    (tmp_path / "2024-01-01.csv").mkdir()
+    write_csv(tmp_path / "2024-01-01.csv/1.csv", [("version_id", "downloads"), (1, 9)])
+    write_csv(tmp_path / "2024-01-01.csv/2.csv", [("downloads", "version_id"), (9, 1)])
     with pytest.raises(Exception, match="header"):
         DailyArchives(spark, str(tmp_path)).read([day("2024-01-01")]).collect()

@@ -1,3 +1,5 @@
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -50,6 +52,22 @@ def test_files_are_ingested_once_across_restarts_and_redelivery(warehouse, tmp_p
     assert rows_of(warehouse.history.read()) == [(1, -1, day("2020-01-01"))] + [(1, 5, day("2025-01-05"))] * 2
 
 
+def test_a_file_that_keeps_its_old_modification_time_is_not_too_late(warehouse, tmp_path, arrive):
+    ingest.ingest_archives(arrive({"2025-01-05": [(1, 5)]}), warehouse.history, f"{tmp_path}/done").awaitTermination()
+    arriving = arrive({"2015-01-01": [(1, 1)]})
+    os.utime(tmp_path / "inbox/2015-01-01.csv", (1_420_156_800, 1_420_156_800))
+    ingest.ingest_archives(arriving, warehouse.history, f"{tmp_path}/done").awaitTermination()
+    assert warehouse.history.days() == [day("2015-01-01"), day("2025-01-05")]
+
+
+def test_swapped_columns_stop_the_ingest(warehouse, tmp_path, arrive):
+    arriving = arrive({})
+    (tmp_path / "inbox/2025-01-05.csv").write_text("downloads,version_id\n9,1\n")
+    with pytest.raises(StreamingQueryException, match="header"):
+        ingest.ingest_archives(arriving, warehouse.history, f"{tmp_path}/progress").awaitTermination()
+    assert warehouse.history.days() == []
+
+
 def test_nulls_and_drift_stop_the_ingest(warehouse, tmp_path, arrive):
     arriving = arrive({"2025-01-05": [(1, 5), (2, "")]})
     with pytest.raises(StreamingQueryException, match="not_null"):

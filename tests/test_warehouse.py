@@ -143,6 +143,13 @@ def test_a_backfill_includes_both_ends(history, facts, archives):
     assert backfill(history, archives, to_date=january(14)).rows_added == 4
 
 
+def test_a_day_that_was_never_archived_is_skipped_and_counts_towards_the_span(spark, tmp_path, history, frame):
+    history.append(frame(VERSION_DOWNLOADS.schema, [(1, 1, day("2014-11-17"))]))
+    archives = write_archives(spark, tmp_path / "old", {f"2014-11-{number}": [(1, 1)] for number in (13, 14, 16)})
+    run = backfill(history, archives, days=2)
+    assert (run.status, run.days_added) == ("complete", [day("2014-11-14"), day("2014-11-16")])
+
+
 def test_a_backfill_stops_at_a_missing_file_and_resumes(spark, tmp_path, history, facts, archives):
     history.append(facts((1, 1, 10)))
     run = backfill(history, archives, to_date=january(2))

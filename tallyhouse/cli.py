@@ -9,6 +9,7 @@ import sys
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.errors import Refused
@@ -45,6 +46,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     except Refused as refusal:
         print(f"refused: {refusal}", file=sys.stderr)
         return 2
+    except PySparkException as error:
+        print(f"failed: {error.getMessage() or error}", file=sys.stderr)
+        return 1
 
 
 def _build(warehouse: Warehouse, args: Arguments) -> bool:

@@ -6,21 +6,31 @@ which spares the largest tables a shuffle for as long as the other side of their
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LIMIT_SETTING = "spark.tallyhouse.maxBroadcastBytes"
-DEFAULT_LIMIT = 256 * 2**20
+LARGEST_DEFAULT_LIMIT = 512 * 2**20
 
 # What a hash table spends on a row, and on each of its columns apart from their text.
 _ROW_BYTES, _COLUMN_BYTES = 48, 8
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """The most bytes that a broadcast may take; negative in a session that has turned broadcasts off."""
+    """The most bytes that a broadcast may take; negative in a session that has turned broadcasts off.
+
+    Unless ``LIMIT_SETTING`` says otherwise, it is a sixteenth of the smallest heap, up to 512 MiB.
+    """
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return -1
-    return int(spark.conf.get(LIMIT_SETTING, str(DEFAULT_LIMIT)))
+    if limit := spark.conf.get(LIMIT_SETTING, None):
+        return _bytes(limit)
+    heaps = ["spark.driver.memory"]
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        heaps.append("spark.executor.memory")
+    return min(LARGEST_DEFAULT_LIMIT, *(_bytes(spark.conf.get(heap, "1g"), "m") // 16 for heap in heaps))
 
 
 def size_in_memory(table: DataFrame) -> Column:
@@ -49,3 +59,9 @@ def _fixed_bytes(table: DataFrame) -> int:
     if unsized := [name for name, kind in table.dtypes if "<" in kind or kind == "binary"]:
         raise ValueError(f"cannot tell the size of {', '.join(unsized)}")
     return _ROW_BYTES + _COLUMN_BYTES * len(table.columns)
+
+
+def _bytes(size: str, default_unit: str = "b") -> int:
+    """A size as Spark's settings write it, such as ``512m``."""
+    number, unit = re.match(r"(\d+)([bkmgtp]?)", size.strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or default_unit)

@@ -76,7 +76,7 @@ def _scan(
         rows.withColumn("before", aggregate(value).over(earlier_rows))
         .join(carried, [*keys, "block"], "left")
         .withColumn("before", combine(F.col("carried"), F.col("before")))
-        .drop("carried", "block")
+        .drop("carried")
     )
 
 

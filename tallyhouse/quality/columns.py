@@ -25,6 +25,9 @@ class ColumnFinding(NamedTuple):
         """The problem as a change from the stored table to a batch."""
         return {"missing": "removed", "extra": "added", "type": "retyped"}[self.problem]
 
+    def __str__(self) -> str:
+        return f"{self.column_name} is {self.actual_type or 'absent'} instead of {self.expected_type or 'absent'}"
+
 
 def compare_columns(expected: Mapping[str, str], actual: Mapping[str, str]) -> list[ColumnFinding]:
     """One finding per column on which two mappings from name to type differ."""

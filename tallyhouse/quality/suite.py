@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from tallyhouse.errors import ConstraintViolation
 from tallyhouse.models.schema import Model, Rule
 from tallyhouse.operators.frames import literal_rows, run_concurrently, union_all
+from tallyhouse.operators.membership import KnownIds
 from tallyhouse.operators.words import packed
-from tallyhouse.quality.checks import check_relationship, has_forbidden_name
+from tallyhouse.quality.checks import has_forbidden_name
 
 Tables = Mapping[Model, DataFrame]
 
@@ -30,6 +31,9 @@ class BrokenConstraint(NamedTuple):
     rule: str
     violations: int
 
+    def __str__(self) -> str:
+        return f"{self.column_name} {self.rule}: {self.violations}"
+
 
 class _Check(NamedTuple):
     """A rule on a column of ``rows``. ``parent`` is the table that a relationship points to."""
@@ -183,12 +187,14 @@ def _unlisted_values(checks: Sequence[_Check]) -> DataFrame:
 
 
 def _unknown_keys(checks: Sequence[_Check]) -> DataFrame:
-    """One join per parent. Where that is broadcast, Catalyst moves the join ahead of the count."""
+    """One join per parent. If that join has to shuffle, the keys are counted first."""
     by_parent = _grouped(checks, lambda check: check.rule.parent)
 
     def count(parent: str) -> DataFrame:
-        keys = _values(by_parent[parent]).groupBy("number", "value").agg(F.count("*").alias("faults"))
-        return check_relationship(keys, "value", by_parent[parent][0].parent)
+        known, keys = KnownIds(by_parent[parent][0].parent), _values(by_parent[parent])
+        if known.is_broadcast:
+            return known.unknown_rows(keys, "value").selectExpr("*", "1L AS faults")
+        return known.unknown_rows(keys.groupBy("number", "value").agg(F.count("*").alias("faults")), "value")
 
     return union_all(run_concurrently(checks[0].rows.sparkSession, count, by_parent).values())
 

@@ -25,10 +25,11 @@ def open_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 
 def open_local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Open a session on this machine, with shuffles and file listings sized to its cores."""
+    """Open a session on this machine, with memory, shuffles and file listings sized to its cores."""
     return open_session(
         {
             "spark.master": f"local[{cores}]",
+            "spark.driver.memory": f"{max(2, cores)}g",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": str(cores),
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),

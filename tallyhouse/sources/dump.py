@@ -12,11 +12,12 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyhouse.errors import BadLayout, MalformedFile
 from tallyhouse.files import Location
+from tallyhouse.operators.scratch import materialize
 from tallyhouse.operators.skew import sum_before
 from tallyhouse.sources.headers import read_header
 
 DIALECT = {"quote": '"', "escape": '"', "mode": "FAILFAST", "unescapedQuoteHandling": "RAISE_ERROR"}
-LARGEST_UNSPLIT_FILE = 128 * 2**20
+LARGEST_UNSPLIT_FILE = 256 * 2**20
 
 
 def find_sources(spark: SparkSession, root: str) -> dict[str, str]:
@@ -76,25 +77,24 @@ def _has_quoted_line_breaks(lines: DataFrame) -> bool:
 def _records(lines: DataFrame, line_end: str) -> DataFrame:
     """Join lines into records. A line starts a record if an even number of quotes precedes it.
 
-    Each file split assembles its own records. Only the pieces cut by a split boundary, at most two
-    per split, meet in a second step.
+    Each file split (``block``) assembles its own records. Only the pieces cut by a split boundary,
+    at most two per split, meet in a second step.
     """
-    in_split = Window.partitionBy("file", "split").orderBy("line")
+    in_split = Window.partitionBy("file", "block").orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
     pieces = (
-        sum_before(lines.withColumn("split", F.col("block")), ["file"], ["line"], F.col("quotes"))
+        sum_before(lines, ["file"], ["line"], F.col("quotes"))
         .withColumn("starts", F.count_if(F.col("before") % 2 == 0).over(in_split))
-        .groupBy("file", "split", "starts")
-        .agg(_joined("line", line_end), F.sum("quotes").alias("quotes"))
-        .withColumn("is_header", F.expr("split = 0 AND starts = 1"))
+        .groupBy("file", "block", "starts")
+        .agg(_joined("line", line_end), F.expr("starts > 0 AND sum(quotes) % 2 = 0 AS is_whole"))
     )
-    is_whole = F.expr("starts > 0 AND quotes % 2 = 0")
+    pieces = materialize(pieces, "records").withColumn("is_header", F.expr("block = 0 AND starts = 1"))
     mended = (
-        pieces.where(~is_whole)
-        .withColumn("record", F.expr("count_if(starts > 0) OVER (PARTITION BY file ORDER BY split, starts)"))
+        pieces.where("NOT is_whole")
+        .withColumn("record", F.expr("count_if(starts > 0) OVER (PARTITION BY file ORDER BY block, starts)"))
         .groupBy("file", "record")
-        .agg(_joined("split", line_end), F.max("is_header").alias("is_header"))
+        .agg(_joined("block", line_end), F.max("is_header").alias("is_header"))
     )
-    return pieces.where(is_whole).select("text", "is_header").union(mended.select("text", "is_header"))
+    return pieces.where("is_whole").select("text", "is_header").union(mended.select("text", "is_header"))
 
 
 def _joined(order: str, line_end: str) -> Column:

@@ -15,8 +15,7 @@ from tests.odd_registry import odd_tables, write_export
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     # The zone is not UTC, so that any dependence on it shows. A failed task is tried again, as on a cluster.
-    unusual = {"spark.sql.session.timeZone": "America/Los_Angeles", "spark.master": "local[4,2]"}
-    session = open_local_session(4, {**unusual, "spark.driver.memory": "4g"})
+    session = open_local_session(4, {"spark.sql.session.timeZone": "America/Los_Angeles", "spark.master": "local[4,2]"})
     session.sparkContext.setLogLevel("OFF")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))

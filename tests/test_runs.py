@@ -70,6 +70,11 @@ def test_a_dump_without_a_source_is_refused_before_anything_is_written(run, ware
     assert rows_of(warehouse.read(RAW, "crates")) == [(1, True)]
 
 
+def test_a_query_that_fails_while_running_is_reported(run, capsys):
+    assert run("sql", "SELECT 1 / id FROM range(1)") == 1
+    assert "failed: [DIVIDE_BY_ZERO]" in capsys.readouterr().err
+
+
 def test_build_update_backfill_and_report(spark, run, warehouse, tmp_path, capsys):
     def days() -> list[int]:
         return [date.day for date in warehouse.history.days()]

@@ -9,7 +9,7 @@ from pyspark import TaskContext
 from tallyhouse.definitions import sql_definitions
 from tallyhouse.jobs import JOBS
 from tallyhouse.marts import orphans
-from tallyhouse.operators.broadcasts import LIMIT_SETTING, fits_broadcast
+from tallyhouse.operators.broadcasts import LIMIT_SETTING, broadcast_limit, fits_broadcast
 from tallyhouse.operators.membership import KnownIds
 from tallyhouse.registry import open_registry
 from tallyhouse.warehouse.store import MARTS
@@ -36,6 +36,12 @@ def test_only_what_is_measured_to_fit_is_broadcast(spark, settings):
         assert not fits_broadcast(spark.range(0))
 
 
+def test_the_broadcast_limit_follows_the_heap_unless_it_is_set(spark, settings):
+    assert 2**20 < broadcast_limit(spark) < spark._jvm.Runtime.getRuntime().maxMemory() / 10
+    with settings({LIMIT_SETTING: "2GB"}):
+        assert broadcast_limit(spark) == 2**31
+
+
 @pytest.mark.parametrize("limit, is_broadcast", [(10**6, True), (1000, True), (10, False)])
 def test_known_ids_give_one_answer_in_every_form(frame, settings, limit, is_broadcast):
     ids = [-(2**63), 2**63 - 1, *range(-70, 70, 3)]

@@ -52,7 +52,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def _build(warehouse: Warehouse, args: Arguments) -> bool:
-    """First load: raw tables, staged models and data tests from a CSV dump."""
+    """First load: raw tables, staged models and data tests from a dump."""
     return _report(warehouse, refresh.build_warehouse(warehouse.spark, args.dump, args.warehouse))
 
 
@@ -64,14 +64,15 @@ def _update(warehouse: Warehouse, args: Arguments) -> bool:
 
 
 def _load(warehouse: Warehouse, args: Arguments) -> None:
-    """Replace only the raw layer from a CSV dump."""
+    """Replace only the raw layer from a dump."""
     for name, rows in refresh.load_dump(warehouse, args.dump, args.infer_types).items():
         print(f"raw.{name}: {rows} rows")
 
 
 def _backfill(warehouse: Warehouse, args: Arguments) -> bool:
     """Extend the history backwards from the daily archives."""
-    run = backfill.backfill(warehouse.history, DailyArchives(warehouse.spark, args.archives), args.days, args.to_date)
+    archives, skip = DailyArchives(warehouse.spark, args.archives), [*backfill.KNOWN_MISSING_DAYS, *args.skip]
+    run = backfill.backfill(warehouse.history, archives, args.days, args.to_date, skip)
     print(run)
     return run.missing_day is not None
 
@@ -203,6 +204,7 @@ def _parser() -> argparse.ArgumentParser:
     extend = command(_backfill, "archives")
     extend.add_argument("--days", type=int, help=f"how far to go back; {backfill.DEFAULT_DAYS} by default")
     extend.add_argument("--to-date", type=date, help="the oldest day to load")
+    extend.add_argument("--skip", type=date, action="append", default=[], metavar="DAY", help="a day without a file")
     command(_fill_gaps, "archives", shows_rows=True)
     volumes = command(_volumes, "archives", shows_rows=True)
     volumes.add_argument("first_day", type=date)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from contextlib import closing
 from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+_CHUNK_BYTES = 512
+
 
 class Location:
     """A file or folder, accessed through the session's Hadoop file system."""
@@ -68,19 +71,22 @@ class Location:
         if target.exists() or not self.file_system.rename(self.hadoop_path, target.hadoop_path):
             raise OSError(f"cannot move {self} to {target}")
 
-    def read_bytes(self, limit: int | None = None) -> bytes:
-        stream = self.file_system.open(self.hadoop_path)
-        try:
-            return bytes(stream.readAllBytes() if limit is None else stream.readNBytes(limit))
-        finally:
-            stream.close()
+    def read_bytes(self) -> bytes:
+        with closing(self.file_system.open(self.hadoop_path)) as stream:
+            return bytes(stream.readAllBytes())
+
+    def first_line(self, limit: int) -> bytes | None:
+        """The bytes before the first line feed, or None if there are more than ``limit``."""
+        start = b""
+        with closing(self.file_system.open(self.hadoop_path)) as stream:
+            while b"\n" not in start and len(start) <= limit and (chunk := stream.readNBytes(_CHUNK_BYTES)):
+                start += chunk
+        line = start.partition(b"\n")[0]
+        return line if len(line) <= limit else None
 
     def create_file(self, name: str, text: str) -> None:
         """Create a small file in this folder, which appears with all of its text or not at all."""
         pending = self / f"{name}.pending"
-        stream = self.file_system.create(pending.hadoop_path)
-        try:
+        with closing(self.file_system.create(pending.hadoop_path)) as stream:
             stream.write(bytearray(text.encode()))
-        finally:
-            stream.close()
         pending.move_to(self / name)

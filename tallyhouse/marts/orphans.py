@@ -32,12 +32,15 @@ def flagged_rows(history: DataFrame, versions: DataFrame) -> DataFrame:
 
 
 def flagged_months(history: DataFrame, versions: DataFrame) -> DataFrame:
-    """Tallies with their ``month``, ``is_orphan``, an orphan's id, and their versions as ``word`` and ``bits``."""
+    """Tallies with their ``month``, ``is_orphan``, and their versions packed as ``word`` and ``bits``.
+
+    ``orphan_id`` is an orphan's version. For the others it is 0, which groups much faster than null.
+    """
     known, months = KnownIds(versions), tally(history, month=month_of("date"))
     if not known.is_broadcast:
         months = merge(months, "version_id", "month")
     flagged = known.flag_unknown(months, "version_id", "is_orphan")
-    return flagged.withColumns({"orphan_id": F.expr("IF(is_orphan, version_id, NULL)"), **packed("version_id")})
+    return flagged.withColumns({"orphan_id": F.expr("IF(is_orphan, version_id, 0)"), **packed("version_id")})
 
 
 def condense(months: DataFrame) -> DataFrame:
@@ -154,7 +157,7 @@ def headline(months: DataFrame, crates: DataFrame, versions: DataFrame) -> DataF
     orphan = F.col("is_orphan")
     figures = merge(months, "is_orphan", "orphan_id").agg(
         *totals(),
-        F.count("orphan_id").alias("orphan_versions"),
+        F.count_if(orphan).alias("orphan_versions"),
         F.min(F.when(orphan, F.col("first_seen"))).alias("earliest"),
         F.max(F.when(orphan, F.col("last_seen"))).alias("latest"),
     )

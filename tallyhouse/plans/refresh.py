@@ -22,6 +22,7 @@ from tallyhouse.quality.freshness import source_freshness
 from tallyhouse.quality.suite import quality_report
 from tallyhouse.registry import StoredRegistry
 from tallyhouse.sources.dump import find_sources, read_dump_csv
+from tallyhouse.sources.export import ParquetExport
 from tallyhouse.sources.inference import with_inferred_types
 from tallyhouse.warehouse.catalog import list_tables
 from tallyhouse.warehouse.store import RAW, STAGING, Warehouse
@@ -61,7 +62,10 @@ class Run:
 
 
 def read_dump(spark: SparkSession, dump_root: str, infer_types: bool = False) -> dict[str, DataFrame]:
-    """Every CSV file of the dump by its stem, as text or with inferred column types."""
+    """Every CSV file of the dump by its stem, as text or with inferred types; or the sources of a Parquet export."""
+    export = ParquetExport(spark, dump_root)
+    if export.exists():
+        return run_concurrently(spark, export.source, [model.source for model in MODELS])
     paths = find_sources(spark, dump_root)
     without_text = {model.source for model in MODELS if "string" not in model.column_types.values()}
 
@@ -84,14 +88,14 @@ def load_raw(warehouse: Warehouse, sources: Mapping[str, DataFrame]) -> dict[str
 
 
 def build_warehouse(spark: SparkSession, dump_root: str, warehouse_root: str) -> Run:
-    """The first load of a CSV dump; see ``build``."""
+    """The first load of a dump; see ``build``."""
     return build(Warehouse(spark, warehouse_root), read_dump(spark, dump_root))
 
 
 def update_warehouse(
     spark: SparkSession, dump_root: str, warehouse_root: str, as_of: dt.datetime | None = None, lookback_days: int = 0
 ) -> Run:
-    """The routine update from a CSV dump; see ``update``."""
+    """The routine update from a dump; see ``update``."""
     return update(Warehouse(spark, warehouse_root), read_dump(spark, dump_root), as_of, lookback_days)
 
 

@@ -7,6 +7,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.files import Location
 from tallyhouse.operators.frames import literal_rows
 from tallyhouse.sources.archives import day_of_name
 
@@ -25,8 +26,12 @@ class ParquetExport:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
+        self.folder = Location(spark, folder)
         self._read = cache(lambda table: spark.read.parquet(f"{folder}/{table}.parquet"))
 
+    def exists(self) -> bool:
+        return (self.folder / "raw_crates.parquet").exists()
+
     def read(self, table: str) -> DataFrame:
         """A table as it is stored."""
         return self._read(table)

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from tallyhouse.errors import BadLayout, MalformedFile
 from tallyhouse.files import Location
 
-LONGEST_HEADER = 2**13
+LONGEST_HEADER = 2**16
 
 
 class Header(NamedTuple):
@@ -25,8 +25,8 @@ def read_header(source: Location) -> Header:
     files = source.parts()
     if not files:
         raise BadLayout(f"{source} holds no files")
-    start = files[0].read_bytes(LONGEST_HEADER).partition(b"\n")[0]
-    if not start.strip() or len(start) == LONGEST_HEADER:
+    start = files[0].first_line(LONGEST_HEADER)
+    if not start or start.isspace():
         raise MalformedFile(f"{files[0]} has no header")
     line = start.decode("utf-8-sig")
     return Header(line.removesuffix("\r"), "\r\n" if line.endswith("\r") else "\n")

@@ -35,7 +35,8 @@ def maintain_monthly_orphans(
         return merge(orphans.flagged_months(batch, versions), "month", "is_orphan", "orphan_id")
 
     def combine(partials: DataFrame) -> DataFrame:
-        return partials.groupBy("month").agg(*orphans.totals(), F.count_distinct("orphan_id").alias("orphan_ids"))
+        orphan_ids = F.count_distinct(F.when(F.col("is_orphan"), F.col("orphan_id")))
+        return partials.groupBy("month").agg(*orphans.totals(), orphan_ids.alias("orphan_ids"))
 
     mart = DatedTable(warehouse.root / MARTS / MONTHLY_ORPHANS, "month")
     return _maintain(arriving, summarise, combine, mart, checkpoint, every)

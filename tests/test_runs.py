@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from tallyhouse import cli
+from tallyhouse.jobs import JOBS
 from tallyhouse.models.declarations import MODELS
 from tallyhouse.plans.refresh import build_warehouse
 from tallyhouse.warehouse.store import MARTS, RAW, STAGING
@@ -70,6 +71,16 @@ def test_a_dump_without_a_source_is_refused_before_anything_is_written(run, ware
     assert rows_of(warehouse.read(RAW, "crates")) == [(1, True)]
 
 
+def test_a_parquet_export_can_stand_in_for_a_dump(run, warehouse, odd_export):
+    assert run("load", odd_export) == 0
+    assert warehouse.tables().keys() == {(RAW, model.source) for model in MODELS}
+
+
+def test_every_job_is_documented():
+    guide = (Path(__file__).parent.parent / "docs" / "jobs.md").read_text()
+    assert [name for name, job in JOBS.items() if f"`{name}`" not in guide or not job.__doc__] == []
+
+
 def test_a_query_that_fails_while_running_is_reported(run, capsys):
     assert run("sql", "SELECT 1 / id FROM range(1)") == 1
     assert "failed: [DIVIDE_BY_ZERO]" in capsys.readouterr().err
@@ -97,6 +108,7 @@ def test_build_update_backfill_and_report(spark, run, warehouse, tmp_path, capsy
     write_archives(spark, archives, {f"2025-01-{number:02}": [(2, 10)] for number in (8, 10, 11)})
     assert run("backfill", archives, "--days", 1) == 1
     assert "no archive for 2025-01-07" in capsys.readouterr().out
+    assert run("backfill", archives, "--days", 0, "--skip", "2025-01-07") == 0
     assert run("fill-gaps", archives) == 0
     assert days() == [8, 9, 10, 11, 13, 14]
 

@@ -60,12 +60,15 @@ def test_a_file_that_keeps_its_old_modification_time_is_not_too_late(warehouse,
     assert warehouse.history.days() == [day("2015-01-01"), day("2025-01-05")]
 
 
-def test_swapped_columns_stop_the_ingest(warehouse, tmp_path, arrive):
+def test_swapped_columns_stop_the_ingest_until_the_file_is_corrected(warehouse, tmp_path, arrive):
     arriving = arrive({})
     (tmp_path / "inbox/2025-01-05.csv").write_text("downloads,version_id\n9,1\n")
     with pytest.raises(StreamingQueryException, match="header"):
         ingest.ingest_archives(arriving, warehouse.history, f"{tmp_path}/progress").awaitTermination()
     assert warehouse.history.days() == []
+    corrected = arrive({"2025-01-05": [(1, 9), (2, 9)]})
+    ingest.ingest_archives(corrected, warehouse.history, f"{tmp_path}/progress").awaitTermination()
+    assert warehouse.history.read().count() == 2
 
 
 def test_nulls_and_drift_stop_the_ingest(warehouse, tmp_path, arrive):

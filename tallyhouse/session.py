@@ -17,6 +17,20 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine, the fixed costs of a plan and of a file weigh more than those of a row.
+LOCAL_SETTINGS = {
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=256m",
+    # Compile each plan once for the whole process.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Check Parquet's own checksums instead of writing a checksum file beside every file.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.hadoop.parquet.page.verify-checksum.enabled": "true",
+}
+
 
 def open_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Open a session on the cluster that ``spark-submit`` names."""
@@ -26,18 +40,10 @@ def open_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 def open_local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Open a session on this machine, with memory, shuffles and file listings sized to its cores."""
-    return open_session(
-        {
-            "spark.master": f"local[{cores}]",
-            "spark.driver.memory": f"{max(2, cores)}g",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.sql.shuffle.partitions": str(cores),
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
-            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-            # One process does everything, so it need compile each plan only once, and can pause to collect.
-            "spark.sql.artifact.isolation.enabled": "false",
-            "spark.sql.codegen.cache.maxEntries": "1000",
-            "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=256m",
-            **(settings or {}),
-        }
-    )
+    sized = {
+        "spark.master": f"local[{cores}]",
+        "spark.driver.memory": f"{max(2, cores)}g",
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+    }
+    return open_session({**LOCAL_SETTINGS, **sized, **(settings or {})})

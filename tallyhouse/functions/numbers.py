@@ -31,5 +31,9 @@ def growth_percent(current: str, earlier: str) -> Column:
 
 
 def weighted_sum(names: Sequence[str], weights: Sequence[float], intercept: float) -> Column:
-    """A fitted linear model as a plain expression over the named columns."""
-    return sum((F.col(name) * float(weight) for name, weight in zip(names, weights, strict=True)), F.lit(intercept))
+    """A fitted linear model as a plain expression over the named columns.
+
+    Its numbers are rounded, so that the order in which tasks summed the training data does not show.
+    """
+    constant, *factors = (round(float(number), 6) for number in (intercept, *weights))
+    return sum((F.col(name) * factor for name, factor in zip(names, factors, strict=True)), F.lit(constant))

@@ -30,4 +30,4 @@ def least_squares(rows: DataFrame, features: Sequence[str], label: Column, weigh
     left, right = equations[:, :-1], equations[:, -1]
     penalty = RIDGE * left[-1, -1] * np.diag([1] * len(features) + [0])
     *coefficients, intercept = np.linalg.solve(left + penalty, right)
-    return weighted_sum(features, coefficients, float(intercept))
+    return weighted_sum(features, coefficients, intercept)

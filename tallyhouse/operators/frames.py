@@ -16,6 +16,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 8
+TASKS_PER_CORE = 3
 SMALL_BATCH_BYTES = 4 * 2**20
 
 
@@ -37,7 +38,9 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def spread_by(rows: DataFrame, *columns: str) -> DataFrame:
     """Partition rows that are small in bytes but large in work, which must not be packed into tasks by size."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+    spark = rows.sparkSession
+    tasks = TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    return rows.repartition(min(tasks, int(spark.conf.get("spark.sql.shuffle.partitions"))), *columns)
 
 
 def gather_by(rows: DataFrame, column: str) -> DataFrame:

@@ -76,9 +76,11 @@ def test_a_parquet_export_can_stand_in_for_a_dump(run, warehouse, odd_export):
     assert warehouse.tables().keys() == {(RAW, model.source) for model in MODELS}
 
 
-def test_every_job_is_documented():
-    guide = (Path(__file__).parent.parent / "docs" / "jobs.md").read_text()
-    assert [name for name, job in JOBS.items() if f"`{name}`" not in guide or not job.__doc__] == []
+def test_the_help_describes_every_job(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["run", "--help"])
+    described = capsys.readouterr().out
+    assert all(name in described and job.__doc__ in described for name, job in JOBS.items())
 
 
 def test_a_query_that_fails_while_running_is_reported(run, capsys):

@@ -72,16 +72,15 @@ class DailyArchives:
             paths[_schema_of(file)].append(file.path)
         return union_all(_dated(self.spark.read.csv(paths[schema], schema, **_OPTIONS)) for schema in paths)
 
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self) -> DataFrame:
         """The lines of files as they arrive, each with its ``date``. Headers must equal ``FILE_SCHEMA``.
 
-        ``files_per_batch`` suits only days that are single files, since a day must stay in one batch.
+        Only the folder's own daily entries count, so a day has one path and is read once, however often
+        it is delivered. A day must appear whole, for example by being renamed into the folder.
         """
         # By default Spark would skip a file that was last modified a week before the newest one.
         reader = self.spark.readStream.schema(FILE_SCHEMA).options(**_OPTIONS, maxFileAge="36500d")
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return _dated(reader.csv(self.folder.path))
+        return _dated(reader.csv(f"{self.folder}/????-??-??.csv"))
 
     def volumes(self, days: Collection[dt.date]) -> DataFrame:
         """The ``row_count`` and ``bytes`` of each of the days that has a file."""

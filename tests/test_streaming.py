@@ -12,7 +12,7 @@ from tests.support import day, rows_of, write_archives
 @pytest.fixture
 def arrive(spark, tmp_path):
     """Drop daily files into an inbox, and return the stream of all that it holds."""
-    return lambda days, inbox="inbox": write_archives(spark, tmp_path / inbox, days).stream(files_per_batch=1)
+    return lambda days, inbox="inbox": write_archives(spark, tmp_path / inbox, days).stream()
 
 
 @pytest.fixture
@@ -60,6 +60,20 @@ def test_a_file_that_keeps_its_old_modification_time_is_not_too_late(warehouse,
     assert warehouse.history.days() == [day("2015-01-01"), day("2025-01-05")]
 
 
+def test_copies_of_a_file_elsewhere_in_the_folder_are_not_counted(warehouse, tmp_path, arrive):
+    arriving = arrive({"2025-01-05": [(1, 5)], "2025-01-05 (1)": [(1, 5)]})
+    arrive({"2025-01-05": [(1, 5)]}, inbox="inbox/retry")
+    ingest.ingest_archives(arriving, warehouse.history, f"{tmp_path}/progress").awaitTermination()
+    assert rows_of(warehouse.history.read()) == [(1, 5, day("2025-01-05"))]
+
+
+def test_a_day_that_arrives_as_a_folder_of_parts_keeps_its_repeats(warehouse, tmp_path, arrive):
+    arriving = arrive({})
+    arrive({"part-1": [(1, 5)], "part-2": [(1, 5)]}, inbox="inbox/2025-01-05.csv")
+    ingest.ingest_archives(arriving, warehouse.history, f"{tmp_path}/progress").awaitTermination()
+    assert rows_of(warehouse.history.read()) == [(1, 5, day("2025-01-05"))] * 2
+
+
 def test_swapped_columns_stop_the_ingest_until_the_file_is_corrected(warehouse, tmp_path, arrive):
     arriving = arrive({})
     (tmp_path / "inbox/2025-01-05.csv").write_text("downloads,version_id\n9,1\n")

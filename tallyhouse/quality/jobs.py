@@ -16,7 +16,7 @@ from tallyhouse.models.schema import Model, Rule
 from tallyhouse.models.staging import stage
 from tallyhouse.operators.frames import literal_rows, run_concurrently, union_all
 from tallyhouse.quality import checks, columns, freshness, suite, volumes
-from tallyhouse.registry import ExportedRegistry, open_registry
+from tallyhouse.registry import open_export, open_registry
 from tallyhouse.warehouse.history import KEY
 
 log = logging.getLogger(__name__)
@@ -33,7 +33,7 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def enforce_contract(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the export's main tables that fit their model without casts, and say why the others don't."""
-    registry = ExportedRegistry(spark, folder)
+    registry = open_export(spark, folder)
     offers = {
         "raw_crates": models.CRATES,
         "raw_versions": models.VERSIONS,
@@ -67,7 +67,7 @@ def check_not_null(
     def check(model: Model) -> DataFrame:
         required = [column for column, rule in model.rules() if rule.test == "not_null"]
         faulty = checks.check_not_null(registry.source(model), required)
-        return faulty.select(F.lit(model.name).alias("table_name"), "column_name", "id")
+        return faulty.select(F.lit(model.name).alias("table_name"), "column_name", F.col("id").cast("bigint"))
 
     return union_all(map(check, checked))
 

@@ -142,3 +142,11 @@ def open_registry(spark: SparkSession, folder: str) -> Registry:
     if (Location(spark, folder) / STAGING).exists():
         return StoredRegistry(Warehouse(spark, folder))
     return ExportedRegistry(spark, folder)
+
+
+def open_export(spark: SparkSession, folder: str) -> ExportedRegistry:
+    """Open a folder for a job that inspects a Parquet export."""
+    registry = open_registry(spark, folder)
+    if not isinstance(registry, ExportedRegistry):
+        raise Refused(f"this job inspects a Parquet export, and {folder} is a warehouse")
+    return registry

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sources.export import ParquetExport
+from tallyhouse.registry import open_export
 from tallyhouse.sources.inference import infer_types
 
 MAIN_TABLES = ("raw_crates", "raw_versions", "raw_dependencies", "raw_version_downloads")
@@ -14,5 +14,5 @@ MAIN_TABLES = ("raw_crates", "raw_versions", "raw_dependencies", "raw_version_do
 
 def infer_dump_types(spark: SparkSession, folder: str, tables: Sequence[str] = MAIN_TABLES) -> DataFrame:
     """The type that each column would be given if it were loaded from text."""
-    export = ParquetExport(spark, folder)
+    export = open_export(spark, folder).export
     return infer_types({name: export.read(name) for name in tables})

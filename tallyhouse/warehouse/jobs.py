@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.defaults import FIRST_ARCHIVE_DAY
 from tallyhouse.functions.times import days_between
-from tallyhouse.registry import ExportedRegistry, open_registry
+from tallyhouse.registry import open_export, open_registry
 from tallyhouse.sources.archives import volumes_of_rows
 from tallyhouse.warehouse import backfill, catalog
 
@@ -21,7 +21,7 @@ def data_dictionary(spark: SparkSession, folder: str) -> DataFrame:
 
 def backfill_report(spark: SparkSession, folder: str, to_date: dt.date = FIRST_ARCHIVE_DAY) -> DataFrame:
     """What an export's archives hold for each day from ``to_date`` up to the dump's window."""
-    registry = ExportedRegistry(spark, folder)
+    registry = open_export(spark, folder)
     start = registry.recent_downloads.select(F.date_sub(F.min("date"), 1)).first()[0]
     days = days_between(to_date, start) if start else []
     return backfill.backfill_report(spark, days, volumes_of_rows(registry.export.archive_rows()))
@@ -29,5 +29,5 @@ def backfill_report(spark: SparkSession, folder: str, to_date: dt.date = FIRST_A
 
 def dump_archive_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """How far an export's dump and archives agree on the days that both cover."""
-    registry = ExportedRegistry(spark, folder)
+    registry = open_export(spark, folder)
     return backfill.reconcile(registry.recent_downloads, registry.export.archive_rows())

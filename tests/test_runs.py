@@ -7,7 +7,7 @@ import pytest
 
 from tallyhouse import cli
 from tallyhouse.jobs import JOBS
-from tallyhouse.models.declarations import MODELS
+from tallyhouse.models.declarations import MODELS, USERS
 from tallyhouse.plans.refresh import build_warehouse
 from tallyhouse.warehouse.store import MARTS, RAW, STAGING
 from tests.support import day, rows_of, write_archives
@@ -43,7 +43,7 @@ def test_a_blocked_model_stops_no_other(spark, warehouse, tmp_path):
     dump = write_dump(
         tmp_path / "dump",
         crates=[{}, {}],
-        users=[{"id": "one"}],
+        users=[{"gh_id": "one", "gh_avatar": ""}],
         categories=[{"crates_cnt": "many"}],
         dependencies=[{"kind": 3}],
         version_downloads=[{"version_id": 9}],
@@ -60,6 +60,7 @@ def test_a_blocked_model_stops_no_other(spark, warehouse, tmp_path):
         "stg_version_downloads": (1, "warn"),
     }
     assert (STAGING, "stg_crates") not in warehouse.tables()
+    assert rows_of(JOBS["check_not_null"](spark, warehouse.root.path, [USERS])) == [("stg_users", "gh_avatar", 1)]
 
 
 def test_a_dump_without_a_source_is_refused_before_anything_is_written(run, warehouse, tmp_path):
@@ -133,3 +134,4 @@ def test_build_update_backfill_and_report(spark, run, warehouse, tmp_path, capsy
     (tmp_path / "nothing_new.sql").write_text("SELECT * FROM stg_crates WHERE name = 'new'")
     assert run("test", tmp_path / "nothing_new.sql") == 1
     assert [run("sql", "DROP TABLE stg_crates"), run("run", "top_orphans", "size=3")] == [2, 2]
+    assert run("run", "backfill_report") == 2

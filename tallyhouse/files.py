@@ -42,6 +42,11 @@ class Location:
             return self._parent.file_system
         return self.hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The absolute path with its file system's scheme, as readers outside Spark need it."""
+        return self.file_system.makeQualified(self.hadoop_path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
 

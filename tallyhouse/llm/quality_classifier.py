@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import as_lists, offsets_of, owners
+from tallyhouse.llm.arrays import as_lists, offsets_of, owners, run_sums
 from tallyhouse.llm.tasks import with_text_columns
 from tallyhouse.llm.texts import Texts
 
@@ -134,7 +134,7 @@ def fit_quality_classifier(
     blocks = [weighted[first : first + _BLOCK_ROWS] for first in range(0, len(weighted), _BLOCK_ROWS)]
     if not blocks:
         return QualityClassifier(np.zeros((TERMS, 1)), np.zeros((0, 1)), example_labels, neighbours)
-    rarity = 1 + np.log((1 + len(weighted)) / (1 + sum(np.count_nonzero(block, axis=0) for block in blocks)))
+    rarity = _term_weights(blocks)
     for block in blocks:
         block[:] = _directions(block * rarity)
     basis = _right_singular_vectors(weighted, dimensions).astype(float)
@@ -178,6 +178,18 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> tuple[np
     return frequencies, examples["label"].to_numpy()
 
 
+def _term_weights(blocks: list[np.ndarray]) -> np.ndarray:
+    """Inverse document frequencies, scaled so that all families of terms weigh the same.
+
+    The frequency is the effective number of examples that hold the term's mass. A term that many texts touch
+    and a few are full of, such as a repeated word, thus counts as rare.
+    """
+    mass, squared_mass = (sum(np.sum(_directions(block) ** power, axis=0) for block in blocks) for power in (2, 4))
+    holders = np.divide(mass**2, squared_mass, out=np.zeros(TERMS), where=squared_mass > 0)
+    rarity = 1 + np.log((1 + sum(map(len, blocks))) / (1 + holders))
+    return rarity / np.sqrt(run_sums(rarity**2 * mass, _FAMILY_STARTS))[owners(_FAMILY_STARTS)]
+
+
 def _right_singular_vectors(matrix: np.ndarray, count: int) -> np.ndarray:
     """The leading ones as columns, by randomised subspace iteration (Halko, Martinsson and Tropp, 2011)."""
     basis = np.random.default_rng(0).standard_normal((matrix.shape[1], 2 * count), np.float32)

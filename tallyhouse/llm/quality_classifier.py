@@ -21,6 +21,8 @@ from tallyhouse.llm.texts import Texts
 MAX_EXAMPLES = 8192
 DIMENSIONS = 64
 NEIGHBOURS = 15
+# A vote weighs its cosine to this power. All prose is fairly alike, so plain cosines would weigh nearly the same.
+SHARPNESS = 8
 THRESHOLD = 0.3
 
 # Each word counts once in each family of terms. The forms let unseen words say something about a text.
@@ -74,21 +76,22 @@ class QualityClassifier:
     projection: np.ndarray
     vectors: np.ndarray
     labels: np.ndarray
-    neighbours: int
+    neighbours: int = NEIGHBOURS
+    sharpness: float = SHARPNESS
 
     def embed(self, frequencies: np.ndarray) -> np.ndarray:
         return _directions(frequencies @ self.projection)
 
     def vote(self, vectors: np.ndarray) -> np.ndarray:
-        """The mean label of each row's nearest examples, weighted by their cosines where these are positive."""
+        """The mean label of each row's nearest examples, weighted by their similarity where it is positive."""
         if not len(self.labels):
             return np.full(len(vectors), 0.5)
         cosines = vectors @ self.vectors.T
         last = max(len(self.labels) - self.neighbours, 0)
         least = np.maximum(np.partition(cosines, last, axis=1)[:, [last]], np.finfo(float).tiny)
         row, example = np.divmod(np.flatnonzero(cosines >= least), len(self.labels))
-        weights = np.bincount(row, cosines[row, example], len(vectors))
-        votes = np.bincount(row, cosines[row, example] * self.labels[example], len(vectors))
+        weight = cosines[row, example] ** self.sharpness
+        weights, votes = (np.bincount(row, part, len(vectors)) for part in (weight, weight * self.labels[example]))
         return np.divide(votes, weights, out=np.full(len(vectors), self.labels.mean()), where=weights > 0)
 
     def score(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:

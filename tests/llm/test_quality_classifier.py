@@ -25,7 +25,7 @@ TRUTH = [(doc_id, int(doc_id < 60)) for doc_id in range(100)]
 
 def test_votes_are_weighted_by_cosine_and_include_ties():
     vectors = np.array([[1, 0], [0.6, 0.8], [0.6, -0.8], [0.28, 0.96], [-1, 0]])
-    model = QualityClassifier(np.eye(2), vectors, np.array([1, 0, 0, 1, 1.0]), neighbours=2)
+    model = QualityClassifier(np.eye(2), vectors, np.array([1, 0, 0, 1, 1.0]), neighbours=2, sharpness=1)
     assert model.vote(np.array([[1.0, 0], [-1, 0], [0, 0]])) == pytest.approx([1 / 2.2, 1, 0.6])
 
 
@@ -41,7 +41,7 @@ def test_scores_equal_a_search_over_all_examples(documents, frame):
         if latent.any():
             cosines = model.vectors @ latent / np.linalg.norm(latent)
             nearest = np.argsort(cosines)[-5:]
-            expected = np.average(model.labels[nearest], weights=cosines[nearest])
+            expected = np.average(model.labels[nearest], weights=cosines[nearest] ** model.sharpness)
         assert row.score == pytest.approx(expected, abs=1e-5) and row.predicted == (row.score >= 0.3)
         assert row.doc_id not in range(240) or row.predicted == (row.doc_id < 220)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from contextlib import closing
 from functools import cached_property
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 _CHUNK_BYTES = 512
@@ -53,10 +54,6 @@ class Location:
     def is_folder(self) -> bool:
         return self.file_system.isDirectory(self.hadoop_path)
 
-    def largest_file(self) -> int:
-        """The bytes of this file or of this folder's largest, from one listing."""
-        return max((entry.getLen() for entry in self.file_system.listStatus(self.hadoop_path)), default=0)
-
     def children(self) -> list[Location]:
         """The entries in name order, without those that Spark hides (``_name`` and ``.name``)."""
         if not self.is_folder():
@@ -80,14 +77,17 @@ class Location:
         with closing(self.file_system.open(self.hadoop_path)) as stream:
             return bytes(stream.readAllBytes())
 
-    def first_line(self, limit: int) -> bytes | None:
-        """The bytes before the first line feed, or None if there are more than ``limit``."""
+    def first_line(self) -> bytes:
+        """The bytes before the first line feed, however many. A ``.gz`` file is decompressed."""
         start = b""
         with closing(self.file_system.open(self.hadoop_path)) as stream:
-            while b"\n" not in start and len(start) <= limit and (chunk := stream.readNBytes(_CHUNK_BYTES)):
-                start += chunk
-        line = start.partition(b"\n")[0]
-        return line if len(line) <= limit else None
+            try:
+                content = self.spark._jvm.java.util.zip.GZIPInputStream(stream) if self.path.endswith(".gz") else stream
+                while b"\n" not in start and (chunk := content.readNBytes(_CHUNK_BYTES + len(start))):
+                    start += chunk
+            except Py4JJavaError as error:
+                raise OSError(error.java_exception.getMessage()) from None
+        return start.partition(b"\n")[0]
 
     def create_file(self, name: str, text: str) -> None:
         """Create a small file in this folder, which appears with all of its text or not at all."""

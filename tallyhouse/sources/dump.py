@@ -1,109 +1,62 @@
-"""Read a database dump laid out as ``ROOT/SNAPSHOT/data/SOURCE.csv``.
+"""Read a database dump laid out as ``ROOT/SNAPSHOT/data/SOURCE.csv`` or ``SOURCE.csv.gz``.
 
 Files are UTF-8 with a header, commas and doubled inner quotes; a backslash is an ordinary
-character. ``SOURCE.csv`` may also be a folder of such files.
+character. A source may also be a folder of such files.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from tallyhouse.errors import BadLayout, MalformedFile
+from tallyhouse.errors import BadLayout
 from tallyhouse.files import Location
-from tallyhouse.operators.scratch import materialize
-from tallyhouse.operators.skew import sum_before
 from tallyhouse.sources.headers import read_header
+from tallyhouse.sources.records import read_records
 
-DIALECT = {"quote": '"', "escape": '"', "mode": "FAILFAST", "unescapedQuoteHandling": "RAISE_ERROR"}
-LARGEST_UNSPLIT_FILE = 256 * 2**20
+# A field of RFC 4180 and its comma, right after the field before.
+_FIELD = r'\G("(?:[^"]++|"")*+"|[^",]*+),'
 
 
 def find_sources(spark: SparkSession, root: str) -> dict[str, str]:
-    """The path of each source by its name. The root must hold exactly one snapshot folder."""
+    """The path of each source by its name up to the first dot. The root must hold exactly one snapshot folder."""
     snapshots = [entry for entry in Location(spark, root).children() if entry.is_folder()]
     if len(snapshots) != 1:
         raise BadLayout(f"{root} holds {len(snapshots)} snapshot folders instead of one")
-    data = snapshots[0] / "data"
-    paths = {entry.name.removesuffix(".csv"): entry.path for entry in data.children() if entry.name.endswith(".csv")}
+    data, paths = snapshots[0] / "data", {}
+    for entry in data.children():
+        if ".csv" in entry.name and (first := paths.setdefault(entry.name.partition(".")[0], entry.path)) != entry.path:
+            raise BadLayout(f"{first} and {entry} are the same source")
     if not paths:
         raise BadLayout(f"{data} holds no CSV files")
     return paths
 
 
-def read_dump_csv(
-    spark: SparkSession, path: str, split_above: int = LARGEST_UNSPLIT_FILE, free_text: bool = True
-) -> DataFrame:
+def read_dump_csv(spark: SparkSession, path: str) -> DataFrame:
     """Every column as text, named by the header. Empty values become null; all others are unchanged.
 
-    Records may be of any length, and a malformed one fails the job. Files are read by many tasks.
-    That holds even if their values contain line breaks, once they exceed ``split_above`` bytes.
-    A source without ``free_text`` is spared the scan that looks for such values.
+    One rule holds for files of every size and layout. A record has as many fields as the header, and a field
+    either holds no quote or is quoted whole. Anything else fails the job, whichever columns are selected.
+    A blank line is a null in a file of one column, and no record in any other.
     """
     source = Location(spark, path)
     header = read_header(source)
-    schema = StructType([StructField(name, StringType()) for name in header.names])
-    reader = spark.read.schema(schema).options(**DIALECT, header=True, enforceSchema=False, lineSep=header.line_end)
-    spans_lines = free_text and _has_quoted_line_breaks(_lines(source, header))
-    # The multi-line reader is the fastest, but gives each file to one task and turns a quoted CRLF line end into LF.
-    fills_cluster = len(source.parts()) >= spark.sparkContext.defaultParallelism
-    if (spans_lines or fills_cluster) and header.line_end == "\n" and source.largest_file() <= split_above:
-        return reader.csv(path, multiLine=True)
-    if spans_lines:
-        return _parse(_records(_lines(source, header), header.line_end), header.line, schema)
-    return reader.csv(path)
-
-
-def _lines(source: Location, header: Header) -> DataFrame:
-    return source.spark.read.text(source.path, lineSep=header.line_end).selectExpr(
-        "_metadata.file_path AS file",
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS line",
-        "value AS text",
-        """octet_length(value) - octet_length(replace(value, '"')) AS quotes""",
+    width, records = len(header.names), read_records(source, header.line)
+    # An empty field is appended, which the pattern reaches only if all before it are well formed.
+    fields = f"""IF(contains(text, '"'), regexp_extract_all(text || ',"",', r'{_FIELD}'), split(text || ',""', ','))"""
+    well_formed = f"""size(fields) = {width + 1} AND is_valid_utf8(text)
+        AND octet_length(concat_ws(',', fields)) = octet_length(text) + 3"""
+    complaint = F.concat(F.lit(f"{path} has a malformed record: "), F.expr("make_valid_utf8(left(text, 200))"))
+    return (
+        (records.where("text != ''") if width > 1 else records)
+        # Unlike an alias, a generated column is computed once and not again for each use.
+        .selectExpr("text", f"explode(array({fields})) AS fields")
+        .where(F.assert_true(F.expr(well_formed), complaint).isNull())
+        .selectExpr(*(_unquoted(f"fields[{place}]") for place in range(width)))
+        .toDF(*header.names)
     )
 
 
-def _has_quoted_line_breaks(lines: DataFrame) -> bool:
-    """Whether any line ends inside quotes. A file that does is refused: the parser would swallow its tail."""
-    files = lines.where("quotes % 2 = 1").groupBy("file").count()
-    affected, unclosed = files.selectExpr("count(*)", "min(IF(count % 2 = 1, file, NULL))").first()
-    if unclosed:
-        raise MalformedFile(f"{unclosed} is malformed: a quote is never closed")
-    return affected > 0
-
-
-def _records(lines: DataFrame, line_end: str) -> DataFrame:
-    """Join lines into records. A line starts a record if an even number of quotes precedes it.
-
-    Each file split (``block``) assembles its own records. Only the pieces cut by a split boundary,
-    at most two per split, meet in a second step.
-    """
-    in_split = Window.partitionBy("file", "block").orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
-    pieces = (
-        sum_before(lines, ["file"], ["line"], F.col("quotes"))
-        .withColumn("starts", F.count_if(F.col("before") % 2 == 0).over(in_split))
-        .groupBy("file", "block", "starts")
-        .agg(_joined("line", line_end), F.expr("starts > 0 AND sum(quotes) % 2 = 0 AS is_whole"))
-    )
-    pieces = materialize(pieces, "records").withColumn("is_header", F.expr("block = 0 AND starts = 1"))
-    mended = (
-        pieces.where("NOT is_whole")
-        .withColumn("record", F.expr("count_if(starts > 0) OVER (PARTITION BY file ORDER BY block, starts)"))
-        .groupBy("file", "record")
-        .agg(_joined("block", line_end), F.max("is_header").alias("is_header"))
-    )
-    return pieces.where("is_whole").select("text", "is_header").union(mended.select("text", "is_header"))
-
-
-def _joined(order: str, line_end: str) -> Column:
-    return F.array_join(F.sort_array(F.collect_list(F.struct(order, "text")))["text"], line_end).alias("text")
-
-
-def _parse(records: DataFrame, header: str, schema: StructType) -> DataFrame:
-    other_header = F.raise_error(F.concat(F.lit("the files have different headers: "), F.col("text")))
-    is_data = (
-        F.when(~F.col("is_header"), F.col("text") != "").when(F.col("text") == header, False).otherwise(other_header)
-    )
-    return records.where(is_data).select(F.inline(F.array(F.from_csv("text", schema.toDDL(), DIALECT))))
+def _unquoted(field: str) -> str:
+    inside = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
+    return f"""CASE WHEN {field} IN ('', '""') THEN NULL WHEN startswith({field}, '"') THEN {inside} ELSE {field} END"""

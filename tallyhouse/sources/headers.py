@@ -8,16 +8,10 @@ from typing import NamedTuple
 from tallyhouse.errors import BadLayout, MalformedFile
 from tallyhouse.files import Location
 
-LONGEST_HEADER = 2**16
-
 
 class Header(NamedTuple):
     line: str
-    line_end: str
-
-    @property
-    def names(self) -> list[str]:
-        return next(csv.reader([self.line]))
+    names: list[str]
 
 
 def read_header(source: Location) -> Header:
@@ -25,8 +19,11 @@ def read_header(source: Location) -> Header:
     files = source.parts()
     if not files:
         raise BadLayout(f"{source} holds no files")
-    start = files[0].first_line(LONGEST_HEADER)
-    if not start or start.isspace():
+    try:
+        line = files[0].first_line().decode("utf-8-sig").removesuffix("\r")
+        names = next(csv.reader([line], strict=True))
+    except (OSError, UnicodeDecodeError, csv.Error) as error:
+        raise MalformedFile(f"the header of {files[0]} is malformed: {error}") from None
+    if not line.strip():
         raise MalformedFile(f"{files[0]} has no header")
-    line = start.decode("utf-8-sig")
-    return Header(line.removesuffix("\r"), "\r\n" if line.endswith("\r") else "\n")
+    return Header(line, names)

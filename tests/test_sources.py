@@ -1,17 +1,19 @@
 import csv
 import datetime as dt
+import gzip
+import io
 import random
+import re
 
 import pytest
 
 from tallyhouse.errors import BadLayout, MalformedFile
 from tallyhouse.sources.archives import DailyArchives, volumes_of_rows
-from tallyhouse.sources.dump import LARGEST_UNSPLIT_FILE, find_sources, read_dump_csv
+from tallyhouse.sources.dump import find_sources, read_dump_csv
 from tallyhouse.sources.inference import infer_types, with_inferred_types
 from tests.odd_registry import TEXTS
-from tests.support import day, rows_of, write_archives
+from tests.support import day, final_plan, rows_of, write_archives
 
-both_readers = pytest.mark.parametrize("split_above", [LARGEST_UNSPLIT_FILE, 0], ids=["whole", "split"])
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "200", "spark.sql.files.openCostInBytes": "0"}
 
 
@@ -21,50 +23,98 @@ def write_csv(path, rows, line_end="\n", encoding="utf-8") -> str:
     return str(path)
 
 
-@both_readers
+@pytest.fixture(params=["one file", "split", "many parts", "compressed"])
+def read(request, spark, settings, tmp_path):
+    """Read the same text in each layout."""
+
+    def land_and_read(text: str):
+        content, header = text.encode(errors="surrogateescape"), text.partition("\n")[0]
+        if request.param == "compressed":
+            (tmp_path / "0.csv.gz").write_bytes(gzip.compress(content))
+        else:
+            (tmp_path / "0.csv").write_bytes(content)
+        for part in range(1, 6) if request.param == "many parts" else ():
+            (tmp_path / f"{part}.csv").write_text(f"{header}\n")
+        return read_dump_csv(spark, str(tmp_path))
+
+    small_batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+    with settings(TINY_SPLITS | small_batches | {"spark.sql.files.maxPartitionNum": "8"} if request.param == "split" else {}):
+        yield land_and_read
+
+
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_awkward_text_survives_a_round_trip(spark, settings, tmp_path, split_above, line_end):
-    pick = random.Random(1)
-    texts = TEXTS + ["\n\n", "x\n" * 400, '1,"a","b"\n2,c,d\r\n' * 30, "id,a,b\nid,a,b"]
-    rows = [(f"{number:03}", pick.choice(texts), pick.choice(texts)) for number in range(80)]
-    path = write_csv(tmp_path / "t.csv", [("id", "a", "b"), *rows], line_end)
-    with settings(TINY_SPLITS):
-        assert rows_of(read_dump_csv(spark, path, split_above)) == [tuple(text or None for text in row) for row in rows]
-
-
-def test_a_large_file_without_quoted_line_breaks_is_split_without_a_shuffle(spark, settings, tmp_path):
-    rows = [(f"{number:03}", 'a "b", c') for number in range(200)]
-    with settings(TINY_SPLITS):
-        read = read_dump_csv(spark, write_csv(tmp_path / "t.csv", [("id", "a"), *rows]), split_above=0)
-        assert rows_of(read) == rows
-        assert read.rdd.getNumPartitions() > 10
-        assert "Exchange" not in read._jdf.queryExecution().executedPlan().toString()
-
-
-@both_readers
-def test_a_record_of_ten_megabytes_is_read_whole(spark, tmp_path, split_above):
+def test_awkward_text_survives_a_round_trip(read, line_end):
+    pick, file = random.Random(1), io.StringIO()
+    texts = TEXTS + ["\n\n", "x\n" * 400, '1,"a","b"\n2,c,d\r\n' * 30, "id,a,b\nid,a,b", "ab\uffffcd", "a\x00b", '""']
+    rows = [(f"{number:03}", pick.choice(texts), pick.choice(texts)) for number in range(80)] + [("id", "a", "b")]
+    csv.writer(file, lineterminator=line_end).writerows([("id", "a", "b"), *rows])
+    assert rows_of(read(file.getvalue())) == [tuple(text or None for text in row) for row in rows]
+
+
+@pytest.mark.parametrize("other", ["x", '"x\ny"'])
+def test_a_file_of_one_column_keeps_blank_records(read, other):
+    assert rows_of(read(f"name\n \n\n{other}")) == [(" ",), (other.strip('"'),), (None,)]
+
+
+# These records are broken on purpose.
+@pytest.mark.parametrize(
+    "record",
+    ["3,too,many", "3", '3,"never closed', '3,"a"b"c"', '1,5" disk', '1,5" disk\n3,3" disk', '3,a,"",b"c"', "3,\udcff"],
+)
+def test_a_malformed_record_fails_the_read_of_any_column(read, record):
+    for other in ("x", '"x\ny"'):
+        with pytest.raises(Exception, match="malformed"):
+            read(f"id,a\n{record}\n1,{other}\n" + "2,good\n" * 99).select("id").collect()
+
+
+def test_only_records_that_a_split_boundary_cuts_are_shuffled(spark, settings, tmp_path):
+    for text, shuffles in (('a "b", c', 0), ("a\nb\nc", 1)):
+        rows = [(f"{number:03}", text) for number in range(200)]
+        with settings(TINY_SPLITS):
+            read = read_dump_csv(spark, write_csv(tmp_path / "t.csv", [("id", "a"), *rows]))
+            assert rows_of(read) == rows
+            assert read.rdd.getNumPartitions() > 10
+            assert re.findall(r"Exchange \w+\((\w+)", final_plan(read)) == ["cut"] * shuffles
+
+
+@pytest.mark.parametrize("split_bytes", ["128m", "1m"])
+def test_a_record_of_ten_megabytes_is_read_whole(spark, settings, tmp_path, split_bytes):
     readme = 'A line with "quotes", commas and some more filler.\n' * 195_000
     path = write_csv(tmp_path / "t.csv", [("id", "readme"), ("1", readme), ("2", "short")])
-    assert rows_of(read_dump_csv(spark, path, split_above)) == [("1", readme), ("2", "short")]
+    with settings({"spark.sql.files.maxPartitionBytes": split_bytes}):
+        assert rows_of(read_dump_csv(spark, path)) == [("1", readme), ("2", "short")]
 
 
-@both_readers
-@pytest.mark.parametrize("record", ["3,too,many", "3", '3,"never closed\n4,x', '3,"a"b"c"'])
-def test_a_malformed_record_fails_the_read(spark, tmp_path, split_above, record):
-    # The broken records are made up for the test.
-    (tmp_path / "t.csv").write_text(f'id,a\n1,"x\ny"\n{record}\n')
-    with pytest.raises(Exception, match="(?i)malformed|unescaped quote"):
-        read_dump_csv(spark, str(tmp_path / "t.csv"), split_above).collect()
+def test_a_header_may_be_of_any_length(spark, tmp_path):
+    names = ["a" * 50_000, "b" * 50_000]
+    assert read_dump_csv(spark, write_csv(tmp_path / "t.csv", [names, ("1", "2")])).first().asDict() == dict(zip(names, "12"))
 
 
-@both_readers
-def test_a_folder_of_parts_needs_one_header(spark, tmp_path, split_above):
+def test_a_folder_of_parts_needs_one_header(spark, tmp_path):
     write_csv(tmp_path / "1.csv", [("a", "b"), ("1", "x\ny")], encoding="utf-8-sig")
-    write_csv(tmp_path / "2.csv", [("a", "b")])
-    assert rows_of(read_dump_csv(spark, str(tmp_path), split_above)) == [("1", "x\ny")]
-    write_csv(tmp_path / "3.csv", [("b", "a"), ("2", "3")])
-    with pytest.raises(Exception, match="header"):
-        read_dump_csv(spark, str(tmp_path), split_above).collect()
+    write_csv(tmp_path / "2.csv", [("a", "b")], "\r\n")
+    assert rows_of(read_dump_csv(spark, str(tmp_path))) == [("1", "x\ny")]
+    write_csv(tmp_path / "3.csv", [("b", "a"), ("a", "b")])
+    with pytest.raises(MalformedFile, match="header"):
+        read_dump_csv(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("kept_bytes", [5, -5000, -4])
+def test_a_compressed_file_that_is_cut_off_fails_the_read(spark, tmp_path, kept_bytes):
+    content = gzip.compress("".join(f"{number}\n" for number in range(20_000)).encode())
+    (tmp_path / "t.csv.gz").write_bytes(content[:kept_bytes])
+    with pytest.raises(Exception, match="t.csv.gz"):
+        read_dump_csv(spark, str(tmp_path / "t.csv.gz")).collect()
+
+
+def test_sources_are_named_up_to_the_first_dot_and_only_once(spark, tmp_path):
+    (data := tmp_path / "snapshot" / "data").mkdir(parents=True)
+    for name in ("crates.csv.gz", "users.2025.csv", "schema.sql"):
+        (data / name).touch()
+    assert find_sources(spark, str(tmp_path)).keys() == {"crates", "users"}
+    (data / "crates.csv").touch()
+    with pytest.raises(BadLayout, match="same source"):
+        find_sources(spark, str(tmp_path))
 
 
 @pytest.mark.parametrize("snapshots", [[], ["one", "two"]])

@@ -7,18 +7,19 @@ import datetime as dt
 import inspect
 import sys
 from collections.abc import Callable, Sequence
-from pathlib import Path
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.errors import Refused
+from tallyhouse.files import Location
 from tallyhouse.functions.platforms import PLATFORMS, Platform
 from tallyhouse.functions.times import as_utc, days_between
 from tallyhouse.jobs import JOBS
 from tallyhouse.models.declarations import MODELS, VERSION_DOWNLOADS
 from tallyhouse.plans import refresh
-from tallyhouse.quality import jobs as quality
+from tallyhouse.plans.sql_steps import StepOutcome, read_queries
 from tallyhouse.quality.freshness import source_freshness
 from tallyhouse.quality.suite import has_failures
 from tallyhouse.registry import StoredRegistry, open_registry
@@ -27,6 +28,7 @@ from tallyhouse.sources.archives import DailyArchives
 from tallyhouse.streaming import ingest, totals
 from tallyhouse.warehouse import adhoc, backfill, catalog, changes
 from tallyhouse.warehouse.store import Warehouse
+from tallyhouse.warehouse.version_history import record_versions
 
 Arguments = argparse.Namespace
 
@@ -49,16 +51,21 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     except PySparkException as error:
         print(f"failed: {error.getMessage() or error}", file=sys.stderr)
         return 1
+    except Py4JJavaError as error:
+        print(f"failed: {error.java_exception.getMessage()}", file=sys.stderr)
+        return 1
 
 
 def _build(warehouse: Warehouse, args: Arguments) -> bool:
     """First load: raw tables, staged models and data tests from a dump."""
-    return _report(warehouse, refresh.build_warehouse(warehouse.spark, args.dump, args.warehouse))
+    run = refresh.build_warehouse(warehouse.spark, args.dump, args.warehouse, _project(warehouse, args))
+    return _report(warehouse, run)
 
 
 def _update(warehouse: Warehouse, args: Arguments) -> bool:
     """Routine update: stop if the dump is stale, else replace the snapshots and extend the history."""
-    run = refresh.update_warehouse(warehouse.spark, args.dump, args.warehouse, args.as_of, args.lookback_days)
+    project = _project(warehouse, args)
+    run = refresh.update_warehouse(warehouse.spark, args.dump, args.warehouse, args.as_of, args.lookback_days, project)
     print(f"freshness: {run.freshness}")
     return _report(warehouse, run)
 
@@ -98,23 +105,29 @@ def _reconcile(warehouse: Warehouse, args: Arguments) -> None:
 
 def _stream(warehouse: Warehouse, args: Arguments) -> None:
     """Feed arriving daily archives into the history or into a live mart."""
-    arriving = DailyArchives(warehouse.spark, args.archives).stream()
+    archives = DailyArchives(warehouse.spark, args.archives)
     if args.into == "history":
-        query = ingest.ingest_archives(arriving, warehouse.history, args.checkpoint, args.every)
+        query = ingest.ingest_archives(archives, warehouse.history, args.checkpoint, args.every)
     else:
-        versions = StoredRegistry(warehouse).versions
-        query = _LIVE_MARTS[args.into](arriving, versions, warehouse, args.checkpoint, args.every)
+        query = _LIVE_MARTS[args.into](
+            archives.stream(), lambda: StoredRegistry(warehouse).versions, warehouse, args.checkpoint, args.every
+        )
     query.awaitTermination()
 
 
 def _test(warehouse: Warehouse, args: Arguments) -> bool:
-    """Run all data tests and any custom assertions, and show those that found something."""
-    asserted = adhoc.run_assertions(warehouse, {str(file): file.read_text() for file in args.assertions})
-    report = quality.quality_report(warehouse.spark, args.warehouse)
+    """Run the declared tests and any SQL tests on the published tables, and show those that found something."""
+    report, outcomes = refresh.run_tests(warehouse, read_queries(warehouse.spark, *args.sql_tests))
     _deliver(warehouse, report.where("status != 'pass'"), args)
-    for name, rows in asserted.items():
-        print(f"{name}: {rows} rows at fault")
-    return has_failures(report) or any(asserted.values())
+    _print_steps("test", outcomes)
+    return has_failures(report)
+
+
+def _record_versions(warehouse: Warehouse, args: Arguments) -> None:
+    """Add the staged versions to the history of their states. Run it after each build or update."""
+    registry = StoredRegistry(warehouse)
+    history = record_versions(warehouse, registry.versions, args.dump_day or registry.dump_day())
+    print(f"version_history: {history.count()} rows")
 
 
 def _freshness(warehouse: Warehouse, args: Arguments) -> bool:
@@ -141,7 +154,7 @@ def _register(warehouse: Warehouse, args: Arguments) -> None:
 
 
 def _superseded(warehouse: Warehouse, args: Arguments) -> None:
-    """Print the folders of replaced snapshots, for the storage's retention job to expire."""
+    """Print the folders of replaced snapshots and days, for the storage's retention job to expire."""
     for folder in warehouse.superseded():
         print(folder)
 
@@ -165,14 +178,32 @@ def _run(warehouse: Warehouse, args: Arguments) -> None:
     _deliver(warehouse, job(warehouse.spark, args.warehouse, **options), args)
 
 
+def _project(warehouse: Warehouse, args: Arguments) -> refresh.Project:
+    return refresh.Project.from_folders(warehouse.spark, args.sql_marts, args.sql_tests, args.infer_types)
+
+
 def _report(warehouse: Warehouse, run: refresh.Run) -> bool:
     run.to_frame(warehouse.spark).show(len(run.outcomes), truncate=False)
+    _print_steps("mart", run.marts)
+    _print_steps("test", run.tests)
     return run.failed
 
 
+def _print_steps(kind: str, outcomes: Sequence[StepOutcome]) -> None:
+    for outcome in outcomes:
+        print(f"{kind} {outcome.name}: {outcome.status}, {outcome.detail or f'{outcome.rows} rows'}")
+
+
 def _deliver(warehouse: Warehouse, result: DataFrame, args: Arguments) -> None:
+    """Store the whole result where that is asked for, and print a preview."""
+    output = args.output and Location(warehouse.spark, args.output)
+    if output and (output.exists() or f"{output.uri}/".startswith(f"{warehouse.root.uri}/")):
+        raise Refused(f"{output} must be a new folder outside the warehouse")
     if args.save:
         result = warehouse.save_mart(args.save, result)
+    if output:
+        result.write.parquet(output.path)
+        result = warehouse.spark.read.parquet(output.path)
     result.show(args.show, truncate=False)
 
 
@@ -192,15 +223,19 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument(argument)
         if shows_rows:
             sub.add_argument("--save", metavar="MART", help="save the whole result as this mart")
-            sub.add_argument("--show", type=int, default=100, metavar="ROWS", help="how many rows to print")
+            sub.add_argument("--output", metavar="PATH", help="write the whole result to this new Parquet folder")
+            sub.add_argument("--show", type=int, default=100, metavar="ROWS", help="how many rows to preview")
         return sub
 
-    command(_build, "dump")
-    update = command(_update, "dump")
+    build, update, load = (command(action, "dump") for action in (_build, _update, _load))
+    for loading in (build, update, load):
+        loading.add_argument("--infer-types", action="store_true", help="store typed raw columns, not text")
+    for staging in (build, update):
+        staging.add_argument("--sql-marts", metavar="FOLDER", help="SELECT files whose results are stored as marts")
+        staging.add_argument("--sql-tests", metavar="FOLDER", help="SELECT files that return rows at fault")
     for timed in (update, command(_freshness)):
         timed.add_argument("--as-of", type=dt.datetime.fromisoformat, help="the current time; UTC without an offset")
     update.add_argument("--lookback-days", type=int, default=0, help="also reload this many stored days")
-    command(_load, "dump").add_argument("--infer-types", action="store_true", help="store typed columns, not text")
     extend = command(_backfill, "archives")
     extend.add_argument("--days", type=int, help=f"how far to go back; {backfill.DEFAULT_DAYS} by default")
     extend.add_argument("--to-date", type=date, help="the oldest day to load")
@@ -214,7 +249,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--into", choices=["history", *_LIVE_MARTS], default="history")
     stream.add_argument("--every", help="keep running at this interval, such as '1 hour'")
     test = command(_test, shows_rows=True)
-    test.add_argument("assertions", nargs="*", type=Path, metavar="SQL_FILE", help="a query for rows at fault")
+    test.add_argument("sql_tests", nargs="*", metavar="SQL", help="a query for rows at fault, or a folder of them")
+    command(_record_versions).add_argument("--dump-day", type=date, help="by default the dump's last day of downloads")
     command(_tables, shows_rows=True)
     command(_changes, shows_rows=True).add_argument("table", choices=_MODELS, metavar="table")
     command(_register)

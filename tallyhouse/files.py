@@ -54,11 +54,16 @@ class Location:
     def is_folder(self) -> bool:
         return self.file_system.isDirectory(self.hadoop_path)
 
-    def children(self) -> list[Location]:
-        """The entries in name order, without those that Spark hides (``_name`` and ``.name``)."""
+    def children(self, hidden: str | None = None) -> list[Location]:
+        """The entries in name order, without those that Spark hides (``_name`` and ``.name``).
+
+        With a ``hidden`` prefix, only the entries that start with it.
+        """
         if not self.is_folder():
             return []
         names = sorted(entry.getPath().getName() for entry in self.file_system.listStatus(self.hadoop_path))
+        if hidden:
+            return [self / name for name in names if name.startswith(hidden)]
         return [self / name for name in names if not name.startswith(("_", "."))]
 
     def parts(self) -> list[Location]:

@@ -87,6 +87,12 @@ def yearly_orphan_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return orphans.yearly_orphan_comparison(_months(spark, folder)).orderBy("year")
 
 
+def monthly_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """The days, records and downloads that the history holds for each month, saved as a mart."""
+    registry = open_registry(spark, folder)
+    return registry.warehouse.save_mart("monthly_coverage", orphans.monthly_coverage(registry.history, registry.versions))
+
+
 def _months(spark: SparkSession, folder: str) -> DataFrame:
     registry = open_registry(spark, folder)
     return orphans.flagged_months(registry.history, registry.versions)

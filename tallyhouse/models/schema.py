@@ -83,6 +83,11 @@ class Model:
         unique = [column for column, rule in self.rules() if rule.test == "unique"]
         return unique[:1] or list(self.column_types)
 
+    @property
+    def required(self) -> list[str]:
+        """The columns in which a null blocks the write."""
+        return [column for column, rule in self.rules() if rule.is_constraint and rule.test == "not_null"]
+
     def rules(self) -> Iterator[tuple[str, Rule]]:
         """Each rule with the name of its column."""
         return ((column.name, rule) for column in self.fields for rule in column.rules)

@@ -13,22 +13,25 @@ from tallyhouse.models.declarations import VERSION_DOWNLOADS
 from tallyhouse.models.schema import Model
 
 
-def stage(model: Model, raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def stage(model: Model, raw: DataFrame, keep: Sequence[str] = (), strict: bool = True) -> DataFrame:
+    """The ``typed`` rows that the model keeps: all, except download counts that are null or negative."""
+    rows = typed(model, raw, keep, strict)
+    return rows.where("downloads >= 0") if model is VERSION_DOWNLOADS and "downloads" in rows.columns else rows
+
+
+def typed(model: Model, raw: DataFrame, keep: Sequence[str] = (), strict: bool = True) -> DataFrame:
     """The model's columns, cast from text or from already typed raw columns.
 
     Other raw columns are dropped unless ``keep`` lists them. A declared column that the source lacks
-    stays absent, for the column contract to report. Every row is kept, except download counts that
-    are null or negative.
+    stays absent, for the column contract to report. An unreadable number or date fails the job if
+    ``strict``, and is null otherwise.
     """
     raw_types = dict(raw.dtypes)
     present = {name: wanted for name, wanted in model.column_types.items() if name in raw_types}
-    rows = raw.select(*(_typed(name, raw_types[name], wanted) for name, wanted in present.items()), *keep)
-    if model is VERSION_DOWNLOADS and "downloads" in present:
-        return rows.where("downloads >= 0")
-    return rows
+    return raw.select(*(_cast(name, raw_types[name], wanted, strict) for name, wanted in present.items()), *keep)
 
 
-def _typed(name: str, actual: str, wanted: str) -> Column | str:
+def _cast(name: str, actual: str, wanted: str, strict: bool) -> Column | str:
     if actual == wanted:
         return name
     value = F.col(name)
@@ -36,4 +39,4 @@ def _typed(name: str, actual: str, wanted: str) -> Column | str:
         return (utc(value) if actual == "string" else wall_clock(value)).alias(name)
     if wanted == "boolean" and actual == "string":
         return flag(value).alias(name)
-    return value.cast(wanted).alias(name)
+    return (value.cast(wanted) if strict else value.try_cast(wanted)).alias(name)

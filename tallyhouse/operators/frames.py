@@ -17,7 +17,6 @@ Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 8
 TASKS_PER_CORE = 3
-SMALL_BATCH_BYTES = 4 * 2**20
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -46,11 +45,8 @@ def spread_by(rows: DataFrame, *columns: str) -> DataFrame:
 def gather_by(rows: DataFrame, column: str) -> DataFrame:
     """Bring the rows of each value together, for a write that is partitioned by the column.
 
-    Rebalancing splits a huge value over tasks and packs the rest by bytes. A batch known to be small
-    has no huge value and spends its time opening files, so it is spread over all cores instead.
+    Rebalancing splits a huge value over tasks and packs the rest by bytes.
     """
-    if int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= SMALL_BATCH_BYTES:
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, column)
     return rows.hint("rebalance", column)
 
 

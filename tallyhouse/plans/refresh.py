@@ -1,23 +1,25 @@
-"""Bring a dump into a warehouse: raw tables, checked staging tables and test results."""
+"""Bring a dump into a warehouse: raw tables, checked staging tables, SQL marts and test results."""
 
 from __future__ import annotations
 
 import datetime as dt
 import logging
 from collections import Counter
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.errors import DateTimeException, NumberFormatException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.errors import BadLayout, UnreadableValue, WriteRefused
 from tallyhouse.functions.times import as_utc
 from tallyhouse.models.declarations import MODELS, VERSION_DOWNLOADS
 from tallyhouse.models.schema import Model
-from tallyhouse.models.staging import stage
 from tallyhouse.operators.frames import literal_rows, run_concurrently
+from tallyhouse.operators.scratch import Draft
+from tallyhouse.plans.sql_steps import REPORT, StepOutcome, read_queries, refresh_sql_marts, run_sql_tests
 from tallyhouse.quality.freshness import source_freshness
 from tallyhouse.quality.suite import quality_report
 from tallyhouse.registry import StoredRegistry
@@ -45,63 +47,85 @@ class ModelOutcome(NamedTuple):
     detail: str | None
 
 
+@dataclass(frozen=True)
+class Project:
+    """What the user adds to every run: inferred types in the raw layer, and SQL marts and tests by name."""
+
+    infer_types: bool = False
+    marts: Mapping[str, str] = field(default_factory=dict)
+    tests: Mapping[str, str] = field(default_factory=dict)
+
+    @classmethod
+    def from_folders(
+        cls, spark: SparkSession, marts: str | None = None, tests: str | None = None, infer_types: bool = False
+    ) -> Project:
+        return cls(infer_types, read_queries(spark, marts), read_queries(spark, tests))
+
+
+PLAIN = Project()
+
+
 @dataclass(frozen=True)
 class Run:
     """The outcome of a first load or an update. ``freshness`` is None for a first load."""
 
     outcomes: list[ModelOutcome]
     freshness: str | None = None
+    marts: Sequence[StepOutcome] = ()
+    tests: Sequence[StepOutcome] = ()
+
+    @property
+    def statuses(self) -> Counter[str]:
+        return Counter(outcome.status for outcome in (*self.outcomes, *self.marts, *self.tests))
 
     @property
     def failed(self) -> bool:
-        return any(outcome.status in ("stale", "blocked", "fail") for outcome in self.outcomes)
+        return not self.statuses.keys() <= {"pass", "warn"}
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         counts = "raw_rows bigint, rows_before bigint, rows_after bigint"
         return literal_rows(spark, self.outcomes, f"table_name string, {counts}, status string, detail string")
 
 
-def read_dump(spark: SparkSession, dump_root: str, infer_types: bool = False) -> dict[str, DataFrame]:
-    """Every CSV file of the dump by its stem, as text or with inferred types; or the sources of a Parquet export."""
+def read_dump(spark: SparkSession, dump_root: str) -> dict[str, DataFrame]:
+    """Every CSV file of the dump by its stem, as text; or the sources of a Parquet export."""
     export = ParquetExport(spark, dump_root)
     if export.exists():
         return run_concurrently(spark, export.source, [model.source for model in MODELS])
     paths = find_sources(spark, dump_root)
-
-    def read(name: str) -> DataFrame:
-        rows = read_dump_csv(spark, paths[name])
-        return with_inferred_types(rows) if infer_types else rows
-
-    return run_concurrently(spark, read, paths)
+    return run_concurrently(spark, lambda name: read_dump_csv(spark, paths[name]), paths)
 
 
 def load_dump(warehouse: Warehouse, dump_root: str, infer_types: bool = False) -> dict[str, int]:
     """Replace one raw table per CSV file of the dump, and return the row count of each."""
-    return load_raw(warehouse, read_dump(warehouse.spark, dump_root, infer_types))
-
-
-def load_raw(warehouse: Warehouse, sources: Mapping[str, DataFrame]) -> dict[str, int]:
-    """Replace one raw table per source, and return the row count of each."""
-    warehouse.create_layers()
-    return run_concurrently(warehouse.spark, lambda name: warehouse.replace(RAW, name, sources[name]), sources)
+    with _loaded(warehouse, read_dump(warehouse.spark, dump_root), infer_types) as raw:
+        return {name: source.count for name, source in raw.items()}
 
 
-def build_warehouse(spark: SparkSession, dump_root: str, warehouse_root: str) -> Run:
+def build_warehouse(spark: SparkSession, dump_root: str, warehouse_root: str, project: Project = PLAIN) -> Run:
     """The first load of a dump; see ``build``."""
-    return build(Warehouse(spark, warehouse_root), read_dump(spark, dump_root))
+    return build(Warehouse(spark, warehouse_root), read_dump(spark, dump_root), project=project)
 
 
 def update_warehouse(
-    spark: SparkSession, dump_root: str, warehouse_root: str, as_of: dt.datetime | None = None, lookback_days: int = 0
+    spark: SparkSession,
+    dump_root: str,
+    warehouse_root: str,
+    as_of: dt.datetime | None = None,
+    lookback_days: int = 0,
+    project: Project = PLAIN,
 ) -> Run:
     """The routine update from a dump; see ``update``."""
-    return update(Warehouse(spark, warehouse_root), read_dump(spark, dump_root), as_of, lookback_days)
+    return update(Warehouse(spark, warehouse_root), read_dump(spark, dump_root), as_of, lookback_days, project=project)
 
 
-def build(warehouse: Warehouse, sources: Mapping[str, DataFrame], models: Sequence[Model] = MODELS) -> Run:
-    """Load the raw layer, stage the models and test them, without freshness check or date limit."""
+def build(
+    warehouse: Warehouse, sources: Mapping[str, DataFrame], models: Sequence[Model] = MODELS, project: Project = PLAIN
+) -> Run:
+    """Load the raw layer, stage the models, refresh the marts and test, without freshness check or date limit."""
     _require_sources(sources, models)
-    return _finish(_stage_and_test(warehouse, models, load_raw(warehouse, sources)))
+    with _loaded(warehouse, sources, project.infer_types) as raw:
+        return _logged(_stage_and_test(warehouse, models, raw, project))
 
 
 def update(
@@ -110,50 +134,71 @@ def update(
     as_of: dt.datetime | None = None,
     lookback_days: int = 0,
     models: Sequence[Model] = MODELS,
+    project: Project = PLAIN,
 ) -> Run:
-    """Reload the raw layer and, unless it is stale, replace the snapshots and extend the history.
+    """Reload the raw layer and, unless it is stale, replace the snapshots and marts and extend the history.
 
     The history gains only days before that of ``as_of`` (UTC, by default now), since that day is
     still incomplete. Running an update again, also after a stop, adds no row twice.
     """
     _require_sources(sources, [*models, VERSION_DOWNLOADS])
     as_of = as_utc(as_of)
-    raw_rows = load_raw(warehouse, sources)
-    freshness = source_freshness(warehouse.read(RAW, VERSION_DOWNLOADS.source), [as_of]).first()["status"]
-    if freshness != "error":
-        return _finish(_stage_and_test(warehouse, models, raw_rows, as_of.date(), lookback_days), freshness)
+    with _loaded(warehouse, sources, project.infer_types) as raw:
+        freshness = source_freshness(raw[VERSION_DOWNLOADS.source].rows, [as_of]).first()["status"]
+        if freshness != "error":
+            return _logged(_stage_and_test(warehouse, models, raw, project, freshness, as_of.date(), lookback_days))
     rows = _staged_rows(warehouse)
     stale = [
-        ModelOutcome(model.name, raw_rows[model.source], rows.get(model.name), rows.get(model.name), "stale", None)
+        ModelOutcome(model.name, raw[model.source].count, rows.get(model.name), rows.get(model.name), "stale", None)
         for model in models
     ]
-    return _finish(stale, freshness)
+    return _logged(Run(stale, freshness))
 
 
-def stage_models(
-    warehouse: Warehouse,
-    sources: Mapping[str, DataFrame],
-    models: Sequence[Model] = MODELS,
-    before: dt.date | None = None,
-    lookback_days: int = 0,
-) -> dict[Model, int | WriteRefused]:
-    """Stage and write the models side by side. Each gives its rows written or the refusal that blocked it."""
+def run_tests(warehouse: Warehouse, queries: Mapping[str, str]) -> tuple[DataFrame, list[StepOutcome]]:
+    """Run the declared and the SQL tests on the published tables. Gives the saved report and the latter's outcomes.
 
-    def write(model: Model) -> int | WriteRefused:
-        try:
-            return warehouse.load(model, stage(model, sources[model.source]), before, lookback_days)
-        except WriteRefused as refusal:
-            return refusal
-        except (NumberFormatException, DateTimeException) as error:
-            return UnreadableValue(model.name, [error.getMessage().partition("\n")[0]])
+    In the report, a SQL test has its name as ``test`` and no table or column.
+    """
+    outcomes = run_sql_tests(warehouse, queries)
+    report = literal_rows(
+        warehouse.spark,
+        [(None, None, outcome.name, "error", outcome.rows, outcome.status) for outcome in outcomes],
+        "table_name string, column_name string, test string, severity string, failures bigint, status string",
+    )
+    if tables := StoredRegistry(warehouse).published_tables():
+        report = quality_report(tables).unionByName(report)
+    return warehouse.save_mart(REPORT, report), outcomes
+
+
+class _RawSource(NamedTuple):
+    count: int
+    rows: DataFrame
+
+
+@contextmanager
+def _loaded(warehouse: Warehouse, sources: Mapping[str, DataFrame], infer_types: bool) -> Iterator[dict[str, _RawSource]]:
+    """Replace one raw table per source, and offer each source's stored text for staging.
+
+    An inferred type can lose what a model keeps, such as the zero of version ``1.70``. So beside typed raw
+    tables, the text stays in the shared folder for the length of the block.
+    """
+    warehouse.create_layers()
+    warehouse.history.table.recover()
+    with ExitStack() as drafts:
 
-    return run_concurrently(warehouse.spark, write, models)
+        def load(name: str) -> _RawSource:
+            if not infer_types:
+                return _RawSource(warehouse.replace(RAW, name, sources[name]), warehouse.read(RAW, name))
+            text = drafts.enter_context(Draft(sources[name], "text")).rows
+            return _RawSource(warehouse.replace(RAW, name, with_inferred_types(text)), text)
 
+        yield run_concurrently(warehouse.spark, load, sources)
 
-def _finish(outcomes: list[ModelOutcome], freshness: str | None = None) -> Run:
-    run = Run(outcomes, freshness)
+
+def _logged(run: Run) -> Run:
     if run.failed:
-        log.error("the run failed: %s", dict(Counter(outcome.status for outcome in outcomes)))
+        log.error("the run failed: %s", dict(run.statuses))
     return run
 
 
@@ -169,33 +214,38 @@ def _staged_rows(warehouse: Warehouse) -> dict[str, int]:
 def _stage_and_test(
     warehouse: Warehouse,
     models: Sequence[Model],
-    raw_rows: Mapping[str, int],
+    raw: Mapping[str, _RawSource],
+    project: Project,
+    freshness: str | None = None,
     before: dt.date | None = None,
     lookback_days: int = 0,
-) -> list[ModelOutcome]:
-    """Write every model from the raw layer, and then test what is stored."""
+) -> Run:
+    """Write the models side by side, then the marts, and then test what is stored."""
+
+    def write(model: Model) -> int | WriteRefused:
+        try:
+            return warehouse.load(model, raw[model.source].rows, before, lookback_days)
+        except WriteRefused as refusal:
+            return refusal
+        except (NumberFormatException, DateTimeException) as error:
+            return UnreadableValue(model.name, [error.getMessage().partition("\n")[0]])
+
     rows_before = _staged_rows(warehouse)
-    raw = {model.source: warehouse.read(RAW, model.source) for model in models}
-    written = stage_models(warehouse, raw, models, before, lookback_days)
-    findings = _run_tests(warehouse)
+    # The history takes the longest, so it starts first.
+    written = run_concurrently(warehouse.spark, write, sorted(models, key=lambda model: model is not VERSION_DOWNLOADS))
+    marts = refresh_sql_marts(warehouse, project.marts)
+    report, tests = run_tests(warehouse, project.tests)
+    findings = report.where("status != 'pass'").collect()
 
     def outcome(model: Model) -> ModelOutcome:
         stored, result = rows_before.get(model.name), written[model]
         if isinstance(result, WriteRefused):
-            return ModelOutcome(model.name, raw_rows[model.source], stored, stored, "blocked", str(result))
+            return ModelOutcome(model.name, raw[model.source].count, stored, stored, "blocked", str(result))
         if model is VERSION_DOWNLOADS:
             result = warehouse.history.read().count() if lookback_days else (stored or 0) + result
         own = sorted(finding for finding in findings if finding.table_name == model.name)
         status = "fail" if any(finding.status == "fail" for finding in own) else "warn" if own else "pass"
         detail = "; ".join(f"{finding.column_name} {finding.test}: {finding.failures}" for finding in own)
-        return ModelOutcome(model.name, raw_rows[model.source], stored, result, status, detail or None)
-
-    return [outcome(model) for model in models]
-
+        return ModelOutcome(model.name, raw[model.source].count, stored, result, status, detail or None)
 
-def _run_tests(warehouse: Warehouse) -> list[Row]:
-    """Save the results of all tests as a mart, and return those that found something."""
-    tables = StoredRegistry(warehouse).all_tables()
-    if not tables:
-        return []
-    return warehouse.save_mart("quality_report", quality_report(tables)).where("status != 'pass'").collect()
+    return Run([outcome(model) for model in models], freshness, marts, tests)

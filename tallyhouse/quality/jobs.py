@@ -13,7 +13,6 @@ from tallyhouse.defaults import AS_OF
 from tallyhouse.errors import ContractViolation
 from tallyhouse.models import declarations as models
 from tallyhouse.models.schema import Model, Rule
-from tallyhouse.models.staging import stage
 from tallyhouse.operators.frames import literal_rows, run_concurrently, union_all
 from tallyhouse.quality import checks, columns, freshness, suite, volumes
 from tallyhouse.registry import open_export, open_registry
@@ -23,9 +22,9 @@ log = logging.getLogger(__name__)
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Run every data test, save the results as a mart, and log an error if they fail the run."""
+    """Run every data test on the latest dump, blocked models included, and save the results as a mart."""
     registry = open_registry(spark, folder)
-    report = registry.warehouse.save_mart("quality_report", suite.quality_report(registry.all_tables()))
+    report = registry.warehouse.save_mart("quality_report", suite.quality_report(registry.staged_sources()))
     if suite.has_failures(report):
         log.error("the data tests of %s failed", folder)
     return report
@@ -48,7 +47,7 @@ def enforce_contract(spark: SparkSession, folder: str) -> DataFrame:
         except ContractViolation as refusal:
             findings += [(name, *finding) for finding in refusal.findings]
         else:
-            registry.warehouse.load(model, stage(model, conforming))
+            registry.warehouse.load(model, conforming)
     schema = "table_name string, column_name string, problem string, expected_type string, actual_type string"
     return literal_rows(spark, findings, schema)
 
@@ -79,12 +78,8 @@ def check_unique(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_relationship(spark: SparkSession, folder: str) -> DataFrame:
     """The unknown key of every child row without a parent, over all declared relationships."""
-    tables = {model.name: rows for model, rows in open_registry(spark, folder).all_tables().items()}
-    relationships = [
-        (model, column, rule.parent)
-        for model, column, rule in _declared("relationships")
-        if model.name in tables and rule.parent in tables
-    ]
+    tables = {model.name: rows for model, rows in open_registry(spark, folder).staged_sources().items()}
+    relationships = [(model, column, rule.parent) for model, column, rule in _declared("relationships")]
 
     def check(relationship: tuple[Model, str, str]) -> DataFrame:
         model, column, parent = relationship

@@ -16,7 +16,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.errors import ConstraintViolation
 from tallyhouse.models.schema import Model, Rule
 from tallyhouse.operators.frames import literal_rows, run_concurrently, union_all
 from tallyhouse.operators.membership import KnownIds
@@ -66,7 +65,7 @@ def quality_report(tables: Tables) -> DataFrame:
 
 def has_failures(report: DataFrame) -> bool:
     """Whether a quality report fails its run. Warnings never do."""
-    return not report.where("status = 'fail'").isEmpty()
+    return not report.where("status IN ('fail', 'error')").isEmpty()
 
 
 def constraint_report(tables: Tables) -> DataFrame:
@@ -82,17 +81,20 @@ def constraint_report(tables: Tables) -> DataFrame:
     )
 
 
-def enforce_constraints(rows: DataFrame, model: Model) -> None:
-    """Raise ``ConstraintViolation`` if the rows break any of the model's constraints."""
-    checks = _checks({model: rows}, lambda rule: rule.is_constraint)
-    if not checks:
-        return
-    broken = [
-        BrokenConstraint(checks[number].column, checks[number].rule.test, violations)
-        for number, violations in _count_faults(checks, _CONSTRAINT_COUNTERS).collect()
-    ]
-    if broken:
-        raise ConstraintViolation(model.name, sorted(broken))
+def count_nulls(columns: Sequence[str]) -> Column:
+    """An aggregate of each column's nulls, to be observed during a write."""
+    return F.expr(f"CAST(array({', '.join(f'count_if(`{name}` IS NULL)' for name in columns)}) AS array<bigint>)")
+
+
+def null_violations(columns: Sequence[str], nulls: Sequence[int]) -> list[BrokenConstraint]:
+    return [BrokenConstraint(name, "not_null", count) for name, count in zip(columns, nulls, strict=True) if count]
+
+
+def unique_violations(rows: DataFrame, model: Model) -> list[BrokenConstraint]:
+    """The model's unique constraints that the rows break. Only those columns are read."""
+    checks = _checks({model: rows}, lambda rule: rule.is_constraint and rule.test == "unique")
+    faults = _count_faults(checks, _CONSTRAINT_COUNTERS).collect() if checks else []
+    return [BrokenConstraint(checks[number].column, "unique", violations) for number, violations in faults]
 
 
 def _checks(tables: Tables, wanted: Callable[[Rule], bool]) -> list[_Check]:

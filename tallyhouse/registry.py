@@ -34,10 +34,6 @@ class Registry(ABC):
     def table(self, model: Model) -> DataFrame:
         """The model's typed rows."""
 
-    @abstractmethod
-    def all_tables(self) -> dict[Model, DataFrame]:
-        """The typed rows of every model that is available."""
-
     @property
     @abstractmethod
     def packages(self) -> DataFrame:
@@ -48,9 +44,27 @@ class Registry(ABC):
     def history(self) -> DataFrame:
         """All daily downloads: the dump's window and the archived days before it."""
 
+    @property
+    @abstractmethod
+    def dump_window(self) -> DataFrame:
+        """All download rows of the last dump that was accepted, invalid counts included."""
+
+    @property
+    @abstractmethod
+    def first_dump_day(self) -> Column:
+        """The earliest day of ``dump_window``."""
+
+    @property
+    @abstractmethod
+    def last_dump_day(self) -> Column:
+        """The day on which that dump was taken, whose counts are incomplete."""
+
     def staged_sources(self) -> dict[Model, DataFrame]:
-        """The rows that the latest dump offers to each model, whether or not they could be published."""
-        return run_concurrently(self.spark, lambda model: stage(model, self.source(model)), models.MODELS)
+        """The rows that the latest dump offers to each model, whether or not they could be published.
+
+        Unreadable values are null here, so that checks can report on them.
+        """
+        return run_concurrently(self.spark, lambda model: stage(model, self.source(model), strict=False), models.MODELS)
 
     @cached_property
     def versions(self) -> DataFrame:
@@ -63,27 +77,14 @@ class Registry(ABC):
     @cached_property
     def recent_downloads(self) -> DataFrame:
         """The valid daily downloads of the dump's rolling window."""
-        return stage(models.VERSION_DOWNLOADS, self.source(models.VERSION_DOWNLOADS))
-
-    @property
-    def first_dump_day(self) -> Column:
-        return self._dump_days.select(F.min("date")).scalar()
-
-    @property
-    def last_dump_day(self) -> Column:
-        """The day on which the dump was taken, whose counts are incomplete."""
-        return self._dump_days.select(F.max("date")).scalar()
+        return stage(models.VERSION_DOWNLOADS, self.dump_window)
 
     def dump_day(self) -> dt.date:
         """``last_dump_day`` as a value."""
-        if day := self._dump_days.select(F.max("date")).first()[0]:
+        if day := self.spark.range(1).select(self.last_dump_day).first()[0]:
             return day
         raise Refused("the dump has no downloads that could tell its day")
 
-    @property
-    def _dump_days(self) -> DataFrame:
-        return self.source(models.VERSION_DOWNLOADS).select(F.col("date").cast("date"))
-
 
 class StoredRegistry(Registry):
     """The published tables of a warehouse. Results go to the same warehouse."""
@@ -94,7 +95,8 @@ class StoredRegistry(Registry):
     def table(self, model: Model) -> DataFrame:
         return self.warehouse.read(STAGING, model.name)
 
-    def all_tables(self) -> dict[Model, DataFrame]:
+    def published_tables(self) -> dict[Model, DataFrame]:
+        """The typed rows of every model that has been written."""
         stored = self.warehouse.tables()
         return {model: stored[STAGING, model.name].read() for model in models.MODELS if (STAGING, model.name) in stored}
 
@@ -110,6 +112,18 @@ class StoredRegistry(Registry):
     def history(self) -> DataFrame:
         return self.warehouse.history.read()
 
+    @cached_property
+    def dump_window(self) -> DataFrame:
+        return self.warehouse.dump_window.read()
+
+    @property
+    def first_dump_day(self) -> Column:
+        return F.lit(min(self.warehouse.dump_window.days(), default=None)).cast("date")
+
+    @property
+    def last_dump_day(self) -> Column:
+        return F.lit(max(self.warehouse.dump_window.days(), default=None)).cast("date")
+
 
 class ExportedRegistry(Registry):
     """A Parquet export, staged as it is read. Results go to a new warehouse in the shared folder."""
@@ -124,9 +138,6 @@ class ExportedRegistry(Registry):
     def table(self, model: Model) -> DataFrame:
         return stage(model, self.source(model))
 
-    def all_tables(self) -> dict[Model, DataFrame]:
-        return self.staged_sources()
-
     @cached_property
     def packages(self) -> DataFrame:
         return stage(models.CRATES, self.export.read("raw_crates"), keep=self.export.SIDE_COLUMNS)
@@ -136,6 +147,18 @@ class ExportedRegistry(Registry):
         first_day = self.recent_downloads.select(F.coalesce(F.min("date"), F.expr("DATE '9999-12-31'"))).scalar()
         return self.recent_downloads.unionByName(self.export.archive_rows(before=first_day))
 
+    @property
+    def dump_window(self) -> DataFrame:
+        return self.source(models.VERSION_DOWNLOADS)
+
+    @property
+    def first_dump_day(self) -> Column:
+        return self.dump_window.select(F.min("date")).scalar()
+
+    @property
+    def last_dump_day(self) -> Column:
+        return self.dump_window.select(F.max("date")).scalar()
+
 
 def open_registry(spark: SparkSession, folder: str) -> Registry:
     """Open a folder as a warehouse if it has a staging layer, and as a Parquet export otherwise."""

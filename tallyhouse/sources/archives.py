@@ -23,6 +23,7 @@ from tallyhouse.sources.headers import read_header
 COLUMNS = ("version_id", "downloads")
 FILE_SCHEMA = ", ".join(f"{name} bigint" for name in COLUMNS)
 
+_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 # Without enforceSchema, a header that differs from the schema fails the job instead of swapping columns.
 _OPTIONS = {
     "header": True,
@@ -57,10 +58,11 @@ class DailyArchives:
         matches = (re.fullmatch(rf"({DATE_PATTERN})\.csv", entry.name) for entry in self.folder.children())
         return {dt.date.fromisoformat(match[1]) for match in matches if match}
 
-    def read(self, days: Collection[dt.date]) -> DataFrame:
+    def read(self, days: Collection[dt.date], fixed_header: bool = False) -> DataFrame:
         """Every line of the days' files with its ``date``. No other file is opened.
 
         Columns are found by each day's header, and further ones ignored. Days with equal headers share a scan.
+        With ``fixed_header``, one that differs from ``FILE_SCHEMA`` fails the job instead.
         """
         absent = sorted(set(days) - self.days())
         if absent:
@@ -69,7 +71,7 @@ class DailyArchives:
             return literal_rows(self.spark, [], f"{FILE_SCHEMA}, date date")
         paths = defaultdict(list)
         for file in self._files(days):
-            paths[_schema_of(file)].append(file.path)
+            paths[FILE_SCHEMA if fixed_header else _schema_of(file)].append(file.path)
         return union_all(_dated(self.spark.read.csv(paths[schema], schema, **_OPTIONS)) for schema in paths)
 
     def stream(self) -> DataFrame:
@@ -78,9 +80,11 @@ class DailyArchives:
         Only the folder's own daily entries count, so a day has one path and is read once, however often
         it is delivered. A day must appear whole, for example by being renamed into the folder.
         """
-        # By default Spark would skip a file that was last modified a week before the newest one.
-        reader = self.spark.readStream.schema(FILE_SCHEMA).options(**_OPTIONS, maxFileAge="36500d")
-        return _dated(reader.csv(f"{self.folder}/????-??-??.csv"))
+        return _dated(self._arriving("csv", FILE_SCHEMA))
+
+    def arriving_days(self) -> DataFrame:
+        """The ``date`` of each file that ``stream`` would read, without opening any."""
+        return self._arriving("binaryFile", _LISTING_SCHEMA).select(day_of_path("path").alias("date"))
 
     def volumes(self, days: Collection[dt.date]) -> DataFrame:
         """The ``row_count`` and ``bytes`` of each of the days that has a file."""
@@ -90,6 +94,11 @@ class DailyArchives:
         counts = self.read(days).groupBy("date").agg(F.count("*").alias("row_count"))
         return sizes.join(counts, "date", "left").fillna(0, "row_count")
 
+    def _arriving(self, file_format: str, schema: str) -> DataFrame:
+        # By default Spark would skip a file that was last modified a week before the newest one.
+        reader = self.spark.readStream.options(**_OPTIONS, maxFileAge="36500d")
+        return reader.load(f"{self.folder}/????-??-??.csv", file_format, schema)
+
     def _files(self, days: Collection[dt.date]) -> list[Location]:
         return [self.folder / f"{day}.csv" for day in sorted(set(days))]
 

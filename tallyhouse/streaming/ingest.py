@@ -1,4 +1,4 @@
-"""Ingest arriving download rows into the history."""
+"""Ingest arriving daily files into the history."""
 
 from __future__ import annotations
 
@@ -7,19 +7,40 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.files import Location
+from tallyhouse.sources.archives import DailyArchives
 from tallyhouse.warehouse.history import DownloadHistory
 
+DAYS_PER_COMMIT = 92
+
 
 def ingest_archives(
-    arriving: DataFrame, history: DownloadHistory, checkpoint: str, every: str | None = None
+    archives: DailyArchives,
+    history: DownloadHistory,
+    checkpoint: str,
+    every: str | None = None,
+    days_per_commit: int = DAYS_PER_COMMIT,
 ) -> StreamingQuery:
-    """Merge each batch of a stream of daily files, such as ``DailyArchives.stream()``, into the history.
+    """Merge daily files into the history as they arrive.
 
-    The checkpoint records which files are done. Batches are merged by version and date, so a batch
-    replayed after a failure and a file delivered again both change nothing. A batch with nulls or
-    other columns stops the query and leaves the table as it was.
+    The checkpoint records which files are done. A backlog is stored in groups of whole days, newest first,
+    and a restart skips the groups that are finished. Rows are merged by version and date, so a group replayed
+    after a failure and a file delivered again both change nothing. A group with nulls or other columns stops
+    the query, and none of it is stored.
     """
-    return start(history.admit(arriving), lambda batch, _: history.upsert(batch, daily_files=True), checkpoint, every)
+    finished = Location(archives.spark, checkpoint) / "finished"
+
+    def handle(arrived: DataFrame, batch_id: int) -> None:
+        days = sorted((row.date for row in arrived.dropna().distinct().collect()), reverse=True)
+        for first in range(0, len(days), days_per_commit):
+            group = days[first : first + days_per_commit]
+            marker = f"{batch_id}_{group[-1]}_{group[0]}"
+            if not (finished / marker).exists():
+                history.upsert(archives.read(group, fixed_header=True), daily_files=True)
+                finished.create_file(marker, "")
+
+    history.admit(archives.read([]))
+    return start(archives.arriving_days(), handle, checkpoint, every)
 
 
 def start(

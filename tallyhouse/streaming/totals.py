@@ -1,8 +1,11 @@
 """Marts of running totals over a stream of daily downloads.
 
 A row counts however late it comes, so no watermark could ever clear Spark's state store. Instead,
-each batch files its partial totals by period beside the checkpoint, and the periods that it touched
-are summed afresh into the mart. Both writes replace what an earlier attempt at the batch left.
+each batch files its partial totals by period with the mart, and the periods that it touched are
+summed afresh. Both writes replace what an earlier attempt at the batch left.
+
+Only its first checkpoint knows which files a mart has counted, so any other is refused. ``versions`` is
+called for each batch, so that a long-running stream sees the releases of later updates.
 """
 
 from __future__ import annotations
@@ -13,6 +16,8 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.errors import Refused
+from tallyhouse.files import Location
 from tallyhouse.functions.times import week_of
 from tallyhouse.marts import orphans
 from tallyhouse.marts.tallies import merge, per_crate
@@ -24,15 +29,16 @@ MONTHLY_ORPHANS = "live_monthly_orphans"
 WEEKLY_DOWNLOADS = "live_crate_weekly_downloads"
 
 Step = Callable[[DataFrame], DataFrame]
+Versions = Callable[[], DataFrame]
 
 
 def maintain_monthly_orphans(
-    arriving: DataFrame, versions: DataFrame, warehouse: Warehouse, checkpoint: str, every: str | None = None
+    arriving: DataFrame, versions: Versions, warehouse: Warehouse, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep each month's records and downloads, those of orphans, and the exact number of orphan versions."""
 
     def summarise(batch: DataFrame) -> DataFrame:
-        return merge(orphans.flagged_months(batch, versions), "month", "is_orphan", "orphan_id")
+        return merge(orphans.flagged_months(batch, versions()), "month", "is_orphan", "orphan_id")
 
     def combine(partials: DataFrame) -> DataFrame:
         orphan_ids = F.count_distinct(F.when(F.col("is_orphan"), F.col("orphan_id")))
@@ -43,12 +49,12 @@ def maintain_monthly_orphans(
 
 
 def maintain_crate_weekly_downloads(
-    arriving: DataFrame, versions: DataFrame, warehouse: Warehouse, checkpoint: str, every: str | None = None
+    arriving: DataFrame, versions: Versions, warehouse: Warehouse, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep each package's valid records, downloads and latest date per week from Monday."""
 
     def summarise(batch: DataFrame) -> DataFrame:
-        return per_crate(batch.where("downloads >= 0"), versions, week_start=week_of("date"))
+        return per_crate(batch.where("downloads >= 0"), versions(), week_start=week_of("date"))
 
     def combine(partials: DataFrame) -> DataFrame:
         weeks = merge(partials, "crate_id", "week_start")
@@ -61,9 +67,15 @@ def maintain_crate_weekly_downloads(
 def _maintain(
     arriving: DataFrame, summarise: Step, combine: Step, mart: DatedTable, checkpoint: str, every: str | None
 ) -> StreamingQuery:
-    period, folder = mart.date_column, f"{checkpoint}/partials"
+    period, folder = mart.date_column, f"{mart.folder}/_partials"
+    # Spark gives each checkpoint an id of its own in this file.
+    identity, owner = Location(arriving.sparkSession, checkpoint) / "metadata", mart.folder / "_stream.json"
+    if owner.exists() and not (identity.exists() and identity.read_bytes() == owner.read_bytes()):
+        raise Refused(f"{mart.folder} was counted under another checkpoint than {checkpoint}")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        if not owner.exists():
+            mart.folder.create_file(owner.name, identity.read_bytes().decode())
         partials = summarise(batch).withColumn("batch", F.lit(batch_id).cast("bigint"))
         touched = Observation()
         writer = partials.observe(touched, F.collect_set(period).alias("periods")).write

@@ -6,13 +6,16 @@ session can, so give untrusted users read-only credentials as well.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import re
+import threading
+import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.errors import AnalysisException, ParseException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.errors import QueryFailed, QueryRefused
-from tallyhouse.operators.frames import run_concurrently
 from tallyhouse.warehouse.catalog import register_table
 from tallyhouse.warehouse.store import RAW, Warehouse
 
@@ -22,26 +25,23 @@ _RUNS_CODE = {
     "org.apache.spark.sql.catalyst.expressions.CallMethodViaReflection": "a Java method",
     "org.apache.spark.sql.catalyst.expressions.TryReflect": "a Java method",
 }
+_LAST_SEMICOLON = re.compile(r";(?=(?:\s|--[^\n]*|/\*.*?\*/)*+\Z)", re.DOTALL)
+_catalog_in_use = threading.Lock()
 
 
 def read_only_sql(warehouse: Warehouse, text: str) -> DataFrame:
-    """The whole result of one query, which may start with a comment or ``WITH``.
+    """The whole result of one query, which may start with ``WITH``, end with a semicolon and hold comments.
 
     Staged tables and marts go by their name, and all tables by ``layer.name``. In a session with a
-    metastore, the latter means what ``register_table`` last put there. Raises ``QueryRefused`` before
-    anything runs, or ``QueryFailed`` if the query cannot be analysed.
+    metastore, the latter means what ``register_table`` last put there. The names hold for this call alone.
+    Raises ``QueryRefused`` before anything runs, or ``QueryFailed`` if the query cannot be analysed.
     """
-    spark = warehouse.spark
-    text = text.strip().removesuffix(";")
-    try:
-        spark._jsparkSession.sessionState().sqlParser().parseQuery(text)
-    except ParseException as error:
-        raise QueryRefused(f"only a single query is allowed: {error.getMessage()}") from None
-    _expose_tables(warehouse, text.lower())
-    try:
-        result = spark.sql(text)
-    except AnalysisException as error:
-        raise QueryFailed(error.getMessage()) from None
+    query, _ = _parse(warehouse.spark, text)
+    with _catalog_in_use, _with_tables(warehouse, query) as complete_query:
+        try:
+            result = warehouse.spark.sql(complete_query)
+        except AnalysisException as error:
+            raise QueryFailed(error.getMessage()) from None
     plan = result._jdf.queryExecution().analyzed().toJSON()
     for node, what in _RUNS_CODE.items():
         if f'"class":"{node}"' in plan:
@@ -49,19 +49,40 @@ def read_only_sql(warehouse: Warehouse, text: str) -> DataFrame:
     return result
 
 
-def run_assertions(warehouse: Warehouse, queries: Mapping[str, str]) -> dict[str, int]:
-    """Custom data tests by name, each a query that returns the rows at fault. Gives the number of those rows."""
-    at_fault = {name: read_only_sql(warehouse, text) for name, text in queries.items()}
-    return run_concurrently(warehouse.spark, lambda name: at_fault[name].count(), at_fault)
+def tables_named(spark: SparkSession, text: str) -> set[str]:
+    """The names that a query selects from, in lower case, as ``name`` or ``layer.name``."""
+    relations = re.findall(r"'UnresolvedRelation \[(.*?)\]", _parse(spark, text)[1])
+    return {relation.lower().replace(", ", ".") for relation in relations}
 
 
-def _expose_tables(warehouse: Warehouse, text: str) -> None:
-    """Point views at the current files of the tables whose names occur in the text."""
+def _parse(spark: SparkSession, text: str) -> tuple[str, str]:
+    """The query without its final semicolon, and its parsed plan. Spark's parser tells which semicolon that is."""
+    parser = spark._jsparkSession.sessionState().sqlParser()
+    for end in (len(text), *(match.start() for match in _LAST_SEMICOLON.finditer(text))):
+        try:
+            return text[:end], parser.parseQuery(text[:end]).treeString()
+        except ParseException as error:
+            reason = error.getMessage()
+    raise QueryRefused(f"only a single query is allowed: {reason}")
+
+
+@contextmanager
+def _with_tables(warehouse: Warehouse, query: str) -> Iterator[str]:
+    """The query with the tables that it mentions bound to their current files, by views that end with the block."""
+    catalog, text, bound = warehouse.spark.catalog, query.lower(), {}
     # A metastore is shared with others, so a query must not write to it.
     own_catalog = warehouse.spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
-    for (layer, name), table in warehouse.tables().items():
-        if name.lower() in text:
+    with ExitStack() as views:
+        for (layer, name), table in warehouse.tables().items():
+            if name.lower() not in text:
+                continue
             if layer != RAW:
-                table.read().createOrReplaceTempView(f"`{name}`")
+                bound[name] = f"table_{uuid.uuid4().hex}"
+                table.read().createTempView(bound[name])
+                views.callback(catalog.dropTempView, bound[name])
             if own_catalog and layer in text:
+                if not catalog.tableExists(f"{layer}.`{name}`"):
+                    views.callback(warehouse.spark.sql, f"DROP VIEW IF EXISTS {layer}.`{name}`")
                 register_table(warehouse, layer, name)
+        names = ", ".join(f"`{name}` AS (TABLE {view})" for name, view in bound.items())
+        yield f"WITH {names} ({query}\n)" if bound else query

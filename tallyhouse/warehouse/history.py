@@ -22,7 +22,6 @@ from tallyhouse.warehouse.tables import DatedTable, Written
 log = logging.getLogger(__name__)
 
 KEY = ("version_id", "date")
-_NOT_NULL = [column for column, rule in VERSION_DOWNLOADS.rules() if rule.is_constraint and rule.test == "not_null"]
 
 
 class DownloadHistory:
@@ -42,13 +41,15 @@ class DownloadHistory:
 
     def append(self, batch: DataFrame, daily_files: bool = False) -> Written:
         """Add all rows of the batch, matched by column name. One read from ``daily_files`` is not shuffled."""
-        return self.table.add(self.admit(batch), (), _NOT_NULL, daily_files)
+        return self.table.add(self.admit(batch), (), VERSION_DOWNLOADS.required, daily_files)
 
     def upsert(self, batch: DataFrame, daily_files: bool = False) -> Written:
         """Let the batch replace the rows with the same version and date. A replay changes nothing."""
-        return self.table.add(self.admit(batch), KEY, _NOT_NULL, daily_files)
+        return self.table.add(self.admit(batch), KEY, VERSION_DOWNLOADS.required, daily_files)
 
-    def extend(self, source: DataFrame, before: dt.date | None = None, lookback_days: int = 0) -> Written:
+    def extend(
+        self, source: DataFrame, before: dt.date | None = None, lookback_days: int = 0, daily_files: bool = False
+    ) -> Written:
         """Load the source's rows dated after the latest stored day and before ``before``.
 
         ``before`` is the current, still incomplete day. It defaults to today, except in a first load,
@@ -63,7 +64,7 @@ class DownloadHistory:
             before = before or as_utc().date()
         if before:
             batch = batch.where(F.col("date") < before)
-        written = self.upsert(batch)
+        written = self.upsert(batch, daily_files)
         if stored and written.days and (written.days[0] - stored[-1]).days > 1:
             log.warning("the history has a gap between %s and %s", stored[-1], written.days[0])
         return written

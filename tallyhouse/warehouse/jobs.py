@@ -16,7 +16,7 @@ from tallyhouse.warehouse import backfill, catalog
 
 def data_dictionary(spark: SparkSession, folder: str) -> DataFrame:
     """Every staged column with its type, its tests, its measured share of nulls and its meaning."""
-    return catalog.data_dictionary(open_registry(spark, folder).all_tables())
+    return catalog.data_dictionary(open_registry(spark, folder).staged_sources())
 
 
 def backfill_report(spark: SparkSession, folder: str, to_date: dt.date = FIRST_ARCHIVE_DAY) -> DataFrame:

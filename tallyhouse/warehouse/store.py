@@ -3,29 +3,40 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.errors import Refused
+from tallyhouse.errors import ConstraintViolation, Refused
 from tallyhouse.files import Location
 from tallyhouse.models.declarations import VERSION_DOWNLOADS
 from tallyhouse.models.schema import Model
-from tallyhouse.operators.scratch import new_folder
+from tallyhouse.models.staging import stage, typed
+from tallyhouse.operators.frames import gather_by
+from tallyhouse.operators.scratch import Draft, new_folder
 from tallyhouse.quality.columns import enforce_contract
-from tallyhouse.quality.suite import enforce_constraints
+from tallyhouse.quality.suite import count_nulls, null_violations, unique_violations
 from tallyhouse.warehouse.history import DownloadHistory
 from tallyhouse.warehouse.tables import DatedTable, SnapshotTable
 
 LAYERS = RAW, STAGING, MARTS = "raw", "staging", "marts"
+VERSION_HISTORY = "version_history"
+
+_NAME = r"[^\W_][\w -]*"
 
 
 class Warehouse:
-    """``raw`` mirrors the latest dump, ``staging`` holds the checked models, ``marts`` the results."""
+    """``raw`` mirrors the latest dump, ``staging`` holds the checked models, ``marts`` the results.
+
+    ``dump_window`` is the typed copy, by day, of the downloads in the last dump that reached the history.
+    Unlike ``raw`` it never follows a stale dump, and unlike the history it has that dump's corrections.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Location(spark, root)
         self.history = DownloadHistory(self.root / STAGING / VERSION_DOWNLOADS.name)
+        self.dump_window = SnapshotTable(self.root / STAGING / "_dump_window")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -37,45 +48,64 @@ class Warehouse:
             (self.root / layer).create_folder()
 
     def table(self, layer: str, name: str) -> SnapshotTable | DatedTable:
+        """The table of this name, which need not exist yet. A name that could lead out of its layer is refused."""
+        if not all(re.fullmatch(_NAME, part) for part in (layer, name)):
+            raise Refused(f"{layer}.{name} is no table name: use a letter or digit, then also '_', '-' or spaces")
         folder = self.root / layer / name
         return DatedTable.found_at(folder) or SnapshotTable(folder)
 
     def tables(self) -> dict[tuple[str, str], SnapshotTable | DatedTable]:
         """Every stored table by layer and name."""
         names = [(layer, entry.name) for layer in LAYERS for entry in (self.root / layer).children()]
-        return {name: table for name in names if (table := self.table(*name)).exists()}
+        return {name: table for name in names if re.fullmatch(_NAME, name[1]) and (table := self.table(*name)).exists()}
 
     def superseded(self) -> list[Location]:
-        """The folders of replaced snapshots. They are left for the storage's retention job to expire."""
-        snapshots = (table for table in self.tables().values() if isinstance(table, SnapshotTable))
-        return [folder for table in snapshots for folder in table.superseded()]
+        """The folders of replaced snapshots and days. They are left for the storage's retention job to expire."""
+        return [folder for table in (*self.tables().values(), self.dump_window) for folder in table.superseded()]
 
     def read(self, layer: str, name: str) -> DataFrame:
         return self.table(layer, name).read()
 
     def replace(self, layer: str, name: str, rows: DataFrame) -> int:
         """Replace a table whole, creating its layer if need be, and return its new row count."""
-        table = self.table(layer, name)
-        if isinstance(table, DatedTable) or (layer, name) == (STAGING, VERSION_DOWNLOADS.name):
-            raise Refused(f"{name} accumulates history and cannot be replaced whole")
-        return table.replace(rows)
+        return self._snapshot_table(layer, name).replace(rows)
 
     def publish(self, model: Model, rows: DataFrame) -> int:
-        """Replace a staged snapshot. If the rows break its contract or constraints, the old one stays."""
-        rows = enforce_contract(rows, model)
-        enforce_constraints(rows, model)
-        return self.replace(STAGING, model.name, rows)
+        """Replace a staged snapshot. If the rows break its contract or constraints, the old one stays.
+
+        The rows are computed once. Nulls are counted as they are written, and unique columns are read back.
+        """
+
+        def accept(draft: Draft) -> None:
+            if broken := null_violations(model.required, draft.observed["nulls"]) + unique_violations(draft.rows, model):
+                raise ConstraintViolation(model.name, sorted(broken))
 
-    def load(self, model: Model, rows: DataFrame, before: dt.date | None = None, lookback_days: int = 0) -> int:
-        """Write a model in its own way, and return the rows written.
+        table = self._snapshot_table(STAGING, model.name)
+        return table.replace(enforce_contract(rows, model), accept, {"nulls": count_nulls(model.required)})
+
+    def load(self, model: Model, raw: DataFrame, before: dt.date | None = None, lookback_days: int = 0) -> int:
+        """Stage a model's source, write it in the model's own way, and return the rows written.
 
         The download history gains its new days up to ``before``; any other model is replaced.
         """
-        if model is VERSION_DOWNLOADS:
-            return self.history.extend(rows, before, lookback_days).rows
-        return self.publish(model, rows)
+        if model is not VERSION_DOWNLOADS:
+            return self.publish(model, stage(model, raw))
+        written = []
+
+        def extend_history(window: Draft) -> None:
+            written.append(self.history.extend(stage(model, window.rows), before, lookback_days, daily_files=True))
+
+        by_day = gather_by(self.history.admit(typed(model, raw)), "date")
+        self.dump_window.replace(by_day, extend_history, partition_by="date")
+        return written[0].rows
 
     def save_mart(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a mart and return its rows as stored."""
         self.replace(MARTS, name, rows)
         return self.read(MARTS, name)
+
+    def _snapshot_table(self, layer: str, name: str) -> SnapshotTable:
+        table = self.table(layer, name)
+        if isinstance(table, DatedTable) or (layer, name) in ((STAGING, VERSION_DOWNLOADS.name), (MARTS, VERSION_HISTORY)):
+            raise Refused(f"{name} accumulates history and cannot be replaced whole")
+        return table

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from itertools import islice
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,10 +18,13 @@ from tallyhouse.operators.frames import gather_by, literal_rows
 from tallyhouse.operators.scratch import Draft
 from tallyhouse.operators.skew import lookup
 from tallyhouse.quality.columns import check_schema_drift
-from tallyhouse.quality.suite import BrokenConstraint
+from tallyhouse.quality.suite import count_nulls, null_violations
+from tallyhouse.warehouse.swaps import Swap, retired_folders
 
 SCHEMA_FILE = "_schema.json"
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 class SnapshotTable:
     """A table that is replaced whole.
@@ -47,18 +50,41 @@ class SnapshotTable:
 
     def read(self, age: int = 0) -> DataFrame:
         """The current rows, or those of ``age`` snapshots ago."""
-        snapshot = self._complete(age)
-        if snapshot is None:
-            raise BadLayout(f"there is no {'earlier snapshot' if age else 'table'} at {self.folder}")
+        snapshot = self._required(age)
         return self.folder.spark.read.schema(_stored_schema(snapshot)).parquet(snapshot.path)
 
-    def replace(self, rows: DataFrame) -> int:
-        """Make the rows the table's whole content, and return their number."""
+    def days(self) -> list[dt.date]:
+        """The days of a snapshot that was partitioned by a date. No data is read."""
+        return days_in(self._required(age=0))
+
+    def replace(
+        self,
+        rows: DataFrame,
+        accept: Callable[[Draft], object] | None = None,
+        observe: dict[str, Column] | None = None,
+        partition_by: str | None = None,
+    ) -> int:
+        """Make the rows the table's whole content, and return their number.
+
+        ``accept`` sees the written rows and what was observed on them first, and may refuse them by raising.
+        """
         number = max((int(entry.name.split("-")[1]) for entry in self._snapshots()), default=0) + 1
-        draft = Draft(rows, f"snapshot-{number:08d}", parent=self.folder, observe={"rows": F.count("*")})
+        observe = {"rows": F.count("*"), **(observe or {})}
+        draft = Draft(rows, f"snapshot-{number:08d}", parent=self.folder, partition_by=partition_by, observe=observe)
+        try:
+            if accept:
+                accept(draft)
+        except Exception:
+            draft.discard()
+            raise
         draft.folder.create_file(SCHEMA_FILE, rows.schema.json())
         return draft.observed["rows"]
 
+    def _required(self, age: int) -> Location:
+        if snapshot := self._complete(age):
+            return snapshot
+        raise BadLayout(f"there is no {'earlier snapshot' if age else 'table'} at {self.folder}")
+
     def _complete(self, age: int) -> Location | None:
         newest_first = (entry for entry in reversed(self._snapshots()) if (entry / SCHEMA_FILE).exists())
         return next(islice(newest_first, age, None), None)
@@ -77,9 +103,10 @@ class Written(NamedTuple):
 class DatedTable:
     """A table with one folder per value of a date column. A write touches only its own days.
 
-    A batch is first written beside the table, where its nulls are counted in the same pass. Its new
-    days are then moved in one at a time, nearest to the stored days first. A job that stops at any
-    point therefore leaves whole days and no hole, and the folder names tell where to go on.
+    A batch is first written beside the table, where its nulls are counted in the same pass, and so are
+    the stored days merged with it. Days are then swapped in one at a time, new ones nearest to the stored
+    days first. A job that stops at any point loses no stored row and leaves no hole, and the folder names
+    tell where to go on.
     """
 
     def __init__(self, folder: Location, date_column: str = "date"):
@@ -113,16 +140,33 @@ class DatedTable:
 
     def days(self) -> list[dt.date]:
         """The days that have rows, in order. No data is read."""
-        return _days_in(self.folder)
+        names = {entry.name for entry in self.folder.children()}
+        for swap in Swap.unfinished(self.folder):
+            names = names.difference(swap.half_added()).union(swap.replaced)
+        return sorted(map(_day_of, names))
 
     def read(self, days: Collection[dt.date] | None = None) -> DataFrame:
-        """All rows, or those of some stored days."""
+        """All rows, or those of some stored days. A day is refused while it is being swapped."""
+        if swaps := Swap.unfinished(self.folder):
+            days = self.days() if days is None else days
+            if any(_day_of(name) in days for swap in swaps for name in swap.replaced):
+                raise BadLayout(f"a merge into {self.folder} is running, or was stopped and has to be run again")
         return self._read(self.folder, days)
 
+    def superseded(self) -> list[Location]:
+        """The folders of replaced days, which can be expired."""
+        return retired_folders(self.folder)
+
+    def recover(self) -> None:
+        """Finish what a stopped write left half done. Every write starts with this."""
+        for swap in Swap.unfinished(self.folder):
+            swap.recover()
+
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the days that occur in the rows."""
-        writer = self._in_file_order(rows).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.folder.path, mode="overwrite", partitionBy=self.date_column)
+        self.recover()
+        draft = Draft(self._in_file_order(rows), Swap.DRAFTS, parent=self.folder, partition_by=self.date_column)
+        Swap.run(self.folder, draft, [entry.name for entry in draft.folder.children()])
 
     def add(
         self, batch: DataFrame, keys: Sequence[str] = (), not_null: Sequence[str] = (), daily_files: bool = False
@@ -134,27 +178,29 @@ class DatedTable:
         if keys and self.date_column not in keys:
             raise ValueError(f"the key must include {self.date_column}")
         batch = check_schema_drift(batch, self.folder.name, self.schema())
+        self.recover()
         required = sorted({*not_null, self.date_column})
-        counts = {"rows": F.count("*"), "nulls": F.array(*(F.count_if(F.isnull(name)) for name in required))}
+        counts = {"rows": F.count("*"), "nulls": count_nulls(required)}
         rows = self._in_file_order(batch, daily_files)
-        with Draft(rows, "_incoming", parent=self.folder, partition_by=self.date_column, observe=counts) as draft:
-            nulls = zip(required, draft.observed["nulls"], strict=True)
-            if broken := [BrokenConstraint(name, "not_null", count) for name, count in nulls if count]:
+        draft = Draft(rows, Swap.DRAFTS, parent=self.folder, partition_by=self.date_column, observe=counts)
+        days, stored = days_in(draft.folder), self.days()
+        try:
+            if broken := null_violations(required, draft.observed["nulls"]):
                 raise ConstraintViolation(self.folder.name, broken)
-            return Written(draft.observed["rows"], self._take_in(draft.folder, keys))
-
-    def _take_in(self, incoming: Location, keys: Sequence[str]) -> list[dt.date]:
-        """Rewrite the stored days that a written batch touches, move its other days in, and return all of them."""
-        days, stored = _days_in(incoming), self.days()
-        if shared := sorted(set(days) & set(stored)):
-            kept, added = self.read(shared), self._read(incoming, shared)
-            if keys:
-                kept = lookup(kept, added.select(*keys).distinct(), keys, "left_anti")
-            self.overwrite(kept.unionByName(added))
+            if shared := sorted(set(days) & set(stored)):
+                self._merge(self.read(shared), self._read(draft.folder, shared), keys)
+        except Exception:
+            draft.discard()
+            raise
         origin = stored[0] if stored else dt.date.min
-        for day in sorted(set(days) - set(stored), key=lambda day: abs(day - origin)):
-            (incoming / self._partition(day)).move_to(self.folder / self._partition(day))
-        return days
+        new_days = sorted(set(days) - set(stored), key=lambda day: abs(day - origin))
+        Swap.run(self.folder, draft, [self._partition(day) for day in new_days])
+        return Written(draft.observed["rows"], days)
+
+    def _merge(self, kept: DataFrame, added: DataFrame, keys: Sequence[str]) -> None:
+        if keys:
+            kept = lookup(kept, added.select(*keys).distinct(), keys, "left_anti")
+        self.overwrite(kept.unionByName(added))
 
     def _read(self, folder: Location, days: Collection[dt.date] | None) -> DataFrame:
         schema = self.schema()
@@ -176,5 +222,10 @@ def _stored_schema(folder: Location) -> StructType:
     return StructType.fromJson(json.loads((folder / SCHEMA_FILE).read_bytes()))
 
 
-def _days_in(folder: Location) -> list[dt.date]:
-    return [dt.date.fromisoformat(entry.name.partition("=")[2]) for entry in folder.children()]
+def days_in(folder: Location) -> list[dt.date]:
+    """The days of a folder that is partitioned by a date, in order."""
+    return [_day_of(entry.name) for entry in folder.children() if not entry.name.endswith(_NULL_PARTITION)]
+
+
+def _day_of(partition: str) -> dt.date:
+    return dt.date.fromisoformat(partition.partition("=")[2])

@@ -9,7 +9,7 @@ import pytest
 from tallyhouse.operators.frames import literal_rows
 from tallyhouse.session import open_local_session
 from tallyhouse.warehouse.store import Warehouse
-from tests.odd_registry import odd_tables, write_export
+from tests.odd_registry import odd_tables, with_earlier_dump, write_export
 
 
 @pytest.fixture(scope="session")
@@ -30,7 +30,7 @@ def data() -> Path:
 
 @pytest.fixture(scope="session")
 def odd_export(tmp_path_factory) -> str:
-    return write_export(tmp_path_factory.mktemp("odd"), odd_tables())
+    return write_export(tmp_path_factory.mktemp("odd"), with_earlier_dump(odd_tables()))
 
 
 @pytest.fixture(scope="session")

@@ -195,6 +195,14 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
     }
 
 
+def with_earlier_dump(tables: dict[str, list[dict]]) -> dict[str, list[dict]]:
+    """Add the crates and versions of an earlier dump, since which some were added, deleted or edited."""
+    edits = [{}, {}, {"yanked": "t"}, {"license": ""}, {"license": None}, {"downloads": 5}, {"crate_size": 1}]
+    versions = [row | edits[row["id"] % len(edits)] for row in tables["raw_versions"] if row["id"] % 11]
+    deleted = [row | {"id": 900 + number} for number, row in enumerate(versions[:9])]
+    return tables | {"earlier_crates": tables["raw_crates"][:10], "earlier_versions": versions + deleted}
+
+
 def write_export(folder: Path, tables: dict[str, list[dict]]) -> str:
     """Write a Parquet export. Tables that aren't given are empty, and columns that aren't given are null."""
     columns = {f"raw_{model.source}": model.column_types for model in MODELS}
@@ -202,6 +210,7 @@ def write_export(folder: Path, tables: dict[str, list[dict]]) -> str:
         del columns[folded]
     columns["raw_crates"] |= {"downloads": "bigint", "default_version_id": "bigint", "num_versions": "bigint"}
     columns["download_archives"] = {"version_id": "bigint", "downloads": "bigint", "file_name": "string"}
+    columns |= {"earlier_crates": columns["raw_crates"], "earlier_versions": columns["raw_versions"]}
     types = {"bigint": pa.int64(), "date": pa.date32()}
     for name, declared in columns.items():
         schema = pa.schema({column: types.get(data_type, pa.string()) for column, data_type in declared.items()})

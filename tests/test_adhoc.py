@@ -2,8 +2,8 @@ import pytest
 
 from tallyhouse.errors import QueryFailed, QueryRefused
 from tallyhouse.models.declarations import VERSION_DOWNLOADS
-from tallyhouse.warehouse.adhoc import read_only_sql, run_assertions
-from tallyhouse.warehouse.store import RAW, STAGING
+from tallyhouse.warehouse.adhoc import read_only_sql, tables_named
+from tallyhouse.warehouse.store import RAW, STAGING, Warehouse
 from tests.support import day, rows_of
 
 
@@ -19,6 +19,9 @@ def ask(spark, warehouse):
         "  select count(*) from STG_CRATES;",
         "-- a note\nWITH c AS (SELECT * FROM staging.stg_crates) SELECT count(*) FROM c",
         "SELECT count('; DROP TABLE x; TRANSFORM USING') FROM stg_crates",
+        "SELECT count(*) FROM stg_crates; -- a note; and more\n/* the; end */",
+        "SELECT count('; -- no note') FROM stg_crates; -- a note",
+        "WITH stg_crates AS (SELECT id + 1 AS id FROM stg_crates) SELECT max(id) FROM stg_crates -- a note",
     ],
 )
 def test_single_queries_are_answered(ask, text):
@@ -57,11 +60,19 @@ def test_query_errors_reach_the_caller(ask):
         ask("SELECT nothing FROM stg_crates")
 
 
-def test_assertions_count_their_rows_and_may_only_read(warehouse, ask):
-    queries = {"small": "SELECT * FROM stg_crates WHERE id > 0", "positive": "SELECT * FROM stg_crates WHERE id < 0"}
-    assert run_assertions(warehouse, queries) == {"small": 2, "positive": 0}
-    with pytest.raises(QueryRefused):
-        run_assertions(warehouse, {"writes": "DROP VIEW stg_crates"})
+@pytest.mark.parametrize("name", ["stg_leaks", "staging.stg_leaks"])
+def test_table_names_hold_for_one_call(spark, warehouse, tmp_path, name):
+    warehouse.replace(STAGING, "stg_leaks", spark.range(3))
+    views = spark.catalog.listTables()
+    assert read_only_sql(warehouse, f"SELECT * FROM {name} ORDER BY id DESC").collect() == [(2,), (1,), (0,)]
+    assert spark.catalog.listTables() == views
+    with pytest.raises(QueryFailed, match="stg_leaks"):
+        read_only_sql(Warehouse(spark, str(tmp_path / "empty")), f"SELECT * FROM {name}")
+
+
+def test_only_relations_count_as_tables_named(spark):
+    query = "WITH c AS (TABLE A) SELECT d, 'FROM e', (SELECT max(x) FROM marts.b) FROM c -- FROM f"
+    assert tables_named(spark, query) == {"a", "marts.b", "c"}
 
 
 def test_dropping_a_layer_from_the_catalog_leaves_its_tables(spark, ask):

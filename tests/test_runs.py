@@ -1,6 +1,9 @@
 """Take one small warehouse through its life from the command line."""
 
 import csv
+import datetime as dt
+import gzip
+import re
 from pathlib import Path
 
 import pytest
@@ -9,8 +12,9 @@ from tallyhouse import cli
 from tallyhouse.jobs import JOBS
 from tallyhouse.models.declarations import MODELS, USERS
 from tallyhouse.plans.refresh import build_warehouse
+from tallyhouse.plans.sql_steps import refresh_sql_marts, run_sql_tests
 from tallyhouse.warehouse.store import MARTS, RAW, STAGING
-from tests.support import day, rows_of, write_archives
+from tests.support import day, final_plan, rows_of, write_archives
 
 # One made-up value per type. With id 1 everywhere, all relationships hold.
 VALUES = {"bigint": "1", "string": "x", "boolean": "f", "timestamp_ntz": "2024-01-01 00:00:00+02", "date": "2025-01-10"}
@@ -63,6 +67,77 @@ def test_a_blocked_model_stops_no_other(spark, warehouse, tmp_path):
     assert rows_of(JOBS["check_not_null"](spark, warehouse.root.path, [USERS])) == [("stg_users", "gh_avatar", 1)]
 
 
+def test_checks_cover_blocked_models_and_marts_ignore_a_stale_dump(spark, settings, run, warehouse, tmp_path):
+    def job(name: str):
+        return JOBS[name](spark, warehouse.root.path)
+
+    blocked = {"crates": [{"id": 2}] * 2, "teams": [{"org_id": ""}], "categories": [{"crates_cnt": "many"}]}
+    assert run("build", write_dump(tmp_path / "first", version_downloads=on_days(9, 10), **blocked)) == 1
+    report = job("quality_report")
+    assert (report.count(), job("data_dictionary").count()) == (87, 85)
+    assert rows_of(report.where("table_name = 'stg_teams' AND failures > 0").select("column_name")) == [("org_id",)]
+    assert job("check_relationship").where("parent_table = 'stg_crates'").count() == 7
+
+    marts = {name: rows_of(job(name)) for name in ("owner_downloads", "keyword_trends")}
+    stale = write_dump(tmp_path / "stale", version_downloads=[{"date": "2024-12-01", "downloads": 99}])
+    assert run("update", stale, "--as-of", "2025-01-11") == 1
+    assert all(marts.values()) and marts == {name: rows_of(job(name)) for name in marts}
+    with settings({"spark.sql.maxMetadataStringLength": "1000"}):
+        assert re.search(r"PartitionFilters: \[[^\]]*>= 2024-11-15[^\]]*< 2025-01-10", final_plan(job("keyword_trends")))
+
+
+def test_a_run_with_types_marts_and_tests_of_the_user(run, warehouse, tmp_path):
+    files = {
+        "marts/a_total.sql": "SELECT sum(downloads) AS downloads FROM marts.days;",
+        "marts/days.sql": "SELECT date, sum(downloads) AS downloads FROM stg_version_downloads GROUP BY date",
+        "tests/few_downloads.sql": "SELECT * FROM a_total WHERE downloads > 1",
+    }
+    for name, text in files.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(text)
+    options = ["--infer-types", "--sql-marts", tmp_path / "marts", "--sql-tests", tmp_path / "tests"]
+    numeric_text = [{"rust_version": "1.70", "checksum": "007", "links": "TRUE"}]
+
+    assert run("build", write_dump(tmp_path / "first"), *options) == 0
+    later = write_dump(tmp_path / "later", versions=numeric_text, version_downloads=on_days(10, 11))
+    Path(later, "snapshot/data/extra.csv.gz").write_bytes(gzip.compress(b"n\n5\n"))
+    assert run("update", later, "--as-of", "2025-03-01", *options) == 1
+    assert rows_of(warehouse.read(MARTS, "a_total")) == [(1,)]
+    assert run("update", later, "--as-of", "2025-01-12", *options) == 1
+    assert rows_of(warehouse.read(MARTS, "a_total")) == [(2,)]
+    failed = warehouse.read(MARTS, "quality_report").where("status != 'pass'")
+    assert rows_of(failed) == [(None, None, "few_downloads", "error", 1, "fail")]
+
+    columns, created = ["rust_version", "checksum", "links", "yanked", "created_at"], dt.datetime(2023, 12, 31, 22)
+    assert rows_of(warehouse.read(RAW, "versions").select(columns)) == [(1.7, 7, True, False, created)]
+    assert rows_of(warehouse.read(STAGING, "stg_versions").select(columns)) == [("1.70", "007", "TRUE", False, created)]
+    assert rows_of(warehouse.read(RAW, "extra")) == [(5,)]
+
+
+def test_a_failing_sql_step_stops_only_what_reads_it(warehouse):
+    refresh_sql_marts(warehouse, {"base": "SELECT 1 AS x", "top": "TABLE base"})
+    queries = {
+        "top": "SELECT x + 1 AS x FROM base",
+        "base": "SELECT 1 / id AS x FROM range(1)",
+        "hen": "TABLE egg",
+        "egg": "TABLE hen",
+        "writes": "DROP VIEW base",
+        "quality_report": "SELECT 1 AS x",
+        "fine": "SELECT 1 AS top",
+    }
+    assert [outcome.status for outcome in refresh_sql_marts(warehouse, queries)] == ["error"] * 6 + ["pass"]
+    assert rows_of(warehouse.read(MARTS, "top")) == rows_of(warehouse.read(MARTS, "base")) == [(1,)]
+    tests = {"writes": "DROP VIEW base", "unknown": "SELECT y FROM top", "some": "TABLE top", "none": "TABLE top LIMIT 0"}
+    outcomes = [outcome[1:3] for outcome in run_sql_tests(warehouse, tests)]
+    assert outcomes == [(None, "error"), (None, "error"), (1, "fail"), (0, "pass")]
+
+
+def test_a_whole_result_can_be_written_outside_the_warehouse(spark, run, warehouse, tmp_path):
+    outputs = [tmp_path / "out", tmp_path / "out", f"{tmp_path}/x/../warehouse/staging/stg_keywords"]
+    assert [run("sql", "SELECT * FROM range(500)", "--output", output) for output in outputs] == [0, 2, 2]
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 500 and not warehouse.root.exists()
+
+
 def test_a_dump_without_a_source_is_refused_before_anything_is_written(run, warehouse, tmp_path):
     (tmp_path / "dump/snapshot/data").mkdir(parents=True)
     (tmp_path / "dump/snapshot/data/crates.csv").write_text("id,flag\n1,t\n")
@@ -129,7 +204,7 @@ def test_build_update_backfill_and_report(spark, run, warehouse, tmp_path, capsy
 
     assert run("stream", archives, tmp_path / "progress") == 0
     assert warehouse.history.read().count() == 7
-    assert [run(command) for command in ("test", "tables", "register", "superseded")] == [0] * 4
+    assert [run(command) for command in ("test", "record-versions", "tables", "register", "superseded")] == [0] * 5
     assert [run("changes", "stg_crates"), run("volumes", archives, "2025-01-07", "2025-01-11")] == [0, 0]
     (tmp_path / "nothing_new.sql").write_text("SELECT * FROM stg_crates WHERE name = 'new'")
     assert run("test", tmp_path / "nothing_new.sql") == 1

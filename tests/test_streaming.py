@@ -3,21 +3,21 @@ import os
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallyhouse.errors import SchemaDrift
+from tallyhouse.errors import Refused, SchemaDrift
 from tallyhouse.streaming import ingest, totals
-from tallyhouse.warehouse.store import MARTS
+from tallyhouse.warehouse.store import MARTS, Warehouse
 from tests.support import day, rows_of, write_archives
 
 
 @pytest.fixture
 def arrive(spark, tmp_path):
-    """Drop daily files into an inbox, and return the stream of all that it holds."""
-    return lambda days, inbox="inbox": write_archives(spark, tmp_path / inbox, days).stream()
+    """Drop daily files into an inbox, and return all that it holds."""
+    return lambda days, inbox="inbox": write_archives(spark, tmp_path / inbox, days)
 
 
 @pytest.fixture
 def versions(frame):
-    return frame("id long, crate_id long", [(1, 100), (2, 100)])
+    return lambda: frame("id long, crate_id long", [(1, 100), (2, 100)])
 
 
 @pytest.fixture
@@ -89,14 +89,56 @@ def test_nulls_and_drift_stop_the_ingest(warehouse, tmp_path, arrive):
     arriving = arrive({"2025-01-05": [(1, 5), (2, "")]})
     with pytest.raises(StreamingQueryException, match="not_null"):
         ingest.ingest_archives(arriving, warehouse.history, f"{tmp_path}/progress").awaitTermination()
+    narrower = Warehouse(warehouse.spark, str(tmp_path / "narrower")).history
+    narrower.table.create(arriving.read([]).drop("downloads").schema)
     with pytest.raises(SchemaDrift):
-        ingest.ingest_archives(arriving.drop("downloads"), warehouse.history, f"{tmp_path}/progress")
-    assert warehouse.history.days() == []
+        ingest.ingest_archives(arriving, narrower, f"{tmp_path}/progress")
+    assert warehouse.history.days() == narrower.days() == []
+
+
+def test_a_backlog_keeps_its_finished_days_and_a_retry_skips_them(warehouse, tmp_path, arrive):
+    def run(days):
+        ingest.ingest_archives(arrive(days), warehouse.history, f"{tmp_path}/at", days_per_commit=2).awaitTermination()
+
+    with pytest.raises(StreamingQueryException, match="not_null"):
+        run({"2025-01-01": [(1, 1)], "2025-01-02": [(2, "")], "2025-01-03": [(3, 3)], "2025-01-04": [(4, 4)]})
+    assert warehouse.history.days() == [day("2025-01-03"), day("2025-01-04")]
+    run({"2025-01-02": [(2, 2)], "2025-01-04": [(4, "read again")]})
+    assert rows_of(warehouse.history.read()) == [(number, number, day(f"2025-01-0{number}")) for number in (1, 2, 3, 4)]
+
+
+def test_a_live_mart_refuses_another_checkpoint(warehouse, tmp_path, arrive, versions):
+    def run(days, name):
+        query = totals.maintain_monthly_orphans(arrive(days, name).stream(), versions, warehouse, f"{tmp_path}/{name}-at")
+        query.awaitTermination()
+
+    run({"2025-01-01": [(1, 1), (2, 1)]}, "first")
+    with pytest.raises(Refused, match="another checkpoint"):
+        run({"2025-01-02": [(1, 1)]}, "second")
+    assert warehouse.read(MARTS, totals.MONTHLY_ORPHANS).first()["total_records"] == 2
+
+
+def test_a_running_stream_sees_new_releases(warehouse, tmp_path, arrive, frame):
+    releases, arriving = [(1,)], arrive({"2025-01-01": [(1, 1)]}).stream()
+    query = totals.maintain_monthly_orphans(
+        arriving, lambda: frame("id long", releases), warehouse, f"{tmp_path}/at", every="100 milliseconds"
+    )
+    try:
+        query.processAllAvailable()
+        releases.append((2,))
+        arrive({"2025-01-02": [(2, 1)]}, "downloading")
+        (tmp_path / "downloading/2025-01-02.csv").rename(tmp_path / "inbox/2025-01-02.csv")
+        # The first call may return after a poll that began before the file was there.
+        for _ in range(2):
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(warehouse.read(MARTS, totals.MONTHLY_ORPHANS)) == [(day("2025-01-01"), 2, 2, 0, 0, 0)]
 
 
 def test_monthly_orphans_count_a_row_and_an_id_once(warehouse, tmp_path, arrive, versions, crash_after_writing):
     def run(days):
-        totals.maintain_monthly_orphans(arrive(days), versions, warehouse, f"{tmp_path}/progress").awaitTermination()
+        totals.maintain_monthly_orphans(arrive(days).stream(), versions, warehouse, f"{tmp_path}/at").awaitTermination()
         return rows_of(warehouse.read(MARTS, totals.MONTHLY_ORPHANS))
 
     assert run({"2025-02-02": []}) == []
@@ -109,7 +151,7 @@ def test_monthly_orphans_count_a_row_and_an_id_once(warehouse, tmp_path, arrive,
 
 def test_weekly_downloads_take_late_rows(warehouse, tmp_path, arrive, versions):
     for days in ({"2025-01-12": [(1, 5), (9, 9)], "2025-03-03": [(1, 1)]}, {"2025-01-06": [(2, 3), (2, -1), (1, "")]}):
-        query = totals.maintain_crate_weekly_downloads(arrive(days), versions, warehouse, f"{tmp_path}/progress")
+        query = totals.maintain_crate_weekly_downloads(arrive(days).stream(), versions, warehouse, f"{tmp_path}/at")
         query.awaitTermination()
     assert rows_of(warehouse.read(MARTS, totals.WEEKLY_DOWNLOADS)) == [
         (100, day("2025-01-06"), 2, 8, day("2025-01-12")),

@@ -1,15 +1,18 @@
+import shutil
+from contextlib import suppress
+from itertools import count
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.errors import ConstraintViolation, ContractViolation, Refused, SchemaDrift
+from tallyhouse.errors import BadLayout, ConstraintViolation, ContractViolation, Refused, SchemaDrift
 from tallyhouse.files import Location
 from tallyhouse.functions.times import days_between
 from tallyhouse.models.declarations import CRATE_DOWNLOADS, VERSION_DOWNLOADS
 from tallyhouse.warehouse.backfill import backfill, fill_gaps
 from tallyhouse.warehouse.catalog import list_tables
-from tallyhouse.warehouse.store import MARTS, RAW, STAGING
+from tallyhouse.warehouse.store import MARTS, RAW, STAGING, Warehouse
 from tests.support import day, rows_of, write_archives
 
 
@@ -29,7 +32,7 @@ def history(warehouse):
 
 
 def stored(history) -> list[tuple]:
-    return [(version, count, date.day) for version, count, date in rows_of(history.read())]
+    return [(version, downloads, date.day) for version, downloads, date in rows_of(history.read())]
 
 
 def files_of(warehouse) -> set[Path]:
@@ -114,6 +117,50 @@ def test_an_upsert_rewrites_only_the_days_it_touches(warehouse, history, facts):
     assert untouched < files_of(warehouse)
 
 
+def test_a_merge_that_stops_at_any_rename_ends_as_a_clean_one(spark, tmp_path, monkeypatch, facts):
+    move_to, batch = Location.move_to, facts((1, 7, 1), (1, 7, 2), (2, 7, 2)).repartition(2)
+    before, merged = [(1, 5, 1), (2, 5, 1)], [(1, 7, 1), (1, 7, 2), (2, 5, 1), (2, 7, 2)]
+
+    def copy_a_file_and_stop(source: Location, target: Location):
+        """An object store renames a folder by copying its files one by one."""
+        if next(renames) != stop:
+            return move_to(source, target)
+        for file in source.children()[:1]:
+            Path(target.path).mkdir()
+            shutil.copy(file.path, target.path)
+        raise OSError("stopped")
+
+    for stop in count():
+        history, renames = Warehouse(spark, str(tmp_path / str(stop))).history, count()
+        history.append(facts(*before))
+        with monkeypatch.context() as patch, suppress(OSError):
+            patch.setattr(Location, "move_to", copy_a_file_and_stop)
+            history.upsert(batch, daily_files=True)
+            break
+        with suppress(BadLayout):
+            assert stored(history) in (before, merged[::2], merged)
+        assert january(1) in history.days()
+        history.upsert(batch, daily_files=True)
+        assert stored(history) == merged
+    assert stop > 5 and len(history.table.superseded()) == 1
+
+
+def test_a_hot_day_is_written_by_several_tasks(spark, settings, warehouse, history):
+    rows = spark.range(0, 30_000, 1, 6).selectExpr(
+        "id AS version_id", "xxhash64(id) AS downloads", "make_date(2025, 1, IF(id % 3 = 0, 1, 2 + id % 20)) AS date"
+    )
+    with settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "40k"}):
+        history.append(rows)
+    assert len([path for path in files_of(warehouse) if "2025-01-01" in str(path)]) > 2
+
+
+@pytest.mark.parametrize("name", ["../staging/stg_keywords", "..", "a/b", "", "_hidden", "a`b", "a*"])
+def test_a_name_that_is_no_plain_table_name_is_refused(spark, warehouse, name):
+    with pytest.raises(Refused, match="no table name"):
+        warehouse.save_mart(name, spark.range(1))
+    assert not warehouse.root.exists()
+
+
 def test_drift_and_nulls_leave_the_history_untouched(warehouse, history, facts):
     history.append(facts((1, 5, 1)))
     files, batch = files_of(warehouse), facts((2, 6, 2))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 import operator
-from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,11 +11,11 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import total
 from tallyhouse.learning.regression import least_squares
 from tallyhouse.marts.tallies import per_crate
+from tallyhouse.operators.frames import spread_by
 from tallyhouse.operators.scratch import Draft, materialize
 
 HORIZON_DAYS = 7
 MEMORY_DAYS = 28
-BACKTEST_WEEKS = 3
 REWEIGHTINGS = 2
 
 _FEATURES = ["weekday_median", "weekday_mean", "week_median", "week_mean", "month_mean"]
@@ -28,13 +27,16 @@ def forecast_crate_downloads(
     """For each package seen in training and each of the next seven days: ``actual``, ``baseline`` and ``predicted``.
 
     One linear model for all packages weighs recent levels against the same weekday of earlier weeks,
-    on a log scale. It learns by forecasting the last training weeks from the weeks before them.
+    on a log scale. It learns by forecasting from every training day that has four weeks behind it and one ahead.
     ``baseline`` is the package's daily mean since ``first_day``. Later days supply only ``actual``.
     """
-    series = materialize(_series(downloads, versions, last_training_day), "series")
-    estimate = _fit(_examples(series, range(1, BACKTEST_WEEKS + 1)).where("month_mean > 0"))
-    training_days = F.datediff(F.lit(last_training_day), F.lit(first_day)) + 1
-    return _examples(series, [0]).select(
+    days = F.datediff(F.lit(last_training_day), F.lit(first_day)) + 1
+    training_days = downloads.sparkSession.range(1).select(F.greatest(days, F.lit(1))).first()[0]
+    span = HORIZON_DAYS + max(training_days, MEMORY_DAYS)
+    series = materialize(_series(downloads, versions, last_training_day, span), "series")
+    backtests = _examples(spread_by(series, "crate_id"), range(2 * HORIZON_DAYS, span - MEMORY_DAYS + 1))
+    estimate = _fit(backtests.where("month_mean > 0"))
+    return _examples(series, range(HORIZON_DAYS, HORIZON_DAYS + 1)).select(
         "crate_id",
         F.date_add(F.lit(last_training_day), F.col("ahead")).alias("date"),
         "actual",
@@ -43,14 +45,12 @@ def forecast_crate_downloads(
     )
 
 
-def _series(downloads: DataFrame, versions: DataFrame, last_training_day: dt.date) -> DataFrame:
-    """One row per package. ``daily`` holds its downloads by age, from the last forecast day backwards."""
+def _series(downloads: DataFrame, versions: DataFrame, last_training_day: dt.date, span: int) -> DataFrame:
+    """One row per package. ``daily`` holds ``span`` days of its downloads by age, from the last forecast day backwards."""
     last_day = last_training_day + dt.timedelta(HORIZON_DAYS)
-    age, span = F.col("age"), HORIZON_DAYS * (BACKTEST_WEEKS + 1) + MEMORY_DAYS
-    # All days beyond the span matter only as a sum, so they share one age.
-    capped_age = F.least(F.datediff(F.lit(last_day), "date"), F.lit(span))
+    age = F.col("age")
     return (
-        per_crate(downloads.where(F.col("date") <= last_day), versions, age=capped_age)
+        per_crate(downloads.where(F.col("date") <= last_day), versions, age=F.datediff(F.lit(last_day), "date"))
         .groupBy("crate_id")
         .agg(
             F.bool_or(age >= HORIZON_DAYS).alias("trains"),
@@ -63,8 +63,8 @@ def _series(downloads: DataFrame, versions: DataFrame, last_training_day: dt.dat
     )
 
 
-def _examples(series: DataFrame, weeks_back: Iterable[int]) -> DataFrame:
-    """One row per package, forecast origin and day ahead, with features from the days up to the origin."""
+def _examples(series: DataFrame, origins: range) -> DataFrame:
+    """One row per package, age of a forecast origin and day ahead, with features from the days up to the origin."""
 
     def mean(levels: Column) -> Column:
         return F.aggregate(levels, F.lit(0.0), operator.add) / F.size(levels)
@@ -74,7 +74,7 @@ def _examples(series: DataFrame, weeks_back: Iterable[int]) -> DataFrame:
     levels = [F.col(name) for name in same_weekday]
     without_extremes = (sum(levels) - F.greatest(*levels) - F.least(*levels)) / (len(levels) - 2)
     return (
-        series.withColumn("origin", F.explode(F.lit([HORIZON_DAYS * (weeks + 1) for weeks in weeks_back])))
+        series.withColumn("origin", F.explode(F.lit(list(origins)).cast("array<int>")))
         .withColumn("past", F.slice("levels", F.col("origin") + 1, MEMORY_DAYS))
         .withColumns({"week_median": F.sort_array(week)[3], "week_mean": mean(week), "month_mean": mean(past)})
         .withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(HORIZON_DAYS))))
@@ -84,7 +84,7 @@ def _examples(series: DataFrame, weeks_back: Iterable[int]) -> DataFrame:
 
 
 def _fit(examples: DataFrame) -> Column:
-    """The fitted log forecast as an expression, or the weekday's median if there is too little to learn from.
+    """The fitted log forecast as an expression, or the weekday's median if there is nothing to learn from.
 
     Refitting with weights that fall with the last error approaches the least absolute error, so
     that spikes do not pull the forecast up.

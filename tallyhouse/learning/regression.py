@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import weighted_sum
 
-MIN_ROWS_PER_FEATURE = 10
 # A slight penalty on large coefficients, which keeps the fit defined when features coincide.
 RIDGE = 1e-4
 
 
 def least_squares(rows: DataFrame, features: Sequence[str], label: Column, weight: Column) -> Column | None:
-    """The weighted linear fit of ``label`` as an expression, or None if the rows are too few.
+    """The weighted linear fit of ``label`` as an expression, or None if there are no rows.
 
     Spark sums the normal equations, whose size depends only on the number of features.
     """
@@ -24,7 +23,7 @@ def least_squares(rows: DataFrame, features: Sequence[str], label: Column, weigh
     products = ", ".join(f"sum(weight * ({a} * {b}))" for a in terms for b in [*terms, "label"])
     examples = rows.withColumns({"label": label, "weight": weight})
     count, sums = examples.agg(F.count("*"), F.expr(f"array({products})")).first()
-    if count < MIN_ROWS_PER_FEATURE * len(features):
+    if not count:
         return None
     equations = np.reshape(sums, (len(terms), len(terms) + 1))
     left, right = equations[:, :-1], equations[:, -1]

@@ -51,23 +51,12 @@ def dependency_cycles(edges: DataFrame) -> DataFrame:
 def build_levels(crates: DataFrame, edges: DataFrame) -> DataFrame:
     """Each package's build wave: 0 if it requires nothing, else one more than the latest that it requires.
 
-    After k steps, the active packages are those with a chain of k requirements. When a step retires
-    none, the rest lie on or behind a cycle and get a null ``level``.
+    Packages on or behind a cycle get a null ``level``.
     """
     routes = Routes(edges.selectExpr("dst AS node", "src AS target"))
-    merge = aggregating(
-        ["node"],
-        "max(IF(sent, level + 1, level)) AS level",
-        "bool_or(sent) AS active",
-        "bool_or(active) AND NOT bool_or(sent) AS retired",
-    )
-    levels = routes.settle(crates.selectExpr("id AS node", "0L AS level", "true AS active"), merge, "retired")
     required = routes.edges.groupBy(F.col("target").alias("crate_id")).agg(F.count("*").alias("required_crates"))
-    return (
-        levels.selectExpr("node AS crate_id", "IF(active, NULL, level) AS level")
-        .join(required, "crate_id", "left")
-        .fillna(0, "required_crates")
-    )
+    levels = routes.peel(crates.selectExpr("id AS node")).withColumnRenamed("node", "crate_id")
+    return levels.join(required, "crate_id", "left").fillna(0, "required_crates")
 
 
 def ownership_groups(crates: DataFrame, owners: DataFrame) -> DataFrame:

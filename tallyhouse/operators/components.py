@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.propagation import STEPS_PER_WRITE, Merge, Routes, aggregating
 from tallyhouse.operators.scratch import materialize
+from tallyhouse.operators.skew import lookup
 
 
 def _smallest_label(*keys: str) -> Merge:
@@ -51,14 +52,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def cyclic_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` on a cycle with other nodes, and the smallest node of its strong ``component``.
 
+    Sources and sinks are peeled off first, which leaves only what lies on or between cycles.
     A pass finds for every node the smallest node that it reaches and the smallest that reaches it.
     Where the two agree, they name its component. An edge between nodes with different labels lies
     on no cycle and is dropped, so few edges survive into the next pass.
     """
     found = [edges.selectExpr("src AS node", "src AS component").where("false")]
-    edges = edges.where("src != dst")
+    routes = _both_ways(edges.where("src != dst"))
+    nodes = routes.edges.select("node").distinct().selectExpr("node", "explode(array(true, false)) AS forward")
+    core = routes.peel(nodes).where("level IS NULL").groupBy("node").count().where("count = 2").select("node")
+    edges = routes.edges.where("forward").selectExpr("node AS src", "target AS dst")
+    edges = lookup(lookup(edges, core.toDF("src"), ["src"]), core.toDF("dst"), ["dst"])
     while True:
-        routes = Routes(edges.selectExpr("stack(2, src, dst, true, dst, src, false) AS (node, target, forward)"))
+        routes = _both_ways(edges)
         if routes.is_empty:
             return union_all(found).distinct()
         ends = routes.edges.select("node").distinct()
@@ -76,3 +82,7 @@ def cyclic_components(edges: DataFrame) -> DataFrame:
         )
         found.append(inside.where("above = below").selectExpr("node", "above AS component"))
         edges = inside.where("above != below").selectExpr("node AS src", "target AS dst")
+
+
+def _both_ways(edges: DataFrame) -> Routes:
+    return Routes(edges.selectExpr("stack(2, src, dst, true, dst, src, false) AS (node, target, forward)"))

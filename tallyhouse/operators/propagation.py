@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.broadcasts import broadcast_limit, size_in_memory
-from tallyhouse.operators.frames import spread_by, union_all
+from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.scratch import Draft, materialize
+from tallyhouse.operators.skew import lookup
 
 Merge = Callable[[DataFrame], DataFrame]
 
@@ -45,32 +46,51 @@ class Routes:
             state = merge(moved.withColumn("node", F.expr("coalesce(target, node)")))
         return state
 
-    def settle(self, state: DataFrame, merge: Merge, unsettled: str = "active") -> DataFrame:
-        """Step until no row meets the ``unsettled`` condition. There is no limit on depth."""
-        draft = self._advance(state, merge, unsettled)
+    def settle(self, state: DataFrame, merge: Merge) -> DataFrame:
+        """Step until no row is active. There is no limit on depth."""
+        draft = self._advance(state, merge)
         while draft.observed["unsettled"]:
             with draft as previous:
-                draft = self._advance(previous.rows, merge, unsettled)
+                draft = self._advance(previous.rows, merge)
         return draft.rows
 
     def settle_lanes(self, state: DataFrame, merge: Merge, lane: str) -> DataFrame:
         """Settle many independent searches, told apart by the key ``lane``, until no row is active.
 
-        A lane that has come to rest takes no part in later steps. If the edges fit a broadcast, each
-        lane stays in one task, and the steps between two writes need no shuffle.
+        A lane that has come to rest takes no part in later steps. Rows are shuffled by lane and node, so
+        even the largest lane is spread over all tasks.
         """
         with ExitStack() as drafts:
             at_rest = []
             while True:
-                draft = self._advance(spread_by(state, lane) if self._broadcast else state, merge, "active")
-                rows = drafts.enter_context(draft).rows
+                draft = drafts.enter_context(self._advance(state, merge))
                 if not draft.observed["unsettled"]:
-                    return materialize(union_all([*at_rest, rows]), "state")
-                moving = drafts.enter_context(Draft(rows.where("active").select(lane).distinct(), "lanes")).rows
-                at_rest.append(rows.join(moving, lane, "left_anti"))
-                state = rows.join(moving, lane, "left_semi")
+                    return materialize(union_all([*at_rest, draft.rows]), "state")
+                moving = draft.rows.where("active").select(lane).distinct()
+                at_rest.append(lookup(draft.rows, moving, [lane], "left_anti"))
+                state = lookup(draft.rows, moving, [lane], "left_semi")
 
-    def _advance(self, state: DataFrame, merge: Merge, unsettled: str) -> Draft:
+    def peel(self, nodes: DataFrame) -> DataFrame:
+        """Add to each ``node`` the ``level``, the length of the longest path into it; null on or behind a cycle.
+
+        After k steps, the active nodes are those with a path of k edges. The others are finished and leave
+        the state. When a step retires none, the rest never will be. Further columns tell separate graphs apart.
+        """
+        merge = aggregating(
+            nodes.columns,
+            "max(IF(sent, level + 1, level)) AS level",
+            "bool_or(sent) AS active",
+            "bool_or(active) AND NOT bool_or(sent) AS retired",
+        )
+        state, finished = nodes.selectExpr("*", "0L AS level", "true AS active"), []
+        while True:
+            draft = self._advance(state, merge, "retired")
+            finished.append(draft.rows.where("NOT active"))
+            state = draft.rows.where("active")
+            if not draft.observed["unsettled"]:
+                return union_all([*finished, state]).selectExpr(*nodes.columns, "IF(active, NULL, level) AS level")
+
+    def _advance(self, state: DataFrame, merge: Merge, unsettled: str = "active") -> Draft:
         stepped = self.step(state, merge, STEPS_PER_WRITE)
         return Draft(stepped, "state", observe={"unsettled": F.count_if(F.expr(unsettled))})
 

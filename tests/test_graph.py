@@ -8,7 +8,9 @@ import numpy as np
 import pytest
 
 from tallyhouse.graph import reach, structure
+from tallyhouse.operators import reachability
 from tallyhouse.operators.components import connected_components
+from tallyhouse.operators.propagation import Routes
 from tests.support import rows_of
 
 _pick = random.Random(5)
@@ -60,6 +62,27 @@ def test_transitive_dependents(crates, edges, settings, broadcast_limit):
         assert rows_of(reach.transitive_dependents(crates, edges)) == expected
 
 
+def test_one_lane_of_a_search_is_spread_over_tasks(spark, settings, frame):
+    star = Routes(spark.range(1, 1000).selectExpr("0L AS node", "id AS target"))
+    with settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        reached = reachability.reach(star, reachability.origins_at(frame("id long", [(0,)]), "id", "id"))
+    sizes = reached.groupBy("_metadata.file_name").count().select("count")
+    assert reached.count() == 1000 and max(rows_of(sizes)) < (400,)
+
+
+def test_finished_nodes_leave_the_state(spark, monkeypatch):
+    sizes, step = [], Routes.step
+
+    def measured_step(routes, state, *options):
+        sizes.append(state.count())
+        return step(routes, state, *options)
+
+    monkeypatch.setattr(Routes, "step", measured_step)
+    chain = spark.range(9).selectExpr("id AS src", "id + 1 AS dst")
+    assert structure.build_levels(spark.range(1000), chain).count() == 1000
+    assert sizes == [1000, 6, 2]
+
+
 def test_estimated_dependents(crates, edges):
     for node, direct, estimate in rows_of(reach.approx_transitive_dependents(crates, edges)):
         assert direct == sum(dst == node for _, dst in EDGES)

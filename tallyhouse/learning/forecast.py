@@ -46,7 +46,7 @@ def forecast_crate_downloads(
 
 
 def _series(downloads: DataFrame, versions: DataFrame, last_training_day: dt.date, span: int) -> DataFrame:
-    """One row per package. ``daily`` holds ``span`` days of its downloads by age, from the last forecast day backwards."""
+    """One row per package. ``daily`` holds ``span`` days of downloads by age, back from the last forecast day."""
     last_day = last_training_day + dt.timedelta(HORIZON_DAYS)
     age = F.col("age")
     return (

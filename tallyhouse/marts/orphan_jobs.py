@@ -90,7 +90,8 @@ def yearly_orphan_comparison(spark: SparkSession, folder: str) -> DataFrame:
 def monthly_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """The days, records and downloads that the history holds for each month, saved as a mart."""
     registry = open_registry(spark, folder)
-    return registry.warehouse.save_mart("monthly_coverage", orphans.monthly_coverage(registry.history, registry.versions))
+    coverage = orphans.monthly_coverage(registry.history, registry.versions)
+    return registry.warehouse.save_mart("monthly_coverage", coverage)
 
 
 def _months(spark: SparkSession, folder: str) -> DataFrame:

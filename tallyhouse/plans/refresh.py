@@ -177,7 +177,9 @@ class _RawSource(NamedTuple):
 
 
 @contextmanager
-def _loaded(warehouse: Warehouse, sources: Mapping[str, DataFrame], infer_types: bool) -> Iterator[dict[str, _RawSource]]:
+def _loaded(
+    warehouse: Warehouse, sources: Mapping[str, DataFrame], infer_types: bool
+) -> Iterator[dict[str, _RawSource]]:
     """Replace one raw table per source, and offer each source's stored text for staging.
 
     An inferred type can lose what a model keeps, such as the zero of version ``1.70``. So beside typed raw

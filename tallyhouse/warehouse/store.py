@@ -22,6 +22,7 @@ from tallyhouse.warehouse.tables import DatedTable, SnapshotTable
 LAYERS = RAW, STAGING, MARTS = "raw", "staging", "marts"
 VERSION_HISTORY = "version_history"
 
+_HISTORIES = ((STAGING, VERSION_DOWNLOADS.name), (MARTS, VERSION_HISTORY))
 _NAME = r"[^\W_][\w -]*"
 
 
@@ -77,7 +78,8 @@ class Warehouse:
         """
 
         def accept(draft: Draft) -> None:
-            if broken := null_violations(model.required, draft.observed["nulls"]) + unique_violations(draft.rows, model):
+            with_nulls = null_violations(model.required, draft.observed["nulls"])
+            if broken := with_nulls + unique_violations(draft.rows, model):
                 raise ConstraintViolation(model.name, sorted(broken))
 
         table = self._snapshot_table(STAGING, model.name)
@@ -106,6 +108,6 @@ class Warehouse:
 
     def _snapshot_table(self, layer: str, name: str) -> SnapshotTable:
         table = self.table(layer, name)
-        if isinstance(table, DatedTable) or (layer, name) in ((STAGING, VERSION_DOWNLOADS.name), (MARTS, VERSION_HISTORY)):
+        if isinstance(table, DatedTable) or (layer, name) in _HISTORIES:
             raise Refused(f"{name} accumulates history and cannot be replaced whole")
         return table

@@ -38,9 +38,10 @@ def record_versions(warehouse: Warehouse, versions: DataFrame, dump_day: dt.date
     paired = running.select("version_id", "valid_from", state.alias("old")).join(
         versions.select(F.col("id").alias("version_id"), state.alias("new")), "version_id", "full"
     )
-    spans = f"""inline(CASE WHEN old = new THEN array(struct(valid_from, NULL, NULL, old)) ELSE array(
+    spans = f"""inline(IF(old = new, array(struct(valid_from, NULL, NULL, old)), array(
         struct(valid_from, DATE '{dump_day}', IF(new IS NULL, 'deleted', 'changed'), old),
-        struct(DATE '{dump_day}' AS valid_from, NULL, NULL, new AS old)) END) AS (valid_from, valid_to, end_reason, state)"""
+        struct(DATE '{dump_day}' AS valid_from, NULL, NULL, new AS old)
+    ))) AS (valid_from, valid_to, end_reason, state)"""
     updated = paired.selectExpr("version_id", spans).where("state IS NOT NULL").select("*", "state.*").drop("state")
     table.replace(ended.unionByName(updated).withMetadata("valid_from", {_LAST_DUMP: dump_day.isoformat()}))
     return table.read()

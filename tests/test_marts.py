@@ -77,7 +77,8 @@ def test_the_newest_release_goes_by_utc_day_and_then_by_id(mart):
     )
     facts = downloads((10, 1, "01-01"), (10, 2, "01-04"), (10, 4, "01-05"), (11, 8, "01-05"), (12, 17, "01-05"))
     columns = "month downloads newest_downloads yanked_downloads newest_pct"
-    found = mart("newest_version_adoption", columns, versions=versions, version_downloads=facts + downloads((12, 0, "02-01")))
+    facts += downloads((12, 0, "02-01"))
+    found = mart("newest_version_adoption", columns, versions=versions, version_downloads=facts)
     assert found == [(JANUARY, 32, 19, 17, 59.375), (FEBRUARY, 0, 0, 0, None)]
 
 
@@ -143,7 +144,11 @@ def test_null_and_wrong_counters_are_listed(mart):
         crates_categories=table("crate_id category_id", (1, 1), (1, 1), (99, 1)),
         keywords=table("id crates_cnt", (1, 3)),
     )
-    assert found == [("crate_downloads", 1, 6, 7, -1), ("crate_versions", 2, None, 0, None), ("keyword_crates", 1, 3, 0, 3)]
+    assert found == [
+        ("crate_downloads", 1, 6, 7, -1),
+        ("crate_versions", 2, None, 0, None),
+        ("keyword_crates", 1, 3, 0, 3),
+    ]
 
 
 def test_the_best_release_is_available_then_stable_then_highest_then_latest(mart):
@@ -152,7 +157,7 @@ def test_the_best_release_is_available_then_stable_then_highest_then_latest(mart
         *[(20, "1.0.0-alpha.10", "f"), (21, "1.0.0-alpha.2", "f"), (22, "1.0.0", "t")],
         *[(30, "1.0.0", "f"), (31, "1.0.0", "f"), (40, "1.0", "f")],
     ]
-    versions = table("id crate_id num_no_build yanked", *((version, version // 10, *rest) for version, *rest in releases))
+    versions = table("id num_no_build yanked crate_id", *((*row, row[0] // 10) for row in releases))
     found = mart("default_version_audit", "crate_id best_version_id agrees", crates=CRATES[:4], versions=versions)
     assert found == [(1, 11, False), (2, 20, True), (3, 31, False), (4, None, False)]
 
@@ -171,10 +176,11 @@ def test_keyword_copies_are_compared_without_case_or_padding(mart):
 def test_owners_of_one_id_are_told_apart_by_kind(mart):
     # The accounts are made up for the test.
     owned = [(1, 0, 7, "03:00:00"), (1, 0, 7, "04:00:00+02"), (1, 1, 7, "05:00:00"), (99, 2, 7, "06:00:00")]
+    owned = [(*ids, f"2025-01-01 {time}") for *ids, time in owned]
     found = mart(
         "owners_resolved",
         "crate_name owner_kind owner_type login org deleted_account owner_since",
-        crate_owners=table("crate_id owner_kind owner_id created_at", *((*row[:3], f"2025-01-01 {row[3]}") for row in owned)),
+        crate_owners=table("crate_id owner_kind owner_id created_at", *owned),
         users=table("id gh_id gh_login", (7, -1, "gone")),
         teams=table("id login", (7, "host:org:team")),
     )
@@ -187,8 +193,10 @@ def test_owners_of_one_id_are_told_apart_by_kind(mart):
 
 def test_a_shared_package_counts_for_each_owner_and_is_sole_for_none(mart):
     owners = table("crate_id owner_kind owner_id", (1, 0, 7), (1, 0, 7), (1, 2, 8), (2, 0, 7), (2, 1, 7), (3, 1, 7))
-    columns, facts = "owner_kind crates downloads sole_crates sole_downloads", downloads((10, 1, "01-01"), (20, 2, "01-01"))
-    assert mart("owner_downloads", columns, crate_owners=owners, version_downloads=facts) == [(0, 2, 3, 1, 1), (1, 2, 2, 1, 0)]
+    facts = downloads((10, 1, "01-01"), (20, 2, "01-01"))
+    columns = "owner_kind crates downloads sole_crates sole_downloads"
+    found = mart("owner_downloads", columns, crate_owners=owners, version_downloads=facts)
+    assert found == [(0, 2, 3, 1, 1), (1, 2, 2, 1, 0)]
 
 
 def test_features_are_asked_for_by_default_releases_and_keep_their_case(mart):
@@ -209,7 +217,8 @@ def test_default_features_follow_loops_and_very_long_chains(mart):
     loops = {"default": ["b", "dep:c", "C"], "b": ["Z", "default"], "Z": ["b", "c/x"], "c": []}
     features = [loops, {"default": []}, {"std": []}, {"default": ["f0"], **chain}]
     versions = table("id features", *enumerate([*map(json.dumps, features), None, "{"]))
-    found = mart("default_feature_closure", "version_id defined_features enabled_features enabled_names", versions=versions)
+    columns = "version_id defined_features enabled_features enabled_names"
+    found = mart("default_feature_closure", columns, versions=versions)
     assert found == [(0, 3, 2, "Z,b"), (1, 0, 0, ""), (3, 100_000, 100_000, ",".join(sorted(chain)))]
 
 
@@ -269,8 +278,10 @@ def test_only_a_stable_available_release_makes_a_requirement_outdated(mart):
     found = mart(
         "outdated_requirements",
         "crate_id needed_crate_id req resolved_num latest_num",
-        versions=table("id crate_id num num_no_build yanked", *((version, 1, num, num, y) for version, num, y in releases)),
-        dependencies=table("version_id crate_id req", (20, 1, "^1"), (20, 1, "^1"), (30, 1, "^2"), (40, 1, "^9"), (51, 1, "^1")),
+        versions=table("id num yanked num_no_build crate_id", *((*row, row[1], 1) for row in releases)),
+        dependencies=table(
+            "version_id crate_id req", (20, 1, "^1"), (20, 1, "^1"), (30, 1, "^2"), (40, 1, "^9"), (51, 1, "^1")
+        ),
     )
     assert found == [(2, 1, "^1", "1.0.0", "2.0.0")]
 

@@ -83,7 +83,8 @@ def test_checks_cover_blocked_models_and_marts_ignore_a_stale_dump(spark, settin
     assert run("update", stale, "--as-of", "2025-01-11") == 1
     assert all(marts.values()) and marts == {name: rows_of(job(name)) for name in marts}
     with settings({"spark.sql.maxMetadataStringLength": "1000"}):
-        assert re.search(r"PartitionFilters: \[[^\]]*>= 2024-11-15[^\]]*< 2025-01-10", final_plan(job("keyword_trends")))
+        plan = final_plan(job("keyword_trends"))
+        assert re.search(r"PartitionFilters: \[[^\]]*>= 2024-11-15[^\]]*< 2025-01-10", plan)
 
 
 def test_a_run_with_types_marts_and_tests_of_the_user(run, warehouse, tmp_path):
@@ -127,7 +128,7 @@ def test_a_failing_sql_step_stops_only_what_reads_it(warehouse):
     }
     assert [outcome.status for outcome in refresh_sql_marts(warehouse, queries)] == ["error"] * 6 + ["pass"]
     assert rows_of(warehouse.read(MARTS, "top")) == rows_of(warehouse.read(MARTS, "base")) == [(1,)]
-    tests = {"writes": "DROP VIEW base", "unknown": "SELECT y FROM top", "some": "TABLE top", "none": "TABLE top LIMIT 0"}
+    tests = dict(writes="DROP VIEW base", unknown="SELECT y FROM top", some="TABLE top", none="TABLE top LIMIT 0")
     outcomes = [outcome[1:3] for outcome in run_sql_tests(warehouse, tests)]
     assert outcomes == [(None, "error"), (None, "error"), (1, "fail"), (0, "pass")]
 

@@ -37,8 +37,9 @@ def read(request, spark, settings, tmp_path):
             (tmp_path / f"{part}.csv").write_text(f"{header}\n")
         return read_dump_csv(spark, str(tmp_path))
 
-    small_batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
-    with settings(TINY_SPLITS | small_batches | {"spark.sql.files.maxPartitionNum": "8"} if request.param == "split" else {}):
+    small_pieces = {"spark.sql.execution.arrow.maxRecordsPerBatch": "7", "spark.sql.files.maxPartitionNum": "8"}
+    small_pieces |= TINY_SPLITS
+    with settings(small_pieces if request.param == "split" else {}):
         yield land_and_read
 
 
@@ -87,7 +88,8 @@ def test_a_record_of_ten_megabytes_is_read_whole(spark, settings, tmp_path, spli
 
 def test_a_header_may_be_of_any_length(spark, tmp_path):
     names = ["a" * 50_000, "b" * 50_000]
-    assert read_dump_csv(spark, write_csv(tmp_path / "t.csv", [names, ("1", "2")])).first().asDict() == dict(zip(names, "12"))
+    read = read_dump_csv(spark, write_csv(tmp_path / "t.csv", [names, ("1", "2")]))
+    assert (read.columns, rows_of(read)) == (names, [("1", "2")])
 
 
 def test_a_folder_of_parts_needs_one_header(spark, tmp_path):

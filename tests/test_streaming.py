@@ -109,7 +109,8 @@ def test_a_backlog_keeps_its_finished_days_and_a_retry_skips_them(warehouse, tmp
 
 def test_a_live_mart_refuses_another_checkpoint(warehouse, tmp_path, arrive, versions):
     def run(days, name):
-        query = totals.maintain_monthly_orphans(arrive(days, name).stream(), versions, warehouse, f"{tmp_path}/{name}-at")
+        arriving = arrive(days, name).stream()
+        query = totals.maintain_monthly_orphans(arriving, versions, warehouse, f"{tmp_path}/{name}-at")
         query.awaitTermination()
 
     run({"2025-01-01": [(1, 1), (2, 1)]}, "first")

@@ -34,7 +34,7 @@ ORDER = 3
 NOVELTY = 8.0
 HEAPS_EXPONENT = 0.75
 
-_LANE_TOKENS = 64
+_LANE_TOKENS = 32
 _SCORES = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
@@ -88,8 +88,11 @@ class BackoffAutomaton:
         """Move each state over its word, failing until there is an arc, and return the weights collected."""
         collected, waiting = np.zeros(len(states)), np.arange(len(states))
         while len(waiting):
+            wanted = states[waiting] * self.words + words[waiting]
+            # Arcs that are looked up in order are mostly found in the processor's cache.
+            order = np.argsort(wanted)
+            waiting, wanted = waiting[order], wanted[order]
             state = states[waiting]
-            wanted = state * self.words + words[waiting]
             arc = np.minimum(np.searchsorted(self.arcs, wanted), len(self.arcs) - 1)
             found = self.arcs[arc] == wanted
             collected[waiting] += np.where(found, self.weight[arc], self.failure_weight[state])

@@ -25,7 +25,7 @@ from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.scratch import Draft
 
 # A task works on one block at a time, in some 200 bytes a token. A longer text is a block of its own size.
-BLOCK_TOKENS = 2**20
+BLOCK_TOKENS = 2**19
 # The end of a text, both as a hash and as a word number.
 END = 0
 

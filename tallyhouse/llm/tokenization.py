@@ -5,12 +5,15 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import string
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tallyhouse.llm.arrays import as_binaries, from_binaries
@@ -21,7 +24,7 @@ DEFAULT_FILE = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
 
 # Bounds on what a worker remembers. They change its speed and never its result.
-_CACHED_FRAGMENTS, _CACHED_FRAGMENT_BYTES = 2**19, 48
+_MEMORY_SLOTS, _MEMORY_FRAGMENTS, _MEMORY_BYTES = 2**23, 2**21, 2**25
 
 
 def default_tokenizer() -> str:
@@ -45,7 +48,6 @@ class FragmentEncoder(ABC):
         _require_plain_byte_level(settings, path)
         self.added_tokens = {token["content"].encode(): token["id"] for token in settings["added_tokens"]}
         self.vocabulary_size = 1 + max(*settings["model"]["vocab"].values(), *self.added_tokens.values())
-        self._known: dict[bytes, bytes] = {}
 
     @abstractmethod
     def cuts(self, texts: Texts) -> np.ndarray:
@@ -61,25 +63,62 @@ class FragmentEncoder(ABC):
         is_cut[texts.offsets] = True
         cuts = np.flatnonzero(is_cut)
         fragments = as_binaries(texts.translated(), cuts).dictionary_encode()
-        encoded = self._recall(fragments.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, offsets = from_binaries(pa.array(encoded, pa.large_binary()).take(fragments.indices), ID_TYPE)
+        encoded = self._memory.recall(fragments.dictionary, self.encode_fragments)
+        ids, offsets = from_binaries(encoded.take(fragments.indices), ID_TYPE)
         return ids, offsets[np.searchsorted(cuts, texts.offsets)]
 
-    def _recall(self, fragments: list[bytes]) -> list[bytes]:
-        if len(self._known) > _CACHED_FRAGMENTS:
-            self._known.clear()
-        encoded = list(map(self._known.get, fragments))
-        new = [place for place, ids in enumerate(encoded) if ids is None]
-        for place, ids in zip(new, self.encode_fragments([fragments[place] for place in new]), strict=True):
-            encoded[place] = np.array(ids, ID_TYPE).tobytes()
-            if len(fragments[place]) <= _CACHED_FRAGMENT_BYTES:
-                self._known[fragments[place]] = encoded[place]
-        return encoded
+    @cached_property
+    def _memory(self) -> FragmentMemory:
+        return FragmentMemory()
+
+
+class FragmentMemory:
+    """The ids of the fragments met so far, in flat arrays of fixed size. It starts afresh when they are full.
+
+    A fragment's hash leads to the one entry that may hold it, whose bytes are then compared.
+    """
+
+    def __init__(self, slots: int = _MEMORY_SLOTS, entries: int = _MEMORY_FRAGMENTS, size: int = _MEMORY_BYTES):
+        self._entry_at = np.zeros(slots, np.int32)
+        # One row for the fragments and one for their ids. Entry 0 is the empty fragment.
+        self._data, self._offsets = np.zeros((2, size), np.uint8), np.zeros((2, entries + 1), np.int64)
+        self._used = 1
+
+    def recall(self, fragments: pa.Array, encode: Callable[[list[bytes]], list[list[int]]]) -> pa.Array:
+        """The bytes of each fragment's ids. Only new fragments are passed to ``encode``."""
+        data, offsets = from_binaries(fragments, np.uint8)
+        slots = Texts(data.tobytes(), offsets).hash_spans(offsets[:-1], offsets[1:]) % len(self._entry_at)
+        entries = self._entry_at[slots]
+        met, known = (as_binaries(self._data[row], self._offsets[row, : self._used + 1]).take(entries) for row in (0, 1))
+        new = pc.indices_nonzero(pc.not_equal(met, fragments)).to_numpy()
+
+        lists = pa.array(encode(fragments.take(new).to_pylist()), pa.large_list(pa.uint32()))
+        encoded = as_binaries(lists.values.to_numpy().astype(ID_TYPE), lists.offsets.to_numpy())
+        self._remember(slots[new], fragments.take(new), encoded)
+        order = np.arange(len(fragments))
+        order[new] = len(fragments) + np.arange(len(new))
+        return pa.concat_arrays([known, encoded]).take(order)
+
+    def _remember(self, slots: np.ndarray, *columns: pa.Array) -> None:
+        first, stop = self._used, self._used + len(slots)
+        for column, stored, ends in zip(columns, self._data, self._offsets, strict=True):
+            data, offsets = from_binaries(column, np.uint8)
+            if stop >= len(ends) or ends[first] + len(data) > len(stored):
+                self._entry_at[:], self._used = 0, 1
+                return
+            ends[first : stop + 1] = ends[first] + offsets
+            stored[ends[first] : ends[stop]] = data
+        self._entry_at[slots], self._used = np.arange(first, stop), stop
 
 
 class LibraryEncoder(FragmentEncoder):
-    """Leaves the encoding to the tokenizers library, one word with the white space before it at a time."""
+    """Leaves the encoding to the tokenizers library.
+
+    It cuts only where the library's word pattern ends a word whatever surrounds the place: before white
+    space that follows a visible character, and before punctuation that follows a letter or digit.
+    """
 
+    _ALPHANUMERIC = byte_class(rb"[0-9A-Za-z]")
     # The first bytes of the two- and three-byte characters among which Unicode has further white space.
     _SHORT_LEADS, _LONG_LEADS = byte_class(rb"\xC2"), byte_class(rb"[\xE1-\xE3]")
 
@@ -90,12 +129,18 @@ class LibraryEncoder(FragmentEncoder):
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _punctuation(self) -> bytes:
+        signs = set(string.punctuation.encode()).difference(*self.added_tokens)
+        return bytes(byte in signs for byte in range(256))
+
     def cuts(self, texts: Texts) -> np.ndarray:
         visible = texts.translated(NOT_SPACE).view(bool)
         cuts = np.zeros(len(visible) + 1, bool)
         cuts[1:-1] = visible[:-1] & ~visible[1:]
         cuts[2:] &= texts.translated(self._SHORT_LEADS)[:-1] == 0
         cuts[3:] &= texts.translated(self._LONG_LEADS)[:-2] == 0
+        cuts[1:-1] |= (texts.translated(self._ALPHANUMERIC)[:-1] & texts.translated(self._punctuation)[1:]).view(bool)
         return cuts
 
     def encode_fragments(self, fragments: list[bytes]) -> list[list[int]]:

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from tallyhouse.llm import bpe
 from tallyhouse.llm.tasks import text_slices
-from tallyhouse.llm.tokenization import LibraryEncoder
+from tallyhouse.llm.tokenization import FragmentMemory, LibraryEncoder
 from tests.llm.corpus import ODD_ROWS
 from tests.support import rows_of
 
@@ -52,6 +52,21 @@ def test_pairs_that_no_token_holds_cut_words_apart(library):
     assert np.flatnonzero(bpe.BytePairCodec().cuts(texts)).tolist() == [0, 4, 5, 8]
 
 
+@pytest.mark.parametrize("bounds", [(3, 100, 1000), (100, 8, 1000), (100, 100, 50)], ids=["slots", "entries", "bytes"])
+def test_a_memory_that_runs_out_only_encodes_again(bounds):
+    memory, chance, asked = FragmentMemory(*bounds), random.Random(0), []
+
+    def encode(fragments: list[bytes]) -> list[list[int]]:
+        asked.extend(fragments)
+        return list(map(list, fragments))
+
+    for _ in range(100):
+        fragments = [str(number).encode() for number in chance.sample(range(20), 4)]
+        recalled = memory.recall(pa.array(fragments, pa.large_binary()), encode).to_pylist()
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in recalled] == list(map(list, fragments))
+    assert 20 < len(asked) < 400
+
+
 def test_odd_rows_make_the_round_trip(documents, library_ids):
     docs = documents(ODD_ROWS)
     in_steps, at_once = bpe.decode(bpe.encode(docs)).collect(), bpe.round_trip(docs).collect()

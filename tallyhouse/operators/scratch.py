@@ -30,6 +30,14 @@ def new_folder(spark: SparkSession, purpose: str, parent: Location | None = None
     return parent / f"{purpose}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, purpose: str) -> Location:
+    """A new, empty folder in the shared one, which is removed when the application ends."""
+    folder = new_folder(spark, purpose)
+    folder.create_folder()
+    folder.file_system.deleteOnExit(folder.hadoop_path)
+    return folder
+
+
 class Draft:
     """Rows written as Parquet to a new folder, with aggregates observed during the write.
 

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 import tallyhouse
 from tallyhouse.llm.arrays import bounded_slices, from_binaries
 from tallyhouse.llm.texts import Texts
-from tallyhouse.operators.scratch import new_folder
+from tallyhouse.operators.scratch import temporary_folder
 
 # A task's working memory is a small multiple of a slice, or of its longest text.
 SLICE_BYTES = 2**20
@@ -36,11 +36,10 @@ def ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
         for module in package.rglob("*.py"):
             archive.write(module, module.relative_to(package.parent))
-    folder = new_folder(spark, "code")
+    folder = temporary_folder(spark, "code")
     target = folder / f"{folder.name}.zip"
     with closing(target.file_system.create(target.hadoop_path)) as stream:
         stream.write(content.getvalue())
-    folder.file_system.deleteOnExit(folder.hadoop_path)
     spark.sparkContext.addPyFile(target.uri)
     _shipped_to.add(spark.sparkContext)
 
@@ -53,6 +52,11 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def valid_text() -> Column:
+    """The column ``text`` with U+FFFD in place of bytes that are not UTF-8."""
+    return F.make_valid_utf8(F.col("text").cast("string"))
+
+
 def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Texts]:
     """The whole texts in order, in slices of at most ``limit`` bytes or of one longer text. Null is empty."""
     data, offsets = from_binaries(column, np.uint8)
@@ -73,7 +77,7 @@ def text_function(spark: SparkSession, compute: Callable[[Texts], Mapping], sche
                 yield pa.StructArray.from_arrays([values[f.name].cast(f.type) for f in fields], fields=fields)
 
     # The function is deterministic. The mark keeps the optimizer from running it again for a filter on its result.
-    return F.arrow_udf(compute_slices, struct).asNondeterministic()(F.col("text").cast("string"))
+    return F.arrow_udf(compute_slices, struct).asNondeterministic()(valid_text())
 
 
 def with_text_columns(docs: DataFrame, compute: Callable[[Texts], Mapping], schema: str) -> DataFrame:

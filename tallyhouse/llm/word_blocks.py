@@ -1,14 +1,13 @@
 """Tell each block of documents how often its own n-grams occur in the whole corpus.
 
 Counts over all n-grams are far too many to broadcast, and a row per occurrence is far too much to join.
-So documents are stored as blocks of word numbers. A block sums its keys and sends each distinct one to
-the shard that its hash names. A shard adds up what it gets and answers every block in the order asked,
-so that only counts travel back. A shard holds about as many keys as a block, and even the most frequent
-key reaches it only once per block.
+So documents are stored as blocks of word numbers, which trade their n-grams in a ``count_exchange``.
+There are as many shards as blocks, so that no task holds much more than one block's worth.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
@@ -19,8 +18,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import as_binaries, as_lists, equal_runs, from_binaries, offsets_of, run_sums
-from tallyhouse.llm.tasks import ship_package, text_slices
+from tallyhouse.llm.arrays import as_lists, from_binaries
+from tallyhouse.llm.count_exchange import ANSWERS, FIGURES, MESSAGES, answer, ask
+from tallyhouse.llm.tasks import ship_package, text_slices, valid_text
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.scratch import Draft
 
@@ -28,6 +28,8 @@ from tallyhouse.operators.scratch import Draft
 BLOCK_TOKENS = 2**19
 # The end of a text, both as a hash and as a word number.
 END = 0
+# About the most blocks whose messages meet in one task.
+COHORT_BLOCKS = 2**17
 
 _CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -64,47 +66,37 @@ class WordBlocks(ExitStack):
         super().__init__()
         self._spark, self._block_tokens = docs.sparkSession, block_tokens
         ship_package(self._spark)
-        rows = docs.select(F.struct(*docs.drop("text").columns).alias("row"), F.col("text").cast("string"))
+        rows = docs.select(F.struct(*docs.drop("text").columns).alias("row"), valid_text().alias("text"))
         schema = f"rows array<{rows.schema['row'].dataType.simpleString()}>, hashes binary, tokens binary, size bigint"
         blocks = rows.mapInArrow(partial(_make_blocks, block_tokens), schema)
         blocks = blocks.withColumn("block", F.monotonically_increasing_id())
-        self._blocks = self.enter_context(Draft(blocks, "blocks", observe={"tokens": _total("size")}))
+        sizes = {"tokens": _total("size"), "blocks": F.count("*")}
+        self._blocks = self.enter_context(Draft(blocks, "blocks", observe=sizes))
 
     def count(self, keys: Keys, keys_per_token: int = 1) -> CorpusCounts:
         """Total the keys of all blocks.
 
-        The keys go in waves of ascending ranges, each of about half a key per token. Only the compressed
+        The keys go in waves of ascending ranges, each of less than a key per token. Only the compressed
         answers of a wave are kept, which bounds the scratch space however many keys a token has.
         """
         waves = keys_per_token + 1
-        needed = -(-self._blocks.observed["tokens"] // self._block_tokens)
-        shards = max(needed, self._spark.sparkContext.defaultParallelism)
+        blocks, sizes = self._blocks.rows, self._blocks.observed
+        shards = max(math.ceil(sizes["tokens"] / self._block_tokens), self._spark.sparkContext.defaultParallelism)
         answers = []
-        for wave in range(waves):
-            answered = (
-                self._blocks.rows.mapInArrow(
-                    partial(_ask, keys, range(wave * shards, (wave + 1) * shards), waves * shards),
-                    "shard bigint, block bigint, keys binary, counts binary",
-                )
-                .groupBy("shard")
-                .applyInArrow(_answer, "shard bigint, block bigint, counts binary, odd_keys bigint, odd_total bigint")
-                .groupBy("block")
-                .applyInArrow(_gather, "shard bigint, block bigint, counts binary, odd_keys bigint, odd_total bigint")
-            )
+        for first in range(0, waves * shards, shards):
+            messages = blocks.mapInArrow(partial(_ask, keys, range(first, first + shards), waves * shards), MESSAGES)
+            answered = answer(messages, cohorts=math.ceil(sizes["blocks"] / COHORT_BLOCKS))
+            by_block = answered.groupBy("block").applyInArrow(_gather, ANSWERS)
             with _cleaning_shuffles(self._spark):
-                observe = {name: _total(name) for name in ("odd_keys", "odd_total")}
-                answers.append(self.enter_context(Draft(answered, "counts", observe=observe)))
-        return CorpusCounts(
-            self._blocks.rows,
-            union_all(answer.rows for answer in answers),
-            sum(answer.observed["odd_keys"] for answer in answers),
-            sum(answer.observed["odd_total"] for answer in answers),
-        )
+                stored = Draft(by_block, "counts", observe={name: _total(name) for name in FIGURES})
+            answers.append(self.enter_context(stored))
+        figures = {name: sum(stored.observed[name] for stored in answers) for name in FIGURES}
+        return CorpusCounts(blocks, union_all(stored.rows for stored in answers), **figures)
 
 
 @dataclass(frozen=True)
 class CorpusCounts:
-    """The answers for all blocks. A caller marks keys by making them odd, to learn their number and total count."""
+    """The answers for all blocks, with the number of distinct odd keys that were counted and their total count."""
 
     blocks: DataFrame
     answers: DataFrame
@@ -186,34 +178,14 @@ def _read_block(blocks: pa.RecordBatch | pa.Table, index: int) -> Block:
 
 
 def _ask(keys_of: Keys, shards: range, all_shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One message from each block to each of these shards: its distinct keys there, with their counts."""
-    width = -(-(2**64) // all_shards)
     for batch in batches:
         for index, block in enumerate(batch["block"].to_pylist()):
-            keys, counted = keys_of(_read_block(batch, index))
-            wanted = np.flatnonzero((keys >= shards.start * width) & (keys < shards.stop * width))
-            wanted = wanted[np.argsort(keys[wanted])]
-            runs = equal_runs(keys[wanted])
-            keys, counts = keys[wanted[runs[:-1]]], run_sums(counted[wanted], runs).astype(np.int32)
-            shard = (keys // width).view(np.int64)
-            messages = equal_runs(shard)
-            addresses = {"shard": shard[messages[:-1]], "block": np.full(len(messages) - 1, block)}
-            yield pa.record_batch({**addresses, "keys": as_binaries(keys, messages), "counts": as_binaries(counts, messages)})
-
-
-def _answer(messages: pa.Table) -> pa.Table:
-    keys, offsets = from_binaries(messages["keys"], np.uint64)
-    keys, place = np.unique(keys, return_inverse=True)
-    totals = np.bincount(place, from_binaries(messages["counts"], np.int32)[0]).astype(np.int64)
-    # The shard's own figures ride on its first answer.
-    odd, first = totals[keys % 2 == 1], np.arange(len(messages)) == 0
-    figures = {"odd_keys": first * np.count_nonzero(odd), "odd_total": first * odd.sum()}
-    counts = as_binaries(totals[place], offsets).cast(pa.binary())
-    return pa.table({"shard": messages["shard"], "block": messages["block"], "counts": counts, **figures})
+            yield ask(block, *keys_of(_read_block(batch, index)), shards, all_shards)
 
 
 def _gather(answers: pa.Table) -> pa.Table:
+    """One block's answers as a single compressed row, in the order of its keys."""
     answers = answers.sort_by("shard")
     counts = _compress(from_binaries(answers["counts"], np.int64)[0])
-    figures = {name: [answers[name].to_numpy().sum()] for name in ("odd_keys", "odd_total")}
+    figures = {name: [answers[name].to_numpy().sum()] for name in FIGURES}
     return pa.table({"shard": answers["shard"][:1], "block": answers["block"][:1], "counts": [counts], **figures})

@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import jobs
+from tallyhouse.llm import jobs, word_blocks
 from tallyhouse.llm.language_model import HEAPS_EXPONENT, NOVELTY, score_documents
 from tests.llm.corpus import ODD_ROWS, edited, lower, numbered, prose, words_of
 from tests.support import rows_of
@@ -17,7 +17,8 @@ class InterpolatedModel:
 
     def __init__(self, texts, order: int):
         self.order = order
-        self.grams = Counter(gram[at:] for text in texts for gram in self.longest_grams(text) for at in range(len(gram)))
+        longest = [gram for text in texts for gram in self.longest_grams(text)]
+        self.grams = Counter(gram[at:] for gram in longest for at in range(len(gram)))
         self.contexts = Counter()
         for gram, count in self.grams.items():
             self.contexts[gram[:-1]] += count
@@ -41,7 +42,9 @@ class InterpolatedModel:
 
 
 @pytest.mark.parametrize(("order", "block_tokens"), [(1, 2**20), (2, 2**20), (3, 2**20), (3, 500), (5, 2000)])
-def test_the_automaton_gives_the_interpolated_probabilities(documents, order, block_tokens):
+def test_the_automaton_gives_the_interpolated_probabilities(documents, monkeypatch, order, block_tokens):
+    # The smallest blocks are then many enough to ask through cohorts.
+    monkeypatch.setattr(word_blocks, "COHORT_BLOCKS", 8)
     texts = [*map(prose, range(40)), *(edited(prose(seed % 4), seed, 9) for seed in range(20))]
     rows = numbered(texts) + ODD_ROWS[: None if (order, block_tokens) == (3, 2**20) else -1]
     held_out = [doc_id is None or doc_id % 3 == 0 for doc_id, *_ in rows]

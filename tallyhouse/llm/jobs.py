@@ -18,7 +18,7 @@ from tallyhouse.llm.quality_rules import judge_documents
 from tallyhouse.llm.sharding import plan_shards
 from tallyhouse.llm.stages import in_fold, read_table
 from tallyhouse.llm.token_store import read_token_store, write_token_store
-from tallyhouse.operators.scratch import new_folder
+from tallyhouse.operators.scratch import temporary_folder
 
 SHARDS = 24
 
@@ -30,7 +30,9 @@ def balanced_shards(spark: SparkSession, folder: str, shards: int = SHARDS) -> D
     is no ``grown_shard`` to plan ahead with.
     """
     plan = plan_shards(read_table(spark, folder, "documents"), shards)
-    return plan.selectExpr("doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard")
+    return plan.selectExpr(
+        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    )
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,14 +77,13 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return stages.tokenize(spark, read_table(spark, folder, "documents"), folder).drop("id_bytes")
 
 
-def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's group of near duplicates, and its number of links."""
-    return jaccard_components(read_table(spark, folder, "documents"), stages.SHINGLE_WORDS, stages.SIMILARITY)
+def near_duplicate_groups(spark: SparkSession, folder: str, words: int = 3, similarity: float = 0.9) -> DataFrame:
+    """Each document's group of very close duplicates, and its number of links."""
+    return jaccard_components(read_table(spark, folder, "documents"), words, similarity)
 
 
 def packed_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Write a token store to the shared folder, and report each document's place and checksum from its files."""
-    store = new_folder(spark, "tokens")
+    store = temporary_folder(spark, "tokens")
     write_token_store(read_table(spark, folder, "documents"), store.path, end_id=0)
-    store.file_system.deleteOnExit(store.hadoop_path)
     return read_token_store(spark, store.path).selectExpr("doc_id", "start", "n_tokens", "crc32(id_bytes) AS ids_crc32")

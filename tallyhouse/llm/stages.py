@@ -19,7 +19,6 @@ from tallyhouse.llm.tokenization import ID_TYPE
 
 # Fold 0 of 5 is never learned from, so that it can measure the classifier.
 HELD_OUT_LABELS = (0, 5)
-SHINGLE_WORDS, SIMILARITY = 3, 0.9
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -48,7 +47,7 @@ def drop_outliers(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def drop_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the smallest id of each group of near duplicates, and one of repeated rows. Wordless texts stay."""
-    return drop_near_duplicates(docs, SHINGLE_WORDS, SIMILARITY)
+    return drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -45,7 +45,8 @@ def find_licenses(
     catalog = _with_bigrams(literal_rows(docs.sparkSession, templates, "license string, passage string"))
     known = ", ".join(f"{row[0]}L" for row in catalog.select(F.explode("bigrams")).distinct().collect()) or "NULL"
     size_classes = F.sequence(_size_class(F.col("size") * ratio), _size_class(F.col("size") / ratio))
-    candidates = catalog.select("license", F.col("bigrams").alias("wording"), F.explode(size_classes).alias("size_class"))
+    candidates = catalog.withColumn("size_class", F.explode(size_classes))
+    candidates = candidates.selectExpr("license", "bigrams AS wording", "size_class")
 
     text = F.col("text").cast("string")
     passages = F.array_distinct(F.concat(F.array(text), F.split(text, _BLANK_LINE), F.split(text, "\n")))
@@ -86,7 +87,8 @@ def scan_licenses(
 
 def _with_bigrams(passages: DataFrame) -> DataFrame:
     """Add the hashes of the distinct ``bigrams`` of each normalised ``passage`` that has any, and their ``size``."""
-    cleaned = F.replace(F.regexp_replace(F.lower("passage"), _COPYRIGHT_STATEMENT, ""), F.lit("licenc"), F.lit("licens"))
+    cleaned = F.regexp_replace(F.lower("passage"), _COPYRIGHT_STATEMENT, "")
+    cleaned = F.replace(cleaned, F.lit("licenc"), F.lit("licens"))
     words = F.array_remove(F.split(cleaned, _BETWEEN_WORDS), "")
     bigrams = F.expr("array_distinct(transform(sequence(1, size(words) - 1), i -> xxhash64(words[i - 1], words[i])))")
     # Unlike an alias, a generated column is computed once and not again by each filter that reads it.

@@ -36,7 +36,9 @@ _POWER_ITERATIONS = 4
 def _character_form(byte: int) -> int:
     """Letters and digits stand for their kind, and other ASCII characters for themselves."""
     character = chr(byte) if byte < 128 else "z"
-    return ord("a" if character.islower() else "A" if character.isupper() else "0" if character.isdigit() else character)
+    if character.isalpha():
+        return ord("a" if character.islower() else "A")
+    return ord("0") if character.isdigit() else byte
 
 
 _FORMS = bytes(map(_character_form, range(256)))

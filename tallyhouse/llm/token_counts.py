@@ -74,7 +74,8 @@ class TokenRollup:
         entries = self._entries()
         if not entries:
             return literal_rows(self.spark, [], TOTALS)
-        return self.spark.read.schema(TOTALS).parquet((self._versions / json.loads(entries[-1].read_bytes())["totals"]).path)
+        latest = self._versions / json.loads(entries[-1].read_bytes())["totals"]
+        return self.spark.read.schema(TOTALS).parquet(latest.path)
 
     def batches(self) -> DataFrame:
         """The ``sequence`` number and ``batch_id`` of each commit."""
@@ -87,7 +88,8 @@ class TokenRollup:
         """Add a batch to the totals and return true, or return false if one with this id is in them already.
 
         Every row counts, also one that repeats another, and an empty batch is only logged. A batch that takes
-        more from a group than it holds is refused whole. The arguments are those of a ``foreachBatch`` sink.
+        more from a group than it holds is refused whole. The arguments are those of a ``foreachBatch`` sink;
+        since every checkpoint numbers its batches from 0, a second stream has to put its name before them.
         """
         if not self.batches().where(F.col("batch_id") == str(batch_id)).isEmpty():
             return False

@@ -144,9 +144,8 @@ def _write_file(uri: str, bits: int, id_type: np.dtype, batches: Iterator[pa.Rec
                 writer.append(doc_ids, ids[offsets[first] : offsets[stop]], offsets[first : stop + 1])
         writer.finish()
     last_doc_id = pa.array([max(writer.doc_ids, default=None)], pa.int64())
-    yield pa.record_batch(
-        {"name": [name], "documents": [len(writer.lengths)], "tokens": [sum(writer.lengths)], "last_doc_id": last_doc_id}
-    )
+    sizes = {"documents": [len(writer.lengths)], "tokens": [sum(writer.lengths)]}
+    yield pa.record_batch({"name": [name], **sizes, "last_doc_id": last_doc_id})
 
 
 def _read_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

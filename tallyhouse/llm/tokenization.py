@@ -89,7 +89,8 @@ class FragmentMemory:
         data, offsets = from_binaries(fragments, np.uint8)
         slots = Texts(data.tobytes(), offsets).hash_spans(offsets[:-1], offsets[1:]) % len(self._entry_at)
         entries = self._entry_at[slots]
-        met, known = (as_binaries(self._data[row], self._offsets[row, : self._used + 1]).take(entries) for row in (0, 1))
+        stored = map(as_binaries, self._data, self._offsets[:, : self._used + 1])
+        met, known = (column.take(entries) for column in stored)
         new = pc.indices_nonzero(pc.not_equal(met, fragments)).to_numpy()
 
         lists = pa.array(encode(fragments.take(new).to_pylist()), pa.large_list(pa.uint32()))

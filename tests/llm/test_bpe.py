@@ -79,7 +79,8 @@ def test_odd_rows_make_the_round_trip(documents, library_ids):
 
 def test_any_ids_decode_as_in_the_library(frame, library):
     chance = random.Random(0)
-    lists = [[chance.choice([chance.randrange(256), chance.randrange(50_300), 50_256]) for _ in range(9)] for _ in range(500)]
+    pool = [*range(256), *range(0, 50_000, 200), *range(50_250, 50_265)]
+    lists = [chance.choices(pool, k=9) for _ in range(500)]
     decoded = bpe.decode(frame("ids array<int>", zip(lists))).collect()
     assert len(decoded) == 500 and all(text == library.decode(ids, skip_special_tokens=False) for ids, text in decoded)
     odd = bpe.decode(frame("ids array<int>", [(None,), ([],), ([None, 64, -1, 10**6],)]))

@@ -91,4 +91,5 @@ def test_empty_tables(documents, frame):
 
 def test_the_job_matches_its_sql(spark, data):
     folder = str(data / "sf0.01")
-    assert_matches_sql(jobs.benchmark_contamination(spark, folder), folder, sql_definitions()["benchmark_contamination"])
+    sql = sql_definitions()["benchmark_contamination"]
+    assert_matches_sql(jobs.benchmark_contamination(spark, folder), folder, sql)

@@ -40,10 +40,11 @@ def test_a_run_over_odd_rows_encodes_what_stays(spark, folder_of, library_ids):
     rows = CLEAN + SHOUTING + UNUSUAL + COPIES + LEAKED + ODD_ROWS
     texts = {hashlib.sha256(text.encode()).hexdigest(): text for _, text, *_ in rows if text}
     result = corpus_pipeline.run(spark, folder_of(rows))
-    assert rows_of(result.select("doc_id")) == [(doc_id,) for doc_id in (-(2**63), *range(80), 2000, 2000, 2**63 - 1, None)]
+    assert rows_of(result.select("doc_id")) == list(zip([-(2**63), *range(80), 2000, 2000, 2**63 - 1, None]))
     for row in result.collect():
         ids = np.array(library_ids(texts[row.decoded_sha256]), "<u4")
-        assert (row.n_tokens, row.id_bytes, row.ids_sha256) == (len(ids), ids.tobytes(), hashlib.sha256(ids).hexdigest())
+        assert (row.n_tokens, row.id_bytes) == (len(ids), ids.tobytes())
+        assert row.ids_sha256 == hashlib.sha256(ids).hexdigest()
 
 
 def test_a_run_over_an_empty_table(spark, folder_of):

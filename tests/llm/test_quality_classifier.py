@@ -54,7 +54,8 @@ def test_the_sample_is_bounded_and_does_not_depend_on_the_layout(documents, fram
 
 def test_copies_are_one_example_and_odd_labels_teach_nothing(documents, frame):
     docs = documents([*numbered([prose(0)] * 4 + [None, "", prose(1), prose(2)]), (None, prose(3), "en", "web")])
-    labels = frame(LABELS, [(0, 1), (1, 1), (2, 0), (3, 1), (3, 0), (4, 0), (5, 0), (6, None), (7, 5), (None, 1), (99, 0)])
+    odd_labels = [(4, 0), (5, 0), (6, None), (7, 5), (None, 1), (99, 0)]
+    labels = frame(LABELS, [(0, 1), (1, 1), (2, 0), (3, 1), (3, 0), *odd_labels])
     assert fit_quality_classifier(docs, labels).labels.tolist() == [2.5 / 4]
 
 

@@ -60,7 +60,8 @@ def test_estimates_equal_an_exhaustive_search_and_resist_a_fifth_of_outliers(fra
     chance, true_covariance = np.random.default_rng(1), np.array([[1, 0.9], [0.9, 1]])
 
     def sample(good: int, bad: int) -> np.ndarray:
-        return np.vstack([chance.multivariate_normal([5, 5], true_covariance, good), chance.normal([8, 2], 0.2, (bad, 2))])
+        usual = chance.multivariate_normal([5, 5], true_covariance, good)
+        return np.vstack([usual, chance.normal([8, 2], 0.2, (bad, 2))])
 
     groups = {0: sample(12, 3), 1: sample(11, 2), 2: sample(4000, 1000), 3: np.array([[1.0, 2.0]])}
     points = frame("group int, vector array<double>", [(key, row.tolist()) for key in groups for row in groups[key]])
@@ -108,6 +109,7 @@ def test_tables_without_a_passing_text(documents):
 
 def test_good_documents_stay_and_junk_goes(spark, data):
     folder = str(data / "sf0.1")
-    judged = jobs.quality_outliers(spark, folder).where("NOT base_failed").join(read_table(spark, folder, "labels"), "doc_id")
+    passing = jobs.quality_outliers(spark, folder).where("NOT base_failed")
+    judged = passing.join(read_table(spark, folder, "labels"), "doc_id")
     kept = dict(judged.groupBy("quality").agg(F.expr("avg(int(kept))")).collect())
     assert kept[1] >= 0.995 and kept[0] <= 0.02

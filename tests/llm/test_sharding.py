@@ -11,7 +11,8 @@ VARIED = numbered(prose(seed, 5 + seed * 7 % 90) for seed in range(300))
 
 
 def placed_one_by_one(rows, shards):
-    measured = [(doc_id, len(data) + 8, zlib.crc32(data)) for doc_id, text, *_ in rows for data in [(text or "").encode()]]
+    encoded = [(doc_id, (text or "").encode()) for doc_id, text, *_ in rows]
+    measured = [(doc_id, len(data) + 8, zlib.crc32(data)) for doc_id, data in encoded]
     total, start, slots = sum(size for _, size, _ in measured), 0, Counter()
     for doc_id, size, checksum in sorted(measured, key=lambda row: (row[0] is not None, *row)):
         shard = (2 * start + size) * shards // (2 * total)
@@ -23,7 +24,8 @@ def placed_one_by_one(rows, shards):
 def test_a_document_goes_where_its_middle_lies(documents):
     # Sizes 10, 10, 20, 8 and 12 against targets of 20: the third starts exactly on a cut.
     plan = plan_shards(documents(numbered(["ab", "é", "x" * 12, None, "😀"])), 3)
-    assert rows_of(plan.drop("text_crc32")) == [(0, 10, 0, 0), (1, 10, 0, 1), (2, 20, 1, 0), (3, 8, 2, 0), (4, 12, 2, 1)]
+    expected = [(0, 10, 0, 0), (1, 10, 0, 1), (2, 20, 1, 0), (3, 8, 2, 0), (4, 12, 2, 1)]
+    assert rows_of(plan.drop("text_crc32")) == expected
 
 
 @pytest.mark.parametrize("partitions", [1, 13])

@@ -4,46 +4,35 @@
    itself can link with nothing, which settles most of a corpus.
 2. Documents of one size with the same shared shingles overlap all others alike, and become one node. That
    covers exact copies, and pages from a template that differ only in words of their own.
-3. Linked nodes share one of their rarest few shingles. Each node is searched for in one cell, which also
-   gets all nodes on its short lists. Near copies choose the same cell, so a set travels only a few times.
-4. A large cell is cut into tiles of bounded size. A tile indexes its members, and DivideSkip finds those
-   that reach the required overlap with each query. It returns counts and a spanning forest, never pairs.
-5. Connected components join the forests.
+3. A T-occurrence search over inverted lists finds the nodes that reach the required overlap.
+4. Connected components join what it finds into groups.
 
-Nothing is capped or sampled. Distinct near copies of one text must all be compared to count their links,
-so that work grows with the square of such a group, spread evenly over tiles.
+Nothing is capped or sampled, and no pair is ever a row. A mass of close copies costs linear time. Only
+copies that are too loose to be sure of are compared with their whole group, evenly spread over tasks.
 """
 
 from __future__ import annotations
 
-from fractions import Fraction
-from functools import partial
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import as_lists, distinct, offsets_of, owners, ranges, ranks, run_sums
-from tallyhouse.llm.divide_skip import InvertedLists
-from tallyhouse.llm.texts import chain
-from tallyhouse.llm.word_blocks import BLOCK_TOKENS, Block, WordBlocks
+from tallyhouse.llm.link_search import SLICE_NODES, find_links
+from tallyhouse.llm.shingle_sets import Threshold, content, shared_sets
+from tallyhouse.llm.word_blocks import BLOCK_TOKENS
 from tallyhouse.operators.broadcasts import broadcast_if_small
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.scratch import Draft, materialize
+from tallyhouse.operators.scratch import materialize
 from tallyhouse.operators.skew import lookup
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
-# A tile has about so many queries and so many members, and fewer if they pass so many shingles.
-TILE_NODES, TILE_SHINGLES = 256, 2**20
 
 
 def jaccard_components(
     docs: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
     threshold: float = THRESHOLD,
-    tile_nodes: int = TILE_NODES,
+    slice_nodes: int = SLICE_NODES,
     block_tokens: int = BLOCK_TOKENS,
 ) -> DataFrame:
     """For every row: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
@@ -57,53 +46,41 @@ def jaccard_components(
     repeated rows link with each other, and a row with a null id links like any other but names no component.
     Other columns are ignored, and an empty table gives no rows.
     """
-    grouped = _group(docs, shingle_words, threshold, tile_nodes, block_tokens)
+    grouped = _group(docs, shingle_words, threshold, slice_nodes, block_tokens)
     return grouped.select("doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), "n_links")
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
+) -> DataFrame:
     """One row of each component of ``jaccard_components``, with its own columns unchanged.
 
     The smallest id stays, and a null id only if there is no other. Equal ids are decided by a hash of the
     text, and of rows equal in both an arbitrary one stays. Wordless texts all stay.
     """
-    grouped = _group(docs, shingle_words, threshold, TILE_NODES, BLOCK_TOKENS)
-    stays = F.expr("doc_id <=> first.doc_id AND content = first.content")
+    grouped = _group(docs, shingle_words, threshold, SLICE_NODES, BLOCK_TOKENS)
+    stays = "doc_id <=> first.doc_id AND content = first.content"
     contested = materialize(
         grouped.where("n_links > 0")
-        .groupBy(F.col("doc_id").alias("contested_id"), F.col("content").alias("contested_content"), stays.alias("stays"))
+        .selectExpr("doc_id AS contested_id", "content AS contested_content", f"{stays} AS stays")
+        .groupBy("contested_id", "contested_content", "stays")
         .count()
         .where("NOT stays OR count > 1"),
         "duplicates",
     )
-    rows = docs.select("doc_id", _content(), F.struct("*").alias("row"))
+    rows = docs.select("doc_id", content(), F.struct("*").alias("row"))
     same = F.expr("doc_id <=> contested_id AND content = contested_content")
     kept = rows.join(broadcast_if_small(contested), same, "left_anti")
     if not (repeated := contested.where("stays")).isEmpty():
-        kept = kept.union(rows.join(broadcast_if_small(repeated), same, "left_semi").dropDuplicates(["doc_id", "content"]))
+        copies = rows.join(broadcast_if_small(repeated), same, "left_semi")
+        kept = kept.union(copies.dropDuplicates(["doc_id", "content"]))
     return kept.select("row.*")
 
 
-def _content() -> Column:
-    return F.xxhash64(F.col("text").cast("string")).alias("content")
-
-
-def _required_overlap(threshold: Fraction, size, other_size):
-    """The fewest shared shingles with which sets of these sizes link."""
-    return -(-threshold.numerator * (size + other_size) // (threshold.numerator + threshold.denominator))
-
-
-def _least_partner(threshold: Fraction, size):
-    """The size of the smallest set that can link with one of this size, which is also their overlap."""
-    return -(-threshold.numerator * size // threshold.denominator)
-
-
-def _group(docs: DataFrame, shingle_words: int, similarity: float, tile_nodes: int, block_tokens: int) -> DataFrame:
+def _group(docs: DataFrame, shingle_words: int, similarity: float, slice_nodes: int, block_tokens: int) -> DataFrame:
     """Each row's ``doc_id``, ``content``, ``n_shingles`` and ``n_links``, and the ``first`` row of its component."""
-    threshold = Fraction(similarity).limit_denominator(10**6)
-    if shingle_words < 1 or not 0 < threshold <= 1:
-        raise ValueError("a shingle needs a word, and the threshold must be above 0 and at most 1")
-    sets = _shared_sets(docs, shingle_words, threshold, block_tokens)
+    threshold = Threshold(similarity)
+    sets = shared_sets(docs, shingle_words, threshold, block_tokens)
     own = F.struct(F.isnull("doc_id").alias("unidentified"), "doc_id", "content")
     nodes = materialize(
         sets.where("n_shared > 0")
@@ -113,11 +90,11 @@ def _group(docs: DataFrame, shingle_words: int, similarity: float, tile_nodes: i
     )
     node_sets = sets.where("n_shared > 0").selectExpr("place AS node", "n_shingles", "n_shared", "shared")
     node_sets = node_sets.join(broadcast_if_small(nodes.select("node", "copies")), "node")
-    found = materialize(_search(node_sets, _tiles(node_sets, threshold, tile_nodes), threshold), "links")
+    found = materialize(find_links(node_sets, threshold, slice_nodes), "links")
 
     components = connected_components(found.selectExpr("node AS src", "root AS dst"))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
-    twins = F.when(_links_with_equal_size(threshold, F.col("n_shared")), F.col("copies") - 1).otherwise(0)
+    twins = F.when(threshold.links_equals(F.col("n_shared"), F.col("n_shingles")), F.col("copies") - 1).otherwise(0)
     linked = materialize(
         nodes.join(links.join(components, "node"), "node", "left")
         .select("digest", "first", "component", (F.zeroifnull("links") + twins).alias("n_links"))
@@ -134,129 +111,3 @@ def _group(docs: DataFrame, shingle_words: int, similarity: float, tile_nodes: i
         F.zeroifnull("n_links").alias("n_links"),
         F.coalesce("first", own).alias("first"),
     )
-
-
-def _links_with_equal_size(threshold: Fraction, overlap: Column) -> Column:
-    return overlap * threshold.denominator >= (2 * F.col("n_shingles") - overlap) * threshold.numerator
-
-
-def _shared_sets(docs: DataFrame, shingle_words: int, threshold: Fraction, block_tokens: int) -> DataFrame:
-    """Each row with a unique ``place``, and if it may link, its ``shared`` shingles from the rarest on.
-
-    Rows of one node have the same ``digest``. A row that cannot link has one of its own.
-    """
-    rows = docs.select(F.col("doc_id").cast("bigint"), _content(), "text")
-    with WordBlocks(rows, block_tokens) as blocks:
-        sets = blocks.count(partial(_shingle_keys, shingle_words)).apply(
-            partial(_keep_shared, shingle_words, threshold),
-            "doc_id bigint, content bigint, n_shingles bigint, shared array<bigint>",
-        )
-        sets = sets.withColumns({"place": F.monotonically_increasing_id(), "n_shared": F.size("shared").cast("bigint")})
-        halves = F.xxhash64("n_shingles", "shared"), F.expr("IF(n_shared > 0, xxhash64(shared, n_shingles), place)")
-        return Draft(sets.withColumn("digest", F.struct(*halves)), "sets").rows
-
-
-def _shingles(block: Block, shingle_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The block's distinct shingles in order, and each text's set as pairs of its number and a place among them."""
-    offsets, words = block.offsets, block.hashes[block.tokens]
-    word_counts = np.diff(offsets) - 1
-    counts = np.maximum(word_counts - shingle_words + 1, word_counts > 0)
-    starts, text = ranges(offsets[:-1], counts), owners(offsets_of(counts))
-    # A short text is filled up with its end mark.
-    ends = offsets[1:][text] - 1
-    hashes = chain(*(words[np.minimum(starts + step, ends)] for step in range(shingle_words)))
-    pairs = distinct(text << 32 | ranks(hashes))
-    return distinct(hashes), pairs >> 32, pairs & 0xFFFFFFFF
-
-
-def _shingle_keys(shingle_words: int, block: Block) -> tuple[np.ndarray, np.ndarray]:
-    shingles, _, places = _shingles(block, shingle_words)
-    return shingles[places], np.ones(len(places), bool)
-
-
-def _keep_shared(shingle_words: int, threshold: Fraction, block: Block, holders: np.ndarray) -> dict:
-    shingles, text, places = _shingles(block, shingle_words)
-    sizes = np.bincount(text, minlength=len(block.rows))
-    is_shared = holders[places] > 1
-    shared_counts = run_sums(is_shared, offsets_of(sizes))
-    may_link = shared_counts >= _least_partner(threshold, sizes)
-    kept = np.flatnonzero(is_shared & may_link[text])
-    # A stable sort leaves equally rare shingles in order of hash, so all blocks follow one order.
-    rarest_first = kept[np.lexsort([holders[places[kept]], text[kept]])]
-    shared = as_lists(shingles[places[rarest_first]].view(np.int64), offsets_of(shared_counts * may_link))
-    return {name: block.rows.field(name) for name in ("doc_id", "content")} | {"n_shingles": sizes, "shared": shared}
-
-
-def _tiles(node_sets: DataFrame, threshold: Fraction, tile_nodes: int) -> DataFrame:
-    """Where each ``node`` is needed: its ``cell``, its ``slice`` of the cell's ``slices``, and in which roles.
-
-    A query searches among members that are no larger. The rarest shingle that such a pair shares is followed,
-    in both sets, by the rest of their overlap. So a query needs only the lists of shingles with the least
-    possible overlap still to come, and a member is listed only under those with enough for an equal size.
-    """
-    overlap = F.expr(f"({threshold.numerator} * n_shingles + {threshold.denominator - 1}) DIV {threshold.denominator}")
-    rarest = F.posexplode(F.slice("shared", 1, (F.col("n_shared") - overlap + 1).cast("int"))).alias("rank", "shingle")
-    is_listed = _links_with_equal_size(threshold, F.col("n_shared") - F.col("rank")).alias("is_listed")
-    postings = node_sets.select("node", "n_shingles", "n_shared", rarest).select("node", "n_shared", "shingle", is_listed)
-    postings = materialize(postings, "postings")
-    heads = (
-        postings.groupBy("shingle")
-        .agg(F.min(F.when(F.col("is_listed"), F.col("node"))).alias("head"), F.count("*").alias("holders"))
-        .where("holders > 1 AND head IS NOT NULL")
-    )
-    met = materialize(lookup(postings, heads.drop("holders"), ["shingle"]), "postings")
-    queries = met.groupBy("node", "n_shared").agg(F.min("head").alias("cell"))
-    wanted = met.join(queries, ["node", "n_shared"]).select("cell", "shingle").distinct()
-    members = wanted.join(met.where("is_listed"), "shingle").select(*queries.columns)
-    roles = materialize(
-        queries.withColumn("asks", F.lit(True))
-        .unionByName(members.withColumn("asks", F.lit(False)))
-        .groupBy("cell", "node", "n_shared")
-        .agg(F.expr("bool_or(asks) AS is_query"), F.expr("bool_or(NOT asks) AS is_member")),
-        "cells",
-    )
-    slices = F.ceil(F.greatest(F.count("*") / tile_nodes, F.sum("n_shared") / TILE_SHINGLES)).alias("slices")
-    sliced = lookup(roles.drop("n_shared"), roles.groupBy("cell").agg(slices), ["cell"])
-    return sliced.withColumn("slice", F.pmod(F.xxhash64("node"), "slices"))
-
-
-def _search(node_sets: DataFrame, tiles: DataFrame, threshold: Fraction) -> DataFrame:
-    """For each tile, its linked nodes with the ``root`` of their tree and their ``links`` to rows."""
-    # A query meets every slice of members, and a member every slice of queries.
-    meetings = """inline(array_union(
-        transform(IF(is_query, sequence(0, slices - 1), array()), other -> (slice AS queries, other AS members)),
-        transform(IF(is_member, sequence(0, slices - 1), array()), other -> (other AS queries, slice AS members))))"""
-    tile = ["cell", "queries", "members"]
-    # Tiles are small in bytes and large in work, so they must not be packed into tasks by size.
-    tasks = int(node_sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        node_sets.join(broadcast_if_small(tiles), "node")
-        .selectExpr("*", meetings)
-        .withColumn("is_query", F.expr("is_query AND slice = queries"))
-        .withColumn("is_member", F.expr("is_member AND slice = members"))
-        .repartition(tasks, *tile)
-        .groupBy(*tile)
-        .applyInArrow(lambda rows: _search_tile(rows, threshold), "node bigint, root bigint, links bigint")
-    )
-
-
-def _search_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
-    """Search each query among the members before it in order of size, so that a pair is found once."""
-    tile = tile.sort_by([("n_shingles", "ascending"), ("node", "ascending")])
-    node, size, copies, is_query, is_member = (
-        tile[name].to_numpy() for name in ("node", "n_shingles", "copies", "is_query", "is_member")
-    )
-    offsets = offsets_of(tile["n_shared"].to_numpy())
-    terms, holder = ranks(tile["shared"].combine_chunks().flatten().to_numpy()), owners(offsets)
-    index = InvertedLists(terms[is_member[holder]], holder[is_member[holder]])
-    smallest = np.searchsorted(size, _least_partner(threshold, size))
-
-    links, root = np.zeros(len(tile), np.int64), np.arange(len(tile))
-    for query in np.flatnonzero(is_query & (smallest < root)):
-        required = _required_overlap(threshold, size[query], size[smallest[query] : query])
-        partners = index.search(terms[offsets[query] : offsets[query + 1]], smallest[query], required)
-        if len(partners):
-            links[partners] += copies[query]
-            links[query] += copies[partners].sum()
-            root[np.bincount(root[partners], minlength=len(tile))[root] > 0] = query
-    return pa.table({"node": node, "root": node[root], "links": links}).filter(links > 0)

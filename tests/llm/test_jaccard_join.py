@@ -10,7 +10,7 @@ from hypothesis import settings as examples
 from hypothesis import strategies as st
 
 from tallyhouse.definitions import sql_definitions
-from tallyhouse.llm import jobs
+from tallyhouse.llm import jobs, link_search
 from tallyhouse.llm.divide_skip import InvertedLists, merge_skip
 from tallyhouse.llm.jaccard_join import drop_near_duplicates, jaccard_components
 from tests.llm.corpus import ODD_ROWS, edited, lower, numbered, prose, words_of
@@ -56,18 +56,18 @@ def test_the_search_equals_counting_all_lists(least):
 
 
 @pytest.mark.parametrize(
-    ("width", "threshold", "tile_nodes", "broadcasts"),
+    ("width", "threshold", "slice_nodes", "broadcasts"),
     [(3, "0.9", 256, "10m"), (5, "0.8", 8, "-1"), (1, "0.5", 16, "10m"), (2, "1", 256, "10m")],
 )
-def test_links_and_components_equal_all_pairs(documents, settings, width, threshold, tile_nodes, broadcasts):
+def test_links_and_components_equal_all_pairs(documents, settings, width, threshold, slice_nodes, broadcasts):
     chance = random.Random(width)
     texts = [edited(prose(seed % 3, 100), seed, seed % 4) for seed in range(120)]
     texts += [f"{prose(7, 80)} {prose(seed, seed % 12)}" for seed in range(40)]
     texts += [" ".join(chance.choices("abc", k=chance.randrange(1, 9))) for _ in range(60)]
     chance.shuffle(texts)
     rows = numbered(texts) + ODD_ROWS
-    with settings({"spark.sql.autoBroadcastJoinThreshold": broadcasts}):
-        found = rows_of(jaccard_components(documents(rows), width, float(threshold), tile_nodes, block_tokens=5000))
+    with settings({"spark.sql.autoBroadcastJoinThreshold": broadcasts, "spark.sql.shuffle.partitions": "12"}):
+        found = rows_of(jaccard_components(documents(rows), width, float(threshold), slice_nodes, block_tokens=5000))
     assert Counter(found) == from_all_pairs(rows, width, threshold)
 
 
@@ -93,6 +93,16 @@ def test_pages_of_one_template_link_only_as_far_as_they_are_similar(documents):
     ]
 
 
+@pytest.mark.parametrize("loose", [0, 12])
+def test_a_crowd_of_close_copies_is_compared_only_with_the_loose_ones(documents, monkeypatch, loose):
+    tiled, tile_rows = link_search._tiled, []
+    monkeypatch.setattr(link_search, "_tiled", lambda *tables: tile_rows.append(tiled(*tables)) or tile_rows[-1])
+    rows = numbered(edited(prose(0, 300), seed, 5 if seed < loose else 2) for seed in range(300))
+    found = jaccard_components(documents(rows + rows[-5:]), 3, 0.9, slice_nodes=20)
+    assert Counter(rows_of(found)) == from_all_pairs(rows + rows[-5:], 3, "0.9")
+    assert tile_rows[0].select("tile").distinct().count() == (5 if loose else 0)
+
+
 def test_one_row_of_each_group_stays(documents):
     long = prose(5, 180_000)
     staying = [(1, prose(1)), (3, prose(2)), (3, prose(3)), (4, None), (4, None), (5, ""), (6, long), (None, prose(4))]

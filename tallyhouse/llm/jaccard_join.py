@@ -7,7 +7,7 @@
 3. A T-occurrence search over inverted lists finds the nodes that reach the required overlap.
 4. Connected components join what it finds into groups.
 
-Nothing is capped or sampled, and no pair is ever a row. A mass of close copies costs linear time. Only
+Every link is found, and no pair is ever a row. A mass of close copies costs linear time. Only
 copies that are too loose to be sure of are compared with their whole group, evenly spread over tasks.
 """
 

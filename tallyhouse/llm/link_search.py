@@ -18,11 +18,13 @@ from tallyhouse.llm.divide_skip import InvertedLists
 from tallyhouse.llm.shingle_sets import Threshold
 from tallyhouse.operators.broadcasts import broadcast_if_small
 from tallyhouse.operators.scratch import materialize
-from tallyhouse.operators.skew import lookup
+from tallyhouse.operators.skew import lookup, top_per_group
 
 # A cell is cut into slices of so many nodes until its tiles fill all tasks. No slice passes about so many shingles.
 SLICE_NODES, SLICE_SHINGLES = 128, 2**20
 
+_CENTRE_VOTERS = 31
+
 
 def find_links(nodes: DataFrame, threshold: Threshold, slice_nodes: int = SLICE_NODES) -> DataFrame:
     """Rows that tie a linked ``node`` to a ``root`` in its component. Its ``links`` add up to its partners' copies.
@@ -80,21 +82,24 @@ def _cells(nodes: DataFrame, threshold: Threshold) -> DataFrame:
 def _cliques(nodes: DataFrame, cells: DataFrame, threshold: Threshold, slice_nodes: int) -> DataFrame:
     """The queries of each crowded cell that are certain to link with one another, and need not be compared.
 
-    The cell's centre is the shingles that most of its queries hold. Two sets overlap in at least the centre
-    without what either lacks of it. If that is enough for each of them and its like, it is enough for the two.
+    Two sets overlap in at least any third set, the centre, without what either lacks of it. If that is enough
+    for each of them and its like, it is enough for the two. The centre is what most of a few queries hold; a
+    poor one costs time and never a link.
     """
+    voters = min(slice_nodes, _CENTRE_VOTERS)
     queries = cells.where("is_query").select("cell", "node")
-    crowds = queries.groupBy("cell").agg(F.count("*").alias("crowd")).where(F.col("crowd") > slice_nodes)
-    crowded = nodes.join(broadcast_if_small(lookup(queries, crowds, ["cell"])), "node")
+    crowds = lookup(queries, queries.groupBy("cell").count().where(F.col("count") > slice_nodes), ["cell"], "left_semi")
+    size = crowds.count()
     centres = (
-        crowded.select("cell", "crowd", F.explode("shared").alias("shingle"))
-        .groupBy("cell", "crowd", "shingle")
+        nodes.join(broadcast_if_small(top_per_group(crowds, ["cell"], [F.xxhash64("node")], voters), size), "node")
+        .select("cell", F.explode("shared").alias("shingle"))
+        .groupBy("cell", "shingle")
         .count()
-        .where("2 * count > crowd")
+        .where(2 * F.col("count") > voters)
         .groupBy("cell")
-        # A majority can share at most twice the shingles of an average set.
         .agg(F.collect_list("shingle").alias("centre"))
     )
+    crowded = nodes.join(broadcast_if_small(crowds, size), "node")
     overlap = F.expr("2L * size(array_intersect(shared, centre)) - size(centre)")
     central = lookup(crowded, centres, ["cell"]).where(threshold.links_equals(overlap, F.col("n_shingles")))
     return central.select("cell", "node", "copies")

@@ -54,17 +54,17 @@ class Location:
     def is_folder(self) -> bool:
         return self.file_system.isDirectory(self.hadoop_path)
 
-    def children(self, hidden: str | None = None) -> list[Location]:
-        """The entries in name order, without those that Spark hides (``_name`` and ``.name``).
-
-        With a ``hidden`` prefix, only the entries that start with it.
-        """
-        if not self.is_folder():
-            return []
-        names = sorted(entry.getPath().getName() for entry in self.file_system.listStatus(self.hadoop_path))
-        if hidden:
-            return [self / name for name in names if name.startswith(hidden)]
-        return [self / name for name in names if not name.startswith(("_", "."))]
+    def children(self) -> list[Location]:
+        """The entries in name order, without those that Spark hides (``_name`` and ``.name``)."""
+        return [entry for entry in self._entries() if not entry.name.startswith(("_", "."))]
+
+    def matching(self, pattern: str) -> list[Location]:
+        """The entries whose names match a glob pattern, hidden or not."""
+        return self._entries(getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern))
+
+    def _entries(self, *filters) -> list[Location]:
+        listed = self.file_system.listStatus(self.hadoop_path, *filters) if self.is_folder() else []
+        return [self / name for name in sorted(entry.getPath().getName() for entry in listed)]
 
     def parts(self) -> list[Location]:
         """This file, or the files of this folder."""

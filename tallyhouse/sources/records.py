@@ -38,7 +38,7 @@ def read_records(source: Location, header: str) -> DataFrame:
         "value AS text",
         """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1 AS is_odd""",
     )
-    splits = _survey(lines, header)
+    splits = _count_by_split(lines, header)
     if all(split.odd_lines == 0 and split.headers == (split.start == 0) for split in splits):
         return lines.selectExpr(f"{_WITHOUT_RETURN} AS text").where(F.col("text") != header)
 
@@ -54,7 +54,7 @@ def read_records(source: Location, header: str) -> DataFrame:
     return records.selectExpr(f"{_WITHOUT_RETURN} AS text")
 
 
-def _survey(lines: DataFrame, header: str) -> list[Row]:
+def _count_by_split(lines: DataFrame, header: str) -> list[Row]:
     """Each split in order, with how many of its lines have an odd number of quotes, and how many equal the header."""
     splits = sorted(
         lines.withColumns({"line": F.monotonically_increasing_id(), "is_header": F.expr(_WITHOUT_RETURN) == header})

@@ -43,7 +43,7 @@ class Swap:
 
     @classmethod
     def unfinished(cls, table: Location) -> list[Swap]:
-        drafts = (draft for draft in table.children(hidden=cls.DRAFTS) if (draft / _JOURNAL).exists())
+        drafts = (draft for draft in table.matching(f"{cls.DRAFTS}-*") if (draft / _JOURNAL).exists())
         return [cls(table, draft, **json.loads((draft / _JOURNAL).read_bytes())) for draft in drafts]
 
     def half_added(self) -> list[str]:
@@ -79,5 +79,5 @@ class Swap:
 
 def retired_folders(table: Location) -> list[Location]:
     """The partitions that were set aside, and the drafts of swaps that a later run finished."""
-    drafts = table.children(hidden=Swap.DRAFTS)
+    drafts = table.matching(f"{Swap.DRAFTS}-*")
     return (table / _RETIRED).children() + [draft for draft in drafts if (draft / _CLOSED_JOURNAL).exists()]

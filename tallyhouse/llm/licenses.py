@@ -8,13 +8,13 @@ the few templates worth comparing. The templates are broadcast, and only matches
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.license_templates import TEMPLATES
-from tallyhouse.operators.frames import literal_rows
 
 THRESHOLD = 0.8
 # The bound on the broadcast: a template's bigrams take at most four times the bytes of its text.
@@ -42,7 +42,9 @@ def find_licenses(
         raise ValueError(f"the templates exceed {MAX_TEMPLATE_BYTES} bytes")
     # The margin keeps rounding from pruning a pair that is exactly at the threshold.
     ratio = threshold / (2 - threshold) * (1 - 1e-9)
-    catalog = _with_bigrams(literal_rows(docs.sparkSession, templates, "license string, passage string"))
+    pairs = F.explode(F.from_json(F.lit(json.dumps(list(templates))), "array<array<string>>")).alias("pair")
+    listed = docs.sparkSession.range(1, numPartitions=1).select(pairs)
+    catalog = _with_bigrams(listed.selectExpr("pair[0] AS license", "pair[1] AS passage"))
     known = ", ".join(f"{row[0]}L" for row in catalog.select(F.explode("bigrams")).distinct().collect()) or "NULL"
     size_classes = F.sequence(_size_class(F.col("size") * ratio), _size_class(F.col("size") / ratio))
     candidates = catalog.withColumn("size_class", F.explode(size_classes))

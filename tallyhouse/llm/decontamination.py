@@ -42,7 +42,8 @@ PART_BYTES = 16 * 2**20
 
 _WORD_BYTES = byte_class(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]")
 _HITS_AT_ONCE = 2**18
-_MATCHES = "n_words bigint, spans array<struct<start: bigint, stop: bigint>>, item_ids array<string>"
+_SPAN = ("start", "stop", "start_byte", "stop_byte")
+_MATCHES = f"n_words bigint, spans array<struct<{' bigint, '.join(_SPAN)} bigint>>, item_ids array<string>"
 
 
 def gram_width(window: int) -> int:
@@ -102,8 +103,9 @@ class BenchmarkIndex:
             pairs = distinct(np.concatenate([pairs, text << 32 | items]))
         starts, stops = true_runs(hit, words.offsets)
         offsets = np.searchsorted(starts, words.offsets)
-        first_word = words.offsets[owners(offsets)]
-        spans = pa.StructArray.from_arrays([starts - first_word, stops - first_word], ["start", "stop"])
+        first_word, first_byte = words.offsets[owners(offsets)], texts.offsets[owners(offsets)]
+        in_bytes = words.starts[starts] - first_byte, words.ends[stops - 1] - first_byte
+        spans = pa.StructArray.from_arrays([starts - first_word, stops - first_word, *in_bytes], _SPAN)
         item_offsets = np.searchsorted(pairs >> 32, np.arange(len(texts) + 1))
         item_ids = as_lists(self.item_ids.take(pairs & 0xFFFFFFFF), item_offsets)
         return {"n_words": words.counts, "spans": as_lists(spans, offsets), "item_ids": item_ids}
@@ -142,7 +144,8 @@ def find_contamination(
     inside an occurrence of a window is hit. These columns are added, replacing any of the same names:
 
     - ``n_words`` and ``n_hit``.
-    - ``spans``: the runs of hit words, from ``start`` to before ``stop``, counted from 0.
+    - ``spans``: the runs of hit words, from word ``start`` to before word ``stop`` and from ``start_byte`` to
+      before ``stop_byte`` of the text in UTF-8, all counted from 0.
     - ``item_ids``: the distinct ids of the items met, as sorted strings.
     - ``contaminated``: whether there are hits, and on at least ``min_hit_percent`` of the words.
 
@@ -204,12 +207,16 @@ def _parts(benchmark: DataFrame, part_bytes: int) -> Iterator[pa.Table]:
 
 def _united(spans: Column) -> Column:
     """The spans in order, with those that touch or overlap made one."""
-    starts, stops = F.sort_array(spans["start"]), F.sort_array(spans["stop"])
 
     def unite(ends: Column) -> Column:
-        opens = F.filter(ends["starts"], lambda start, i: F.coalesce(start > F.get(ends["stops"], i - 1), F.lit(True)))
-        closes = F.filter(ends["stops"], lambda stop, i: F.coalesce(stop < F.get(ends["starts"], i + 1), F.lit(True)))
-        return F.zip_with(opens, closes, lambda start, stop: F.struct(start.alias("start"), stop.alias("stop")))
+        places = F.transform(ends["start"], lambda _, place: place)
+        opens = F.filter(places, lambda at: ends["start"][at] > F.coalesce(F.get(ends["stop"], at - 1), F.lit(-1)))
+        closes = F.filter(places, lambda at: F.coalesce(ends["stop"][at] < F.get(ends["start"], at + 1), F.lit(True)))
+
+        def span(first: Column, last: Column) -> Column:
+            return F.struct(*(ends[name][first if "start" in name else last].alias(name) for name in _SPAN))
+
+        return F.zip_with(opens, closes, span)
 
     # As the argument of a function, the sorted ends are computed once and not for each element.
-    return F.transform(F.array(F.struct(starts.alias("starts"), stops.alias("stops"))), unite)[0]
+    return F.transform(F.array(F.struct(*(F.sort_array(spans[name]).alias(name) for name in _SPAN))), unite)[0]

@@ -36,8 +36,9 @@ def assert_equals_a_scan_of_all_windows(result, count: int, items, window: int):
                     hit.update(range(start, start + length))
                     met |= holders[words[start : start + length]]
         assert (row.n_words, row.n_hit, row.item_ids) == (len(words), len(hit), sorted(map(str, met - {None})))
-        assert [at for start, stop in row.spans for at in range(start, stop)] == sorted(hit)
-        assert not any(stop in hit for _, stop in row.spans)
+        assert [at for span in row.spans for at in range(span.start, span.stop)] == sorted(hit)
+        for start, stop, start_byte, stop_byte in row.spans:
+            assert stop not in hit and split(row.text.encode()[start_byte:stop_byte].decode()) == words[start:stop]
         assert row.contaminated == (0 < len(hit) and 20 * len(hit) >= len(words))
         assert row.found == row.key == row.earlier == "extra"
 
@@ -81,7 +82,7 @@ def test_the_window_and_the_share_at_their_boundaries(documents, frame):
 def test_a_passage_at_the_end_of_a_very_long_text_is_found(documents, frame):
     docs = documents(numbered([f"{prose(1, 200_000)} {' '.join(ITEM)}"]))
     found = find_contamination(docs, frame(BENCHMARK, [(1, " ".join(ITEM))])).first()
-    assert [tuple(span) for span in found.spans] == [(200_000, 200_030)]
+    assert [span[:2] for span in found.spans] == [(200_000, 200_030)]
 
 
 def test_empty_tables(documents, frame):

@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Splitting a hot join key is worth an extra shuffle after the join.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The equal stages of an iteration then share their compiled code.
+    "spark.sql.codegen.useIdInClassName": "false",
     # Recording a call site for every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -23,6 +25,8 @@ LOCAL_SETTINGS = {
     "spark.sql.ui.explainMode": "simple",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=256m",
+    # Every aggregate and sort of every task starts by clearing a page of this size.
+    "spark.buffer.pageSize": "2m",
     # Compile each plan once for the whole process.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import as_binaries, distinct, equal_runs, from_binaries, ranks, run_sums
+from tallyhouse.llm.arrays import as_binaries, distinct, equal_runs, from_binaries, offsets_of, ranks
 
 MESSAGES = "shard bigint, block bigint, keys binary, counts binary"
 # A sender marks keys by making them odd. Their number and their total count ride along with the answers.
@@ -24,9 +24,11 @@ def ask(block: int, keys: np.ndarray, counted: np.ndarray, shards: range, all_sh
     """The block's messages to some of the shards. A key that is not ``counted`` is only looked up."""
     width = -(-(2**64) // all_shards)
     wanted = np.flatnonzero((keys >= shards.start * width) & (keys < shards.stop * width))
-    wanted = wanted[np.argsort(keys[wanted])]
-    runs = equal_runs(keys[wanted])
-    keys, counts = keys[wanted[runs[:-1]]], run_sums(counted[wanted], runs)
+    keys, counted = keys[wanted], counted[wanted]
+    order = np.argsort(keys)
+    keys, counted = keys[order], counted[order]
+    runs = equal_runs(keys)
+    keys, counts = keys[runs[:-1]], np.diff(offsets_of(counted)[runs])
     shard = (keys // width).view(np.int64)
     offsets = equal_runs(shard)
     addresses = {"shard": shard[offsets[:-1]], "block": np.full(len(offsets) - 1, block)}

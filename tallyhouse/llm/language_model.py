@@ -21,12 +21,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import ranges, ranks, run_sums
+from tallyhouse.llm.arrays import equal_runs, ranges, ranks, run_sums
 from tallyhouse.llm.texts import chain
 from tallyhouse.llm.word_blocks import BLOCK_TOKENS, END, Block, WordBlocks
 
@@ -144,28 +145,35 @@ def _number_grams(block: Block, order: int) -> np.ndarray:
 
 
 def _build(block: Block, numbers: np.ndarray, counts: np.ndarray, novelty: float, mass: int) -> BackoffAutomaton:
-    """The part of the automaton that a block can reach. A state has the number of its n-gram."""
+    """The part of the automaton that a block can reach. A state has the number of its n-gram.
+
+    An n-gram's context ends one position before it and its suffix at the same one, so each length of arcs
+    follows from the length before by reading arrays in order.
+    """
     order, root, words = len(numbers), len(counts), len(block.hashes)
-    prior = novelty * np.maximum(counts, 1) ** HEAPS_EXPONENT
-    probability, arcs = np.ones(root), np.full(root, -1)
-    target, failure_target = np.full(root, root, np.int32), np.full(root + 1, root, np.int32)
-
-    gram = numbers[0]
-    probability[gram] = (counts[gram] + 1) / mass
-    arcs[gram] = root * words + block.tokens
-    target[gram] = np.where((counts[gram] > 0) & (order > 1), gram, root)
-    for length, (shorter, current) in enumerate(zip(numbers, numbers[1:], strict=False), 2):
-        ends = np.flatnonzero((current >= 0) & (counts[current] > 0))
-        gram, context, suffix, word = current[ends], shorter[ends - 1], shorter[ends], block.tokens[ends]
-        probability[gram] = (counts[gram] + prior[context] * probability[suffix]) / (counts[context] + prior[context])
-        arcs[gram] = context.astype(np.int64) * words + word
-        target[gram] = np.where((word != END) & (length < order), gram, target[suffix])
-        failure_target[gram] = suffix
-
-    failure_weight = np.append(np.log10(prior / (counts + prior)), 0)
-    seen = np.argsort(arcs)[np.count_nonzero(arcs < 0) :]
-    weight = np.log10(probability[seen])
-    return BackoffAutomaton(order, words, arcs[seen], weight, target[seen], failure_weight, failure_target)
+    failure_weight, failure_target = np.zeros(root + 1), np.full(root + 1, root, np.int32)
+
+    count = counts[numbers[0]]
+    probability = (count + 1) / mass
+    target = np.where((count > 0) & (order > 1), numbers[0], root)
+    levels = [(root * words + block.tokens, probability, target)]
+    for length, (suffix, gram) in enumerate(pairwise(numbers), 2):
+        prior = novelty * np.maximum(count, 1) ** HEAPS_EXPONENT
+        failure_weight[suffix] = np.log10(prior / (count + prior))
+        context, context_total = np.roll(suffix, 1).astype(np.int64), np.roll(count + prior, 1)
+        count = counts[gram] * (gram >= 0)
+        probability = (count + np.roll(prior, 1) * probability) / context_total
+        is_state = (count > 0) & (block.tokens != END) & (length < order)
+        target = np.where(is_state, gram, target)
+        failure_target[gram[is_state]] = suffix[is_state]
+        levels.append([column[count > 0] for column in (context * words + block.tokens, probability, target)])
+
+    arcs, probability, target = map(np.concatenate, zip(*levels, strict=True))
+    in_order = np.argsort(arcs)
+    arcs = arcs[in_order]
+    once = equal_runs(arcs)[:-1]
+    weight, target = np.log10(probability[in_order[once]]), target[in_order[once]]
+    return BackoffAutomaton(order, words, arcs[once], weight, target, failure_weight, failure_target)
 
 
 def _score_block(order: int, novelty: float, mass: int, block: Block, counts: np.ndarray) -> dict:

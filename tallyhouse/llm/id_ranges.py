@@ -1,4 +1,4 @@
-"""Cut the document ids into consecutive ranges that hold similar numbers of rows."""
+"""Cut documents in order of their ids into consecutive ranges that hold similar numbers of rows."""
 
 from __future__ import annotations
 
@@ -8,34 +8,43 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def _integers(values: Iterable[int | None]) -> str:
+    return ", ".join("bigint(NULL)" if value is None else f"{value}L" for value in values)
+
+
 def integer_array(values: Iterable[int]) -> Column:
     """A constant array, built in one call however long it is."""
-    return F.expr(f"array({', '.join(f'{value}L' for value in values)})").cast("array<bigint>")
+    return F.expr(f"array({_integers(values)})").cast("array<bigint>")
 
 
 class IdRanges:
-    """At most ``count`` ranges of ``doc_id``, by default one for each shuffle partition.
+    """At most ``count`` ranges of the sort ``keys``, by default one for each shuffle partition.
+
+    The keys are integers: ``doc_id``, and then whatever orders the rows of one id. A cut may fall among
+    those rows, so an id that a large part of the table shares, null included, is spread like any other part.
 
     Spark's range partitioner draws new bounds each time it runs, and computes its whole input to do so.
-    Here it sees only the ids, and its bounds are kept. A row's range is then a function of its id, so
-    every pass over the table and every retried task agrees on it. Null ids are in the first range.
+    Here it sees only the keys, and its bounds are kept. A row's range is then a function of its columns of
+    the same names, so every pass over the table and every retried task agrees on it. Nulls come first.
     """
 
-    def __init__(self, docs: DataFrame, count: int | None = None):
-        count = count or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        ids = docs.select("doc_id").dropna().repartitionByRange(count, "doc_id")
-        lowest = ids.groupBy(F.spark_partition_id()).agg(F.min("doc_id").alias("doc_id"))
-        self._cuts = sorted(row.doc_id for row in lowest.collect())[1:]
-        self.count = len(self._cuts) + 1
+    def __init__(self, keys: DataFrame, count: int | None = None):
+        count = count or int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        key_type = f"struct<{', '.join(f'{name} bigint' for name in keys.columns)}>"
+        self._key = F.struct(*keys.columns).cast(key_type)
+        ranged = keys.repartitionByRange(count, *keys.columns).groupBy(F.spark_partition_id())
+        cuts = [lowest for _, lowest in sorted(ranged.agg(F.min(self._key)).collect())[1:]]
+        listed = ", ".join(f"struct({_integers(cut)})" for cut in cuts)
+        self._cuts = F.expr(f"array({listed})").cast(f"array<{key_type}>")
+        self.count = len(cuts) + 1
 
     @property
     def number(self) -> Column:
         """The number of the row's range, found by binary search."""
-        cuts = integer_array(self._cuts)
         steps = integer_array(2**power for power in reversed(range(self.count.bit_length()))).cast("array<int>")
 
         def advance(low: Column, step: Column) -> Column:
-            return F.when(F.get(cuts, low + step - 1) <= F.col("doc_id"), low + step).otherwise(low)
+            return F.when(F.get(self._cuts, low + step - 1) <= self._key, low + step).otherwise(low)
 
         return F.aggregate(steps, F.lit(0), advance)
 

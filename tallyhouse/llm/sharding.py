@@ -2,8 +2,8 @@
 
 Documents are laid end to end in ``doc_id`` order. Each range of ids is summed on its own, and the
 totals of the ranges before it turn its running sum into a global one. A document goes to the shard
-whose equal share of all bytes holds its middle. No task handles a whole shard, and copies of a text
-or a large source weigh no more than any other rows.
+whose equal share of all bytes holds its middle. No task handles a whole shard, and copies of a text,
+a repeated id or a large source weigh no more than any other rows.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from tallyhouse.operators.scratch import materialize
 # What a record takes beside its text.
 RECORD_BYTES = 8
 
+_ORDER = ("doc_id", "size", "text_crc32")
+
 
 def plan_shards(docs: DataFrame, shards: int, partitions: int | None = None) -> DataFrame:
     """The manifest: ``doc_id``, ``size``, ``text_crc32``, ``shard`` and ``slot`` of each row, from one scan.
@@ -31,17 +33,19 @@ def plan_shards(docs: DataFrame, shards: int, partitions: int | None = None) ->
     the same id are ordered by size and checksum, and each has its own slot, even if it repeats another.
     Other columns are ignored, and an empty table gives no rows.
     """
-    sizes = _stored_sizes(docs)
-    return _place(sizes, sizes, shards, partitions)
+    # A stored serial number lets a cut fall even among rows that repeat one another.
+    sizes = materialize(_measured(docs).select(*_ORDER, F.monotonically_increasing_id().alias("serial")), "sizes")
+    return _place(sizes, sizes, shards, partitions).drop("serial")
 
 
 def write_shards(docs: DataFrame, path: str, shards: int, partitions: int | None = None) -> None:
     """Write the rows as ``plan_shards`` places them, to the new Parquet table ``path`` with a folder per shard.
 
     The texts are shuffled once. A shard's files hold its slots in the order of their names. The columns
-    of the manifest replace any of the same names.
+    of the manifest replace any of the same names. Only rows equal in both id and text must share a task.
     """
-    placed = _place(_measured(docs), _stored_sizes(docs), shards, partitions)
+    measured = _measured(docs)
+    placed = _place(measured, materialize(measured.select(*_ORDER), "sizes"), shards, partitions)
     placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
@@ -50,12 +54,8 @@ def _measured(docs: DataFrame) -> DataFrame:
     return docs.withColumns({"size": F.length(content).cast("bigint") + RECORD_BYTES, "text_crc32": F.crc32(content)})
 
 
-def _stored_sizes(docs: DataFrame) -> DataFrame:
-    return materialize(_measured(docs.select("doc_id", "text")).drop("text"), "sizes")
-
-
 def _place(rows: DataFrame, sizes: DataFrame, shards: int, partitions: int | None) -> DataFrame:
-    """Add ``shard`` and ``slot`` to measured rows. ``sizes`` holds the same rows without their wide columns."""
+    """Add ``shard`` and ``slot`` to measured rows. ``sizes`` holds the same rows with only their sort keys."""
     if shards < 1:
         raise ValueError("there must be at least one shard")
     id_ranges = IdRanges(sizes, partitions)
@@ -63,15 +63,15 @@ def _place(rows: DataFrame, sizes: DataFrame, shards: int, partitions: int | Non
     for number, size, count in sizes.groupBy(id_ranges.number).agg(F.sum("size"), F.count("*")).collect():
         bytes_in[number], rows_in[number] = size, count
 
-    in_range = Window.partitionBy("id_range").orderBy("doc_id", "row.size", "row.text_crc32")
+    in_range = Window.partitionBy("id_range").orderBy(*sizes.columns)
     so_far = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    end = integer_array(accumulate(bytes_in, initial=0))[F.col("id_range")] + F.sum("row.size").over(so_far)
+    end = integer_array(accumulate(bytes_in, initial=0))[F.col("id_range")] + F.sum("size").over(so_far)
     position = integer_array(accumulate(rows_in, initial=0))[F.col("id_range")] + F.row_number().over(in_range)
     # Bytes times shards can pass 64 bits.
-    shard = F.expr(f"int(CAST(2 * end_byte - row.size AS DECIMAL(20)) * {shards} DIV {2 * sum(bytes_in) or 1})")
+    shard = F.expr(f"int(CAST(2 * end_byte - size AS DECIMAL(20)) * {shards} DIV {2 * sum(bytes_in) or 1})")
 
     def positioned(table: DataFrame) -> DataFrame:
-        ranged = id_ranges.partition(table.select("doc_id", F.struct("*").alias("row")))
+        ranged = id_ranges.partition(table.select(*sizes.columns, F.struct("*").alias("row")))
         return ranged.withColumns({"end_byte": end, "position": position}).withColumn("shard", shard)
 
     firsts = positioned(sizes).groupBy("shard").agg(F.min("position").alias("first"))

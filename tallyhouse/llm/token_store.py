@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem, SubTreeFileSystem
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.errors import BadLayout
 from tallyhouse.files import Location
@@ -43,7 +44,8 @@ def write_token_store(
     """Encode each whole text, append ``end_id``, and store the ids in the fewest bits that the vocabulary needs.
 
     There are at most ``files`` files, by default one per shuffle partition. A null or empty text is just
-    its end id. Null ids come first; rows with the same id are all stored, ordered by their encoded bytes.
+    its end id. Null ids come first. Rows with the same id are all stored, ordered by the CRC-32 of their
+    encoded bytes and then by the bytes. They span files as needed; only those equal in text too share one.
     Other columns are ignored. An empty table gives a store without files, and an existing store is refused.
     """
     folder, encoder = Location(docs.sparkSession, path), LibraryEncoder(tokenizer)
@@ -62,10 +64,12 @@ def write_token_store(
         return {"ids": as_binaries(ended, offsets + np.arange(len(offsets)))}
 
     encoded = with_text_columns(docs.selectExpr("bigint(doc_id) AS doc_id", "text"), encode, "ids binary").drop("text")
+    # Checksums are evenly spread, so random numbers can stand in for them and no text is read to find the cuts.
+    likely_keys = docs.select(F.col("doc_id").cast("bigint"), F.floor(F.rand(0) * 2**32).alias("checksum"))
     written = (
-        IdRanges(docs, files)
-        .partition(encoded)
-        .sortWithinPartitions("doc_id", "ids")
+        IdRanges(likely_keys, files)
+        .partition(encoded.withColumn("checksum", F.crc32("ids")))
+        .sortWithinPartitions("doc_id", "checksum", "ids")
         .mapInArrow(
             partial(_write_file, folder.uri, bits, shuffled_type),
             "name string, documents bigint, tokens bigint, last_doc_id bigint",

@@ -2,6 +2,7 @@ import zlib
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.llm.sharding import plan_shards, write_shards
 from tests.llm.corpus import ODD_ROWS, numbered, prose
@@ -42,6 +43,14 @@ def test_shards_stay_balanced_when_a_third_of_the_rows_are_copies(documents):
     assert not any(node in final_plan(plan) for node in ("SinglePartition", "Python", "Arrow", "NestedLoop"))
 
 
+@pytest.mark.parametrize(("hot_id", "texts"), [(None, 900), (150, 900), (150, 1)])
+def test_an_id_that_most_rows_share_is_spread_over_tasks(documents, hot_id, texts):
+    rows = VARIED + [(hot_id, prose(seed % texts, 8), "en", "web") for seed in range(900)]
+    placed = plan_shards(documents(rows), 7, partitions=6).withColumn("task", F.spark_partition_id()).collect()
+    assert Counter(row[:-1] for row in placed) == Counter(placed_one_by_one(rows, 7))
+    assert max(Counter(row.task for row in placed).values()) < len(rows) / 4
+
+
 def test_written_shards_follow_the_plan_and_keep_the_other_columns(spark, documents, tmp_path):
     docs = documents(VARIED + ODD_ROWS[:-1])
     write_shards(docs, str(tmp_path / "shards"), 4)

@@ -1,3 +1,5 @@
+import json
+import zlib
 from itertools import accumulate
 
 import numpy as np
@@ -6,7 +8,7 @@ import pytest
 
 from tallyhouse.errors import BadLayout, MalformedFile
 from tallyhouse.llm.token_format import BLOCK_IDS, TokenFile, TokenFileWriter, bits_for, pack, unpack
-from tallyhouse.llm.token_store import TokenStore, read_token_store, write_token_store
+from tallyhouse.llm.token_store import MANIFEST, TokenStore, read_token_store, write_token_store
 from tests.llm.corpus import ODD_ROWS, numbered, prose
 
 
@@ -56,6 +58,11 @@ def test_damage_is_noticed_in_the_blocks_that_are_read():
         TokenFile(pa.BufferReader(content[:-1]))
 
 
+def store_order(row: tuple[int | None, list[int]]) -> tuple:
+    doc_id, encoded = row[0], np.array(row[1], "<u2").tobytes()
+    return doc_id is not None, doc_id, zlib.crc32(encoded), encoded
+
+
 @pytest.mark.parametrize("files", [1, 5])
 def test_a_store_holds_the_library_ids_in_order(spark, documents, library_ids, tmp_path, files):
     rows, path = numbered(map(prose, range(60))) + ODD_ROWS, str(tmp_path / "token store")
@@ -64,7 +71,7 @@ def test_a_store_holds_the_library_ids_in_order(spark, documents, library_ids, t
     (tmp_path / "token store" / "tokens-00000000-lost.bin").write_bytes(b"half")
 
     expected = [(doc_id, [*library_ids(text), 0]) for doc_id, text, *_ in rows]
-    expected.sort(key=lambda row: (row[0] is not None, row[0], np.array(row[1], "<u2").tobytes()))
+    expected.sort(key=store_order)
     starts = accumulate((len(ids) for _, ids in expected), initial=0)
     stored = sorted(read_token_store(spark, path).collect(), key=lambda row: row.start)
     assert [(*row[:3], np.frombuffer(row.id_bytes, "<u4").tolist()) for row in stored] == [
@@ -78,6 +85,20 @@ def test_a_store_holds_the_library_ids_in_order(spark, documents, library_ids, t
         store.document(500)
 
 
+@pytest.mark.parametrize("hot_id", [None, 50])
+def test_an_id_that_most_rows_share_is_spread_over_files(spark, documents, library_ids, tmp_path, hot_id):
+    rows = [(seed if seed < 100 else hot_id, prose(seed, 12), "en", "web") for seed in range(600)]
+    write_token_store(documents(rows), str(tmp_path), files=6)
+    files = json.loads((tmp_path / MANIFEST).read_text())["files"]
+    assert len(files) == 6 and max(file["documents"] for file in files) < 170
+
+    expected = sorted(((doc_id, [*library_ids(text), 0]) for doc_id, text, *_ in rows), key=store_order)
+    stored = read_token_store(spark, str(tmp_path)).orderBy("start").collect()
+    assert [(row.doc_id, np.frombuffer(row.id_bytes, "<u4").tolist()) for row in stored] == expected
+    store, firsts = TokenStore(str(tmp_path)), dict(reversed(expected))
+    assert all(store.document(doc_id).tolist() == firsts[doc_id] for doc_id in range(100))
+
+
 def test_an_empty_store_a_missing_one_and_one_that_exists(spark, documents, tmp_path):
     with pytest.raises(BadLayout):
         read_token_store(spark, str(tmp_path))

@@ -60,7 +60,7 @@ def decode(rows: DataFrame, tokenizer: str | None = None) -> DataFrame:
                 ids = lists[first:stop].flatten().fill_null(-1).to_numpy()
                 yield codec.value.decode(ids, offsets[first : stop + 1] - offsets[first])
 
-    return rows.withColumn("decoded", F.arrow_udf(decode_slices, "string")("ids"))
+    return rows.drop("decoded").withColumn("decoded", F.arrow_udf(decode_slices, "string")("ids"))
 
 
 def round_trip(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:

@@ -154,7 +154,7 @@ def find_contamination(
     """
     if min(window, part_bytes) < 1:
         raise ValueError("the window and the size of a part must be positive")
-    spark = docs.sparkSession
+    spark, docs = docs.sparkSession, docs.drop("n_words", "n_hit", "spans", "item_ids", "contaminated")
     found, earlier, key = (unused_name(docs, name) for name in ("found", "earlier", "key"))
     row_key = F.struct(F.col("doc_id"), F.xxhash64("text").alias("content"))
 

@@ -110,7 +110,7 @@ class QualityClassifier:
             model = shared.value
             return {"score": np.concatenate([model.vote(model.embed(rows)) for rows in term_frequencies(texts)])}
 
-        scored = with_text_columns(docs, scores, "score double")
+        scored = with_text_columns(docs.drop("predicted"), scores, "score double")
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
     def keep_good(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:

@@ -53,7 +53,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     """
     counted = with_text_columns(docs, _count, ", ".join(f"{name} bigint" for name in COUNTS))
     failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
-    return counted.withColumn("base_failed", F.expr(failed))
+    return counted.drop("base_failed").withColumn("base_failed", F.expr(failed))
 
 
 def judge_documents(

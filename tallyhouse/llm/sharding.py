@@ -33,8 +33,9 @@ def plan_shards(docs: DataFrame, shards: int, partitions: int | None = None) ->
     the same id are ordered by size and checksum, and each has its own slot, even if it repeats another.
     Other columns are ignored, and an empty table gives no rows.
     """
+    measured = _measured(docs.select("doc_id", "text"))
     # A stored serial number lets a cut fall even among rows that repeat one another.
-    sizes = materialize(_measured(docs).select(*_ORDER, F.monotonically_increasing_id().alias("serial")), "sizes")
+    sizes = materialize(measured.select(*_ORDER, F.monotonically_increasing_id().alias("serial")), "sizes")
     return _place(sizes, sizes, shards, partitions).drop("serial")
 
 
@@ -42,9 +43,10 @@ def write_shards(docs: DataFrame, path: str, shards: int, partitions: int | None
     """Write the rows as ``plan_shards`` places them, to the new Parquet table ``path`` with a folder per shard.
 
     The texts are shuffled once. A shard's files hold its slots in the order of their names. The columns
-    of the manifest replace any of the same names. Only rows equal in both id and text must share a task.
+    of the manifest replace all of the same names; other names must be distinct, as Parquet requires. Only
+    rows equal in both id and text must share a task.
     """
-    measured = _measured(docs)
+    measured = _measured(docs.drop("size", "text_crc32", "shard", "slot"))
     placed = _place(measured, materialize(measured.select(*_ORDER), "sizes"), shards, partitions)
     placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 

@@ -85,4 +85,5 @@ def with_text_columns(docs: DataFrame, compute: Callable[[Texts], Mapping], sche
     name = unused_name(docs, "computed")
     computed = docs.withColumn(name, text_function(docs.sparkSession, compute, schema))
     fields = computed.schema[name].dataType.names
-    return computed.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
+    # Replacing a name that stands twice would leave it twice, and ambiguous.
+    return computed.drop(*fields).withColumns({field: F.col(name)[field] for field in fields}).drop(name)

@@ -35,7 +35,7 @@ def count_tokens(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     counted = with_text_columns(
         docs, lambda texts: {"n_tokens": np.diff(shared.value.encode(texts)[1])}, "n_tokens bigint"
     )
-    return counted.withColumn("tokenizer", F.lit(encoder.version))
+    return counted.drop("tokenizer").withColumn("tokenizer", F.lit(encoder.version))
 
 
 def inserted(counts: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from tests.llm.corpus import DOCUMENTS
 CLASHING = """
     row size shard slot id_range first score predicted label computed found earlier key n_words spans kept distance
     vector group origin passage words license dice ids id_bytes decoded tokenizer n_tokens held_out block content node
-    digest count stays
+    digest count stays serial checksum text_crc32 position end_byte
 """.split()
 
 

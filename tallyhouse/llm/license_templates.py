@@ -119,7 +119,7 @@ TEXTS = {
     "MPL-2.0": _MPL_HEADER,
 }
 
-# Pairs of a licence and a wording. A text's first paragraph, its grant, also finds it inside a longer document.
+# Pairs of a licence and a wording. A text's first paragraph, its grant, is often quoted without the rest.
 TEMPLATES = (
     *((spdx, f"{opening} {name}.") for spdx, names in _NAMES.items() for name in names for opening in _OPENINGS),
     *TEXTS.items(),

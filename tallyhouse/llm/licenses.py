@@ -1,6 +1,6 @@
 """Find licences by the Dice coefficient of word bigrams, using only built-in Spark functions.
 
-A licence may be a whole document, one of its paragraphs or a single line, so each of these passages is
+A licence may be a whole document, a paragraph, a line or any run of lines, so each of these passages is
 compared with the templates. For sets of ``a`` and ``b`` bigrams, the coefficient ``2 * shared / (a + b)``
 can reach a threshold ``t`` only if each size is at least ``t / (2 - t)`` of the other. That bound picks
 the few templates worth comparing. The templates are broadcast, and only matches are shuffled.
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.license_templates import TEMPLATES
+from tallyhouse.llm.line_runs import bigram_hashes, once, with_best_runs
 
 THRESHOLD = 0.8
 # The bound on the broadcast: a template's bigrams take at most four times the bytes of its text.
@@ -35,6 +36,9 @@ def find_licenses(
     A passage gets its most similar template, and of equals the first licence by name. Passages of fewer
     than two words, and so null and empty texts, match nothing. A passage is listed once per ``doc_id``,
     null included, however often it or its row repeats. Other columns are ignored.
+
+    Every whole text, paragraph and line that matches is listed. A licence also matches with a line more or
+    less, and may then look like a relative, so of runs of lines that overlap only the best is listed.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
@@ -45,17 +49,30 @@ def find_licenses(
     pairs = F.explode(F.from_json(F.lit(json.dumps(list(templates))), "array<array<string>>")).alias("pair")
     listed = docs.sparkSession.range(1, numPartitions=1).select(pairs)
     catalog = _with_bigrams(listed.selectExpr("pair[0] AS license", "pair[1] AS passage"))
-    known = ", ".join(f"{row[0]}L" for row in catalog.select(F.explode("bigrams")).distinct().collect()) or "NULL"
+    wordings = [row.bigrams for row in catalog.select("bigrams").collect()]
+    hashes = ", ".join(f"{bigram}L" for bigram in sorted(set().union(*wordings))) or "NULL"
+    known = F.expr(f"filter(bigrams, bigram -> bigram IN ({hashes}))")
     size_classes = F.sequence(_size_class(F.col("size") * ratio), _size_class(F.col("size") / ratio))
     candidates = catalog.withColumn("size_class", F.explode(size_classes))
     candidates = candidates.selectExpr("license", "bigrams AS wording", "size_class")
 
-    text = F.col("text").cast("string")
-    passages = F.array_distinct(F.concat(F.array(text), F.split(text, _BLANK_LINE), F.split(text, "\n")))
+    def within_reach(wording: Column) -> Column:
+        least = F.size(wording) * ratio
+        return (F.size("known") >= least) & (F.size(F.array_intersect(wording, "known")) >= least)
+
+    # A passage shares no more with a template than its whole text does, which ends nearly all prose here.
+    reachable = F.filter(F.from_json(F.lit(json.dumps(wordings)), "array<array<bigint>>"), within_reach)
+    texts = (
+        _with_bigrams(docs.selectExpr("doc_id", "string(text) AS passage"))
+        .select("doc_id", F.col("passage").alias("text"), once(known).alias("known"))
+        .select("doc_id", "text", once(reachable).alias("wordings"))
+        .where("size(wordings) > 0")
+    )
+    passages = F.array_distinct(F.concat(F.array("text"), F.split("text", _BLANK_LINE), F.split("text", "\n"), "runs"))
     return (
-        _with_bigrams(docs.select("doc_id", F.explode(passages).alias("passage")))
-        # The same bound holds for the bigrams that are in any template at all, which ends nearly all prose here.
-        .where(F.expr(f"size(filter(bigrams, bigram -> bigram IN ({known})))") >= F.col("size") * ratio)
+        _with_bigrams(with_best_runs(texts, _words, threshold).select("doc_id", F.explode(passages).alias("passage")))
+        # The size bound also holds for the bigrams that are in any template at all.
+        .where(F.size(known) >= F.col("size") * ratio)
         .withColumn("size_class", _size_class(F.col("size")))
         .join(F.broadcast(candidates), "size_class")
         .where(F.col("size").between(F.size("wording") * ratio, F.size("wording") / ratio))
@@ -87,17 +104,18 @@ def scan_licenses(
     )
 
 
+def _words(passage: Column) -> Column:
+    cleaned = F.regexp_replace(F.lower(passage), _COPYRIGHT_STATEMENT, "")
+    cleaned = F.replace(cleaned, F.lit("licenc"), F.lit("licens"))
+    return F.array_remove(F.split(cleaned, _BETWEEN_WORDS), "")
+
+
 def _with_bigrams(passages: DataFrame) -> DataFrame:
     """Add the hashes of the distinct ``bigrams`` of each normalised ``passage`` that has any, and their ``size``."""
-    cleaned = F.regexp_replace(F.lower("passage"), _COPYRIGHT_STATEMENT, "")
-    cleaned = F.replace(cleaned, F.lit("licenc"), F.lit("licens"))
-    words = F.array_remove(F.split(cleaned, _BETWEEN_WORDS), "")
-    bigrams = F.expr("array_distinct(transform(sequence(1, size(words) - 1), i -> xxhash64(words[i - 1], words[i])))")
-    # Unlike an alias, a generated column is computed once and not again by each filter that reads it.
     return (
-        passages.withColumn("words", F.explode(F.array(words)))
+        passages.withColumn("words", once(_words(F.col("passage"))))
         .where("size(words) > 1")
-        .withColumn("bigrams", F.explode(F.array(bigrams)))
+        .withColumn("bigrams", once(F.array_distinct(bigram_hashes())))
         .withColumn("size", F.size("bigrams"))
     )
 

@@ -12,7 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import distinct, owners, ranks, run_sums
-from tallyhouse.llm.robust_covariance import SUPPORT, for_lookup, minimum_covariance_determinant, squared_distance
+from tallyhouse.llm.robust_covariance import (
+    SUPPORT,
+    for_lookup,
+    minimum_covariance_determinant,
+    narrowed_squared_distance,
+)
 from tallyhouse.llm.tasks import with_text_columns
 from tallyhouse.llm.texts import Texts, Words, byte_class, chain, gram_hashes
 from tallyhouse.operators.broadcasts import broadcast_if_small
@@ -38,6 +43,11 @@ COORDINATES = {
     "asin(sqrt(n_dup_lines / n_lines))": 0.2,
     "asin(sqrt(n_repeat_words / n_words))": 0.15,
 }
+# The last two resolutions suit texts up to these sizes, in which a single repeat is a large share. In a longer
+# text, the part of their variance that is due to chance falls in proportion to its size.
+SHORT_TEXT = {"n_lines": 6, "n_words": MIN_WORDS}
+# A third of each resolution stays at any size, since long prose does repeat some headings and phrases.
+CHANCE_SHARE = 8 / 9
 
 _WORD_CHARACTER_STARTS = byte_class(rb"[^\x20\x09-\x0D\x80-\xBF]")
 _SYMBOLS = byte_class(rb"[#*$%&|<>]")
@@ -66,7 +76,8 @@ def judge_documents(
     a group once, so a mass of copies does not become the norm, and repeated rows get equal verdicts.
     A group of fewer than ``min_group`` vectors is judged by the estimate of its whole language, or if that
     is as small, of the whole corpus. A null language or source is a value like any other. Further columns
-    are ignored, and an empty table gives no rows.
+    are ignored, and an empty table gives no rows. The more lines and words a text has, the less its shares of
+    duplicate lines and repeated words may stray from those of its group.
     """
     measured = materialize(text_statistics(docs.select("doc_id", "lang", "source", "text")).drop("text"), "statistics")
     return _judge(measured, _fit(measured, support, min_group), max_distance)
@@ -116,9 +127,13 @@ def _fit(measured: DataFrame, support: float, min_group: int) -> DataFrame:
 
 def _judge(measured: DataFrame, estimates: DataFrame, max_distance: float) -> DataFrame:
     located = measured.withColumns({"origin": _key("lang", "source"), "vector": _vector()})
+    narrowing = (
+        resolution**2 * CHANCE_SHARE * (1 - short / F.greatest(size, F.lit(short)))
+        for resolution, (size, short) in zip([*COORDINATES.values()][-2:], SHORT_TEXT.items(), strict=True)
+    )
     return (
         located.join(estimates, "origin", "left")
-        .select(*measured.columns, F.sqrt(squared_distance(len(COORDINATES))).alias("distance"))
+        .select(*measured.columns, F.sqrt(narrowed_squared_distance(len(COORDINATES), *narrowing)).alias("distance"))
         .withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= max_distance))
     )
 

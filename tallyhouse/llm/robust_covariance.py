@@ -49,11 +49,25 @@ def chi_square_quantile(share: float, degrees: int) -> float:
 
 def squared_distance(dimensions: int) -> Column:
     """The squared Mahalanobis distance of ``vector`` from the estimate in ``centre`` and ``whitening``."""
-    rows = (
+    return F.expr(" + ".join(f"pow({row}, 2)" for row in _whitened(dimensions)))
+
+
+def narrowed_squared_distance(dimensions: int, first: Column, second: Column) -> Column:
+    """The ``squared_distance`` once the last two variances are lowered, each by less than its squared resolution.
+
+    In whitened coordinates the covariance is then the identity but for its last 2 by 2 block, which is inverted.
+    """
+    *others, x, y = map(F.expr, _whitened(dimensions))
+    a, b, c = (F.col("whitening")[dimensions**2 - back] for back in (dimensions + 2, 2, 1))
+    xx, xy, yy = 1 - a * a * first, -a * b * first, 1 - b * b * first - c * c * second
+    return sum(other**2 for other in others) + x**2 / xx + (y - x * xy / xx) ** 2 / (yy - xy**2 / xx)
+
+
+def _whitened(dimensions: int) -> list[str]:
+    return [
         " + ".join(f"whitening[{i * dimensions + j}] * (vector[{j}] - centre[{j}])" for j in range(i + 1))
         for i in range(dimensions)
-    )
-    return F.expr(" + ".join(f"pow({row}, 2)" for row in rows))
+    ]
 
 
 def for_lookup(estimates: DataFrame, count: int, dimensions: int) -> DataFrame:

@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import jobs
 from tallyhouse.llm.quality_rules import COUNTS, judge_documents, keep_typical, text_statistics
-from tallyhouse.llm.robust_covariance import chi_square_quantile, chi_square_share, minimum_covariance_determinant
+from tallyhouse.llm.robust_covariance import (
+    chi_square_quantile,
+    chi_square_share,
+    minimum_covariance_determinant,
+    narrowed_squared_distance,
+)
 from tallyhouse.llm.stages import read_table
 from tests.llm.corpus import ODD_ROWS, VOCABULARY, numbered, prose, words_of
 from tests.support import rows_of
@@ -94,6 +99,28 @@ def test_each_source_has_its_own_norm_which_copies_do_not_take_over(documents):
     assert rows_of(kept) == [(doc_id,) for doc_id, *_ in sorted(rows) if doc_id < 1000]
 
 
+def test_repetition_alone_rejects_a_long_text_while_clean_and_short_ones_stay(documents):
+    def lines(seed: int, words: int, count: int) -> str:
+        return "\n".join(" ".join(line) for line in np.array_split(prose(seed, words).split(), count))
+
+    clean = [lines(seed, 60 + 4 * seed, 1 + seed % 12) for seed in range(150)]
+    clean += [lines(200, 60, 2) + "\nKalo berfi" * 2, lines(201, 3000, 100) + "\nKalo berfi" * 5]
+    # These texts are deliberately padded for the test.
+    padded = [lines(202, 400, 8) + "\nkalo berfi" * 40, f"{lines(203, 900, 8)} {prose(204, 360)} {lines(204, 360, 1)}"]
+    docs = documents(numbered(clean + padded))
+    judged = rows_of(judge_documents(docs).select("doc_id", "base_failed", "kept"))
+    assert judged == [(doc_id, False, doc_id < len(clean)) for doc_id in range(len(clean + padded))]
+
+
+def test_the_narrowed_distance_is_that_of_the_narrowed_covariance(frame):
+    chance = np.random.default_rng(2)
+    covariance, vector = np.cov(chance.normal(size=(4, 6))) + np.eye(4), chance.normal(size=4)
+    row = (vector.tolist(), [0.0] * 4, np.linalg.inv(np.linalg.cholesky(covariance)).ravel().tolist())
+    point = frame("vector array<double>, centre array<double>, whitening array<double>", [row])
+    expected = vector @ np.linalg.solve(covariance - np.diag([0, 0, 0.9, 0.4]), vector)
+    assert point.select(narrowed_squared_distance(4, F.lit(0.9), F.lit(0.4))).first()[0] == pytest.approx(expected)
+
+
 def test_odd_rows_all_get_a_verdict_that_the_filter_follows(documents):
     docs = documents(ODD_ROWS)
     judged, kept = judge_documents(docs), keep_typical(docs)

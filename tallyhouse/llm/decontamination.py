@@ -5,8 +5,9 @@ depends only on the window, so a window that a document shares with a benchmark
 fingerprint. Equal fingerprints are joined, and each hit is extended word by word in both directions. What
 reaches the length of a window is shared text. No shared window is missed, and nothing shorter counts.
 
-The benchmark's fingerprints are broadcast, so the corpus is scanned and not shuffled. A benchmark that
-is measured to be too large for that is cut into parts, with one scan for each.
+A small benchmark's fingerprints are broadcast, so the corpus is scanned and not shuffled. A benchmark that
+is measured to be too large for that is winnowed in tasks and joined to the documents' fingerprints, which
+brings each document the excerpts of items that it may share.
 """
 
 from __future__ import annotations
@@ -15,11 +16,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from tallyhouse.llm.arrays import (
+    as_binaries,
     as_lists,
     bounded_slices,
     distinct,
@@ -29,15 +32,13 @@ from tallyhouse.llm.arrays import (
     ranges,
     true_runs,
 )
-from tallyhouse.llm.tasks import text_function, unused_name
+from tallyhouse.llm.tasks import text_function, text_slices, unused_name, valid_text
 from tallyhouse.llm.texts import Texts, Words, byte_class, chain, gram_hashes
-from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.scratch import materialize
-from tallyhouse.operators.skew import in_sorted_blocks, sum_before
 
 WINDOW = 13
 MIN_HIT_PERCENT = 5
-# The benchmark text in one broadcast. Its index is about three times as large.
+# The most benchmark text that is broadcast. Its index is about three times as large.
 PART_BYTES = 16 * 2**20
 
 _WORD_BYTES = byte_class(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]")
@@ -155,31 +156,23 @@ def find_contamination(
     if min(window, part_bytes) < 1:
         raise ValueError("the window and the size of a part must be positive")
     spark, docs = docs.sparkSession, docs.drop("n_words", "n_hit", "spans", "item_ids", "contaminated")
-    found, earlier, key = (unused_name(docs, name) for name in ("found", "earlier", "key"))
-    row_key = F.struct(F.col("doc_id"), F.xxhash64("text").alias("content"))
-
-    def matches(index: Broadcast) -> Column:
-        return text_function(spark, lambda texts: index.value.match(texts), _MATCHES)
+    found = unused_name(docs, "found")
+    items = benchmark.selectExpr("string(item_id) AS item_id", "string(text) AS text").where("text != ''")
+    size = F.octet_length("text").cast("bigint") + F.zeroifnull(F.octet_length("item_id"))
+    if items.agg(F.zeroifnull(F.sum(size))).first()[0] <= part_bytes:
+        index = spark.sparkContext.broadcast(BenchmarkIndex(items.toArrow(), window))
+        matched = docs.withColumn(found, text_function(spark, lambda texts: index.value.match(texts), _MATCHES))
+    else:
+        key, excerpts = unused_name(docs, "key"), unused_name(docs, "excerpts")
+        matched = docs.join(_excerpts_met(docs, items, window).toDF(key, excerpts), _row_key() == F.col(key), "left")
+        matched = matched.withColumn(found, _match_excerpts(excerpts, window)).drop(key, excerpts)
 
-    indexes = (spark.sparkContext.broadcast(BenchmarkIndex(part, window)) for part in _parts(benchmark, part_bytes))
-    matched = docs.withColumn(found, matches(next(indexes)))
     spans, item_ids = F.col(found)["spans"], F.col(found)["item_ids"]
-    hits = []
-    for index in indexes:
-        scanned = docs.select(row_key.alias(key), matches(index).alias(found))
-        hits.append(materialize(scanned.where(F.size(spans) > 0).distinct(), "hits"))
-        index.destroy()
-    if hits:
-        further = union_all(hits).groupBy(key).agg(F.collect_list(found).alias(earlier))
-        matched = matched.join(further, row_key == F.col(key), "left")
-        every_part = F.coalesce(F.array_append(earlier, F.col(found)), F.array(found))
-        spans, item_ids = _united(F.flatten(every_part["spans"])), F.flatten(every_part["item_ids"])
-
     n_hit = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, span: total + span["stop"] - span["start"])
     listed = F.sort_array(F.array_distinct(F.array_compact(item_ids)))
     return (
         matched.withColumns({"n_words": F.col(found)["n_words"], "spans": spans, "item_ids": listed})
-        .drop(found, earlier, key)
+        .drop(found)
         .withColumn("n_hit", n_hit)
         .withColumn("contaminated", F.expr(f"n_hit > 0 AND 100 * n_hit >= {min_hit_percent} * n_words"))
     )
@@ -191,32 +184,76 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame
     return judged.where("NOT contaminated").select("row.*")
 
 
-def _parts(benchmark: DataFrame, part_bytes: int) -> Iterator[pa.Table]:
-    """One or more tables of whole items. Only its last item can take a table beyond ``part_bytes``."""
-    items = benchmark.selectExpr("string(item_id) AS item_id", "string(text) AS text").where("text != ''")
-    size = F.octet_length("text").cast("bigint") + F.zeroifnull(F.octet_length("item_id"))
-    if items.agg(F.zeroifnull(F.sum(size))).first()[0] <= part_bytes:
-        yield items.toArrow()
-        return
-    ordered = in_sorted_blocks(items.distinct().withColumn("order", F.xxhash64("item_id", "text")), ["order"])
-    placed = sum_before(ordered, [], ["order"], size).selectExpr("item_id", "text", f"before DIV {part_bytes} AS part")
-    placed = materialize(placed, "benchmark")
-    for row in placed.select("part").distinct().collect():
-        yield placed.where(F.col("part") == row.part).toArrow()
+def _row_key() -> Column:
+    """Rows that share a key only pool their excerpts, which changes no result."""
+    return F.xxhash64("doc_id", "text")
 
 
-def _united(spans: Column) -> Column:
-    """The spans in order, with those that touch or overlap made one."""
+def _excerpts_met(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """The ``key`` of each document that shares fingerprints with items, and their ``excerpts`` around those.
 
-    def unite(ends: Column) -> Column:
-        places = F.transform(ends["start"], lambda _, place: place)
-        opens = F.filter(places, lambda at: ends["start"][at] > F.coalesce(F.get(ends["stop"], at - 1), F.lit(-1)))
-        closes = F.filter(places, lambda at: F.coalesce(ends["stop"][at] < F.get(ends["start"], at + 1), F.lit(True)))
+    Both sides of the join come straight from a shuffle, so adaptive execution splits a hot fingerprint.
+    """
+    spark = docs.sparkSession
+    schema = "prints array<struct<fingerprint bigint, length bigint, text binary>>"
+    cut = text_function(spark, lambda texts: _cut_excerpts(texts, window), schema)
+    cut = items.select("item_id", cut.alias("cut")).select("item_id", F.inline("cut.prints"))
+    excerpts = materialize(cut, "excerpts")
+    lengths = [row.length for row in excerpts.select("length").distinct().collect()]
+
+    def fingerprints(texts: Texts) -> dict:
+        words = texts.lower().words(_WORD_BYTES)
+        positions, hashes, _ = _winnow_all(words, lengths)
+        return {"prints": as_lists(hashes, np.searchsorted(positions, words.offsets))}
 
-        def span(first: Column, last: Column) -> Column:
-            return F.struct(*(ends[name][first if "start" in name else last].alias(name) for name in _SPAN))
+    return (
+        docs.select(_row_key().alias("key"), text_function(spark, fingerprints, "prints array<bigint>").alias("own"))
+        .select("key", F.explode(F.array_distinct("own.prints")).alias("fingerprint"))
+        .join(excerpts, "fingerprint")
+        .groupBy("key")
+        .agg(F.collect_set(F.struct("item_id", F.col("text").cast("string").alias("text"))).alias("excerpts"))
+    )
 
-        return F.zip_with(opens, closes, span)
 
-    # As the argument of a function, the sorted ends are computed once and not for each element.
-    return F.transform(F.array(F.struct(*(F.sort_array(spans[name]).alias(name) for name in _SPAN))), unite)[0]
+def _winnow_all(words: Words, lengths: list[int]) -> np.ndarray:
+    """The positions, hashes and window lengths of the fingerprints for each length, in order of position."""
+    found = [np.zeros((3, 0), np.int64)]
+    for length in lengths:
+        positions, hashes = winnow(words, length)
+        windows = np.full(len(positions), length, np.int64)
+        found.append(np.stack([positions, chain(hashes, windows).view(np.int64), windows]))
+    prints = np.concatenate(found, axis=1)
+    return prints.take(np.argsort(prints[0]), axis=1)
+
+
+def _cut_excerpts(items: Texts, window: int) -> dict:
+    """Each item's fingerprints, each with the text of all windows that hold its k-gram."""
+    words = items.lower().words(_WORD_BYTES)
+    item, item_windows = owners(words.offsets), np.minimum(words.counts, window)
+    prints = _winnow_all(words, distinct(item_windows[item_windows > 0]).tolist())
+    positions, hashes, lengths = prints.compress(item_windows[item[prints[0]]] == prints[2], axis=1)
+    first = np.maximum(positions + gram_width(lengths) - lengths, words.offsets[item[positions]])
+    stop = np.minimum(positions + lengths, words.offsets[item[positions] + 1])
+    sizes = words.ends[stop - 1] - words.starts[first]
+    texts = as_binaries(items.translated()[ranges(words.starts[first], sizes)], offsets_of(sizes))
+    excerpts = pa.StructArray.from_arrays([hashes, lengths, texts], ["fingerprint", "length", "text"])
+    return {"prints": as_lists(excerpts, np.searchsorted(positions, words.offsets))}
+
+
+def _match_excerpts(excerpts: str, window: int) -> Column:
+    """The ``_MATCHES`` of each text. An excerpt's windows are its item's, so texts may share one index of them."""
+    struct = StructType.fromDDL(_MATCHES)
+    fields = list(to_arrow_type(struct))
+
+    def match(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for column, lists in batches:
+            counts = lists.value_lengths().fill_null(0).to_numpy()
+            for low, high in bounded_slices(offsets_of(counts), _HITS_AT_ONCE // window):
+                items = pa.Table.from_struct_array(lists[low:high].flatten())
+                index = BenchmarkIndex(items.group_by(items.column_names, use_threads=False).aggregate([]), window)
+                for texts in text_slices(column[low:high]):
+                    values = pa.record_batch(index.match(texts))
+                    yield pa.StructArray.from_arrays([values[f.name].cast(f.type) for f in fields], fields=fields)
+
+    # The function is deterministic. The mark keeps the optimizer from running it again for a filter on its result.
+    return F.arrow_udf(match, struct).asNondeterministic()(valid_text(), excerpts)

@@ -85,6 +85,16 @@ def test_a_passage_at_the_end_of_a_very_long_text_is_found(documents, frame):
     assert [span[:2] for span in found.spans] == [(200_000, 200_030)]
 
 
+def test_a_large_benchmark_stays_on_the_executors(documents, frame, settings, monkeypatch):
+    items = [(number, prose(number, 40)) for number in range(30)]
+    rows = numbered(f"{prose(100 + seed)} {items[seed][1][:seed * 9]} {items[0][1]}" for seed in range(30))
+    docs, benchmark = documents(rows + numbered([None, prose(99)], first=30)), frame(BENCHMARK, items)
+    monkeypatch.setattr(type(benchmark), "toArrow", lambda _: pytest.fail("the benchmark was collected"))
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_equals_a_scan_of_all_windows(find_contamination(docs, benchmark, part_bytes=1000), 32, items, 13)
+        assert decontaminate(docs, frame(BENCHMARK, [(1, "...")]), part_bytes=1).count() == 32
+
+
 def test_empty_tables(documents, frame):
     assert decontaminate(documents(ODD_ROWS), frame(BENCHMARK, [])).count() == len(ODD_ROWS)
     assert find_contamination(documents([]), frame(BENCHMARK, [(1, "one")])).count() == 0

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from tallyhouse.operators.frames import literal_rows
+from tallyhouse.operators.scratch import Draft
 from tallyhouse.session import open_local_session
 from tallyhouse.warehouse.store import Warehouse
 from tests.odd_registry import odd_tables, with_earlier_dump, write_export
@@ -49,6 +50,19 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def drafts(monkeypatch) -> list[tuple[str, int]]:
+    """The purpose and row count of every table that is stored during the test."""
+    stored, write = [], Draft.__init__
+
+    def counted(draft, rows, purpose="rows", **options):
+        write(draft, rows, purpose, **options)
+        stored.append((purpose, draft.rows.count()))
+
+    monkeypatch.setattr(Draft, "__init__", counted)
+    return stored
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for the length of a ``with`` block."""

@@ -5,6 +5,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,13 +16,61 @@ from tallyhouse.operators import reachability
 from tallyhouse.operators.propagation import Routes, aggregating
 from tallyhouse.operators.scratch import materialize
 from tallyhouse.operators.skew import lookup
+from tallyhouse.operators.subgraphs import Report, Subgraphs
 
 # 4,096 registers: a standard error of 1.6%, in at most 4 KB per package.
 SKETCH_BITS = 12
+# Beyond so many edges within reach of one task's packages, the search shuffles its state instead.
+MOST_EDGES_IN_TASK = 10_000_000
 
 
 def transitive_dependents(crates: DataFrame, edges: DataFrame) -> DataFrame:
     """Per package, exactly how many others rely on it, how many it relies on, and how far the farthest is."""
+    edges = materialize(edges.select("src", "dst"), "edges")
+    origins = edges.selectExpr("src AS crate_id").distinct().withColumn("origin", F.monotonically_increasing_id())
+    origins = materialize(origins, "origins")
+    starts = reachability.origins_at(origins, "origin", "crate_id")
+    graphs = Subgraphs(edges.toDF("node", "target"), starts)
+    if graphs.largest() > MOST_EDGES_IN_TASK:
+        return _counted_by_shuffles(crates, edges)
+    counts = materialize(graphs.search(starts, _counter(), "id bigint, count bigint, distance bigint"), "counts")
+    # Each origin has reached itself, which does not count on either side.
+    dependencies = origins.join(counts.where("distance IS NOT NULL"), F.expr("origin = id")).selectExpr(
+        "crate_id", "count - 1 AS transitive_dependencies", "distance AS max_distance", "1 AS own"
+    )
+    dependents = counts.where("distance IS NULL").groupBy(F.expr("id AS crate_id")).agg(F.expr("sum(count) AS origins"))
+    return (
+        crates.selectExpr("id AS crate_id")
+        .join(dependents, "crate_id", "left")
+        .join(dependencies, "crate_id", "left")
+        .fillna(0)
+        .selectExpr("crate_id", "origins - own AS transitive_dependents", "transitive_dependencies", "max_distance")
+    )
+
+
+def _counter() -> Report:
+    """A report of each origin's count of nodes and largest distance, and then of each node's count of origins."""
+
+    def bits(origins: np.ndarray) -> np.ndarray:
+        return np.unpackbits(origins.astype("<i8").view(np.uint8), bitorder="little").reshape(-1, 64)
+
+    def rows(ids: np.ndarray, counts: np.ndarray, distances: np.ndarray | pa.Array) -> pa.RecordBatch:
+        return pa.record_batch({"id": ids, "count": counts.astype(np.int64), "distance": distances}).filter(counts > 0)
+
+    def report(nodes: np.ndarray, _: np.ndarray, searches: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+        arrivals = np.zeros(len(nodes), np.int64)
+        for word, at, origins, steps in searches:
+            reached = bits(origins)
+            arrivals[at] += reached.sum(axis=1, dtype=np.uint8)
+            distances = bits(steps).sum(axis=0, dtype=np.int64) - 1
+            yield rows(64 * word + np.arange(64), reached.sum(axis=0, dtype=np.int32), distances)
+        yield rows(nodes, arrivals, pa.nulls(len(nodes), pa.int64()))
+
+    return report
+
+
+def _counted_by_shuffles(crates: DataFrame, edges: DataFrame) -> DataFrame:
+    """The same counts with no subgraph in any task, for a shuffle of all pairs found so far in every step."""
     towards_dependents = Routes(edges.selectExpr("dst AS node", "src AS target"))
     origins = _numbered_by_popularity(towards_dependents.edges)
     reached = reachability.reach(towards_dependents, reachability.origins_at(origins, "origin", "crate_id"))

@@ -62,6 +62,20 @@ def test_transitive_dependents(crates, edges, settings, broadcast_limit):
         assert rows_of(reach.transitive_dependents(crates, edges)) == expected
 
 
+def test_pairs_of_packages_are_counted_without_being_stored(spark, drafts):
+    hourglass = spark.range(1, 4001).selectExpr("IF(id <= 2000, id, 0L) AS src", "IF(id <= 2000, 0L, id) AS dst")
+    found = reach.transitive_dependents(spark.range(4001), hourglass).drop("crate_id").distinct()
+    assert rows_of(found) == [(0, 2001, 2), (2000, 2000, 1), (2001, 0, 0)]
+    assert max(rows for _, rows in drafts) < 20_000
+
+
+def test_subgraphs_too_large_for_a_task_give_the_same_counts(crates, edges, monkeypatch, drafts):
+    monkeypatch.setattr(reach, "MOST_EDGES_IN_TASK", 10)
+    expected = sorted((node, DEPENDENTS[node], len(PATHS[node]) - 1, max(PATHS[node].values())) for node in NODES)
+    assert rows_of(reach.transitive_dependents(crates, edges)) == expected
+    assert "subgraphs" not in dict(drafts)
+
+
 def test_one_lane_of_a_search_is_spread_over_tasks(spark, settings, frame):
     star = Routes(spark.range(1, 1000).selectExpr("0L AS node", "id AS target"))
     with settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):

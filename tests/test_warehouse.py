@@ -247,3 +247,8 @@ def test_gaps_are_filled_once_and_a_missing_file_stops_nothing(history, facts, a
     ]
     assert rows_of(fill_gaps(history, archives)) == [unavailable]
     assert len(stored(history)) == 6
+
+
+def test_snapshots_are_stored_densely(spark, warehouse, tmp_path):
+    warehouse.replace("raw", "digests", spark.range(20_000).selectExpr("sha2(string(id), 256) AS checksum"))
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 0.6 * 64 * 20_000

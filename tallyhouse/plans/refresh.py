@@ -6,7 +6,7 @@ import datetime as dt
 import logging
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack, contextmanager, suppress
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -25,7 +25,7 @@ from tallyhouse.quality.suite import quality_report
 from tallyhouse.registry import StoredRegistry
 from tallyhouse.sources.dump import find_sources, read_dump_csv
 from tallyhouse.sources.export import ParquetExport
-from tallyhouse.sources.inference import with_inferred_types
+from tallyhouse.sources.inference import TypeGuess, WrongGuess, with_inferred_types
 from tallyhouse.warehouse.catalog import list_tables
 from tallyhouse.warehouse.store import RAW, STAGING, Warehouse
 
@@ -124,7 +124,7 @@ def build(
 ) -> Run:
     """Load the raw layer, stage the models, refresh the marts and test, without freshness check or date limit."""
     _require_sources(sources, models)
-    with _loaded(warehouse, sources, project.infer_types) as raw:
+    with _loaded(warehouse, sources, project.infer_types, models) as raw:
         return _logged(_stage_and_test(warehouse, models, raw, project))
 
 
@@ -143,7 +143,7 @@ def update(
     """
     _require_sources(sources, [*models, VERSION_DOWNLOADS])
     as_of = as_utc(as_of)
-    with _loaded(warehouse, sources, project.infer_types) as raw:
+    with _loaded(warehouse, sources, project.infer_types, models) as raw:
         freshness = source_freshness(raw[VERSION_DOWNLOADS.source].rows, [as_of]).first()["status"]
         if freshness != "error":
             return _logged(_stage_and_test(warehouse, models, raw, project, freshness, as_of.date(), lookback_days))
@@ -178,12 +178,12 @@ class _RawSource(NamedTuple):
 
 @contextmanager
 def _loaded(
-    warehouse: Warehouse, sources: Mapping[str, DataFrame], infer_types: bool
+    warehouse: Warehouse, sources: Mapping[str, DataFrame], infer_types: bool, models: Sequence[Model] = ()
 ) -> Iterator[dict[str, _RawSource]]:
-    """Replace one raw table per source, and offer each source's stored text for staging.
+    """Replace one raw table per source, and offer each source's stored rows for staging.
 
-    An inferred type can lose what a model keeps, such as the zero of version ``1.70``. So beside typed raw
-    tables, the text stays in the shared folder for the length of the block.
+    An inferred type can lose what a model keeps, such as the zero of version ``1.70``. The text of such a
+    source stays in the shared folder for the length of the block, as does that of one whose types were misjudged.
     """
     warehouse.create_layers()
     warehouse.history.table.recover()
@@ -192,12 +192,22 @@ def _loaded(
         def load(name: str) -> _RawSource:
             if not infer_types:
                 return _RawSource(warehouse.replace(RAW, name, sources[name]), warehouse.read(RAW, name))
+            if all(data_type == "string" for _, data_type in sources[name].dtypes):
+                guess = TypeGuess(sources[name])
+                if all(_stages_like_text(guess.rows, model) for model in models if model.source == name):
+                    with suppress(WrongGuess):
+                        count = warehouse.replace(RAW, name, guess.rows, lambda _: guess.confirm())
+                        return _RawSource(count, warehouse.read(RAW, name))
             text = drafts.enter_context(Draft(sources[name], "text")).rows
             return _RawSource(warehouse.replace(RAW, name, with_inferred_types(text)), text)
 
         yield run_concurrently(warehouse.spark, load, sources)
 
 
+def _stages_like_text(typed: DataFrame, model: Model) -> bool:
+    return all(actual in ("string", model.column_types.get(name, actual)) for name, actual in typed.dtypes)
+
+
 def _logged(run: Run) -> Run:
     if run.failed:
         log.error("the run failed: %s", dict(run.statuses))

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Mapping
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import CLOCK_PATTERN, DATE_PATTERN, OFFSET_PATTERN, utc
@@ -12,6 +14,7 @@ from tallyhouse.operators.frames import union_all
 
 # One bit per type, in order of preference. A column that fits none is a string.
 _BITS = {"boolean": 1, "bigint": 2, "double": 4, "date": 8, "timestamp": 16}
+_GUESS_ROWS = 1000
 
 _INTEGER_PATTERN = r"[+-]?\d+"
 _DECIMAL_PATTERN = r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?"
@@ -37,12 +40,60 @@ def infer_types(tables: Mapping[str, DataFrame]) -> DataFrame:
 def with_inferred_types(rows: DataFrame) -> DataFrame:
     """Cast a table of text to its inferred types. Timestamps become UTC wall clocks."""
     types = dict(infer_types({"rows": rows}).select("column_name", "inferred_type").collect())
+    return rows.select([_typed(name, types.get(name, "string")) for name in rows.columns])
 
-    def typed(name: str) -> Column:
-        text = F.col(f"`{name}`")
-        return (utc(text) if types.get(name) == "timestamp" else text.try_cast(types.get(name, "string"))).alias(name)
 
-    return rows.select([typed(name) for name in rows.columns])
+class WrongGuess(Exception):
+    """Some value rules out the types that a table's first rows suggested."""
+
+
+class TypeGuess:
+    """The ``types`` that a few rows of a table of text suggest, to be proved on all values as ``rows`` is written.
+
+    More values can only rule types out. So if all fit the guess, it is the inferred type, and one scan has done
+    the work of three. A boolean is confirmed only in the spelling ``t`` or ``f``, which is all that a flag reads.
+    """
+
+    def __init__(self, text: DataFrame):
+        first = infer_types({"rows": text.limit(_GUESS_ROWS)}).collect()
+        self.types = {column.column_name: column.inferred_type for column in first}
+        self._observation = Observation()
+        holds = [_confirms(name, data_type) for name, data_type in self.types.items() if data_type != "string"]
+        unseen = [f"`{column.column_name}`" for column in first if not column.present_values]
+        # Every guess holds if the bits of all rows leave 1 in the first of these, and no type in the others.
+        signs = [reduce(operator.and_, holds, F.lit(True)).cast("int")]
+        signs += [F.expr(f"IF({value} != '', {_fitting(value)}, NULL)") for value in unseen]
+        values = [_typed(name, self.types[name]).alias(f"value_{place}") for place, name in enumerate(text.columns)]
+        names = [f"sign_{place}" for place in range(len(signs))]
+        self.rows = (
+            text.select(*values, *(sign.alias(name) for sign, name in zip(signs, names, strict=True)))
+            .observe(self._observation, *(F.bit_and(name).alias(name) for name in names))
+            .drop(*names)
+            .toDF(*text.columns)
+        )
+
+    def confirm(self) -> None:
+        """Raise ``WrongGuess`` unless the write of ``rows`` has proved the types."""
+        signs = dict(self._observation.get)
+        if signs.pop("sign_0") == 0 or any(signs.values()):
+            raise WrongGuess
+
+
+def _typed(name: str, data_type: str) -> Column:
+    text = F.col(f"`{name}`")
+    return (utc(text) if data_type == "timestamp" else text.try_cast(data_type)).alias(name)
+
+
+def _confirms(name: str, data_type: str) -> Column:
+    """Whether a value is null or surely fits one type, which is far cheaper to tell than all that it fits."""
+    text = F.col(f"`{name}`")
+    if data_type == "boolean":
+        return text.isNull() | text.isin("t", "f")
+    pattern = {"bigint": _INTEGER_PATTERN, "double": _DECIMAL_PATTERN, "date": DATE_PATTERN, "timestamp": _TIME_PATTERN}
+    value, matches = text.try_cast(data_type), text.rlike(rf"^(?:{pattern[data_type]})\z")
+    if data_type == "bigint":
+        matches = (value.cast("string") == text) | matches
+    return text.isNull() | (value.isNotNull() & matches)
 
 
 def _profile(name: str, data_type: str) -> Column:

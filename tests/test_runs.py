@@ -11,7 +11,7 @@ import pytest
 from tallyhouse import cli
 from tallyhouse.jobs import JOBS
 from tallyhouse.models.declarations import MODELS, USERS
-from tallyhouse.plans.refresh import build_warehouse
+from tallyhouse.plans.refresh import Project, build, build_warehouse
 from tallyhouse.plans.sql_steps import refresh_sql_marts, run_sql_tests
 from tallyhouse.warehouse.store import MARTS, RAW, STAGING
 from tests.support import day, final_plan, rows_of, write_archives
@@ -115,6 +115,30 @@ def test_a_run_with_types_marts_and_tests_of_the_user(run, warehouse, tmp_path):
     assert rows_of(warehouse.read(RAW, "extra")) == [(5,)]
 
 
+def test_rightly_guessed_types_need_no_copy_of_the_text(spark, warehouse, drafts):
+    text = spark.range(1500).selectExpr("string(id) AS id", "'t' AS flag", "'2024-01-01' AS day", "string(NULL) AS none")
+    build(warehouse, {"plain": text}, [], Project(infer_types=True))
+    assert [kind for _, kind in warehouse.read(RAW, "plain").dtypes] == ["bigint", "boolean", "date", "string"]
+    assert "text" not in dict(drafts)
+
+
+def test_the_last_value_still_decides_a_raw_type(spark, warehouse):
+    cases = [
+        ("'1'", "1.5", "double"),
+        ("'1'", " 1", "string"),
+        ("'t'", "yes", "string"),
+        ("'t'", "TRUE", "boolean"),
+        ("'2024-01-01'", "2024-02-30", "string"),
+        ("NULL", "7", "bigint"),
+    ]
+    sources = {
+        f"case{number}": spark.range(0, 1500, 1, 1).selectExpr(f"IF(id < 1499, {usual}, '{last}') AS value")
+        for number, (usual, last, _) in enumerate(cases)
+    }
+    build(warehouse, sources, [], Project(infer_types=True))
+    assert [warehouse.read(RAW, name).dtypes for name in sources] == [[("value", kind)] for *_, kind in cases]
+
+
 def test_a_failing_sql_step_stops_only_what_reads_it(warehouse):
     refresh_sql_marts(warehouse, {"base": "SELECT 1 AS x", "top": "TABLE base"})
     queries = {

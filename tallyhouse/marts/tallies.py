@@ -7,6 +7,10 @@ That leaves the join free to take the cheaper of two ways:
 * Versions that fit a broadcast are looked up during the scan. Rows are then reduced to the mart's
   grain in the task that read them, and the history is never shuffled.
 * Otherwise rows are summed per version and period first, so a hot version reaches the join once.
+
+Tallies by day are the exception. They are about one to a version and day already, so summing them would only
+hold a task's whole input in memory. They stream past the versions instead, of which a task holds a small
+broadcast or its own partition.
 """
 
 from __future__ import annotations
@@ -15,8 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.broadcasts import fits_broadcast
+from tallyhouse.operators.skew import lookup
 
 _MEASURES = {"records": F.sum, "downloads": F.sum, "first_seen": F.min, "last_seen": F.max}
+_DAILY_BROADCAST_BYTES = 64 * 2**20
 
 
 def tally(downloads: DataFrame, **periods: Column) -> DataFrame:
@@ -36,6 +42,9 @@ def join_versions(tallies: DataFrame, versions: DataFrame, at_most: int | None =
 
     Where those rows would be costly to count, say how many there are ``at_most``.
     """
+    if "date" in tallies.columns:
+        is_small = fits_broadcast(versions, at_most, _DAILY_BROADCAST_BYTES)
+        return lookup(tallies, versions.hint("broadcast" if is_small else "shuffle_hash"), ["version_id"])
     if fits_broadcast(versions, at_most):
         return tallies.join(F.broadcast(versions), "version_id")
     keys = [name for name in tallies.columns if name not in _MEASURES]

@@ -67,6 +67,14 @@ def test_the_history_is_shuffled_by_version_only_if_the_versions_do_not_fit(spar
             assert ["version_id", "month"] in shuffles()
 
 
+@pytest.mark.parametrize("name", ["newest_version_adoption", "download_spikes"])
+def test_daily_rows_are_neither_summed_nor_sorted_by_version(spark, settings, odd_export, monkeypatch, name):
+    monkeypatch.setattr("tallyhouse.marts.downloads.materialize", lambda rows, *_: rows)
+    with settings(NO_BROADCASTS):
+        plan = final_plan(JOBS[name](spark, odd_export))
+    assert "ShuffledHashJoin [version_id" in plan and "HashAggregate(keys=[version_id" not in plan
+
+
 def test_marts_read_only_the_days_and_columns_they_need(spark, settings, warehouse, odd_export):
     registry = open_registry(spark, odd_export)
     warehouse.history.append(registry.recent_downloads.where("date >= '2025-02-15'"))
